@@ -1,0 +1,75 @@
+"""Selections and joins that several reports start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cleansheet.football import MATCHES, PLAYERS, TEAMS, TRANSFERS
+from cleansheet.functions.measures import is_regular, totals
+from cleansheet.functions.sql import named
+from cleansheet.functions.text import country_key
+from cleansheet.operators.skew import lookup
+from cleansheet.sources.extract import Extract
+
+MATCH_ORDER = ("match_date", "match_id")
+TRANSFER_ORDER = ("transfer_date", "transfer_id")
+
+HAS_SCORES = "home_score IS NOT NULL AND away_score IS NOT NULL"
+OUTCOME = """CASE WHEN home_score > away_score THEN 'home'
+                  WHEN home_score < away_score THEN 'away'
+                  WHEN home_score = away_score THEN 'draw' END"""
+
+
+def career_totals(extract: Extract) -> DataFrame:
+    """One row per player id in the stats, with its summed measures and its ``most_goals`` in one row."""
+    measures = named(**totals("goals", "assists", "yellow_cards", "minutes_played"), most_goals="max(goals)")
+    return extract.stats.groupBy("player_id").agg(*measures)
+
+
+def regulars(extract: Extract) -> DataFrame:
+    """The players who have played more than 300 minutes, with their career totals."""
+    return extract.players.join(career_totals(extract).where(is_regular("minutes_played")), "player_id")
+
+
+def dated_stats(extract: Extract) -> DataFrame:
+    """The stats rows that name a player and a dated match between two teams, with its ``match_date``."""
+    dates = extract.fixtures.select("match_id", "match_date").dropna()
+    return lookup(extract.stats.where("player_id IS NOT NULL"), dates, "match_id", "inner")
+
+
+def team_countries(extract: Extract) -> DataFrame:
+    """Each ``team_id`` with its ``country`` in the form in which countries are compared."""
+    return extract.teams.selectExpr("team_id", f"{country_key('country')} AS country")
+
+
+def players_with_country(extract: Extract, how: str) -> DataFrame:
+    """The players with their team's ``country``. An ``inner`` join leaves out players of unknown teams."""
+    return lookup(extract.players, team_countries(extract), "team_id", how, skew_of=extract.raw(PLAYERS))
+
+
+def known_fixtures(extract: Extract, teams: DataFrame | None = None) -> DataFrame:
+    """The matches between two different known teams. Columns of ``teams`` are added as ``home_…`` and ``away_…``."""
+    teams = extract.ids(TEAMS) if teams is None else teams
+    return _between(teams, extract.fixtures, ("home", "away"), extract.raw(MATCHES))
+
+
+def known_moves(extract: Extract, teams: DataFrame | None = None) -> DataFrame:
+    """The transfers between two different known teams. Columns of ``teams`` are added as ``from_…`` and ``to_…``."""
+    teams = extract.ids(TEAMS) if teams is None else teams
+    return _between(teams, extract.moves, ("from", "to"), extract.raw(TRANSFERS))
+
+
+def both_sides(matches: DataFrame) -> DataFrame:
+    """Each match twice, as seen by either ``team_id``: its ``opponent_id`` and the goals ``scored`` and ``conceded``."""
+    return matches.selectExpr(
+        *MATCH_ORDER,
+        """stack(2, home_team_id, away_team_id, home_score, away_score,
+                    away_team_id, home_team_id, away_score, home_score) AS (team_id, opponent_id, scored, conceded)""",
+    )
+
+
+def _between(teams: DataFrame, rows: DataFrame, roles: tuple[str, str], raw: DataFrame) -> DataFrame:
+    for role in roles:
+        in_role = teams.toDF(*(f"{role}_{column}" for column in teams.columns))
+        rows = lookup(rows, in_role, f"{role}_team_id", "inner", skew_of=raw)
+    return rows
