@@ -14,14 +14,14 @@ _DEFINITIONS = _PACKAGE / "sources" / "definitions.sql"
 
 
 def duckdb_queries() -> dict[str, str]:
-    """Every statement by name, preceded by the shared definitions that it needs."""
-    definitions = dict(re.findall(r"^(\w+) AS \((.*?)^\)", _DEFINITIONS.read_text(), flags=re.M | re.S))
-    return {path.stem: _complete(path.read_text(), definitions) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    """Every statement by name, ready to run."""
+    return {path.stem: with_definitions(path.read_text()) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
 
-def _complete(query: str, definitions: dict[str, str]) -> str:
+def with_definitions(query: str) -> str:
+    """Put the shared definitions that ``query`` needs in front of it."""
     needed: list[str] = []
-    for name, body in reversed(definitions.items()):
+    for name, body in reversed(re.findall(r"^(\w+) AS \((.*?)^\)", _DEFINITIONS.read_text(), flags=re.M | re.S)):
         if any(re.search(rf"\b{name}\b", text) for text in (query, *needed)):
             needed.insert(0, f"{name} AS ({body})")
     return f"WITH {', '.join(needed)}\nSELECT * FROM (\n{query})" if needed else query

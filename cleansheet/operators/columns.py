@@ -27,6 +27,11 @@ class SchemaError(ValueError):
     """An input table lacks a required column or holds one in an unusable type."""
 
 
+def column_key(name: str) -> str:
+    """The form in which ``TeamID`` and ``team_id`` are the same column."""
+    return name.replace("_", "").lower()
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Check ``rows`` against ``spec`` and give the declared columns their declared order and types.
 

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.operators.columns import SchemaError
+from cleansheet.operators.columns import SchemaError, column_key
 from cleansheet.runtime import scratch_folder
 from cleansheet.specs import TableSpec
 
@@ -49,10 +49,10 @@ class Database:
     def bind_columns(self, spec: TableSpec, columns: list[str]) -> dict[str, str]:
         """Find each column's name in the database: its own name or its sheet header, in any case."""
         stored = self.spark.read.jdbc(self.url, spec.name, properties=dict(self.properties)).columns
-        by_key = {_column_key(name): name for name in stored}
+        by_key = {column_key(name): name for name in stored}
         headers = {declared.name: declared.header for declared in spec.sheet_fields}
         bound = {
-            column: by_key.get(_column_key(column)) or by_key.get(_column_key(headers.get(column, column)))
+            column: by_key.get(column_key(column)) or by_key.get(column_key(headers.get(column, column)))
             for column in columns
         }
         if unbound := [column for column, name in bound.items() if name is None]:
@@ -119,7 +119,3 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a completed shutdown as a refused connection.
         with suppress(ConnectionError):
             Database(spark, f"{url};shutdown=true").check_connection()
-
-
-def _column_key(name: str) -> str:
-    return name.replace("_", "").lower()

@@ -27,7 +27,9 @@ class KeyedTable:
         self._name = name
         self._keys = list(keys)
         self._changes = Journal(target, f"{name}Changes")
-        self._has_view = False
+
+    def exists(self) -> bool:
+        return self._changes.exists()
 
     def has_batch(self, batch: int) -> bool:
         return self._changes.has_batch(batch)
@@ -49,27 +51,25 @@ class KeyedTable:
             remove_if: The condition under which a row takes its key out of the table instead.
         """
         changes = rows.selectExpr("*", f"coalesce({remove_if}, false) AS {_REMOVED}")
-        is_full = batch % self.FULL_EVERY == 0
-        if is_full and batch > 0:
+        if batch > 0 and batch % self.FULL_EVERY == 0:
             standing = self.read(batch - 1).selectExpr("*", f"false AS {_REMOVED}", "0 AS _age")
-            changes = keep_last(standing.unionByName(changes.selectExpr("*", "1 AS _age")), self._keys, "_age")
-            changes = changes.where(f"NOT {_REMOVED}").drop("_age")
+            merged = keep_last(standing.unionByName(changes.selectExpr("*", "1 AS _age")), self._keys, "_age")
+            changes = merged.drop("_age")
         self._changes.append(changes, batch)
-        if is_full or not self._has_view:
-            self._create_view(rows.columns, first_batch=batch - batch % self.FULL_EVERY)
 
-    def _create_view(self, columns: Sequence[str], first_batch: int) -> None:
+    def create_view(self) -> None:
+        """Show the current rows under the table's name. The view stays right as further batches are stored."""
         self._changes.register()
+        last = max(self._changes.published())
         latest = ", ".join(
-            name if column in self._keys else f"max_by({name}, {BATCH}) AS {name}"
-            for column, name in zip(columns, map(quoted, columns))
+            quoted(column) if column in self._keys else f"max_by({quoted(column)}, {BATCH}) AS {quoted(column)}"
+            for column in self._changes.read(last).drop(_REMOVED, BATCH).columns
         )
         self._target.create_view(
             self._name,
             f"""SELECT {latest}
                 FROM {self._target.catalog_name(self._changes.name)}
-                WHERE {BATCH} >= {first_batch}
+                WHERE {BATCH} >= {last - last % self.FULL_EVERY}
                 GROUP BY {", ".join(self._keys)}
                 HAVING NOT max_by({_REMOVED}, {BATCH})""",
         )
-        self._has_view = True

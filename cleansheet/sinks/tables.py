@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,6 +105,12 @@ class _NumberedFolders:
     def next_number(self) -> int:
         return max(self.published(), default=-1) + 1
 
+    def _newest(self) -> str:
+        published = self.published()
+        if not published:
+            raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
+        return published[max(published)]
+
     def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> Draft:
         folder_name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder.path}/{folder_name}"
@@ -123,12 +129,9 @@ class _NumberedFolders:
     def _mark(self, draft: Draft) -> None:
         self._folder.touch(f"{draft.folder_name}/{_MARKER}")
 
-    def _read(self, paths: Iterable[str]) -> DataFrame:
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         """Read folders in the layout of the last one."""
-        paths = list(paths)
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
-        return self._spark.read.schema(self._schema_of(paths[-1])).parquet(*paths)
+        return self._spark.read.schema(self._schema_of(paths[-1] if paths else self._newest())).parquet(*paths)
 
     def _schema_of(self, path: str) -> StructType:
         if path not in self._schemas:
@@ -152,7 +155,7 @@ class Table(_NumberedFolders):
     """A table that is replaced as a whole. Its contents are the newest published folder."""
 
     def read(self) -> DataFrame:
-        return self._read(list(self.published().values())[-1:])
+        return self._read([self._newest()])
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write the next contents without showing them."""
@@ -165,7 +168,7 @@ class Table(_NumberedFolders):
 
     def register(self) -> None:
         """Point the catalog at the current contents."""
-        path = list(self.published().values())[-1]
+        path = self._newest()
         if self._registered != path and not self._declare(self._schema_of(path), path):
             self._spark.sql(f"ALTER TABLE {self._target.catalog_name(self.name)} SET LOCATION {text_literal(path)}")
         self._registered = path
@@ -189,7 +192,7 @@ class PartitionedTable(_NumberedFolders):
         self._column = column
 
     def read(self) -> DataFrame:
-        return self._read(list(self.published().values())[-1:])
+        return self._read([self._newest()])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all partitions. Every task writes its own files, so a large partition needs no shuffle."""
@@ -197,7 +200,7 @@ class PartitionedTable(_NumberedFolders):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. The files of the others are not touched."""
-        path = list(self.published().values())[-1]
+        path = self._newest()
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", self._column)
 
 
@@ -210,7 +213,7 @@ class Journal(_NumberedFolders):
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, or of all batches."""
         published = self.published().items()
-        return self._read(path for number, path in published if first <= number and (last is None or number <= last))
+        return self._read([path for number, path in published if first <= number and (last is None or number <= last)])
 
     def draft(self, rows: DataFrame, batch: int) -> Draft:
         """Write a batch and check that as many rows can be read back, without showing it."""
@@ -223,12 +226,12 @@ class Journal(_NumberedFolders):
 
     def register(self) -> None:
         """Give the catalog any batch that it lacks."""
-        published = self.published()
-        newest = published[max(published)]
+        newest = self._newest()
         if self._registered != newest:
             self._declare(self._schema_of(newest), self._folder.path, [BATCH])
             partitions = " ".join(
-                f"PARTITION ({BATCH} = {number}) LOCATION {text_literal(path)}" for number, path in published.items()
+                f"PARTITION ({BATCH} = {number}) LOCATION {text_literal(path)}"
+                for number, path in self.published().items()
             )
             self._spark.sql(f"ALTER TABLE {self._target.catalog_name(self.name)} ADD IF NOT EXISTS {partitions}")
         self._registered = newest
@@ -236,7 +239,9 @@ class Journal(_NumberedFolders):
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` as the next batch, or as a numbered one, which is skipped if it is already there."""
         batch = self.next_number() if batch is None else batch
-        if not self.has_batch(batch):
+        if self.has_batch(batch):
+            self.register()
+        else:
             self.publish(self._write(_in_batch(rows, batch), batch))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,10 +8,9 @@ from cleansheet.football import BROKEN_REFERENCE
 from cleansheet.functions.measures import total
 from cleansheet.functions.sql import named, text_literal
 from cleansheet.functions.text import leading_count
-from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.ledger import ENTRY_SCHEMA, LEDGER_SOURCE
 from cleansheet.sinks.tables import Destination, Target
-from cleansheet.streaming.runner import catch_up, stream_table
+from cleansheet.streaming.runner import keep_current, stream_table
 
 HOURLY_FINDINGS = "HourlyFindings"
 
@@ -22,11 +21,9 @@ def stream_ledger_hourly(spark: SparkSession, source: str, target: Destination =
     No hour is ever closed, so entries that are stored days late still count in their own. The state
     grows with the hours, not with the entries.
     """
-    target = Target.of(spark, target)
-    table = KeyedTable(target, HOURLY_FINDINGS, ["hour_start", "table_name"])
     # date_trunc would pass through the session's time zone, where some wall-clock hours don't exist.
     hour_start = "CAST(CAST(error_datetime AS DATE) AS TIMESTAMP_NTZ) + INTERVAL '1' HOUR * hour(error_datetime)"
-    changes = (
+    hourly = (
         stream_table(spark, source, LEDGER_SOURCE, ENTRY_SCHEMA)
         .where("error_datetime IS NOT NULL")
         .groupBy(*named(hour_start=hour_start), "table_name")
@@ -38,5 +35,4 @@ def stream_ledger_hourly(spark: SparkSession, source: str, target: Destination =
             )
         )
     )
-    catch_up(changes, target, "ledger_hourly", table.upsert, table.has_batch)
-    return table.read()
+    return keep_current(hourly, Target.of(spark, target), HOURLY_FINDINGS, ["hour_start", "table_name"])

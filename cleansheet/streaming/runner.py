@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from cleansheet.runtime import small_frame
+from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.tables import Target
 
 MAX_BATCH_BYTES_SETTING = "spark.cleansheet.maxBytesPerBatch"
@@ -28,13 +30,7 @@ def stream_table(spark: SparkSession, source: str, name: str, schema: str) -> Da
     return file_stream(spark, schema).parquet(f"{source}/{{{name}.parquet}}")
 
 
-def catch_up(
-    stream: DataFrame,
-    target: Target,
-    job: str,
-    handle: Callable[[DataFrame, int], None],
-    is_done: Callable[[int], bool] = lambda batch: False,
-) -> None:
+def catch_up(stream: DataFrame, target: Target, job: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived to ``handle``, batch by batch, and stop.
 
     Args:
@@ -42,21 +38,35 @@ def catch_up(
         target: Where the progress is kept.
         job: The name under which it is kept.
         handle: Stores a batch. It must cope with being given the last batch again.
-        is_done: Tells whether a batch is already stored completely, so that ``handle`` can be spared.
     """
-
-    def handle_unless_done(rows: DataFrame, batch: int) -> None:
-        if is_done(batch):
-            # An aggregation saves its state only when its output is consumed.
-            rows.write.format("noop").mode("overwrite").save()
-        else:
-            handle(rows, batch)
-
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{target.path}/_progress/{job}")
         .trigger(availableNow=True)
-        .foreachBatch(handle_unless_done)
+        .foreachBatch(handle)
         .start()
         .awaitTermination()
     )
+
+
+def keep_current(
+    aggregation: DataFrame, target: Target, name: str, keys: Sequence[str], remove_if: str = "false"
+) -> DataFrame:
+    """Bring the table ``name`` up to date with a streaming aggregation by ``keys``, and return its rows.
+
+    Keys whose row meets ``remove_if`` stay in the aggregation's state but are not shown.
+    """
+    table = KeyedTable(target, name, keys)
+
+    def store(changes: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            # An aggregation saves its state only when its output is consumed.
+            changes.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(changes, batch, remove_if)
+
+    catch_up(aggregation, target, name, store)
+    if not table.exists():
+        return small_frame(target.spark, [], aggregation.schema)
+    table.create_view()
+    return table.read()

@@ -11,11 +11,10 @@ from cleansheet.functions.measures import flag, is_hat_trick, is_regular, mean_t
 from cleansheet.functions.sql import named
 from cleansheet.operators.rules import apply_rules, check_references, is_broken, violates
 from cleansheet.operators.skew import lookup
-from cleansheet.runtime import concurrently, stage, union_all
-from cleansheet.sinks.keyed import KeyedTable
-from cleansheet.sinks.tables import BATCH, Destination, Journal, Target
+from cleansheet.runtime import concurrently, small_frame, stage, union_all
+from cleansheet.sinks.tables import Destination, Journal, Table, Target
 from cleansheet.sources.extract import Extract
-from cleansheet.streaming.runner import catch_up, stream_table
+from cleansheet.streaming.runner import catch_up, keep_current, stream_table
 
 STREAMED_STATS = "StreamedPlayerStats"
 QUARANTINED_STATS = "QuarantinedPlayerStats"
@@ -25,6 +24,9 @@ RELEASED_STATS = "ReleasedPlayerStats"
 WAITING_STATS = "WaitingPlayerStats"
 MATCHLESS_STATS = "MatchlessPlayerStats"
 
+_OUTCOMES_SCHEMA = "outcome string, stat_rows bigint, repaired_rows bigint, goals bigint, red_cards bigint"
+_MATCH_STATES_SCHEMA = "match_id bigint, status string, stat_rows bigint, goals bigint"
+
 
 def stream_clean_stats(spark: SparkSession, source: str, target: Destination = None) -> DataFrame:
     """Repair and check stats rows as they arrive, appending good ones to a table and the rest to a quarantine.
@@ -53,20 +55,23 @@ def stream_clean_stats(spark: SparkSession, source: str, target: Destination = N
     def store(rows: DataFrame, batch: int) -> None:
         checked = check_references(apply_rules(rows, STATS, run_time="NULL"), parent_ids())
         verdicts = (f"{violates(red_card_cap.finding)} AS was_repaired", f"{outcome} AS outcome")
-        judged = stage(checked.marked.selectExpr(*checked.repaired_columns, *verdicts))
-        loaded.append(judged.where("outcome = 'loaded'"), batch)
-        quarantine.append(judged.where("outcome != 'loaded'"), batch)
-
-    catch_up(_stats_stream(spark, source), target, "clean_stats", store, quarantine.has_batch)
+        judged = checked.marked.selectExpr(*checked.repaired_columns, *verdicts).persist()
+        try:
+            loaded.append(judged.where("outcome = 'loaded'"), batch)
+            quarantine.append(judged.where("outcome != 'loaded'"), batch)
+        finally:
+            judged.unpersist()
+
+    catch_up(_stats_stream(spark, source), target, STREAMED_STATS, store)
+    if not quarantine.exists():
+        return small_frame(spark, [], _OUTCOMES_SCHEMA)
     measures = named(stat_rows="count(*)", repaired_rows="count_if(was_repaired)", **totals("goals", "red_cards"))
     return loaded.read().unionByName(quarantine.read()).groupBy("outcome").agg(*measures)
 
 
 def stream_player_totals(spark: SparkSession, source: str, target: Destination = None) -> DataFrame:
     """Keep the view's per-player totals and flags current as stats rows arrive, and return the stored table."""
-    target = Target.of(spark, target)
-    table = KeyedTable(target, PLAYER_TOTALS, ["player_id"])
-    changes = (
+    by_player = (
         _stats_stream(spark, source)
         .where("player_id IS NOT NULL")
         .groupBy("player_id")
@@ -82,8 +87,7 @@ def stream_player_totals(spark: SparkSession, source: str, target: Destination =
             )
         )
     )
-    catch_up(changes, target, "player_totals", table.upsert, table.has_batch)
-    return table.read()
+    return keep_current(by_player, Target.of(spark, target), PLAYER_TOTALS, ["player_id"])
 
 
 def stream_late_matches(spark: SparkSession, source: str, target: Destination = None) -> DataFrame:
@@ -96,36 +100,39 @@ def stream_late_matches(spark: SparkSession, source: str, target: Destination =
         Per match id in the stats, whether its rows are released, waiting or rejected, with their count and goals.
     """
     target = Target.of(spark, target)
-    arrived, released, waiting, matchless = (
-        Journal(target, name) for name in (ARRIVED_MATCHES, RELEASED_STATS, WAITING_STATS, MATCHLESS_STATS)
-    )
-
-    def still_waiting(last_batch: int | None = None) -> DataFrame:
-        known = arrived.read(last=last_batch).select("match_id")
-        return lookup(waiting.read(last=last_batch).drop(BATCH), known, "match_id", "left_anti")
+    arrived, released, matchless = (Journal(target, name) for name in (ARRIVED_MATCHES, RELEASED_STATS, MATCHLESS_STATS))
+    waiting = Table(target, WAITING_STATS)
 
     def store(rows: DataFrame, batch: int) -> None:
-        rows = stage(rows)
+        # The waiting rows have one version per batch and are written last, so they mark a batch as done.
+        if batch in waiting.published():
+            return
         new_ids = rows.where("is_match").select("match_id").distinct()
         arrived.append(arrived.unseen(new_ids, ["match_id"]), batch)
 
         known = arrived.read().select("match_id")
         stats = rows.where("NOT is_match").drop("is_match")
-        due = lookup(stats, known, "match_id", "left_semi")
+        pending = stats.where("match_id IS NOT NULL")
         if batch > 0:
-            just_arrived = arrived.read(batch, batch).select("match_id")
-            held = waiting.read(last=batch - 1).drop(BATCH)
-            due = due.unionByName(lookup(held, just_arrived, "match_id", "left_semi"))
-        early = lookup(stats.where("match_id IS NOT NULL"), known, "match_id", "left_anti")
-        appends = [(released, due), (waiting, early), (matchless, stats.where("match_id IS NULL"))]
-        concurrently(spark, [partial(journal.append, part, batch) for journal, part in appends])
+            pending = pending.unionByName(waiting.read())
+        _, _, still_waiting = concurrently(
+            spark,
+            [
+                partial(released.append, lookup(pending, known, "match_id", "left_semi"), batch),
+                partial(matchless.append, stats.where("match_id IS NULL"), batch),
+                partial(waiting.draft, lookup(pending, known, "match_id", "left_anti")),
+            ],
+        )
+        waiting.publish(still_waiting)
 
     matches = stream_table(spark, source, MATCHES.source, MATCHES.raw_schema).where("match_id IS NOT NULL")
     arrivals = _stats_stream(spark, source).selectExpr("*", "false AS is_match")
     arrivals = arrivals.unionByName(matches.selectExpr("match_id", "true AS is_match"), allowMissingColumns=True)
-    catch_up(arrivals, target, "late_matches", store)
+    catch_up(arrivals, target, RELEASED_STATS, store)
+    if not waiting.exists():
+        return small_frame(spark, [], _MATCH_STATES_SCHEMA)
 
-    by_status = {"released": released.read(), "waiting": still_waiting(), "rejected": matchless.read()}
+    by_status = {"released": released.read(), "waiting": waiting.read(), "rejected": matchless.read()}
     return (
         union_all(rows.selectExpr("match_id", f"'{status}' AS status", "goals") for status, rows in by_status.items())
         .groupBy("match_id", "status")

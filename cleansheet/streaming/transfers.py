@@ -11,12 +11,12 @@ from cleansheet.functions.sql import named
 from cleansheet.operators.dedup import keep_first
 from cleansheet.operators.skew import lookup
 from cleansheet.plans.player_view import COUNTRIES, Country, first_arrivals
-from cleansheet.runtime import stage
+from cleansheet.runtime import small_frame, stage
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.tables import Destination, Target
 from cleansheet.sources.extract import Extract
 from cleansheet.specs import ROW_NO
-from cleansheet.streaming.runner import catch_up, stream_table
+from cleansheet.streaming.runner import catch_up, keep_current, stream_table
 
 CURRENT_TRANSFERS = "CurrentTransfers"
 ARRIVALS = "Arrivals"
@@ -29,16 +29,9 @@ def stream_clean_transfers(spark: SparkSession, source: str, target: Destination
     Of each transfer id the row that is first in the sheet stands, however late it arrives. If that row
     is a move to the same team, the table doesn't show the transfer.
     """
-    target = Target.of(spark, target)
-    table = KeyedTable(target, CURRENT_TRANSFERS, [TRANSFERS.id])
     (same_team,) = TRANSFERS.rules
-
-    def store(changes: DataFrame, batch: int) -> None:
-        table.upsert(changes, batch, remove_if=same_team.violation)
-
-    values = [field.name for field in TRANSFERS.fields if field.name != TRANSFERS.id]
-    catch_up(_standing_rows(spark, source, values), target, "clean_transfers", store, table.has_batch)
-    return table.read()
+    standing = _standing_rows(spark, source, [field.name for field in TRANSFERS.fields if field.name != TRANSFERS.id])
+    return keep_current(standing, Target.of(spark, target), CURRENT_TRANSFERS, [TRANSFERS.id], same_team.violation)
 
 
 def stream_first_arrivals(
@@ -73,7 +66,10 @@ def stream_first_arrivals(
         firsts.upsert(touched.distinct().join(recomputed, "player_id", "left"), batch, remove_if=no_dates)
 
     standing = _standing_rows(spark, source, ["player_id", "from_team_id", "to_team_id", "transfer_date"])
-    catch_up(standing, target, "first_arrivals", store, firsts.has_batch)
+    catch_up(standing, target, FIRST_ARRIVALS, store)
+    if not firsts.exists():
+        return small_frame(spark, [], ", ".join(["player_id bigint", *(f"{column} date" for column in dates)]))
+    firsts.create_view()
     return firsts.read()
 
 
