@@ -6,27 +6,34 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from cleansheet.jobs import JOBS, JOBS_BY_TOPIC
 from cleansheet.session import build_session
-from cleansheet.sinks.database import Database
+from cleansheet.sinks.database import Database, Dialect
 from cleansheet.sinks.tables import Target
-from cleansheet.sources.workbooks import workbook_as_extract
+from cleansheet.sources.delivery import workbook_as_extract
+
+_LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
+
+_SWITCHES = {
+    "cascade": "also remove rows whose parent the reference check removes",
+    "live_ages": "let the view take ages whenever it is read",
+}
+
+# A job's further parameters become options if their default has one of these types.
+_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that ``arguments`` name. Returns 1 if it was aborted or any of its steps failed, else 0."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log, errors = logging.getLogger("cleansheet"), _ErrorCount()
-    log.setLevel(logging.INFO)
-    log.addHandler(errors)
-    try:
+    with _job_log(options.log_file) as errors:
         spark = spark or build_session(f"cleansheet {options.job}")
         source = workbook_as_extract(spark, options.workbook) if options.workbook else options.source
         result = JOBS[options.job](spark, source, **_job_arguments(spark, options))
@@ -34,8 +41,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.write.parquet(options.output)
         else:
             result.show(truncate=40)
-    finally:
-        log.removeHandler(errors)
     return 1 if errors.count else 0
 
 
@@ -50,52 +55,83 @@ class _ErrorCount(logging.Handler):
         self.count += 1
 
 
+@contextmanager
+def _job_log(file: Path | None) -> Iterator[_ErrorCount]:
+    """Send what a job logs to the console and to ``file``, and count its errors."""
+    logging.basicConfig(format=_LOG_FORMAT)
+    log, errors = logging.getLogger("cleansheet"), _ErrorCount()
+    log.setLevel(logging.INFO)
+    handlers = [errors, logging.FileHandler(file, encoding="utf-8")] if file else [errors]
+    for handler in handlers:
+        handler.setFormatter(logging.Formatter(_LOG_FORMAT))
+        log.addHandler(handler)
+    try:
+        yield errors
+    except Exception as error:
+        log.error("The job stopped: %s", error)
+        raise
+    finally:
+        for handler in handlers:
+            log.removeHandler(handler)
+            handler.close()
+
+
 def _parser() -> argparse.ArgumentParser:
     listing = "\n\n".join(
         "\n".join([f"{topic}:", *(f"  {job.__name__:26}{_summary(job)}" for job in jobs)])
         for topic, jobs in JOBS_BY_TOPIC.items()
     )
-    parser = argparse.ArgumentParser("cleansheet", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    as_written = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser("cleansheet", epilog=listing, formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
     for name, job in JOBS.items():
-        _add_options(commands.add_parser(name, description=_summary(job)), job)
+        _add_options(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written), job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    takes = inspect.signature(job).parameters
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="the folder of the input tables or xlsx files")
-    source.add_argument("--workbook", help="one xlsx file, for a job that reads the five tables of an extract")
+    source.add_argument("--workbook", help="one xlsx file, for a batch job that reads the five tables of an extract")
     command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
-    if "target" in takes:
-        command.add_argument("--target", required=True, help="the folder in which the job keeps its tables")
-        command.add_argument("--catalog-database", help="the database under which SQL clients see them")
-    if "as_of" in takes:
-        command.add_argument(
-            "--as-of",
-            type=datetime.fromisoformat,
-            default=datetime.now().replace(microsecond=0),
-            help="the time of the run (default: now); a retry gives the same time again",
-        )
-    if "cascade" in takes:
-        command.add_argument("--cascade", action="store_true", help="also remove rows whose parent is removed")
-    if "database" in takes:
-        command.add_argument("--jdbc-url", required=True, help="the database to load")
-        command.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and the like")
-        command.add_argument("--before", action="append", default=[], help="a statement to run before the load")
-        command.add_argument("--after", action="append", default=[], help="a statement to run after the load")
+    command.add_argument("--log-file", type=Path, help="a local file to which the job's log is appended")
+
+    for name, parameter in _further_parameters(job).items():
+        option, default = "--" + name.replace("_", "-"), parameter.default
+        if name == "target":
+            command.add_argument(option, required=True, help="the folder in which the job keeps its tables")
+            command.add_argument("--catalog-database", help="the database under which SQL clients see them")
+        elif name == "database":
+            command.add_argument("--jdbc-url", required=True, help="the database to load")
+            command.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and so on")
+            command.add_argument("--connections", type=int, default=Database.connections, help="writers per table")
+        elif name == "as_of":
+            now = datetime.now().replace(microsecond=0)
+            purpose = "the time of the run (default: now); a retry gives the same time again"
+            command.add_argument(option, type=datetime.fromisoformat, default=now, help=purpose)
+        elif name in ("before", "after"):
+            command.add_argument(option, action="append", default=[], help=f"a statement to run {name} the load")
+        elif name in _SWITCHES:
+            command.add_argument(option, action="store_true", help=_SWITCHES[name])
+        elif type(default) in _READERS:
+            command.add_argument(option, type=_READERS[type(default)], default=default, help=f"default: {default}")
 
 
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
-    arguments = {name: getattr(options, name) for name in ("as_of", "cascade", "before", "after") if name in options}
+    arguments = {name: getattr(options, name) for name in _further_parameters(JOBS[options.job]) if name in options}
     if "target" in options:
         arguments["target"] = Target(spark, options.target, options.catalog_database)
     if "jdbc_url" in options:
         properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-        arguments["database"] = Database(spark, options.jdbc_url, properties)
+        url = options.jdbc_url
+        arguments["database"] = Database(spark, url, properties, options.connections, Dialect.of(url))
     return arguments
 
 
+def _further_parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the source."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
 def _summary(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0]

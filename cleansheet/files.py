@@ -24,9 +24,22 @@ class Folder:
         """Create an empty file below the folder."""
         self._files.create(self._path_of(self._root, name), False).close()
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def make_subfolder(self, name: str) -> None:
+        """Create a folder below the folder, unless it exists."""
+        self._files.mkdirs(self._path_of(self._root, name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder that is removed when the application ends. It is the only kind that jobs ever remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self._files.exists(self._root):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

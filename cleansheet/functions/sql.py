@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """A constant array of strings."""
+    return f"CAST(array({', '.join(map(text_literal, texts))}) AS ARRAY<STRING>)"
+
+
 def time_literal(moment: datetime) -> str:
     """A wall-clock constant, which no session time zone shifts."""
     return f"TIMESTAMP_NTZ'{moment.replace(tzinfo=None).isoformat(' ')}'"
@@ -28,6 +34,12 @@ def date_literal(moment: datetime) -> str:
     return f"DATE'{moment.date().isoformat()}'"
 
 
+def case_of(text: str, results: Mapping[str, str]) -> str:
+    """The expression that ``results`` has for the value of ``text``, or null if it has none."""
+    branches = " ".join(f"WHEN {text_literal(value)} THEN {result}" for value, result in results.items())
+    return f"CASE {text} {branches} END"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, each named by its keyword."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from cleansheet.models import anomalies, forecast, line_ups, networks, styles, valuation
-from cleansheet.plans import database_load, etl, incremental, player_view, workbook_etl, workbook_extracts
+from cleansheet.plans import (
+    database_load,
+    etl,
+    findings,
+    history,
+    incremental,
+    player_view,
+    workbook_etl,
+    workbook_extracts,
+)
 from cleansheet.quality import keys, ledger, profiles, records, workbooks
 from cleansheet.reports import careers, matches, players, teams, transfers
 from cleansheet.streaming import ledger as ledger_stream
@@ -14,8 +23,9 @@ from cleansheet.streaming import transfers as transfers_stream
 JOBS_BY_TOPIC = {
     "Loading an extract": (
         etl.etl_run,
-        etl.quality_findings,
-        etl.append_findings_ledger,
+        findings.quality_findings,
+        findings.cleaning_funnel,
+        findings.append_findings_ledger,
         etl.publish_player_view,
         player_view.preview_player_view,
         etl.cascade_cleanup,
@@ -24,6 +34,7 @@ JOBS_BY_TOPIC = {
         etl.load_matches,
         etl.load_player_stats,
         etl.load_transfers,
+        database_load.database_etl_run,
         database_load.load_database_tables,
         incremental.load_stats_by_season,
         incremental.upsert_players,
@@ -32,7 +43,7 @@ JOBS_BY_TOPIC = {
     "Loading workbooks": (
         workbook_etl.workbook_etl_run,
         workbook_etl.workbook_player_view,
-        workbook_etl.player_version_history,
+        history.player_version_history,
         workbook_extracts.extract_sheet_counts,
         workbook_extracts.extract_workbook_cells,
         workbook_extracts.extract_players_sheet,
@@ -50,6 +61,8 @@ JOBS_BY_TOPIC = {
     "Audits": (
         workbooks.workbook_schema_drift,
         workbooks.workbook_type_errors,
+        workbooks.workbook_rejected_rows,
+        workbooks.league_delivery_status,
         profiles.column_profile,
         profiles.parse_contract_dates,
         profiles.country_spellings,

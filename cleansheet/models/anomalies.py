@@ -4,25 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleansheet.football import MATCH_MINUTES
 from cleansheet.functions.sql import named
+from cleansheet.operators.dedup import keep_last
 from cleansheet.operators.ordered import with_rank
 from cleansheet.operators.skew import lookup
-from cleansheet.runtime import stage
+from cleansheet.runtime import concurrently, stage
 from cleansheet.sources.extract import Extract, Source
 
 COUNTS = ("goals", "assists", "yellow_cards")
 MEASURES = (*COUNTS, "red_cards", "minutes_played")
 
-IMPOSSIBLE = 30.0
+IMPOSSIBLE = 30
 """The surprise of a value that cannot be right, and the most that any value gets."""
 
 # A player's norm starts from this many appearances at the norm of their position.
 _PRIOR_APPEARANCES = 10
 _LOWEST_MEAN = 0.002
 # The added surprise of more goals or assists than either team scored in the match.
-_CONTRADICTS_SCORE = 4.0
-# The share of a position's appearances that count as its usual range of minutes, from either end.
-_USUAL_RANGE = (0.01, 0.99)
+_CONTRADICTS_SCORE = 4
+# This share of all appearances makes up the usual range of minutes. Twice its end has the surprise below.
+_USUAL_SHARE = 0.99
+_DOUBLED_MINUTES = 10
+_MINUTES_PER_DAY = 24 * 60
+
+_ROW = ("stat_id", "player_id", "match_id", "field_position", *MEASURES)
+
+# Minus the decimal logarithm of the Poisson probability of a count, by Stirling's formula.
+_POISSON_SURPRISE = "(usual - value + value * ln(value / usual) + ln(2 * pi() * value) / 2) / ln(10)"
+_SURPRISE = f"""
+    CASE WHEN value < 0 THEN {IMPOSSIBLE}
+         WHEN suspect_column = 'red_cards' THEN 0
+         WHEN suspect_column = 'minutes_played' THEN {_DOUBLED_MINUTES} * (value - most) / most
+         ELSE if(value > usual, {_POISSON_SURPRISE}, 0) + if(value > most, {_CONTRADICTS_SCORE}, 0) END"""
 
 
 def suspicious_stat_rows(spark: SparkSession, source: Source, min_surprise: float = 5.0) -> DataFrame:
@@ -31,85 +45,67 @@ def suspicious_stat_rows(spark: SparkSession, source: Source, min_surprise: floa
     A row's ``surprise`` is that of its least likely value, in powers of ten: 5 means one in 100,000.
     Goals, assists and yellow cards are judged as Poisson counts around the player's mean over their
     other appearances, drawn towards their position's mean. Minutes are judged by how far they lie
-    beyond the position's usual range. Negative values are impossible.
+    beyond the usual range. Negative values are impossible, and zeros are never suspicious.
 
     Returns:
         One row per distinct stats row of at least ``min_surprise``, with its ``copies``, the
         ``suspect_column``, the ``usual_value`` there, and its ``suspicion_rank``. Ties share a rank.
     """
-    extract = Extract(spark, source)
-    scores = extract.matches.where("(home_team_id = away_team_id) IS NOT TRUE").selectExpr(
-        "match_id", "if(home_score >= 0 AND away_score >= 0, greatest(home_score, away_score), NULL) AS top_score"
-    )
-    norms = _player_norms(extract)
-    rows = lookup(extract.stats, scores, "match_id", "inner")
-    rows = lookup(rows, norms, "player_id", "inner", skew_of=extract.stats)
-
-    usual = {measure: _mean_of_other_rows(measure) for measure in COUNTS}
-    usual |= {"red_cards": "0D", "minutes_played": "double(median_minutes)"}
-    surprises = {measure: _count_surprise(measure) for measure in COUNTS}
-    surprises |= {"red_cards": "0", "minutes_played": "10 * (minutes_played - most_minutes) / minutes_range"}
-    judged = (
-        rows.select("*", *named(**{f"usual_{measure}": value for measure, value in usual.items()}))
-        .select(
-            "*",
-            *named(
-                **{
-                    f"surprise_{measure}": f"if({measure} < 0, {IMPOSSIBLE}D, least(greatest({value}, 0D), {IMPOSSIBLE}D))"
-                    for measure, value in surprises.items()
-                }
-            ),
-        )
-        .selectExpr("*", f"greatest({', '.join(f'surprise_{measure}' for measure in MEASURES)}) AS worst")
-        .where(f"worst >= {min_surprise}")
+    suspect_cells = (
+        _cells_with_norms(Extract(spark, source))
+        .selectExpr("*", f"least({_SURPRISE}, {IMPOSSIBLE}) AS exact_surprise")
+        .where(f"exact_surprise >= {min_surprise}")
+        .groupBy(*_ROW, "suspect_column", *named(usual_value="round(usual, 3)", surprise="round(exact_surprise, 2)"))
+        .agg(*named(copies="count(*)", _all="0"))
     )
+    suspect_rows = stage(keep_last(suspect_cells, _ROW, "struct(surprise, suspect_column)"))
+    return with_rank(suspect_rows, ["_all"], ["surprise"], "suspicion_rank").drop("_all")
 
-    def of_worst(value: str) -> str:
-        branches = (f"WHEN surprise_{measure} THEN {value.format(measure)}" for measure in MEASURES)
-        return f"CASE worst {' '.join(branches)} END"
 
-    verdict = named(suspect_column=of_worst("'{}'"), usual_value=of_worst("round(usual_{}, 3)"), surprise="round(worst, 2)")
-    suspects = judged.groupBy("stat_id", "player_id", "match_id", "field_position", *MEASURES, *verdict).agg(
-        *named(copies="count(*)", _all="0")
+def _cells_with_norms(extract: Extract) -> DataFrame:
+    """One row per non-zero ``value`` of a stats row, with what is ``usual`` there and the ``most`` that is credible."""
+    stats = extract.stats
+    norms, (median_minutes, most_minutes) = concurrently(
+        stats.sparkSession, [lambda: _player_norms(extract), lambda: _usual_minutes(stats)]
+    )
+    scores = extract.matches.where("(home_team_id = away_team_id) IS NOT TRUE").selectExpr(
+        "match_id", "double(if(home_score >= 0 AND away_score >= 0, greatest(home_score, away_score), NULL)) AS score"
     )
-    return with_rank(stage(suspects), ["_all"], ["surprise"], "suspicion_rank").drop("_all")
+    # Most appearances are uneventful, and need not go through the joins.
+    has_counts = " OR ".join(f"{count} != 0" for count in COUNTS)
+    eventful = stats.where(f"{has_counts} OR red_cards < 0 OR minutes_played NOT BETWEEN 0 AND {most_minutes}")
+    rows = lookup(lookup(eventful, scores, "match_id", "inner"), norms, "player_id", "inner", skew_of=eventful)
+
+    cells = f"""stack(5,
+        'goals', goals, {_mean_of_other_rows("goals")}, score,
+        'assists', assists, {_mean_of_other_rows("assists")}, score,
+        'yellow_cards', yellow_cards, {_mean_of_other_rows("yellow_cards")}, NULL,
+        'red_cards', red_cards, 0D, NULL,
+        'minutes_played', minutes_played, double({median_minutes}), double({most_minutes})
+    ) AS (suspect_column, value, usual, most)"""
+    return rows.selectExpr(*_ROW, cells).where("value != 0")
+
+
+def _usual_minutes(stats: DataFrame) -> tuple[float, float]:
+    """The median length of an appearance and the end of its usual range, from a histogram of bounded size."""
+    histogram = stats.where(f"minutes_played BETWEEN 1 AND {_MINUTES_PER_DAY}").groupBy("minutes_played").count()
+    (minutes,) = histogram.selectExpr(f"percentile(minutes_played, array(0.5, {_USUAL_SHARE}), count)").first()
+    return tuple(minutes or (MATCH_MINUTES, MATCH_MINUTES))
 
 
 def _player_norms(extract: Extract) -> DataFrame:
-    """One row per known player with stats: their own sums and counts, and the norms of their position."""
-    own = {}
-    for measure in COUNTS:
-        own |= {f"{measure}_sum": f"sum(greatest({measure}, 0))", f"{measure}_rows": f"count_if({measure} >= 0)"}
+    """One row per known player with stats: each count's sum and filled rows, and its mean in their position."""
+    own = {f"{count}_sum": f"sum(greatest({count}, 0))" for count in COUNTS}
+    own |= {f"{count}_rows": f"count_if({count} >= 0)" for count in COUNTS}
     positions = extract.players.select("player_id", "field_position")
-    players = extract.stats.groupBy("player_id").agg(*named(**own)).join(positions, "player_id")
-
-    low, high = _USUAL_RANGE
-    by_position = (
-        lookup(extract.stats, positions, "player_id", "inner")
-        .groupBy("field_position")
-        .agg(
-            *named(**{f"{measure}_norm": f"avg({measure}) FILTER (WHERE {measure} >= 0)" for measure in COUNTS}),
-            *named(minutes=f"percentile_approx(bigint(minutes_played), array({low}, 0.5, {high}), 1000)"),
-        )
-        .selectExpr(
-            "*",
-            "minutes[1] AS median_minutes",
-            "minutes[2] AS most_minutes",
-            "greatest(minutes[2] - minutes[0], minutes[1], 1) AS minutes_range",
-        )
-        .drop("minutes")
-    )
-    return stage(lookup(players, stage(by_position), "field_position", null_safe=True, skew_of=positions))
-
+    players = stage(extract.stats.groupBy("player_id").agg(*named(**own)).join(positions, "player_id"))
 
-def _mean_of_other_rows(measure: str) -> str:
-    others = f"{measure}_sum - greatest({measure}, 0) + {_PRIOR_APPEARANCES} * {measure}_norm"
-    return f"greatest(({others}) / ({measure}_rows - if({measure} >= 0, 1, 0) + {_PRIOR_APPEARANCES}), {_LOWEST_MEAN}D)"
+    norms = {f"{count}_norm": f"try_divide(sum({count}_sum), sum({count}_rows))" for count in COUNTS}
+    by_position = players.groupBy("field_position").agg(*named(**norms))
+    return stage(lookup(players, by_position, "field_position", null_safe=True))
 
 
-def _count_surprise(measure: str) -> str:
-    """Minus the decimal logarithm of the Poisson probability of a count above its mean, by Stirling's formula."""
-    mean = f"usual_{measure}"
-    poisson = f"({mean} - {measure} + {measure} * ln({measure} / {mean}) + ln(2 * pi() * {measure}) / 2) / ln(10)"
-    contradiction = "0" if measure == "yellow_cards" else f"if({measure} > top_score, {_CONTRADICTS_SCORE}D, 0)"
-    return f"if({measure} > {mean}, {poisson}, 0) + {contradiction}"
+def _mean_of_other_rows(count: str) -> str:
+    amount = f"{count}_sum - greatest({count}, 0) + {_PRIOR_APPEARANCES} * {count}_norm"
+    rows = f"{count}_rows - if({count} >= 0, 1, 0) + {_PRIOR_APPEARANCES}"
+    return f"greatest(({amount}) / ({rows}), {_LOWEST_MEAN})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.functions.sql import named
 from cleansheet.operators.skew import lookup
-from cleansheet.reports.common import MATCH_ORDER, OUTCOME
+from cleansheet.relations import MATCH_ORDER, OUTCOME
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 

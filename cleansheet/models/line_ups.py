@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import PLAYERS
 from cleansheet.functions.sql import named
 from cleansheet.operators.ordered import in_order, position, running_sum
 from cleansheet.operators.skew import lookup
-from cleansheet.reports.careers import moves_by_day
-from cleansheet.reports.common import both_sides
-from cleansheet.runtime import stage
+from cleansheet.relations import both_sides, moves_by_day
+from cleansheet.runtime import concurrently, stage
 from cleansheet.sources.extract import Extract, Source
 
 # A person plays once a day. An id with this many rows per day on average, and in all, is a placeholder.
@@ -20,7 +18,9 @@ _PLACEHOLDER_ROWS = 20
 _FORM_DAYS = 8
 
 _ENTRY = ("stat_id", "player_id", "goals", "assists", "yellow_cards", "red_cards", "minutes_played")
+_FIXTURE = ("match_id", "match_date", "home_team_id", "away_team_id")
 _TEAM_DAY = ["team_id", "match_date"]
+_SPELL = ("player_id", "team_id", "since", "until")
 
 
 def resolve_unknown_players(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,15 +38,20 @@ def resolve_unknown_players(spark: SparkSession, source: Source) -> DataFrame:
     """
     extract = Extract(spark, source)
     fixtures = extract.fixtures.where("match_date IS NOT NULL")
-    entries = _entries(extract, fixtures)
-    squads = _squads_on_match_days(extract, fixtures, entries)
-    placed = _place_in_line_ups(entries, squads)
-
-    unknown = placed.where("cause IS NOT NULL")
-    gaps = in_order(unknown, _TEAM_DAY, ["match_id", *_ENTRY], seat=position())
-    suggestions = gaps.join(_likeliest_absentees(squads, placed), [*_TEAM_DAY, "seat"], "left")
-    undated = entries.where("cause IS NOT NULL AND match_date IS NULL")
-    return suggestions.unionByName(undated, allowMissingColumns=True).selectExpr(
+    entries, match_days = concurrently(
+        spark, [lambda: _placed_entries(extract, fixtures), lambda: stage(_match_days(fixtures))]
+    )
+
+    unknown = entries.where("cause IS NOT NULL")
+    gaps, spells = concurrently(
+        spark,
+        [
+            lambda: stage(in_order(unknown, _TEAM_DAY, ["match_id", *_ENTRY], seat=position())),
+            lambda: stage(_played_spells(entries, match_days)),
+        ],
+    )
+    wanted = gaps.groupBy(*_TEAM_DAY).agg(*named(wanted="count(*)")).join(match_days, _TEAM_DAY)
+    return gaps.join(_likeliest_absentees(spells, stage(wanted)), [*_TEAM_DAY, "seat"], "left").selectExpr(
         "stat_id",
         "match_id",
         "player_id AS booked_player_id",
@@ -59,34 +64,20 @@ def resolve_unknown_players(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
-    """The distinct stats rows with their match, and the ``cause`` of not knowing their player, if any."""
-    rows = lookup(extract.stats, fixtures.select("match_id", "match_date", "home_team_id", "away_team_id"), "match_id")
-    days = rows.where("match_date IS NOT NULL").groupBy("player_id", "match_date").agg(*named(booked="count(*)"))
-    is_placeholder = f"avg(booked) >= {_PLACEHOLDER_ROWS_PER_DAY} AND sum(booked) >= {_PLACEHOLDER_ROWS}"
-    known = extract.ids(PLAYERS).join(
-        days.groupBy("player_id").agg(*named(is_placeholder=is_placeholder)), "player_id", "left"
-    )
-    cause = """CASE WHEN player_id IS NULL THEN 'missing_id'
-                    WHEN is_placeholder IS NULL THEN 'unknown_id'
-                    WHEN is_placeholder THEN 'placeholder' END"""
-    return stage(
-        lookup(rows, stage(known.fillna(False)), "player_id", skew_of=extract.stats)
-        .groupBy("match_id", "match_date", "home_team_id", "away_team_id", *_ENTRY, *named(cause=cause))
-        .agg(*named(copies="count(*)"))
-    )
+def _match_days(fixtures: DataFrame) -> DataFrame:
+    """Each day on which a team has a match, with its ``day_no`` among the team's match days."""
+    day_no = "row_number() OVER (PARTITION BY team_id ORDER BY match_date)"
+    return both_sides(fixtures).select(*_TEAM_DAY).distinct().selectExpr("*", f"{day_no} AS day_no")
 
 
-def _squads_on_match_days(extract: Extract, fixtures: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per player who has ever played and day on which their team had a match: ``played`` and ``form``.
+def _careers(extract: Extract, dated_rows: DataFrame) -> DataFrame:
+    """One row per known player: whether the id ``is_placeholder``, and if not, the player's ``spells`` at teams.
 
-    A player is at one team a day, so they have no more rows than the calendar has days.
+    A spell lasts from ``since`` to before ``until``, and open ends are null. A day starts at most one.
     """
-    played = entries.where("cause IS NULL AND match_date IS NOT NULL").select("player_id", "match_date").distinct()
     career = "PARTITION BY player_id ORDER BY day"
     spells = (
         extract.players.select("player_id", "team_id")
-        .join(played, "player_id", "left_semi")
         .join(moves_by_day(extract), "player_id", "left")
         .selectExpr("*", f"lead(day) OVER ({career}) AS next_day", f"row_number() OVER ({career}) = 1 AS is_first")
         .selectExpr(
@@ -94,34 +85,44 @@ def _squads_on_match_days(extract: Extract, fixtures: DataFrame, entries: DataFr
             """stack(2, coalesce(joined, team_id), day, next_day,
                         if(is_first, left, NULL), NULL, day) AS (team_id, since, until)""",
         )
-        .where("team_id IS NOT NULL")
+        .groupBy("player_id")
+        .agg(*named(spells="collect_list(struct(team_id, since, until)) FILTER (WHERE team_id IS NOT NULL)"))
+    )
+    many_rows = f"greatest({_PLACEHOLDER_ROWS}, {_PLACEHOLDER_ROWS_PER_DAY} * approx_count_distinct(match_date, 0.1))"
+    usage = dated_rows.groupBy("player_id").agg(*named(is_overbooked=f"count(*) >= {many_rows}"))
+    return spells.join(usage, "player_id", "left").selectExpr(
+        "player_id", "is_overbooked IS TRUE AS is_placeholder", "if(is_overbooked, NULL, spells) AS spells"
     )
-    calendars = both_sides(fixtures).select(*_TEAM_DAY).distinct().groupBy("team_id")
-    in_spell = "day -> (since IS NULL OR day >= since) AND (until IS NULL OR day < until)"
-    nearby = f"""OVER (PARTITION BY player_id, team_id ORDER BY match_date
-                       ROWS BETWEEN {_FORM_DAYS} PRECEDING AND {_FORM_DAYS} FOLLOWING)"""
-    return stage(
-        lookup(stage(spells), calendars.agg(*named(days="collect_list(match_date)")), "team_id", "inner")
-        .selectExpr("player_id", "team_id", f"explode(filter(days, {in_spell})) AS match_date")
-        .join(played.selectExpr("*", "1 AS played"), ["player_id", "match_date"], "left")
-        .selectExpr("*", f"count(played) {nearby} / count(*) {nearby} AS form")
+
+
+def _entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
+    """The distinct stats rows with their match, and either their player's spell or the ``cause`` of not knowing it."""
+    rows = lookup(extract.stats, fixtures.select(*_FIXTURE), "match_id")
+    careers = stage(_careers(extract, rows.where("match_date IS NOT NULL")))
+    cause = """CASE WHEN player_id IS NULL THEN 'missing_id'
+                    WHEN is_placeholder IS NULL THEN 'unknown_id'
+                    WHEN is_placeholder THEN 'placeholder' END"""
+    spell = f"get(filter(spells, spell -> {_covers('spell.since', 'spell.until')}), 0)"
+    return (
+        lookup(rows, careers, "player_id", skew_of=extract.stats)
+        .selectExpr(*_FIXTURE, *_ENTRY, f"{cause} AS cause", f"{spell} AS spell")
+        .groupBy(*_FIXTURE, *_ENTRY, "cause", "spell.team_id", "spell.since", "spell.until")
+        .agg(*named(copies="count(*)"))
     )
 
 
-def _place_in_line_ups(entries: DataFrame, squads: DataFrame) -> DataFrame:
-    """Give each dated row a ``team_id``, and identified rows their ``slot`` from 0 to 1 in that team's listing.
+def _placed_entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
+    """The entries, each with a ``team_id``, and identified ones with their ``slot`` from 0 to 1 in that team's listing.
 
     The home team is listed first. So a row is a home row if more home players follow it than away
     players precede it. Between the two listings it goes to the shorter one.
     """
-    dated = entries.where("match_date IS NOT NULL")
-    sided = lookup(dated, squads.select("player_id", *_TEAM_DAY), ["player_id", "match_date"]).selectExpr(
+    sided = _entries(extract, fixtures).selectExpr(
         "*", "if(team_id = home_team_id, 1, 0) AS is_home", "if(team_id = away_team_id, 1, 0) AS is_away"
     )
-    counted = stage(
-        in_order(sided, ["match_id"], _ENTRY, skew_of=dated, homes=running_sum("is_home"), aways=running_sum("is_away"))
-    )
-    sizes = counted.groupBy("match_id").agg(*named(all_homes="max(homes)", all_aways="max(aways)"))
+    so_far = {"homes": running_sum("is_home"), "aways": running_sum("is_away")}
+    counted = stage(in_order(sided, ["match_id"], _ENTRY, skew_of=extract.stats, **so_far))
+    sizes = stage(counted.groupBy("match_id").agg(*named(all_homes="max(homes)", all_aways="max(aways)")))
     is_home_row = "all_homes - homes > aways OR (all_homes - homes = aways AND all_homes <= all_aways)"
     return lookup(counted, sizes, "match_id").selectExpr(
         "match_id",
@@ -130,18 +131,42 @@ def _place_in_line_ups(entries: DataFrame, squads: DataFrame) -> DataFrame:
         "copies",
         "cause",
         f"if(cause IS NULL, team_id, if({is_home_row}, home_team_id, away_team_id)) AS team_id",
+        "since",
+        "until",
         "CASE WHEN is_home = 1 THEN homes / (all_homes + 1) WHEN is_away = 1 THEN aways / (all_aways + 1) END AS slot",
     )
 
 
-def _likeliest_absentees(squads: DataFrame, placed: DataFrame) -> DataFrame:
-    """As many absent squad members as a team's day has unknown rows, each with a ``seat`` in the habitual order."""
-    wanted = placed.where("cause IS NOT NULL").groupBy(*_TEAM_DAY).agg(*named(wanted="count(*)"))
-    habits = placed.where("cause IS NULL").groupBy("player_id").agg(*named(usual_slot="round(avg(slot), 6)"))
-    absent = squads.where("played IS NULL")
-    ranked = in_order(absent, _TEAM_DAY, ["-form", "player_id"], likelihood_no=position())
-    chosen = lookup(ranked, wanted, _TEAM_DAY, "inner", skew_of=absent).where("likelihood_no <= wanted")
-    seated = in_order(
-        chosen.join(habits, "player_id", "left"), _TEAM_DAY, ["usual_slot", "player_id"], skew_of=absent, seat=position()
+def _played_spells(entries: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Each spell in which a player appeared for its team: the match days ``played`` and their ``usual_slot``."""
+    return (
+        lookup(entries.where("slot IS NOT NULL"), match_days, _TEAM_DAY, "inner")
+        .groupBy(*_SPELL)
+        .agg(*named(played="collect_set(day_no)", usual_slot="round(avg(slot), 6)"))
+    )
+
+
+def _likeliest_absentees(spells: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As many absent squad members as a team's day has ``wanted``, each with a ``seat`` in the habitual order.
+
+    A player is a candidate only on the match days around those they played. So the candidates grow with
+    the appearances, and not with the size of a squad times the number of its matches.
+    """
+
+    def around(day_no: str) -> str:
+        return f"sequence({day_no} - {_FORM_DAYS}, {day_no} + {_FORM_DAYS})"
+
+    missed = f"array_except(flatten(transform(played, day_no -> {around('day_no')})), played)"
+    form = f"size(array_intersect(played, {around('day_no')})) / {2 * _FORM_DAYS}"
+    absent = stage(
+        lookup(spells.selectExpr("*", f"explode({missed}) AS day_no"), wanted, ["team_id", "day_no"], "inner")
+        .where(_covers("since", "until"))
+        .selectExpr(*_TEAM_DAY, "wanted", "player_id", "usual_slot", f"{form} AS form")
     )
+    chosen = in_order(absent, _TEAM_DAY, ["-form", "player_id"], choice_no=position()).where("choice_no <= wanted")
+    seated = in_order(chosen, _TEAM_DAY, ["usual_slot", "player_id"], skew_of=absent, seat=position())
     return seated.selectExpr(*_TEAM_DAY, "seat", "player_id AS suggested_player_id", "form AS confidence")
+
+
+def _covers(since: str, until: str) -> str:
+    return f"({since} IS NULL OR {since} <= match_date) AND ({until} IS NULL OR match_date < {until})"

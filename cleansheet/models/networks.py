@@ -8,7 +8,7 @@ from cleansheet.football import TEAMS
 from cleansheet.functions.sql import named
 from cleansheet.operators.components import connected_components
 from cleansheet.operators.linear import pagerank, solve_symmetric
-from cleansheet.reports.common import HAS_SCORES, both_sides, known_fixtures, known_moves
+from cleansheet.relations import HAS_SCORES, both_sides, known_fixtures, known_moves
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 
@@ -34,7 +34,9 @@ def transfer_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     """
     extract = Extract(spark, source)
     routes = stage(
-        known_moves(extract).groupBy(*named(source="from_team_id", destination="to_team_id")).agg(*named(weight="count(*)"))
+        known_moves(extract)
+        .groupBy(*named(source="from_team_id", destination="to_team_id"))
+        .agg(*named(weight="count(*)"))
     )
     traffic = (
         routes.selectExpr("stack(2, destination, weight, 0L, source, 0L, weight) AS (node, arrivals, departures)")
@@ -61,11 +63,8 @@ def team_strength_ratings(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("team_id", "opponent_id")
         .agg(*named(played="count(*)", won="count_if(scored > conceded)", lost="count_if(scored < conceded)"))
     )
-    records = (
-        extract.ids(TEAMS)
-        .join(pairs.groupBy("team_id").agg(*named(played="sum(played)", won="sum(won)", lost="sum(lost)")), "team_id", "left")
-        .fillna(0)
-    )
+    results = pairs.groupBy("team_id").agg(*named(played="sum(played)", won="sum(won)", lost="sum(lost)"))
+    records = extract.ids(TEAMS).join(results, "team_id", "left").fillna(0)
     ratings = solve_symmetric(
         records.selectExpr("team_id AS node", "2 + played AS diagonal", "1 + (won - lost) / 2 AS target"),
         pairs.where("team_id < opponent_id").selectExpr("team_id AS a", "opponent_id AS b", "-played AS weight"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cleansheet.functions.measures import per_match
 from cleansheet.functions.sql import named
 from cleansheet.operators.neighbours import nearest_neighbours
-from cleansheet.reports.common import regulars
+from cleansheet.relations import regulars
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 

@@ -13,7 +13,7 @@ from cleansheet.football import MATCH_MINUTES, REPORTING_TIME
 from cleansheet.functions.dates import calendar_age
 from cleansheet.functions.sql import date_literal, named
 from cleansheet.operators.skew import lookup
-from cleansheet.reports.common import career_totals
+from cleansheet.relations import career_totals
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 

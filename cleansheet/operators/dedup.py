@@ -29,6 +29,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     return _keep(rows, keys, "max_by", position, None)
 
 
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, which have one row per key, whose ``keys`` are not in ``history``.
+
+    The history is first narrowed to the keys of ``rows``. So while a batch is small, a history of any
+    size is only scanned and not shuffled.
+    """
+    seen = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(seen, list(keys), "left_anti")
+
+
 def repeated_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
     """Describe every key that several rows hold.
 

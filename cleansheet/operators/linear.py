@@ -102,11 +102,12 @@ def solve_symmetric(
     )
     sizes = entries.groupBy("system").agg(*named(entries="count(*)"))
     total, largest = sizes.selectExpr("coalesce(sum(entries), 0)", "coalesce(max(entries), 0)").first()
+    bundles = math.ceil(total / entries_per_task)
     if largest <= entries_per_task:
-        return _solve_in_tasks(entries, tolerance, math.ceil(total / entries_per_task))
+        return _solve_in_tasks(entries, tolerance, bundles)
 
     large = sizes.where(f"entries > {entries_per_task}").select("system")
-    small = _solve_in_tasks(lookup(entries, large, "system", "left_anti"), tolerance, math.ceil(total / entries_per_task))
+    small = _solve_in_tasks(lookup(entries, large, "system", "left_anti"), tolerance, bundles)
     return small.unionByName(_solve_across_tasks(stage(lookup(entries, large, "system", "left_semi")), tolerance))
 
 

@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Coordinates are told apart to 2**-28, and the curve starts over every 2**12.
 _FRACTION_BITS = 28
 _BITS = 40
+_BITS_PER_WORD = 60
 
 
 def nearest_neighbours(
@@ -37,7 +38,7 @@ def nearest_neighbours(
         points: The input. It is read more than once.
         key: A unique bigint column.
         group: A non-null column within whose values neighbours are sought.
-        coordinates: Finite double columns.
+        coordinates: Up to five finite double columns.
         k: The number of neighbours.
         curves: More curves find more of the true neighbours.
         reach: So does a longer reach.
@@ -73,14 +74,21 @@ def _with_curve_position(placed: DataFrame, coordinates: Sequence[str], curves:
         offsets = ", ".join(f"{shifts.getrandbits(_BITS - 1)}L" for _ in range(curves))
         wrapped = f"pmod({coordinate}, {2 ** (_BITS - _FRACTION_BITS)})"
         cells[f"_cell_{axis}"] = f"floor({wrapped} * {2**_FRACTION_BITS}) + array({offsets})[curve]"
-    bits = [f"(shiftright({cell}, {bit}) & 1)" for bit in reversed(range(_BITS)) for cell in cells]
-    words = {
-        f"_word_{start}": " | ".join(f"shiftleft({bit}, {59 - at})" for at, bit in enumerate(bits[start : start + 60]))
-        for start in range(0, len(bits), 60)
-    }
+    width = _BITS_PER_WORD // len(coordinates)
+    words = {f"_word_{low}": _interleaved(list(cells), low, width) for low in reversed(range(0, _BITS, width))}
     return placed.select("*", *named(**cells)).select("*", *named(**words)).drop(*cells), list(words)
 
 
+def _interleaved(numbers: Sequence[str], low: int, width: int) -> str:
+    """Interleave ``width`` bits of each number, from bit ``low`` upwards.
+
+    Reading a number's binary digits in base 2**n leaves room for n - 1 other numbers' bits between them.
+    """
+    digits = (f"bin(shiftright({number}, {low}) & {2**width - 1})" for number in numbers)
+    spread = (f"CAST(conv({binary}, {2 ** len(numbers)}, 10) AS BIGINT)" for binary in digits)
+    return " | ".join(f"shiftleft({bits}, {place})" for place, bits in enumerate(spread))
+
+
 def _scan(coordinates: list[str], k: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slide over a sorted partition, holding back the rows whose followers haven't arrived yet."""
     held, done = None, 0
@@ -93,7 +101,10 @@ def _scan(coordinates: list[str], k: int, reach: int, batches: Iterator[pa.Recor
         yield _nearest_in_reach(held, np.arange(done, len(held)), coordinates, k, reach)
 
 
-def _nearest_in_reach(rows: pa.RecordBatch, at: np.ndarray, coordinates: list[str], k: int, reach: int) -> pa.RecordBatch:
+def _nearest_in_reach(
+    rows: pa.RecordBatch, at: np.ndarray, coordinates: list[str], k: int, reach: int
+) -> pa.RecordBatch:
+    """For each own row among those ``at`` some positions, its ``k`` nearest within ``reach`` rows of its run."""
     keys, runs = rows["key"].to_numpy(), rows["run"].to_numpy()
     at = at[~rows[BORROWED].to_numpy(zero_copy_only=False)[at], None]
     wanted = at + np.r_[-reach:0, 1 : reach + 1]
@@ -106,4 +117,6 @@ def _nearest_in_reach(rows: pa.RecordBatch, at: np.ndarray, coordinates: list[st
     squared, others = np.take_along_axis(squared, best, 1), np.take_along_axis(others, best, 1)
     found = np.isfinite(squared)
     owners = np.broadcast_to(at, found.shape)
-    return pa.record_batch({"key": keys[owners[found]], "neighbour": keys[others[found]], "distance": np.sqrt(squared[found])})
+    return pa.record_batch(
+        {"key": keys[owners[found]], "neighbour": keys[others[found]], "distance": np.sqrt(squared[found])}
+    )

@@ -20,19 +20,20 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Count each column's rows, missing values, blank texts and exact distinct values, and find its longest text.
 
     Null and NaN are missing. Cells are counted per value before the shuffle, so a value that fills a
-    column is no burden on any one task.
+    column is no burden on any one task. Whole numbers are counted 64 to a bitmap, so a column of dense
+    ids shuffles only a fraction of its values.
     """
     cells = [f"{number}, {_as_number(column)}, {_as_text(column)}" for number, column in enumerate(rows.schema, 1)]
     is_text = f"element_at(array({', '.join(str(_is_text(column)) for column in rows.schema)}), column_no)"
-    is_missing = "number IS NULL AND text IS NULL"
+    is_missing = "bucket IS NULL AND text IS NULL"
     counts = (
         rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, number, text)")
-        .groupBy("column_no", "number", "text")
-        .agg(*named(uses="count(*)"))
+        .groupBy("column_no", *named(bucket="shiftright(number, 6)"), "text")
+        .agg(*named(uses="count(*)", bitmap="bit_or(shiftleft(1L, int(number & 63)))"))
     )
     # One unused value per column keeps the columns of an empty table in the result.
     placeholders = rows.sparkSession.range(1, len(cells) + 1, numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS column_no", "NULL AS number", "NULL AS text", "0L AS uses"
+        "CAST(id AS INT) AS column_no", "NULL AS bucket", "NULL AS text", "0L AS uses", "NULL AS bitmap"
     )
     names = ", ".join(map(text_literal, rows.columns))
     return (
@@ -44,7 +45,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
                 total_rows="sum(uses)",
                 missing_rows=f"sum(if({is_missing}, uses, 0))",
                 blank_rows=f"sum(if({is_text} AND trim(text) = '', uses, 0))",
-                distinct_values=f"count_if(NOT ({is_missing}))",
+                distinct_values="count(text) + coalesce(sum(bit_count(bitmap)), 0)",
                 max_length=f"max(if({is_text}, length(text), NULL))",
             )
         )

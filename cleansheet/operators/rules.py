@@ -23,6 +23,13 @@ from cleansheet.specs import ROW_NO, RUN_TIME, Finding, Reference, TableSpec
 REASON = "_reason"
 """The column that says why a checked row is removed. It is null on rows that are kept."""
 
+FINDINGS_SCHEMA = "rule_order int, table_name string, error_type string, error_description string, affected_rows bigint"
+
+_DUPLICATE_KEY = "duplicate_key"
+_INVALID_REFERENCE = "invalid_reference"
+_IS_KEPT = f"{REASON} IS NULL"
+_PASSED_RULES = f"({_IS_KEPT} OR {REASON} = '{_INVALID_REFERENCE}')"
+
 
 def violates(finding: Finding) -> str:
     """The column that marks the rows counted in ``finding``."""
@@ -31,7 +38,12 @@ def violates(finding: Finding) -> str:
 
 def is_broken(reference: Reference) -> str:
     """Whether a checked row's ``reference`` points to no parent."""
-    return f"_found_{reference.column} IS NULL"
+    return f"{_parent_kept(reference)} IS NOT TRUE"
+
+
+def _parent_kept(reference: Reference) -> str:
+    """The column that tells whether the parent row is kept. It is null if the parent's rules left no such row."""
+    return f"_parent_kept_{reference.column}"
 
 
 @dataclass(frozen=True)
@@ -62,22 +74,27 @@ class CheckedTable:
     def kept(self, observation: Observation | None = None) -> DataFrame:
         """The clean rows. An ``observation`` receives the table's tally when they are written."""
         marked = self.marked if observation is None else self.marked.observe(observation, *self._tally_columns())
-        return marked.where(f"{REASON} IS NULL").selectExpr(*self.repaired_columns)
+        return marked.where(_IS_KEPT).selectExpr(*self.repaired_columns)
 
     @cached_property
     def ids(self) -> DataFrame:
-        """The scope and id of every kept row."""
-        return self.marked.where(f"{REASON} IS NULL").selectExpr(*self.scope, self.spec.id)
+        """The scope and id of every row that the table's own rules left, and whether it ``is_kept``."""
+        return self.marked.where(_PASSED_RULES).selectExpr(*self.scope, self.spec.id, f"{_IS_KEPT} AS is_kept")
 
     def tally(self) -> DataFrame:
-        """One row per delivery with its row counts by stage and its ``findings``."""
+        """One row per delivery with its ``findings`` and its row counts by stage.
+
+        The stages are ``extracted_rows``, ``distinct_rows`` once repeats are gone, ``transformed_rows``
+        after the rules, and ``expected_rows`` after the reference check. ``single_pass_rows`` is what
+        that check leaves when it doesn't cascade.
+        """
         return self.marked.groupBy(*self.scope).agg(*self._tally_columns())
 
     def rejected(self) -> DataFrame:
         """The removed rows as they arrived, with the first ``reason`` and the ``bad_columns``."""
         broken = [f"if({is_broken(reference)}, '{reference.column}', NULL)" for reference in self.spec.references]
         names = f"concat_ws(',', {', '.join(broken)})" if broken else "''"
-        bad_columns = f"if({REASON} = 'invalid_reference', {names}, NULL) AS bad_columns"
+        bad_columns = f"if({REASON} = '{_INVALID_REFERENCE}', {names}, NULL) AS bad_columns"
         columns = [quoted(column) for column in self.raw.columns]
         if not self.spec.unique:
             return self.marked.where(f"{REASON} IS NOT NULL").selectExpr(*columns, f"{REASON} AS reason", bad_columns)
@@ -86,33 +103,28 @@ class CheckedTable:
         first_rows = self.marked.selectExpr(*self.scope, ROW_NO, REASON, bad_columns, "true AS _is_first")
         return (
             self.raw.join(first_rows, [*self.scope, ROW_NO], "left")
-            .selectExpr(*columns, f"if(_is_first, {REASON}, 'duplicate_key') AS reason", "bad_columns")
+            .selectExpr(*columns, f"if(_is_first, {REASON}, '{_DUPLICATE_KEY}') AS reason", "bad_columns")
             .where("reason IS NOT NULL")
         )
 
     def _tally_columns(self) -> list[Column]:
-        reports = [
-            f"""struct({finding.order} AS rule_order,
-                       {text_literal(finding.error_type)} AS error_type,
-                       concat(count_if({violates(finding)}), ' ', {text_literal(finding.message)}) AS error_description,
-                       count_if({violates(finding)}) AS affected_rows)"""
-            for finding in self.spec.findings
-        ]
+        had_parents = [f"{_parent_kept(reference)} IS NOT NULL" for reference in self.spec.references]
+        findings = ", ".join(map(self._reported, self.spec.findings))
         return named(
             table_name=text_literal(self.spec.name),
             extracted_rows="coalesce(sum(_copies), 0)",
-            transformed_rows=f"count_if({REASON} IS NULL OR {REASON} = 'invalid_reference')",
-            expected_rows=f"count_if({REASON} IS NULL)",
-            findings=f"CAST(array({', '.join(reports)}) AS {_FINDINGS_TYPE})",
+            distinct_rows="count(*)",
+            transformed_rows=f"count_if({_PASSED_RULES})",
+            single_pass_rows=f"count_if({' AND '.join([_PASSED_RULES, *had_parents])})",
+            expected_rows=f"count_if({_IS_KEPT})",
+            findings=f"CAST(array({findings}) AS ARRAY<STRUCT<{FINDINGS_SCHEMA}>>)",
         )
 
-
-_FINDINGS_TYPE = "array<struct<rule_order: int, error_type: string, error_description: string, affected_rows: bigint>>"
-
-TALLY_SCHEMA = (
-    "table_name string, extracted_rows bigint, transformed_rows bigint, expected_rows bigint, "
-    f"findings {_FINDINGS_TYPE}"
-)
+    def _reported(self, finding: Finding) -> str:
+        """An aggregate that gives ``finding`` with its count, in the layout of ``FINDINGS_SCHEMA``."""
+        count = f"count_if({violates(finding)})"
+        table_name, error_type, message = map(text_literal, (self.spec.name, finding.error_type, finding.message))
+        return f"struct({finding.order}, {table_name}, {error_type}, concat({count}, ' ', {message}), {count})"
 
 
 def apply_rules(rows: DataFrame, spec: TableSpec, run_time: str, scope: Sequence[str] = ()) -> CheckedTable:
@@ -139,7 +151,7 @@ def check_references(table: CheckedTable, parent_ids: Mapping[str, DataFrame]) -
 
     Args:
         table: The child table after its rules.
-        parent_ids: By table name, the distinct ids that count as present, after the scope columns.
+        parent_ids: By table name, each parent's :attr:`CheckedTable.ids`.
     """
     references = table.spec.references
     if not references:
@@ -147,10 +159,10 @@ def check_references(table: CheckedTable, parent_ids: Mapping[str, DataFrame]) -
     marked = table.marked
     for reference in references:
         keys = [*table.scope, reference.column]
-        found = parent_ids[reference.parent].toDF(*keys).selectExpr("*", f"true AS _found_{reference.column}")
-        marked = lookup(marked, found, keys, null_safe=True, skew_of=table.raw)
+        parents = parent_ids[reference.parent].toDF(*keys, _parent_kept(reference))
+        marked = lookup(marked, parents, keys, null_safe=True, skew_of=table.raw)
     any_broken = " OR ".join(map(is_broken, references))
-    return replace(table, marked=_mark(marked, any_broken, table.spec.reference_finding, "invalid_reference"))
+    return replace(table, marked=_mark(marked, any_broken, table.spec.reference_finding, _INVALID_REFERENCE))
 
 
 def tally_all(tables: Iterable[CheckedTable]) -> DataFrame:
@@ -160,15 +172,11 @@ def tally_all(tables: Iterable[CheckedTable]) -> DataFrame:
 
 def findings_in(tallies: DataFrame, *carried: str) -> DataFrame:
     """One row per check that affects any row, with the ``carried`` columns of its tally."""
-    return (
-        tallies.selectExpr("*", "inline(findings)")
-        .where("affected_rows > 0")
-        .selectExpr(*carried, "rule_order", "table_name", "error_type", "error_description", "affected_rows")
-    )
+    return tallies.selectExpr(*carried, "inline(findings)").where("affected_rows > 0")
 
 
 def _mark(rows: DataFrame, violation: str, finding: Finding | None, reject_as: str | None) -> DataFrame:
-    applies = f"{REASON} IS NULL AND coalesce({violation}, false)"
+    applies = f"{_IS_KEPT} AND coalesce({violation}, false)"
     marks = {violates(finding): F.expr(applies)} if finding else {}
     if reject_as:
         marks[REASON] = F.expr(f"if({applies}, {text_literal(reject_as)}, {REASON})")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cleansheet.functions.sql import named
-from cleansheet.runtime import small_frame
+from cleansheet.runtime import broadcast_threshold, estimated_bytes, shuffle_partitions, small_frame
 
 MIN_HOT_ROWS_SETTING = "spark.cleansheet.minHotKeyRows"
 """A key with fewer rows than this session setting is never split: one task handles it in a moment."""
@@ -23,6 +23,9 @@ MIN_HOT_ROWS_SETTING = "spark.cleansheet.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 
+# Size estimates derive from compressed files, so only this share of Spark's broadcast threshold is relied on.
+_TRUSTED_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -47,10 +50,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     key_values = rows.selectExpr(*keys)
-    if _estimated_bytes(key_values) < min_rows:
+    # A table with fewer bytes than a hot key has rows isn't worth a job.
+    if estimated_bytes(key_values) < min_rows:
         return None
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
     largest = (
         key_values.sample(fraction=rate, seed=0)
@@ -62,10 +66,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     if not largest:
         return None
-    piece_rows = max(largest[0]["_rows"] / tasks, min_rows) / 2
-    hot = [
-        (*key[: len(keys)], math.ceil(key["_rows"] / piece_rows)) for key in largest[1:] if key["_rows"] > piece_rows
-    ]
+    total, *counted = largest
+    piece_rows = max(total["_rows"] / tasks, min_rows) / 2
+    hot = [(*key[: len(keys)], math.ceil(key["_rows"] / piece_rows)) for key in counted if key["_rows"] > piece_rows]
     if not hot:
         return None
     schema = StructType([*key_values.schema.toNullable(), StructField("_pieces", IntegerType())])
@@ -83,8 +86,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    If the table's size is within ``spark.sql.autoBroadcastJoinThreshold``, Spark broadcasts it and
-    ``rows`` is not shuffled. Beyond that size the join shuffles, with hot keys spread over tasks.
+    The table's size is checked against ``spark.sql.autoBroadcastJoinThreshold``. Well within it, the
+    table is broadcast and ``rows`` is not shuffled. Beyond that, hot keys are spread over tasks.
 
     Args:
         rows: The side whose keys may repeat without limit.
@@ -96,7 +99,10 @@ def lookup(
             it derives from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if _is_broadcast(table) else hot_keys(rows if skew_of is None else skew_of, keys)
+    if estimated_bytes(table) <= _TRUSTED_SHARE * broadcast_threshold(table.sparkSession):
+        # Without the hint, adaptive execution may still choose a shuffle, in which no hot key would be spread.
+        return _join(rows, F.broadcast(table), keys, how, null_safe)
+    hot = hot_keys(rows if skew_of is None else skew_of, keys)
     return salted_join(rows, table, keys, hot, how, null_safe=null_safe)
 
 
@@ -135,13 +141,3 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null
 def _equal(pairs: dict[str, str], null_safe: bool) -> Column:
     sign = "<=>" if null_safe else "="
     return F.expr(" AND ".join(f"{left} {sign} {right}" for left, right in pairs.items()))
-
-
-def _is_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the figure that ``explain("cost")`` prints."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

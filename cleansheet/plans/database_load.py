@@ -1,112 +1,196 @@
-"""The full refresh of a relational database from an extract."""
+"""The full refresh of a relational database from an extract.
+
+The clean rows are stored in scratch space first, so no table is emptied for rows that cannot be
+computed. Children are emptied before their parents and filled after them. A table that fails is
+reported and the others still load. Unlike a Parquet target, the database shows partly filled tables
+while this runs.
+"""
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from cleansheet.football import TABLES
-from cleansheet.plans.loading import FAILED, SUCCESS, attempt
+from cleansheet.football import REPORTING_TIME
+from cleansheet.operators.rules import CheckedTable
+from cleansheet.plans.loading import REPORT_SCHEMA, Load, TableLoad, attempt, dates_are_readable
+from cleansheet.plans.player_view import PLAYER_VIEW, player_summary
 from cleansheet.runtime import concurrently, small_frame, stage
 from cleansheet.sinks.database import Database, trial_database
+from cleansheet.sinks.database_ledger import record_findings
+from cleansheet.sinks.tables import ReconciliationError
 from cleansheet.sources.extract import Extract, Source
 from cleansheet.specs import TableSpec
 
-_REPORT_SCHEMA = "table_name string, expected_rows bigint, actual_rows bigint, distinct_ids bigint, status string"
+log = logging.getLogger(__name__)
 
+PLAYER_SUMMARIES = "PlayerSummaries"
 
-def load_database_tables(
+_COUNTS_SCHEMA = "table_name string, expected_rows bigint, actual_rows bigint, distinct_ids bigint, status string"
+
+
+def database_etl_run(
     spark: SparkSession,
     source: Source,
-    database: Database | None = None,
+    database: Database,
+    as_of: datetime = REPORTING_TIME,
     cascade: bool = False,
     before: Sequence[str] = (),
     after: Sequence[str] = (),
 ) -> DataFrame:
-    """Empty and refill five existing database tables from the cleaned extract, and reconcile the counts.
+    """Run the whole job into a database: validate, clean, record findings, refill five tables and publish the view.
 
-    The clean rows are stored in scratch space first, so no table is emptied for rows that cannot be
-    computed. Children are emptied before their parents and filled after them. A table that fails is
-    reported and the others still load. Unlike a Parquet target, the database shows partly filled
-    tables while this runs.
+    The five tables must exist. The ledger and the player view are created if they are absent. The view
+    reads a summary table that Spark computes, so the database never aggregates the stats. An unreadable
+    contract date gives an empty report and changes nothing.
 
     Args:
         spark: The session.
         source: The extract.
-        database: The connection. Without one the load is tried out on a throwaway embedded database.
+        database: The connection.
+        as_of: The time of the run. Running again with the same time is a retry and logs no finding twice.
         cascade: Whether rows also go when the reference check removes their parent, as enforced
             foreign keys demand.
-        before: Statements to run first, such as ones that switch constraints off.
-        after: Statements to run last, whatever happened, such as ones that switch them on again.
+        before: Statements to run before the tables are emptied, such as ones that switch constraints off.
+        after: Statements to run afterwards, whatever happened, such as ones that switch them on again.
+
+    Returns:
+        One row per table, with its row counts by stage and its status.
 
     Raises:
         ConnectionError: If the database cannot be reached. Nothing has been read or changed then.
     """
+    started = time.monotonic()
+    database.check_connection()
+    checked = Extract(spark, source).checked_tables(as_of, cascade)
+    if not all(map(dates_are_readable, checked)):
+        return small_frame(spark, [], REPORT_SCHEMA)
+
+    tables = _store(spark, checked)
+    load = Load([table.outcome for table in tables])
+    attempt("Recording the findings", partial(record_findings, database, load.findings, as_of))
+    _refresh(database, tables, before, after)
+    attempt("Publishing the player view", partial(_publish_view, database, tables, as_of))
+    load.log()
+    log.info("The run took %.1f s", time.monotonic() - started)
+    return small_frame(spark, load.report(), REPORT_SCHEMA)
+
+
+def load_database_tables(
+    spark: SparkSession,
+    source: Source,
+    database: Database | None = None,
+    cascade: bool = False,
+    before: Sequence[str] = (),
+    after: Sequence[str] = (),
+) -> DataFrame:
+    """Empty and refill five existing database tables from the cleaned extract, and reconcile the counts.
+
+    This is the loading step of :func:`database_etl_run` alone, and takes the same arguments. Without a
+    ``database`` the load is tried out on a throwaway embedded one.
+
+    Returns:
+        Per table, its clean rows, the rows and distinct ids that the database counts, and its status.
+    """
     if database is None:
         with trial_database(spark) as trial:
-            tables = _clean_tables(spark, source, cascade)
+            tables = _store(spark, Extract(spark, source).checked_tables(cascade=cascade))
             for table in tables:
                 trial.create_table(table.spec.name, table.rows)
-            return _refresh(trial, tables, before, after)
-    database.check_connection()
-    return _refresh(database, _clean_tables(spark, source, cascade), before, after)
+            _refresh(trial, tables, before, after)
+    else:
+        database.check_connection()
+        tables = _store(spark, Extract(spark, source).checked_tables(cascade=cascade))
+        _refresh(database, tables, before, after)
+
+    Load([table.outcome for table in tables]).log()
+    return small_frame(spark, [table.counts() for table in tables], _COUNTS_SCHEMA)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _CleanTable:
+    """A table's stored clean rows, and how their load has gone so far."""
+
     spec: TableSpec
     rows: DataFrame
-    count: int
+    outcome: TableLoad
+    distinct_ids: int = 0
+
+    def counts(self) -> tuple:
+        outcome = self.outcome
+        return outcome.table_name, outcome.expected_rows, outcome.actual_rows, self.distinct_ids, outcome.status
+
+
+def _store(spark: SparkSession, checked: Sequence[CheckedTable]) -> list[_CleanTable]:
+    def store(table: CheckedTable) -> _CleanTable:
+        tally = Observation()
+        rows = stage(table.kept(tally))
+        return _CleanTable(table.spec, rows, TableLoad(**tally.get))
 
+    return concurrently(spark, [partial(store, table) for table in checked])
 
-def _clean_tables(spark: SparkSession, source: Source, cascade: bool) -> list[_CleanTable]:
-    def store(spec: TableSpec, rows: DataFrame) -> _CleanTable:
-        stored = stage(rows)
-        return _CleanTable(spec, stored, stored.count())
 
-    checked = Extract(spark, source).cleaning().tables(cascade)
-    return concurrently(spark, [partial(store, spec, table.kept()) for spec, table in zip(TABLES, checked)])
+def _refresh(database: Database, tables: Sequence[_CleanTable], before: Sequence[str], after: Sequence[str]) -> None:
+    """Replace the tables' rows, noting each table's counts or error in its outcome."""
+    bound: dict[str, DataFrame] = {}
 
+    def empty(table: _CleanTable) -> None:
+        # A table is emptied only once it is known to have all the columns.
+        headers = {field.name: field.header for field in table.spec.sheet_fields}
+        bound[table.spec.name] = database.bind(table.spec.name, table.rows, headers)
+        database.empty(table.spec.name)
+
+    def fill(table: _CleanTable) -> None:
+        name, rows = table.spec.name, bound[table.spec.name]
+        table.outcome.actual_rows = _fill(database, name, rows, table.outcome.expected_rows)
+        (id_column,) = database.quoted(rows.columns[table.rows.columns.index(table.spec.id)])
+        (table.distinct_ids,) = database.numbers(f"SELECT COUNT(DISTINCT {id_column}) FROM {name}")
 
-def _refresh(database: Database, tables: list[_CleanTable], before: Sequence[str], after: Sequence[str]) -> DataFrame:
-    report = []
     try:
         for statement in before:
             database.execute(statement)
-        bindings = {
-            table.spec.name: attempt(f"Emptying {table.spec.name}", partial(_bind_and_empty, database, table))[0]
-            for table in reversed(tables)
-        }
+        for table in reversed(tables):
+            _, table.outcome.error = attempt(f"Emptying {table.spec.name}", partial(empty, table))
         for table in tables:
-            name, counts = table.spec.name, None
-            if bindings[name]:
-                counts, _ = attempt(f"Filling {name}", partial(_fill, database, table, bindings[name]))
-            status = SUCCESS if counts and counts[0] == table.count else FAILED
-            report.append((name, table.count, *(counts or (0, 0)), status))
+            if table.outcome.error is None:
+                _, table.outcome.error = attempt(f"Filling {table.spec.name}", partial(fill, table))
     finally:
         for statement in after:
             attempt("A closing statement", partial(database.execute, statement))
-    return small_frame(database.spark, report, _REPORT_SCHEMA)
 
 
-def _bind_and_empty(database: Database, table: _CleanTable) -> dict[str, str]:
-    """Empty the table, but only once it is known to have all the columns."""
-    names = database.bind_columns(table.spec, table.rows.columns)
-    database.empty(table.spec.name)
-    return names
+def _fill(database: Database, name: str, rows: DataFrame, expected: int) -> int:
+    """Fill an empty table, and return the number of rows that the database counts in it."""
 
+    def insert_and_count() -> int:
+        database.insert(name, rows)
+        return database.numbers(f"SELECT COUNT(*) FROM {name}")[0]
 
-def _fill(database: Database, table: _CleanTable, names: dict[str, str]) -> tuple[int, int]:
-    def insert_and_count() -> tuple[int, int]:
-        database.insert(table.spec.name, table.rows.toDF(*names.values()))
-        return database.count(table.spec.name, names[table.spec.id])
-
-    counts = insert_and_count()
-    if counts[0] > table.count:
+    actual = insert_and_count()
+    if actual > expected:
         # An executor was lost after a task had committed, so the task ran again and its rows are there twice.
-        database.empty(table.spec.name)
-        counts = insert_and_count()
-    return counts
+        database.empty(name)
+        actual = insert_and_count()
+    return actual
+
+
+def _publish_view(database: Database, tables: Sequence[_CleanTable], as_of: datetime) -> None:
+    """Refill the summary table and create the view over it. After a failed load the earlier summary stays."""
+    Load([table.outcome for table in tables]).raise_if_failed()
+    summaries = stage(player_summary({table.spec.name: table.rows for table in tables}, as_of))
+    database.create_table(PLAYER_SUMMARIES, summaries)
+    database.empty(PLAYER_SUMMARIES)
+    expected = summaries.count()
+    if (actual := _fill(database, PLAYER_SUMMARIES, summaries, expected)) != expected:
+        raise ReconciliationError(f"{PLAYER_SUMMARIES}: wrote {expected} rows but read back {actual}")
+
+    if not database.has(PLAYER_VIEW):
+        headings = ", ".join(column.title().replace("_", "") for column in summaries.columns)
+        columns = ", ".join(database.quoted(*summaries.columns))
+        database.execute(f"CREATE VIEW {PLAYER_VIEW} ({headings}) AS SELECT {columns} FROM {PLAYER_SUMMARIES}")

@@ -10,25 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.football import MATCHES, PLAYERS, REPORTING_TIME, STATS, TABLES, TEAMS, TRANSFERS
 from cleansheet.operators.integrity import audit_references
-from cleansheet.operators.rules import findings_in, tally_all
-from cleansheet.plans.loading import Load, as_ledger_entries, attempt, dates_are_readable, load_tables, run_id_for
+from cleansheet.plans.loading import REPORT_SCHEMA, attempt, dates_are_readable, load_tables, run_id_for
 from cleansheet.plans.player_view import PLAYER_VIEW, create_player_view
-from cleansheet.runtime import concurrently, small_frame, stage
-from cleansheet.sinks.ledger import ENTRY_COLUMNS, LEDGER_SOURCE, Ledger
+from cleansheet.runtime import concurrently, small_frame
 from cleansheet.sinks.tables import Destination, Journal, ReconciliationError, Table, Target
-from cleansheet.sources.extract import Extract, Source, read_table
+from cleansheet.sources.extract import Extract, Source
 from cleansheet.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
 RUN_LOG = "RunLog"
 
-_REPORT_SCHEMA = (
-    "table_name string, load_order int, extracted_rows bigint, transformed_rows bigint, expected_rows bigint, "
-    "actual_rows bigint, status string, issues_found int, overall_status string"
-)
 _RUN_LOG_SCHEMA = (
-    f"run_id string, run_time timestamp_ntz, {_REPORT_SCHEMA}, findings array<string>, error_text string, "
+    f"run_id string, run_time timestamp_ntz, {REPORT_SCHEMA}, findings array<string>, error_text string, "
     "ledger_ok boolean, integrity_ok boolean, view_ok boolean, elapsed_seconds double"
 )
 
@@ -39,6 +33,7 @@ def etl_run(
     target: Destination = None,
     as_of: datetime = REPORTING_TIME,
     cascade: bool = False,
+    live_ages: bool = False,
 ) -> DataFrame:
     """Run the whole job: validate, clean, record findings, replace five tables, publish the view and report.
 
@@ -52,41 +47,45 @@ def etl_run(
         target: Where the tables, the ledger, the view and the run log are kept.
         as_of: The time of the run. Running again with the same time is a retry and logs no finding twice.
         cascade: Whether rows also go when the reference check removes their parent.
+        live_ages: Whether the view takes ages whenever it is read, rather than at the time of the run.
 
     Returns:
         One row per table, with its row counts by stage and its status.
     """
     started = time.monotonic()
-    extract = Extract(spark, source)
-    checked = extract.cleaning(as_of).tables(cascade)
-    if not all(dates_are_readable(table.raw, table.spec) for table in checked):
-        return small_frame(spark, [], _REPORT_SCHEMA)
+    checked = Extract(spark, source).checked_tables(as_of, cascade)
+    if not all(map(dates_are_readable, checked)):
+        return small_frame(spark, [], REPORT_SCHEMA)
 
     target = Target.of(spark, target)
     run_id = run_id_for("etl_run", as_of)
     load = load_tables(checked, target, run_id, as_of)
+    ages_at = None if live_ages else as_of
     (orphans, _), (_, view_error) = concurrently(
         spark,
         [
             lambda: attempt("Auditing the references", lambda: _count_orphans(target)),
-            lambda: attempt("Creating the player view", lambda: create_player_view(target, as_of)),
+            lambda: attempt("Creating the player view", lambda: create_player_view(target, ages_at)),
         ],
     )
 
-    report = _report(load)
-    outcome = (load.ledger_ok, orphans == 0, view_error is None, time.monotonic() - started)
+    report, seconds = load.report(), time.monotonic() - started
+    outcome = (load.ledger_ok, orphans == 0, view_error is None, seconds)
     entries = [(run_id, as_of, *row, table.issues, table.error, *outcome) for row, table in zip(report, load.tables)]
     Journal(target, RUN_LOG).append(small_frame(spark, entries, _RUN_LOG_SCHEMA).coalesce(1))
-    log.info("%s: %s with %d issues in %.1f s", run_id, load.status, load.issues_found, outcome[-1])
-    return small_frame(spark, report, _REPORT_SCHEMA)
+    log.info("%s took %.1f s", run_id, seconds)
+    return small_frame(spark, report, REPORT_SCHEMA)
 
 
 def publish_player_view(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Load the five clean tables, publish the player view over them, and return the view's rows."""
+    """Load the five clean tables, publish the player view over them, and return the view's rows.
+
+    The view is a catalog view, so it follows later loads of any of its tables into the same target.
+    """
     target = Target.of(spark, target)
-    checked = Extract(spark, source).cleaning(as_of).tables()
+    checked = Extract(spark, source).checked_tables(as_of)
     load_tables(checked, target, run_id_for("publish_player_view", as_of), as_of).raise_if_failed()
     create_player_view(target, as_of)
     return target.read(PLAYER_VIEW)
@@ -101,55 +100,18 @@ def cascade_cleanup(
         Per table, its rows after the rules, after a single-pass reference check, and as loaded.
     """
     target = Target.of(spark, target)
-    cleaning = Extract(spark, source).cleaning(as_of)
-    cascaded, single_pass = cleaning.tables(cascade=True), tally_all(cleaning.tables())
-    load, single_pass_rows = concurrently(
-        spark,
-        [
-            lambda: load_tables(cascaded, target, run_id_for("cascade_cleanup", as_of), as_of),
-            lambda: dict(single_pass.select("table_name", "expected_rows").collect()),
-        ],
-    )
+    checked = Extract(spark, source).checked_tables(as_of, cascade=True)
+    load = load_tables(checked, target, run_id_for("cascade_cleanup", as_of), as_of)
     load.raise_if_failed()
     if orphans := _count_orphans(target):
         raise ReconciliationError(f"{orphans} orphans remain after cascading removal")
     return small_frame(
         spark,
-        [(t.table_name, t.transformed_rows, single_pass_rows[t.table_name], t.actual_rows) for t in load.tables],
+        [(each.table_name, each.transformed_rows, each.single_pass_rows, each.actual_rows) for each in load.tables],
         "table_name string, transformed_rows bigint, single_pass_rows bigint, cascade_rows bigint",
     )
 
 
-def quality_findings(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """Report each of the nine quality checks that affects any row, without loading anything."""
-    return findings_in(tally_all(Extract(spark, source).cleaning(as_of).tables()))
-
-
-def append_findings_ledger(
-    spark: SparkSession,
-    source: Source,
-    target: Destination = None,
-    as_of: datetime = REPORTING_TIME,
-    attempts: int = 2,
-) -> DataFrame:
-    """Append a run's findings to the error ledger, safely under retry, and return the whole ledger.
-
-    A target without a ledger starts from the source's ``quality_errors``. The append is made
-    ``attempts`` times, as a scheduler that retries would make it; only the first adds rows.
-    """
-    ledger = Ledger(Target.of(spark, target))
-    _, findings = concurrently(
-        spark,
-        [
-            lambda: ledger.start_from(read_table(spark, source, LEDGER_SOURCE)),
-            lambda: stage(quality_findings(spark, source, as_of)),
-        ],
-    )
-    for _ in range(attempts):
-        ledger.append(as_ledger_entries(findings, run_id_for("append_findings_ledger", as_of), as_of))
-    return ledger.read().select(*ENTRY_COLUMNS)
-
-
 def load_teams(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
@@ -195,7 +157,7 @@ def load_table(
     An unreadable date stops the load before any write, and no rows are returned.
     """
     checked = Extract(spark, source).cleaning(as_of).table(spec)
-    if not dates_are_readable(checked.raw, spec):
+    if not dates_are_readable(checked):
         return checked.kept().limit(0)
     target = Target.of(spark, target)
     load_tables([checked], target, run_id_for(f"load {spec.name}", as_of), as_of).raise_if_failed()
@@ -209,20 +171,3 @@ def _count_orphans(target: Target) -> int:
     for row in broken:
         log.warning("%s.%s: %d rows have no parent", row["child_table"], row["child_column"], row["orphan_rows"])
     return sum(row["orphan_rows"] for row in broken)
-
-
-def _report(load: Load) -> list[tuple]:
-    return [
-        (
-            table.table_name,
-            order,
-            table.extracted_rows,
-            table.transformed_rows,
-            table.expected_rows,
-            table.actual_rows,
-            table.status,
-            load.issues_found,
-            load.status,
-        )
-        for order, table in enumerate(load.tables, 1)
-    ]

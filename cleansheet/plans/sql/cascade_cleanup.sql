@@ -1,12 +1 @@
-SELECT table_name, transformed_rows, expected_rows AS single_pass_rows,
-       CASE table_name
-           WHEN 'PlayerStats' THEN (
-               SELECT count(*) FROM clean_stats s
-               WHERE EXISTS (FROM clean_players p WHERE p.player_id IS NOT DISTINCT FROM s.player_id)
-                 AND EXISTS (FROM clean_matches m WHERE m.match_id IS NOT DISTINCT FROM s.match_id))
-           WHEN 'PlayerTransfers' THEN (
-               SELECT count(*) FROM clean_transfers x
-               WHERE EXISTS (FROM clean_players p WHERE p.player_id IS NOT DISTINCT FROM x.player_id))
-           ELSE expected_rows
-       END AS cascade_rows
-FROM stage_counts
+SELECT * FROM cascade_counts

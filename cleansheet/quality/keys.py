@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cleansheet.football import MATCHES, PLAYERS, TABLES, TEAMS
 from cleansheet.operators.dedup import repeated_keys
 from cleansheet.operators.integrity import audit_references, missing_parents
-from cleansheet.quality.profiles import per_table
+from cleansheet.relations import per_table
 from cleansheet.runtime import concurrently
 from cleansheet.sinks.tables import Destination, Table, Target
 from cleansheet.sources.extract import Extract, Source
@@ -18,7 +18,7 @@ from cleansheet.specs import ROW_NO, TableSpec
 
 def integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Recheck all eight references on the cleaned tables, exposing the orphans that single-pass cleaning leaves."""
-    cleaned = {table.spec.name: table.kept() for table in Extract(spark, source).cleaning().tables()}
+    cleaned = {table.spec.name: table.kept() for table in Extract(spark, source).checked_tables()}
     return audit_references(cleaned, TABLES)
 
 
@@ -28,7 +28,7 @@ def rejected_rows(spark: SparkSession, source: Source, target: Destination = Non
     The rows go to the tables ``Rejected<sheet>`` with all their original values. The result lists them by id.
     """
     target = Target.of(spark, target)
-    checked = Extract(spark, source).cleaning().tables()
+    checked = Extract(spark, source).checked_tables()
     writes = [partial(Table(target, f"Rejected{table.spec.name}").replace, table.rejected()) for table in checked]
     stored = dict(zip(TABLES, concurrently(spark, writes)))
 
@@ -52,8 +52,7 @@ def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def missing_parent_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the teams, players and matches that raw rows refer to but that are absent, and how much depends on each."""
-    extract = Extract(spark, source)
-    return missing_parents({spec.name: extract.raw(spec) for spec in TABLES}, TABLES)
+    return missing_parents(Extract(spark, source).raw_tables(), TABLES)
 
 
 def unreferenced_parents(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,38 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.football import PLAYERS, TABLES
 from cleansheet.functions.dates import is_unreadable_date, parse_date_text
-from cleansheet.functions.sql import named, text_literal
+from cleansheet.functions.sql import named
 from cleansheet.functions.text import composed, name_key
 from cleansheet.operators.dedup import keep_first
 from cleansheet.operators.profile import estimate_distinct, frequent_values, profile_columns
 from cleansheet.operators.sampling import sample_per_group
-from cleansheet.reports.common import players_with_country
-from cleansheet.runtime import union_all
+from cleansheet.relations import per_table, players_with_country
 from cleansheet.sources.extract import Extract, Source
-from cleansheet.specs import ROW_NO, TableSpec
-
-
-def per_table(specs: Iterable[TableSpec], report: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """Stack one report per table, each row led by its ``table_name``."""
-    return union_all(report(spec).selectExpr(f"{text_literal(spec.name)} AS table_name", "*") for spec in specs)
+from cleansheet.specs import ROW_NO
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the raw extract for missing, blank, distinct and overlong values."""
-    extract = Extract(spark, source)
-    return per_table(TABLES, lambda spec: profile_columns(extract.raw(spec).drop(ROW_NO)))
+    tables = Extract(spark, source).raw_tables()
+    return per_table(TABLES, lambda spec: profile_columns(tables[spec.name].drop(ROW_NO)))
 
 
 def approx_key_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Size the key sets of a huge extract cheaply, by estimating the distinct values of each id and reference."""
-    extract = Extract(spark, source)
-    return per_table(TABLES, lambda spec: estimate_distinct(extract.raw(spec), [spec.id, *spec.reference_columns]))
+    tables = Extract(spark, source).raw_tables()
+    return per_table(TABLES, lambda spec: estimate_distinct(tables[spec.name], [spec.id, *spec.reference_columns]))
 
 
 def heavy_reference_keys(spark: SparkSession, source: Source, share: float = 0.015) -> DataFrame:
@@ -60,7 +52,9 @@ def parse_contract_dates(spark: SparkSession, source: Source) -> DataFrame:
         ROW_NO,
         "player_id",
         "contract_end",
-        "CASE WHEN is_unreadable THEN 'unreadable' WHEN contract_end IS NULL THEN 'missing' ELSE 'parsed' END AS outcome",
+        """CASE WHEN is_unreadable THEN 'unreadable'
+                WHEN contract_end IS NULL THEN 'missing'
+                ELSE 'parsed' END AS outcome""",
         "blocks IS NOT NULL AS blocks_run",
     )
 

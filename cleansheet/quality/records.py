@@ -14,7 +14,7 @@ from cleansheet.operators.components import connected_components
 from cleansheet.operators.near_matches import links_within_one_edit
 from cleansheet.operators.ordered import following, in_order, previous
 from cleansheet.operators.skew import lookup
-from cleansheet.reports.common import TRANSFER_ORDER, both_sides, team_countries
+from cleansheet.relations import TRANSFER_ORDER, both_sides, team_countries
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 

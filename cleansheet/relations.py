@@ -1,15 +1,19 @@
-"""Selections and joins that several reports start from."""
+"""Selections and joins that several audits, reports and models start from."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
 from cleansheet.football import MATCHES, PLAYERS, TEAMS, TRANSFERS
 from cleansheet.functions.measures import is_regular, totals
-from cleansheet.functions.sql import named
+from cleansheet.functions.sql import named, text_literal
 from cleansheet.functions.text import country_key
 from cleansheet.operators.skew import lookup
+from cleansheet.runtime import union_all
 from cleansheet.sources.extract import Extract
+from cleansheet.specs import TableSpec
 
 MATCH_ORDER = ("match_date", "match_id")
 TRANSFER_ORDER = ("transfer_date", "transfer_id")
@@ -59,8 +63,21 @@ def known_moves(extract: Extract, teams: DataFrame | None = None) -> DataFrame:
     return _between(teams, extract.moves, ("from", "to"), extract.raw(TRANSFERS))
 
 
+def moves_by_day(extract: Extract) -> DataFrame:
+    """One row per player and ``day`` with transfers: the team ``left`` first and the team ``joined`` last.
+
+    However many transfers a player has, this gives them no more rows than the calendar has days, so
+    plain windows over it are safe.
+    """
+    return (
+        extract.moves.where("player_id IS NOT NULL AND transfer_date IS NOT NULL")
+        .groupBy("player_id", *named(day="transfer_date"))
+        .agg(*named(left="min_by(from_team_id, transfer_id)", joined="max_by(to_team_id, transfer_id)"))
+    )
+
+
 def both_sides(matches: DataFrame) -> DataFrame:
-    """Each match twice, as seen by either ``team_id``: its ``opponent_id`` and the goals ``scored`` and ``conceded``."""
+    """Each match as seen by either ``team_id``: its ``opponent_id`` and the goals ``scored`` and ``conceded``."""
     return matches.selectExpr(
         *MATCH_ORDER,
         """stack(2, home_team_id, away_team_id, home_score, away_score,
@@ -68,6 +85,11 @@ def both_sides(matches: DataFrame) -> DataFrame:
     )
 
 
+def per_table(specs: Iterable[TableSpec], report: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """Stack one report per table, each row led by its ``table_name``."""
+    return union_all(report(spec).selectExpr(f"{text_literal(spec.name)} AS table_name", "*") for spec in specs)
+
+
 def _between(teams: DataFrame, rows: DataFrame, roles: tuple[str, str], raw: DataFrame) -> DataFrame:
     for role in roles:
         in_role = teams.toDF(*(f"{role}_{column}" for column in teams.columns))

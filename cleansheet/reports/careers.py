@@ -10,23 +10,17 @@ from cleansheet.football import REPORTING_TIME, TRANSFERS
 from cleansheet.functions.measures import totals
 from cleansheet.functions.sql import date_literal, named
 from cleansheet.operators.ordered import following, in_order, position
-from cleansheet.reports.common import TRANSFER_ORDER, dated_stats, known_moves, players_with_country, team_countries
+from cleansheet.relations import (
+    TRANSFER_ORDER,
+    dated_stats,
+    known_moves,
+    moves_by_day,
+    players_with_country,
+    team_countries,
+)
 from cleansheet.sources.extract import Extract, Source
 
 
-def moves_by_day(extract: Extract) -> DataFrame:
-    """One row per player and ``day`` with transfers: the team ``left`` first and the team ``joined`` last.
-
-    However many transfers a player has, this gives them no more rows than the calendar has days, so
-    plain windows over it are safe.
-    """
-    return (
-        extract.moves.where("player_id IS NOT NULL AND transfer_date IS NOT NULL")
-        .groupBy("player_id", *named(day="transfer_date"))
-        .agg(*named(left="min_by(from_team_id, transfer_id)", joined="max_by(to_team_id, transfer_id)"))
-    )
-
-
 def player_country_history(spark: SparkSession, source: Source) -> DataFrame:
     """Extend the view's French and German columns to every country: where each player is, and when they arrived."""
     extract = Extract(spark, source)
@@ -98,5 +92,7 @@ def player_totals_by_club(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("player_id", "club")
         .agg(*named(appearances="sum(appearances)", **measures, first_match="min(day)", last_match="max(day)"))
         .join(extract.players.select("player_id", "team_id"), "player_id")
-        .selectExpr("player_id", "coalesce(club, team_id) AS team_id", "appearances", *measures, "first_match", "last_match")
+        .selectExpr(
+            "player_id", "coalesce(club, team_id) AS team_id", "appearances", *measures, "first_match", "last_match"
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cleansheet.functions.measures import CAPPED_RED_CARDS, total, totals
 from cleansheet.functions.sql import named
 from cleansheet.functions.text import name_key
-from cleansheet.reports.common import HAS_SCORES, OUTCOME, both_sides, known_fixtures
+from cleansheet.relations import HAS_SCORES, OUTCOME, both_sides, known_fixtures
 from cleansheet.sinks.tables import Destination, Table, Target
 from cleansheet.sources.extract import Extract, Source
 
@@ -78,6 +78,8 @@ def referee_cards(spark: SparkSession, source: Source) -> DataFrame:
         .where("referee != ''")
         .join(cards, "match_id", "left")
         .groupBy("referee")
-        .agg(*named(match_count="count(*)", matches_with_stats="count(red_cards)", **totals("yellow_cards", "red_cards")))
+        .agg(
+            *named(match_count="count(*)", matches_with_stats="count(red_cards)", **totals("yellow_cards", "red_cards"))
+        )
         .selectExpr("*", "try_divide(yellow_cards + red_cards, matches_with_stats) AS cards_per_match")
     )

@@ -13,7 +13,7 @@ from cleansheet.functions.sql import date_literal, named, time_literal
 from cleansheet.operators.ordered import in_order, moving_sum, position, previous, running_sum, with_rank
 from cleansheet.operators.profile import DISTINCT_SKETCH_BITS
 from cleansheet.operators.skew import lookup
-from cleansheet.reports.common import MATCH_ORDER, career_totals, dated_stats, players_with_country, regulars
+from cleansheet.relations import MATCH_ORDER, career_totals, dated_stats, players_with_country, regulars
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 
@@ -41,7 +41,9 @@ def player_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
     """Track each player's form over their last five matches, with running career goals and days of rest."""
     extract = Extract(spark, source)
     appearances = (
-        dated_stats(extract).groupBy("player_id", "match_id", "match_date").agg(*named(**totals("goals", "minutes_played")))
+        dated_stats(extract)
+        .groupBy("player_id", "match_id", "match_date")
+        .agg(*named(**totals("goals", "minutes_played")))
     )
     form = in_order(
         appearances,
@@ -62,7 +64,8 @@ def hat_trick_matches(spark: SparkSession, source: Source) -> DataFrame:
     rows = extract.stats.where(is_hat_trick("goals"))
     matches = extract.matches.where("(home_team_id = away_team_id) IS NOT TRUE").select(*MATCH_ORDER)
     best = lookup(rows, matches, "match_id", "inner").groupBy("player_id", *MATCH_ORDER).agg(*named(goals="max(goals)"))
-    numbered = in_order(best, ["player_id"], ["match_date IS NULL", *MATCH_ORDER], skew_of=rows, hat_trick_no=position())
+    undated_last = ["match_date IS NULL", *MATCH_ORDER]
+    numbered = in_order(best, ["player_id"], undated_last, skew_of=rows, hat_trick_no=position())
     names = extract.players.select("player_id", "player_name")
     return lookup(numbered, names, "player_id", "inner", skew_of=rows).select(
         "player_id", "match_id", "player_name", "match_date", "goals", "hat_trick_no"

@@ -11,7 +11,7 @@ from cleansheet.functions.dates import calendar_age, season_of
 from cleansheet.functions.measures import is_hat_trick, is_prime_age, is_regular, total, totals
 from cleansheet.functions.sql import date_literal, named, time_literal
 from cleansheet.operators.ordered import in_order, position, previous, running_sum, with_rank
-from cleansheet.reports.common import (
+from cleansheet.relations import (
     HAS_SCORES,
     MATCH_ORDER,
     both_sides,
@@ -108,7 +108,9 @@ def unbeaten_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Find each team's longest and current unbeaten run, and its last five results. Of equal runs the first counts."""
     extract = Extract(spark, source)
     results = both_sides(extract.fixtures.where(f"match_date IS NOT NULL AND {HAS_SCORES}")).selectExpr(
-        "team_id", *MATCH_ORDER, "CASE WHEN scored > conceded THEN 'W' WHEN scored = conceded THEN 'D' ELSE 'L' END AS result"
+        "team_id",
+        *MATCH_ORDER,
+        "CASE WHEN scored > conceded THEN 'W' WHEN scored = conceded THEN 'D' ELSE 'L' END AS result",
     )
     earlier_results = {f"result_{steps}": previous("result", steps) for steps in range(RECENT_RESULTS - 1, 0, -1)}
     # The matches after the same number of losses are one run, led by the loss that ended the run before.

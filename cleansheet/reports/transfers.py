@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cleansheet.functions.measures import total
 from cleansheet.functions.sql import named
 from cleansheet.operators.ordered import lower_median
-from cleansheet.reports.common import known_moves, team_countries
+from cleansheet.relations import known_moves, team_countries
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 

@@ -1,11 +1,13 @@
-"""What jobs need from the running application: shared scratch space, small frames and parallel actions."""
+"""What jobs need from the running application: scratch space, size estimates, small frames and parallel actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -15,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cleansheet.files import Folder
+from cleansheet.files import TemporaryFolder
 
 Result = TypeVar("Result")
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """Make a new folder under ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. A cluster must name a
-    shared one, because its executors cannot see each other's disks.
+    It lasts as long as the application, or as the :func:`scratch_scope` in which it is made. A
+    single-machine session without that setting gets a temporary folder. A cluster must name a shared
+    one, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,11 +38,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cleansheet-"))
         root = context.getCheckpointDir()
-    folder = Folder(spark, f"{root}/cleansheet-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, f"{root}/cleansheet-{purpose}-{uuid.uuid4().hex}")
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block takes when the block ends, so that a long stream doesn't pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
@@ -50,6 +64,21 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: the figure that ``explain("cost")`` prints. No job is run for it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasting is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a large shuffle is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a handful of Python rows into a frame of known size that needs no Python workers to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -57,13 +86,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack frames by column name. With ``allow_missing``, a column that a frame lacks is null on its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allow_missing), frames)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

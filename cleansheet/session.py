@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Fixed when the session starts.
 _STARTUP_SETTINGS = {
     # A load runs several hundred small generated classes, and each batch of a stream runs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile these classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,12 +25,23 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Applied likewise, but only on a cluster.
+_CLUSTER_SETTINGS = {
+    # The streams keep a row per player or transfer, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "cleansheet", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override everything else."""
-    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
-    for key, value in _DEFAULT_SETTINGS.items():
-        if not chosen.contains(key) and key not in (settings or {}):
+    settings = settings or {}
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **settings}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    is_local = spark.sparkContext.master.startswith("local")
+    for key, value in (_DEFAULT_SETTINGS if is_local else _DEFAULT_SETTINGS | _CLUSTER_SETTINGS).items():
+        if not chosen.contains(key) and key not in settings:
             spark.conf.set(key, value)
     return spark

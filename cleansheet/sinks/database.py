@@ -1,7 +1,12 @@
-"""Existing tables of a relational database, reached over JDBC."""
+"""Tables of a relational database, reached over JDBC.
+
+Rows travel from the executors through Spark's JDBC writer. Only short statements, such as emptying or
+counting a table, are sent from the application itself.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
@@ -12,10 +17,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.operators.columns import SchemaError, column_key
 from cleansheet.runtime import scratch_folder
-from cleansheet.specs import TableSpec
 
 _ROWS_PER_STATEMENT = 5_000
 
+# A trial database has one writer, for whom large pages and whole-table locks are twice as fast.
+_TRIAL_SETTINGS = {"derby.storage.pageSize": "32768", "derby.storage.rowLocking": "false"}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """The little SQL in which databases differ here. The defaults are standard SQL.
+
+    Attributes:
+        generated_id: The type of a column that the database numbers.
+        timestamp: The type of a wall-clock time.
+        allow_ids: A statement that lets a connection write its own values to ``{column}``, the identity
+            column of ``{table}``, if one is needed.
+        forbid_ids: The statement that undoes it.
+    """
+
+    generated_id: str = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
+    timestamp: str = "TIMESTAMP"
+    allow_ids: str | None = None
+    forbid_ids: str | None = None
+
+    @staticmethod
+    def of(url: str) -> Dialect:
+        """The dialect of the database at a JDBC address."""
+        return SQL_SERVER if url.startswith("jdbc:sqlserver:") else Dialect()
+
+
+SQL_SERVER = Dialect(
+    generated_id="BIGINT IDENTITY",
+    timestamp="DATETIME2",
+    allow_ids="SET IDENTITY_INSERT {table} ON",
+    forbid_ids="SET IDENTITY_INSERT {table} OFF",
+)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -26,38 +64,70 @@ class Database:
         url: The JDBC address.
         properties: JDBC properties, such as the user and password.
         connections: How many tasks may write to a table at once.
+        dialect: The database's SQL.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    dialect: Dialect = Dialect()
 
     def check_connection(self) -> None:
         """Raise ``ConnectionError`` unless the database can be reached."""
         with self._connect():
             pass
 
-    def execute(self, statement: str) -> None:
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connect() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def numbers(self, query: str) -> list[int]:
+        """The single row of whole numbers that ``query`` gives."""
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return [result.getLong(at) for at in range(1, result.getMetaData().getColumnCount() + 1)]
+
+    def quoted(self, *columns: str) -> list[str]:
+        """Column names in the database's own quotes."""
+        with self._connect() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString().strip()
+        return [quote + column.replace(quote, quote * 2) + quote for column in columns]
+
+    def has(self, name: str) -> bool:
+        """Whether a table or view of this name can be read."""
+        try:
+            return bool(self._columns(name))
+        except Py4JJavaError:
+            return False
 
     def create_table(self, table: str, like: DataFrame) -> None:
         """Create an empty table with the columns of ``like``, unless it exists."""
         like.limit(0).write.jdbc(self.url, table, "ignore", dict(self.properties))
 
-    def bind_columns(self, spec: TableSpec, columns: list[str]) -> dict[str, str]:
-        """Find each column's name in the database: its own name or its sheet header, in any case."""
-        stored = self.spark.read.jdbc(self.url, spec.name, properties=dict(self.properties)).columns
-        by_key = {column_key(name): name for name in stored}
-        headers = {declared.name: declared.header for declared in spec.sheet_fields}
+    def bind(self, table: str, rows: DataFrame, other_names: Mapping[str, str]) -> DataFrame:
+        """Rename each column to the table's column that has its name, or its other name, in any case.
+
+        Raises:
+            SchemaError: If the table has no such column.
+        """
+        stored = {column_key(name): name for name in self._columns(table)}
         bound = {
-            column: by_key.get(column_key(column)) or by_key.get(column_key(headers.get(column, column)))
-            for column in columns
+            column: stored.get(column_key(column)) or stored.get(column_key(other_names.get(column, column)))
+            for column in rows.columns
         }
         if unbound := [column for column, name in bound.items() if name is None]:
-            raise SchemaError(f"The database table {spec.name} has no column for {', '.join(unbound)}")
-        return bound
+            raise SchemaError(f"The database table {table} has no column for {', '.join(unbound)}")
+        return rows.toDF(*bound.values())
 
     def empty(self, table: str) -> None:
         """Remove all rows and keep the definition. Tables that foreign keys point to cannot be truncated."""
@@ -67,19 +137,39 @@ class Database:
             self.execute(f"DELETE FROM {table}")
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` from the executors, in batches, with one transaction per task."""
+        """Add ``rows``, keeping their own values in an identity column too."""
+        generated = [name for name, is_identity in self._columns(table).items() if is_identity and name in rows.columns]
+        if generated and self.dialect.allow_ids:
+            self._insert_with_ids(table, rows, generated[0])
+        else:
+            self._write(table, rows)
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        """Write from the executors, in batches, with one transaction per task."""
         options = {"numPartitions": str(self.connections), "batchsize": str(_ROWS_PER_STATEMENT)}
         rows.write.jdbc(self.url, table, "append", {**options, **self.properties})
 
-    def count(self, table: str, id_column: str) -> tuple[int, int]:
-        """The table's rows and its distinct non-null ids, counted by the database."""
-        with self._connect() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString().strip()
-            result = connection.createStatement().executeQuery(
-                f"SELECT COUNT(*), COUNT(DISTINCT {quote}{id_column}{quote}) FROM {table}"
+    def _insert_with_ids(self, table: str, rows: DataFrame, identity: str) -> None:
+        """Only one connection is allowed to write ids, so it copies the rows from a table that the executors fill."""
+        holding, columns = f"{table}_{uuid.uuid4().hex[:8]}", ", ".join(self.quoted(*rows.columns))
+        names = {"table": table, "column": self.quoted(identity)[0]}
+        self.create_table(holding, rows)
+        try:
+            self._write(holding, rows)
+            self.execute(
+                self.dialect.allow_ids.format(**names),
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {holding}",
+                self.dialect.forbid_ids.format(**names),
             )
-            result.next()
-            return result.getLong(1), result.getLong(2)
+        finally:
+            self.execute(f"DROP TABLE {holding}")
+
+    def _columns(self, table: str) -> dict[str, bool]:
+        """The table's column names, each with whether the database generates its values."""
+        with self._connect() as connection:
+            layout = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            places = range(1, layout.getColumnCount() + 1)
+            return {layout.getColumnLabel(at): layout.isAutoIncrement(at) for at in places}
 
     @contextmanager
     def _connect(self) -> Iterator:
@@ -110,12 +200,19 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+
+    def shut_down() -> None:
+        # Derby reports a completed shutdown as a refused connection.
+        with suppress(ConnectionError):
+            Database(spark, f"{url};shutdown=true").check_connection()
+
     url = f"jdbc:derby:{folder.path}/trial"
-    Database(spark, f"{url};create=true").check_connection()
+    Database(spark, f"{url};create=true").execute(
+        *(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{key}', '{value}')" for key, value in _TRIAL_SETTINGS.items())
+    )
+    # The settings take effect when the next connection starts the database again.
+    shut_down()
     try:
-        # Writers of one Derby table only wait for each other.
         yield Database(spark, url, connections=1)
     finally:
-        # Derby reports a completed shutdown as a refused connection.
-        with suppress(ConnectionError):
-            Database(spark, f"{url};shutdown=true").check_connection()
+        shut_down()

@@ -29,9 +29,11 @@ class KeyedTable:
         self._changes = Journal(target, f"{name}Changes")
 
     def exists(self) -> bool:
+        """Whether any batch has been stored."""
         return self._changes.exists()
 
     def has_batch(self, batch: int) -> bool:
+        """Whether ``batch`` has been stored."""
         return self._changes.has_batch(batch)
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:

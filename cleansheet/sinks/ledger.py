@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cleansheet.operators.dedup import unseen
 from cleansheet.operators.ordered import in_order, position
 from cleansheet.sinks.tables import BATCH, Journal, Target
 
@@ -27,9 +28,11 @@ class Ledger:
         self._journal = Journal(target, LEDGER)
 
     def exists(self) -> bool:
+        """Whether the ledger has been created."""
         return self._journal.exists()
 
     def read(self) -> DataFrame:
+        """All entries, with the run and the rule that each comes from where these are known."""
         return self._journal.read().drop(BATCH)
 
     def start_from(self, entries: DataFrame) -> None:
@@ -47,11 +50,13 @@ class Ledger:
                 The frame is read more than once.
         """
         findings = findings.selectExpr("*", "0 AS _all")
-        fresh, last_id = self._journal.unseen(findings, ["run_id", "rule_order"]), 0
+        fresh, last_id = findings, 0
         if self.exists():
+            entries = self.read()
+            fresh = unseen(findings, entries, ["run_id", "rule_order"])
             if fresh.isEmpty():
                 return
-            last_id = self.read().selectExpr("coalesce(max(error_id), 0)").first()[0]
+            last_id = entries.selectExpr("coalesce(max(error_id), 0)").first()[0]
         numbered = in_order(fresh, ["_all"], ["run_id", "rule_order"], skew_of=findings, _number=position())
         self._journal.append(
             numbered.selectExpr(f"{last_id} + _number AS error_id", *ENTRY_COLUMNS[1:], *_RUN_COLUMNS)

@@ -15,15 +15,19 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleansheet.files import Folder
 from cleansheet.functions.sql import named, quoted, text_literal
-from cleansheet.runtime import scratch_folder
+from cleansheet.runtime import scratch_folder, union_all
 
 BATCH = "_batch"
 """The column that numbers the appends to a journal."""
 
+PART = "_part"
+"""The column that says to which part of a split journal a row belongs."""
+
 _MARKER = "_PUBLISHED"
 
 
@@ -86,10 +90,11 @@ class Draft:
 class _NumberedFolders:
     """What tables and journals share: numbered folders that count once they are marked."""
 
-    def __init__(self, target: Target, name: str):
+    def __init__(self, target: Target, name: str, partition_by: Sequence[str] = ()):
         self.name = name
         self._target = target
         self._spark = target.spark
+        self._partition_by = list(partition_by)
         self._folder = Folder(target.spark, f"{target.path}/{name}")
         self._schemas = target.known_schemas
         self._registered: str | None = None
@@ -100,9 +105,11 @@ class _NumberedFolders:
         return dict(sorted((int(path.rpartition("/")[2].partition("-")[0]), path) for path in paths))
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return bool(self.published())
 
     def next_number(self) -> int:
+        """The number that follows the newest published folder's."""
         return max(self.published(), default=-1) + 1
 
     def _newest(self) -> str:
@@ -111,10 +118,10 @@ class _NumberedFolders:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
         return published[max(published)]
 
-    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> Draft:
+    def _write(self, rows: DataFrame, number: int) -> Draft:
         folder_name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder.path}/{folder_name}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.parquet(path, partitionBy=self._partition_by or None)
         self._schemas[path] = rows.schema
         return Draft(number, folder_name, self._read([path]))
 
@@ -139,9 +146,15 @@ class _NumberedFolders:
         return self._schemas[path]
 
     def _declare(self, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> bool:
-        """Declare an external table unless the catalog has it with these columns. Tells whether it did."""
+        """Declare an external table unless the catalog has it with these columns. Tells whether it did.
+
+        Raises:
+            FileExistsError: If the name belongs to a view, or to a table whose files the catalog owns.
+        """
         name = self._target.catalog_name(self.name)
         if self._spark.catalog.tableExists(name):
+            if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} exists and is not an external table")
             if self._spark.table(name).schema.simpleString() == schema.simpleString():
                 return False
             self._spark.sql(f"DROP TABLE {name}")
@@ -155,6 +168,7 @@ class Table(_NumberedFolders):
     """A table that is replaced as a whole. Its contents are the newest published folder."""
 
     def read(self) -> DataFrame:
+        """The current contents."""
         return self._read([self._newest()])
 
     def draft(self, rows: DataFrame) -> Draft:
@@ -173,9 +187,12 @@ class Table(_NumberedFolders):
             self._spark.sql(f"ALTER TABLE {self._target.catalog_name(self.name)} SET LOCATION {text_literal(path)}")
         self._registered = path
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, check that as many can be read back, switch over, and return the stored rows."""
-        draft = self._write_and_reconcile(rows, self.next_number())
+    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Write ``rows``, check that as many can be read back, switch over, and return the stored rows.
+
+        The contents get the next number, unless a higher ``number`` is given.
+        """
+        draft = self._write_and_reconcile(rows, self.next_number() if number is None else number)
         self.publish(draft)
         return draft.rows
 
@@ -188,32 +205,31 @@ class PartitionedTable(_NumberedFolders):
     """A table with one subfolder per value of a column, each of which can be replaced alone."""
 
     def __init__(self, target: Target, name: str, column: str):
-        super().__init__(target, name)
-        self._column = column
+        super().__init__(target, name, [column])
 
     def read(self) -> DataFrame:
+        """The current contents."""
         return self._read([self._newest()])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all partitions. Every task writes its own files, so a large partition needs no shuffle."""
-        self._mark(self._write(rows, self.next_number(), [self._column]))
+        self._mark(self._write(rows, self.next_number()))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. The files of the others are not touched."""
-        path = self._newest()
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", self._column)
+        """Replace the partitions that occur in ``rows``, by Spark's dynamic overwrite. No other file is touched."""
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._newest(), "overwrite", self._partition_by)
 
 
 class Journal(_NumberedFolders):
     """A table that only grows. Its contents are all published folders, told apart by ``BATCH``."""
 
     def has_batch(self, batch: int) -> bool:
+        """Whether ``batch`` has been published."""
         return batch in self.published()
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, or of all batches."""
-        published = self.published().items()
-        return self._read([path for number, path in published if first <= number and (last is None or number <= last)])
+        return self._read(self._paths(first, last))
 
     def draft(self, rows: DataFrame, batch: int) -> Draft:
         """Write a batch and check that as many rows can be read back, without showing it."""
@@ -228,10 +244,9 @@ class Journal(_NumberedFolders):
         """Give the catalog any batch that it lacks."""
         newest = self._newest()
         if self._registered != newest:
-            self._declare(self._schema_of(newest), self._folder.path, [BATCH])
+            self._declare(self._schema_of(newest), self._folder.path, [BATCH, *self._partition_by])
             partitions = " ".join(
-                f"PARTITION ({BATCH} = {number}) LOCATION {text_literal(path)}"
-                for number, path in self.published().items()
+                f"PARTITION ({values}) LOCATION {text_literal(path)}" for values, path in self._partitions().items()
             )
             self._spark.sql(f"ALTER TABLE {self._target.catalog_name(self.name)} ADD IF NOT EXISTS {partitions}")
         self._registered = newest
@@ -244,9 +259,68 @@ class Journal(_NumberedFolders):
         else:
             self.publish(self._write(_in_batch(rows, batch), batch))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose non-null ``keys`` the journal doesn't hold yet."""
-        return rows.join(self.read().select(*keys).dropna(), list(keys), "left_anti") if self.exists() else rows
+    def _paths(self, first: int, last: int | None) -> list[str]:
+        published = self.published().items()
+        return [path for number, path in published if first <= number and (last is None or number <= last)]
+
+    def _partitions(self) -> dict[str, str]:
+        """The folder of each catalog partition, by its values."""
+        return {f"{BATCH} = {number}": path for number, path in self.published().items()}
+
+
+class SplitJournal(Journal):
+    """Several journals that grow together: each row of a batch goes to the part that its ``PART`` column names.
+
+    One pass over the batch feeds all parts, and they show it at the same moment.
+
+    Args:
+        target: Where the journal is kept.
+        name: Its name.
+        columns: The columns that the parts share, as DDL.
+        parts: The names of the parts.
+    """
+
+    def __init__(self, target: Target, name: str, columns: str, parts: Sequence[str]):
+        super().__init__(target, name, [PART])
+        self._schema = StructType.fromDDL(f"{columns}, {BATCH} bigint, {PART} string")
+        self._parts = parts
+
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The rows of all parts, with ``BATCH`` and ``PART``."""
+        return union_all(self._read_part(part, first, last).withColumn(PART, F.lit(part)) for part in self._parts)
+
+    def part(self, name: str) -> DataFrame:
+        """The rows of one part. There are none before the first batch."""
+        return self._read_part(name, 0, None).drop(BATCH, PART)
+
+    def publish(self, draft: Draft) -> None:
+        """Add ``draft`` to what readers see."""
+        for part in self._parts:
+            self._folder.make_subfolder(f"{draft.folder_name}/{PART}={part}")
+        super().publish(draft)
+
+    def create_views(self) -> None:
+        """Show each part under its own name, once there is a batch. The views follow later batches."""
+        if not self.exists():
+            return
+        self.register()
+        rows = f"SELECT * EXCEPT ({BATCH}, {PART}) FROM {self._target.catalog_name(self.name)}"
+        for part in self._parts:
+            self._target.create_view(part, f"{rows} WHERE {PART} = {text_literal(part)}")
+
+    def _read_part(self, part: str, first: int, last: int | None) -> DataFrame:
+        paths = [f"{path}/{PART}={part}" for path in self._paths(first, last)]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _schema_of(self, path: str) -> StructType:
+        return self._schema
+
+    def _partitions(self) -> dict[str, str]:
+        return {
+            f"{batch}, {PART} = {text_literal(part)}": f"{path}/{PART}={part}"
+            for batch, path in super()._partitions().items()
+            for part in self._parts
+        }
 
 
 def _in_batch(rows: DataFrame, batch: int) -> DataFrame:

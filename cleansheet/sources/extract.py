@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,8 @@ from cleansheet.functions.sql import time_literal
 from cleansheet.operators.columns import conform, normalise
 from cleansheet.operators.dedup import keep_first
 from cleansheet.operators.integrity import Cleaning
+from cleansheet.operators.rules import CheckedTable
+from cleansheet.runtime import concurrently
 from cleansheet.specs import ROW_NO, TableSpec
 
 Source = str | Mapping[str, DataFrame]
@@ -42,6 +44,11 @@ class Extract:
             self._raw[spec.name] = conform(read_table(self._spark, self._source, spec.source), spec)
         return self._raw[spec.name]
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """All five raw tables by name. Their files are listed and their schemas checked side by side."""
+        tables = concurrently(self._spark, [partial(self.raw, spec) for spec in TABLES])
+        return {spec.name: rows for spec, rows in zip(TABLES, tables)}
+
     def ids(self, spec: TableSpec) -> DataFrame:
         """The distinct non-null ids of a table."""
         return self.raw(spec).select(spec.id).dropna().distinct()
@@ -50,20 +57,29 @@ class Extract:
         """The rules and reference checks of a load at ``as_of``."""
         return Cleaning(TABLES, self.raw, time_literal(as_of))
 
+    def checked_tables(self, as_of: datetime = REPORTING_TIME, cascade: bool = False) -> list[CheckedTable]:
+        """All five tables in load order, with the verdict of a load at ``as_of`` on each row."""
+        raw = self.raw_tables()
+        return Cleaning(TABLES, lambda spec: raw[spec.name], time_literal(as_of)).tables(cascade)
+
     @cached_property
     def teams(self) -> DataFrame:
+        """One record per team."""
         return self._records(TEAMS)
 
     @cached_property
     def players(self) -> DataFrame:
+        """One record per player."""
         return self._records(PLAYERS)
 
     @cached_property
     def matches(self) -> DataFrame:
+        """One record per match."""
         return self._records(MATCHES)
 
     @cached_property
     def transfers(self) -> DataFrame:
+        """One record per transfer."""
         return self._records(TRANSFERS)
 
     @property

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from cleansheet.runtime import small_frame
+from cleansheet.runtime import scratch_scope, small_frame
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.tables import Target
 
@@ -37,13 +37,19 @@ def catch_up(stream: DataFrame, target: Target, job: str, handle: Callable[[Data
         stream: The rows, or the changed rows of an aggregation.
         target: Where the progress is kept.
         job: The name under which it is kept.
-        handle: Stores a batch. It must cope with being given the last batch again.
+        handle: Stores a batch. It must cope with being given the last batch again. The scratch space
+            that it takes is freed after each batch.
     """
+
+    def handle_in_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            handle(rows, batch)
+
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{target.path}/_progress/{job}")
         .trigger(availableNow=True)
-        .foreachBatch(handle)
+        .foreachBatch(handle_in_scope)
         .start()
         .awaitTermination()
     )

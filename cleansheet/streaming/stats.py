@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-from functools import cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cleansheet.football import MATCHES, PLAYERS, STATS
 from cleansheet.functions.measures import flag, is_hat_trick, is_regular, mean_to_hundredths, total, totals
 from cleansheet.functions.sql import named
+from cleansheet.operators.dedup import unseen
 from cleansheet.operators.rules import apply_rules, check_references, is_broken, violates
 from cleansheet.operators.skew import lookup
-from cleansheet.runtime import concurrently, small_frame, stage, union_all
-from cleansheet.sinks.tables import Destination, Journal, Table, Target
+from cleansheet.runtime import union_all
+from cleansheet.sinks.tables import PART, Destination, SplitJournal, Target
 from cleansheet.sources.extract import Extract
 from cleansheet.streaming.runner import catch_up, keep_current, stream_table
 
+CHECKED_STATS = "CheckedPlayerStats"
 STREAMED_STATS = "StreamedPlayerStats"
 QUARANTINED_STATS = "QuarantinedPlayerStats"
+
 PLAYER_TOTALS = "PlayerTotals"
+
+MATCH_CHECK = "MatchCheck"
 ARRIVED_MATCHES = "ArrivedMatches"
 RELEASED_STATS = "ReleasedPlayerStats"
-WAITING_STATS = "WaitingPlayerStats"
+EARLY_STATS = "EarlyPlayerStats"
 MATCHLESS_STATS = "MatchlessPlayerStats"
 
-_OUTCOMES_SCHEMA = "outcome string, stat_rows bigint, repaired_rows bigint, goals bigint, red_cards bigint"
-_MATCH_STATES_SCHEMA = "match_id bigint, status string, stat_rows bigint, goals bigint"
-
 
 def stream_clean_stats(spark: SparkSession, source: str, target: Destination = None) -> DataFrame:
     """Repair and check stats rows as they arrive, appending good ones to a table and the rest to a quarantine.
@@ -38,39 +39,37 @@ def stream_clean_stats(spark: SparkSession, source: str, target: Destination = N
         Per outcome, the stored rows, how many were repaired, and their goals and red cards.
     """
     target = Target.of(spark, target)
-    loaded, quarantine = Journal(target, STREAMED_STATS), Journal(target, QUARANTINED_STATS)
+    columns = f"{STATS.raw_schema}, was_repaired boolean, outcome string"
+    tables = SplitJournal(target, CHECKED_STATS, columns, [STREAMED_STATS, QUARANTINED_STATS])
+    cleaning = Extract(spark, source).cleaning()
+    parent_ids = {spec.name: cleaning.after_rules(spec).ids for spec in (PLAYERS, MATCHES)}
+
     (red_card_cap,) = STATS.rules
     no_player, no_match = map(is_broken, STATS.references)
-    outcome = f"""CASE WHEN {no_player} AND {no_match} THEN 'invalid_both'
-                       WHEN {no_player} THEN 'invalid_player'
-                       WHEN {no_match} THEN 'invalid_match'
-                       ELSE 'loaded' END"""
-
-    @cache
-    def parent_ids() -> dict[str, DataFrame]:
-        cleaning = Extract(spark, source).cleaning()
-        ids = concurrently(spark, [partial(stage, cleaning.after_rules(spec).ids) for spec in (PLAYERS, MATCHES)])
-        return dict(zip((PLAYERS.name, MATCHES.name), ids))
+    verdicts = (
+        f"{violates(red_card_cap.finding)} AS was_repaired",
+        f"""CASE WHEN {no_player} AND {no_match} THEN 'invalid_both'
+                 WHEN {no_player} THEN 'invalid_player'
+                 WHEN {no_match} THEN 'invalid_match'
+                 ELSE 'loaded' END AS outcome""",
+        f"if({no_player} OR {no_match}, '{QUARANTINED_STATS}', '{STREAMED_STATS}') AS {PART}",
+    )
 
     def store(rows: DataFrame, batch: int) -> None:
-        checked = check_references(apply_rules(rows, STATS, run_time="NULL"), parent_ids())
-        verdicts = (f"{violates(red_card_cap.finding)} AS was_repaired", f"{outcome} AS outcome")
-        judged = checked.marked.selectExpr(*checked.repaired_columns, *verdicts).persist()
-        try:
-            loaded.append(judged.where("outcome = 'loaded'"), batch)
-            quarantine.append(judged.where("outcome != 'loaded'"), batch)
-        finally:
-            judged.unpersist()
-
-    catch_up(_stats_stream(spark, source), target, STREAMED_STATS, store)
-    if not quarantine.exists():
-        return small_frame(spark, [], _OUTCOMES_SCHEMA)
+        checked = check_references(apply_rules(rows, STATS, run_time="NULL"), parent_ids)
+        tables.append(checked.marked.selectExpr(*checked.repaired_columns, *verdicts), batch)
+
+    catch_up(_stats_stream(spark, source), target, CHECKED_STATS, store)
+    tables.create_views()
     measures = named(stat_rows="count(*)", repaired_rows="count_if(was_repaired)", **totals("goals", "red_cards"))
-    return loaded.read().unionByName(quarantine.read()).groupBy("outcome").agg(*measures)
+    return tables.read().groupBy("outcome").agg(*measures)
 
 
 def stream_player_totals(spark: SparkSession, source: str, target: Destination = None) -> DataFrame:
-    """Keep the view's per-player totals and flags current as stats rows arrive, and return the stored table."""
+    """Keep the view's per-player totals and flags current as stats rows arrive, and return the stored table.
+
+    Every row with a player counts, however late. The state holds a few sums per player.
+    """
     by_player = (
         _stats_stream(spark, source)
         .where("player_id IS NOT NULL")
@@ -94,50 +93,48 @@ def stream_late_matches(spark: SparkSession, source: str, target: Destination =
     """Hold stats rows until their match arrives, however late, instead of discarding them as orphans.
 
     A join of the two streams would keep every stats row in its state for ever, all rows of a match in
-    one task. Here only the ids of arrived matches and the rows that really wait are kept, in tables.
+    one task. Here only the ids of arrived matches and the rows that came before their match are kept,
+    in tables that are never rewritten. A match id is new only once, and that releases its early rows.
 
     Returns:
         Per match id in the stats, whether its rows are released, waiting or rejected, with their count and goals.
     """
     target = Target.of(spark, target)
-    arrived, released, matchless = (Journal(target, name) for name in (ARRIVED_MATCHES, RELEASED_STATS, MATCHLESS_STATS))
-    waiting = Table(target, WAITING_STATS)
-
-    def store(rows: DataFrame, batch: int) -> None:
-        # The waiting rows have one version per batch and are written last, so they mark a batch as done.
-        if batch in waiting.published():
-            return
-        new_ids = rows.where("is_match").select("match_id").distinct()
-        arrived.append(arrived.unseen(new_ids, ["match_id"]), batch)
-
-        known = arrived.read().select("match_id")
-        stats = rows.where("NOT is_match").drop("is_match")
-        pending = stats.where("match_id IS NOT NULL")
-        if batch > 0:
-            pending = pending.unionByName(waiting.read())
-        _, _, still_waiting = concurrently(
-            spark,
-            [
-                partial(released.append, lookup(pending, known, "match_id", "left_semi"), batch),
-                partial(matchless.append, stats.where("match_id IS NULL"), batch),
-                partial(waiting.draft, lookup(pending, known, "match_id", "left_anti")),
-            ],
-        )
-        waiting.publish(still_waiting)
-
-    matches = stream_table(spark, source, MATCHES.source, MATCHES.raw_schema).where("match_id IS NOT NULL")
-    arrivals = _stats_stream(spark, source).selectExpr("*", "false AS is_match")
-    arrivals = arrivals.unionByName(matches.selectExpr("match_id", "true AS is_match"), allowMissingColumns=True)
-    catch_up(arrivals, target, RELEASED_STATS, store)
-    if not waiting.exists():
-        return small_frame(spark, [], _MATCH_STATES_SCHEMA)
-
-    by_status = {"released": released.read(), "waiting": waiting.read(), "rejected": matchless.read()}
-    return (
-        union_all(rows.selectExpr("match_id", f"'{status}' AS status", "goals") for status, rows in by_status.items())
-        .groupBy("match_id", "status")
-        .agg(*named(stat_rows="count(*)", goals=total("goals")))
-    )
+    parts = [ARRIVED_MATCHES, RELEASED_STATS, EARLY_STATS, MATCHLESS_STATS]
+    tables = SplitJournal(target, MATCH_CHECK, STATS.raw_schema, parts)
+
+    stats = _stats_stream(spark, source).selectExpr("*", "false AS is_match")
+    matches = stream_table(spark, source, MATCHES.source, MATCHES.raw_schema).selectExpr("match_id", "true AS is_match")
+    arrivals = union_all([stats, matches.where("match_id IS NOT NULL")], allow_missing=True)
+    catch_up(arrivals, target, MATCH_CHECK, lambda rows, batch: tables.append(_route_by_match(rows, tables), batch))
+    tables.create_views()
+
+    def per_match(part: str, status: str) -> DataFrame:
+        measures = named(status=f"'{status}'", stat_rows="count(*)", goals=total("goals"))
+        return tables.part(part).groupBy("match_id").agg(*measures)
+
+    waiting = unseen(per_match(EARLY_STATS, "waiting"), tables.part(ARRIVED_MATCHES), ["match_id"])
+    return union_all([per_match(RELEASED_STATS, "released"), waiting, per_match(MATCHLESS_STATS, "rejected")])
+
+
+def _route_by_match(arrivals: DataFrame, tables: SplitJournal) -> DataFrame:
+    """What a batch adds to each part of ``tables``: its new match ids, its stats, and the early rows that it frees."""
+    stats = arrivals.where("NOT is_match").drop("is_match")
+    new_ids = known_ids = arrivals.where("is_match").select("match_id").distinct()
+    additions = []
+    if tables.exists():
+        earlier_ids = tables.part(ARRIVED_MATCHES).select("match_id")
+        new_ids = unseen(new_ids, earlier_ids, ["match_id"])
+        known_ids = new_ids.union(earlier_ids.join(stats.select("match_id").distinct(), "match_id", "left_semi"))
+        freed = lookup(tables.part(EARLY_STATS), new_ids, "match_id", "left_semi")
+        additions.append(freed.withColumn(PART, F.lit(RELEASED_STATS)))
+
+    part = f"""CASE WHEN match_id IS NULL THEN '{MATCHLESS_STATS}'
+                    WHEN has_arrived THEN '{RELEASED_STATS}'
+                    ELSE '{EARLY_STATS}' END AS {PART}"""
+    checked = lookup(stats, known_ids.selectExpr("match_id", "true AS has_arrived"), "match_id")
+    additions += [checked.selectExpr(*stats.columns, part), new_ids.withColumn(PART, F.lit(ARRIVED_MATCHES))]
+    return union_all(additions, allow_missing=True)
 
 
 def _stats_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cleansheet.functions.sql import named
 from cleansheet.operators.dedup import keep_first
 from cleansheet.operators.skew import lookup
 from cleansheet.plans.player_view import COUNTRIES, Country, first_arrivals
-from cleansheet.runtime import small_frame, stage
+from cleansheet.runtime import small_frame, stage, union_all
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.tables import Destination, Target
 from cleansheet.sources.extract import Extract
@@ -48,22 +48,20 @@ def stream_first_arrivals(
     firsts = KeyedTable(target, FIRST_ARRIVALS, ["player_id"])
     teams = Extract(spark, source).teams
     dates = first_arrivals(countries)
-    counts = f"""player_id IS NOT NULL AND transfer_date IS NOT NULL AND from_team_id != to_team_id AND has_origin
-                 AND ({" OR ".join(each.matches("country") for each in countries)})"""
+    has_no_date = " AND ".join(f"{column} IS NULL" for column in dates)
 
     def store(changes: DataFrame, batch: int) -> None:
         changes = stage(changes.where("transfer_id IS NOT NULL"))
-        moves = lookup(changes, teams.selectExpr("team_id AS from_team_id", "true AS has_origin"), "from_team_id")
-        moves = lookup(moves, teams.selectExpr("team_id AS to_team_id", "country"), "to_team_id", skew_of=changes)
-        moves = moves.selectExpr("transfer_id", f"if({counts}, player_id, NULL) AS player_id", "country", "transfer_date")
+        moves = _as_arrivals(changes, teams, countries)
         arrivals.upsert(moves, batch, remove_if="player_id IS NULL")
 
-        touched = moves.select("player_id").dropna()
+        concerned = arrivals.read(batch)
         if batch > 0:
-            touched = touched.union(arrivals.read(batch - 1).join(changes, "transfer_id", "left_semi").select("player_id"))
-        recomputed = arrivals.read(batch).groupBy("player_id").agg(*named(**dates))
-        no_dates = " AND ".join(f"{column} IS NULL" for column in dates)
-        firsts.upsert(touched.distinct().join(recomputed, "player_id", "left"), batch, remove_if=no_dates)
+            displaced = arrivals.read(batch - 1).join(changes, "transfer_id", "left_semi")
+            players = moves.select("player_id").union(displaced.select("player_id")).dropna().distinct()
+            # A player who has no arrival left still gets a row, which takes them out of the table.
+            concerned = union_all([lookup(concerned, players, "player_id", "left_semi"), players], allow_missing=True)
+        firsts.upsert(concerned.groupBy("player_id").agg(*named(**dates)), batch, remove_if=has_no_date)
 
     standing = _standing_rows(spark, source, ["player_id", "from_team_id", "to_team_id", "transfer_date"])
     catch_up(standing, target, FIRST_ARRIVALS, store)
@@ -73,6 +71,18 @@ def stream_first_arrivals(
     return firsts.read()
 
 
+def _as_arrivals(transfers: DataFrame, teams: DataFrame, countries: Sequence[Country]) -> DataFrame:
+    """Each transfer with its destination's ``country``. Its player is null unless it is an arrival in ``countries``."""
+    origins = teams.selectExpr("team_id AS from_team_id", "true AS has_origin")
+    destinations = teams.selectExpr("team_id AS to_team_id", "country")
+    is_arrival = f"""transfer_date IS NOT NULL AND from_team_id != to_team_id AND has_origin
+                     AND ({" OR ".join(each.matches("country") for each in countries)})"""
+    moves = lookup(lookup(transfers, origins, "from_team_id"), destinations, "to_team_id", skew_of=transfers)
+    return moves.selectExpr(
+        "transfer_id", f"if({is_arrival}, player_id, NULL) AS player_id", "country", "transfer_date"
+    )
+
+
 def _standing_rows(spark: SparkSession, source: str, values: Sequence[str]) -> DataFrame:
     """The stream of each transfer id's first row so far. There is no watermark, because no row is too late."""
     rows = stream_table(spark, source, TRANSFERS.source, TRANSFERS.raw_schema)

@@ -124,7 +124,9 @@ def hostile_tables(seed: int = 1) -> Tables:
     rng = random.Random(seed)
     teams, players, matches, transfers = 40, 300, 700, 900
     countries = ["France"] * 6 + ["FRANCE", "France ", " France", "Germany", "germany", "España", "España", ""]
-    contracts = ["2026-01-31", " 2025-06-15 ", "2025-06-15 12:00:00", "03/01/2026", "2025-03-09 02:30:00", "0001-01-01", " "]
+    contracts = ["2026-01-31", " 2025-06-15 ", "2025-06-15 12:00:00", "03/01/2026", "2025-03-09 02:30:00"]
+    contracts += ["0001-01-01", " "]
+    descriptions = [*["2 rows"] * 30, "10 rows", "999999999 rows", "1234567890 rows", "7", "x"]
     counts = [0] * 12 + [1, 1, 1, 2, 3, 4, -1]
 
     def one_of(values: Sequence):
@@ -137,7 +139,8 @@ def hostile_tables(seed: int = 1) -> Tables:
         return one_of([first + timedelta(offset) for offset in range(0, days, step)])
 
     def keyed(id_column: str, size: int, values) -> list[dict]:
-        rows = [{id_column: key, **values()} for key in (*range(size), *(one_of(range(size)) for _ in range(size // 4)))]
+        keys = [*range(size), *(one_of(range(size)) for _ in range(size // 4))]
+        rows = [{id_column: key, **values()} for key in keys]
         rows += [rows[2]] * (size // 3) + [{id_column: None, **values()}]
         rows = [{**row, "row_no": number} for row, number in zip(rows, rng.sample(range(10 * size), len(rows)))]
         return rng.sample(rows, len(rows))
@@ -190,7 +193,9 @@ def hostile_tables(seed: int = 1) -> Tables:
                 "from_team_id": reference(teams),
                 "to_team_id": reference(teams),
                 "transfer_date": day(date(2023, 6, 30), 800, 14),
-                "transfer_fee": one_of([Decimal(0), Decimal("999999999999.99"), *[Decimal(rng.randrange(10**5)) / 100] * 6]),
+                "transfer_fee": one_of(
+                    [Decimal(0), Decimal("999999999999.99"), *[Decimal(rng.randrange(10**5)) / 100] * 6]
+                ),
             },
         ),
         "prior_players": [unchanged.get(key) or {"player_id": key, **player()} for key in range(20, players + 20)],
@@ -199,7 +204,7 @@ def hostile_tables(seed: int = 1) -> Tables:
                 "error_id": 3 * number,
                 "table_name": one_of(["Teams", "Players"]),
                 "error_type": one_of(["Invalid Foreign Key", "Missing Data"]),
-                "error_description": one_of([*["2 rows"] * 30, "10 rows", "999999999 rows", "1234567890 rows", "7", "x"]),
+                "error_description": one_of(descriptions),
                 "error_datetime": one_of([datetime(2025, 3, 1, 2, 30) + timedelta(hours=12 * n) for n in range(80)]),
             }
             for number in range(500)

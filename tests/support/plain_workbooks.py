@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
-from cleansheet.football import PLAYERS, TABLES
+from cleansheet.football import PLAYERS, STATS, TABLES
 from cleansheet.specs import Field, TableSpec
 from tests.support.extracts import write_tables
 from tests.support.xlsx_files import ERROR, ONLY_FORMATTED, Book
@@ -84,10 +84,12 @@ def newest(books: Iterable[Book]) -> list[Book]:
 
 
 def as_extract(book: Book, folder: Path) -> str:
-    """A workbook's typed rows as an extract, so that the DuckDB statements can clean it."""
+    """A workbook's typed rows as an extract, which the DuckDB statements can clean. Stats are numbered by row."""
     tables = {spec.source: typed_rows(book, spec) for spec in TABLES}
     for player in tables[PLAYERS.source]:
         player["contract_until"] = player["contract_until"] and str(player["contract_until"])
+    for stats in tables[STATS.source]:
+        stats["stat_id"] = stats["row_no"]
     path = folder / f"book{book.workbook_id}"
     return str(path) if path.exists() else write_tables(path, tables)
 

@@ -17,7 +17,9 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 # Cell styles: 0 plain, 1 a built-in date, 2 a custom date, 3 a custom number whose text has date letters.
 _STYLES = f"""<styleSheet {_MAIN}>
-    <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/></numFmts>
+    <numFmts>
+        <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/>
+    </numFmts>
     <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
 </styleSheet>"""
 
@@ -43,7 +45,8 @@ def xlsx(sheets: Sheets, shared: bool = True, from_1904: bool = False) -> bytes:
     def cell(value, address: str) -> str:
         if isinstance(value, str):
             texts.append(f'<t xml:space="preserve">{escape(value)}</t>')
-            value = Raw('t="s"', f"<v>{len(texts) - 1}</v>") if shared else Raw('t="inlineStr"', f"<is>{texts[-1]}</is>")
+            inline = Raw('t="inlineStr"', f"<is>{texts[-1]}</is>")
+            value = Raw('t="s"', f"<v>{len(texts) - 1}</v>") if shared else inline
         elif isinstance(value, datetime):
             value = Raw('s="1"', f"<v>{(value - datetime(1899, 12, 30)) / timedelta(days=1)}</v>")
         elif not isinstance(value, Raw):
@@ -60,7 +63,8 @@ def xlsx(sheets: Sheets, shared: bool = True, from_1904: bool = False) -> bytes:
         parts[f"worksheets/tab{at}"] = ("worksheet", f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>")
     parts["styles"] = ("styles", _STYLES)
     if shared:
-        parts["sharedStrings"] = ("sharedStrings", f"<sst {_MAIN}>{''.join(f'<si>{text}</si>' for text in texts)}</sst>")
+        items = "".join(f"<si>{text}</si>" for text in texts)
+        parts["sharedStrings"] = ("sharedStrings", f"<sst {_MAIN}>{items}</sst>")
 
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="link{at}"/>' for at, name in enumerate(sheets))
     links = "".join(
@@ -94,7 +98,8 @@ class Book:
 
 def random_sheets(rng: random.Random) -> dict[str, list[list]]:
     """A usable workbook's sheets, in any order of sheets and columns, with every kind of odd cell."""
-    moments = [datetime(1997, 3, 4), datetime(2025, 6, 14, 18), datetime(2025, 3, 9, 2, 30), " 2026-06-30 ", "01/31/2020"]
+    moments = [datetime(1997, 3, 4), datetime(2025, 6, 14, 18), datetime(2025, 3, 9, 2, 30)]
+    moments += [" 2026-06-30 ", "01/31/2020"]
     missing = [None, "", "NA", "NULL", ERROR, ONLY_FORMATTED]
 
     def value(field):

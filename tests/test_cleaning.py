@@ -14,7 +14,7 @@ from cleansheet.functions.measures import matches_and_minutes, mean_to_hundredth
 from cleansheet.operators.columns import SchemaError, conform
 from cleansheet.operators.integrity import Cleaning
 from cleansheet.operators.rules import findings_in, tally_all
-from cleansheet.plans.etl import quality_findings
+from cleansheet.plans.findings import quality_findings
 from cleansheet.plans.player_view import COUNTRIES, preview_player_view
 from cleansheet.quality.keys import integrity_audit
 from cleansheet.runtime import small_frame
@@ -63,16 +63,19 @@ def test_countries_can_be_matched_exactly(spark, league):
 
 @pytest.mark.parametrize(("cascade", "loaded"), [(False, [5, 5, 4, 13, 5]), (True, [5, 5, 4, 11, 4])])
 def test_row_counts_by_stage(spark, league, cascade, loaded):
-    tallies = tally_all(Extract(spark, league).cleaning().tables(cascade)).drop("findings")
+    tallies = tally_all(Extract(spark, league).checked_tables(cascade=cascade)).drop("findings")
 
-    assert_same_rows(tallies, zip([spec.name for spec in TABLES], [7, 8, 8, 15, 8], [5, 7, 6, 15, 6], loaded))
+    extracted, distinct, transformed = [7, 8, 8, 15, 8], [5, 7, 7, 15, 7], [5, 7, 6, 15, 6]
+    single_pass = [5, 5, 4, 13, 5]
+    names = [spec.name for spec in TABLES]
+    assert_same_rows(tallies, zip(names, extracted, distinct, transformed, single_pass, loaded))
 
 
 def test_single_pass_cleaning_leaves_the_children_of_removed_parents(spark, league):
-    orphans = integrity_audit(spark, league).where("orphan_rows > 0").select("child_table", "child_column", "orphan_rows")
+    orphans = integrity_audit(spark, league).where("orphan_rows > 0")
 
     expected = [("PlayerStats", "player_id", 1), ("PlayerStats", "match_id", 1), ("PlayerTransfers", "player_id", 1)]
-    assert_same_rows(orphans, expected)
+    assert_same_rows(orphans.select("child_table", "child_column", "orphan_rows"), expected)
 
 
 def test_a_null_reference_passes_if_the_parent_has_a_null_id(spark, tmp_path):

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 
-from cleansheet.football import TABLES
-from cleansheet.plans.database_load import load_database_tables
-from cleansheet.sinks.database import Database, trial_database
+from cleansheet.football import REPORTING_TIME, TABLES
+from cleansheet.plans.database_load import database_etl_run, load_database_tables
+from cleansheet.plans.findings import quality_findings
+from cleansheet.plans.player_view import PLAYER_VIEW, preview_player_view
+from cleansheet.sinks.database import Database, Dialect, trial_database
+from cleansheet.sinks.ledger import LEDGER
 from tests.support.extracts import small_league, write_tables
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_matches_sql, assert_same_rows
 
 _SQL_TYPES = {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
 
@@ -21,7 +27,10 @@ def database(spark):
             names = {field.name: field.header or field.name for field in spec.fields}
             parts = [f"{names[field.name]} {_SQL_TYPES.get(field.type, field.type)}" for field in reversed(spec.fields)]
             parts += [f"PRIMARY KEY ({names[spec.id]})"] if spec.unique else []
-            parts += [f"FOREIGN KEY ({names[each.column]}) REFERENCES {each.parent}" for each in spec.references]
+            parts += [
+                f"CONSTRAINT {spec.name}_{each.column} FOREIGN KEY ({names[each.column]}) REFERENCES {each.parent}"
+                for each in spec.references
+            ]
             trial.execute(f"CREATE TABLE {spec.name} ({', '.join(parts)})")
         yield trial
 
@@ -69,6 +78,50 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_again(spark, database, lea
     assert doubled and (report[3].actual_rows, report[3].status) == (11, "SUCCESS")
 
 
+def test_the_whole_run_fills_the_ledger_and_the_view(spark, database, league):
+    no_foreign_keys = [
+        f"ALTER TABLE {spec.name} DROP CONSTRAINT {spec.name}_{column}"
+        for spec in TABLES
+        for column in spec.reference_columns
+    ]
+    earlier = REPORTING_TIME - timedelta(seconds=1)
+    database_etl_run(spark, league, database, earlier, before=no_foreign_keys)
+    database_etl_run(spark, league, database)
+
+    retry = database_etl_run(spark, league, database)
+
+    assert_matches_sql(retry, "etl_run", league)
+    findings = [row[1:4] for row in sorted(quality_findings(spark, league).collect())]
+    ledger = spark.read.jdbc(database.url, LEDGER).select("ErrorID", "TableName", "ErrorType", "ErrorDescription")
+    assert_same_rows(ledger, [(number, *finding) for number, finding in enumerate(findings * 2, 1)])
+    view = spark.read.jdbc(database.url, PLAYER_VIEW)
+    assert_same_rows(view, preview_player_view(spark, league))
+    assert view.where("PlayedOver300Min = 1 AND AgeBetween25And30 = 1").select("PlayerID").first()[0] == 10
+
+
+def test_an_unreadable_contract_date_leaves_the_database_alone(spark, database, tmp_path):
+    tables = small_league()
+    tables["players"][0]["contract_until"] = "soon"
+    database.execute("INSERT INTO Teams (TeamID) VALUES (404)")
+
+    assert database_etl_run(spark, write_tables(tmp_path, tables), database).isEmpty()
+    assert database.numbers("SELECT COUNT(*), MAX(TeamID) FROM Teams") == [1, 404]
+    assert not database.has(LEDGER)
+
+
+def test_supplied_ids_are_kept_in_an_identity_column(spark, database):
+    switch = "ALTER TABLE {table} ALTER COLUMN {column} SET GENERATED"
+    strict = replace(database, dialect=Dialect(allow_ids=f"{switch} BY DEFAULT", forbid_ids=f"{switch} ALWAYS"))
+    strict.execute("CREATE TABLE Numbered (Id BIGINT GENERATED ALWAYS AS IDENTITY)")
+
+    strict.insert("Numbered", strict.bind("Numbered", spark.range(7, 9), {}))
+
+    assert_same_rows(spark.read.jdbc(database.url, "Numbered"), [(7,), (8,)])
+    assert strict.numbers("SELECT COUNT(*) FROM sys.systables WHERE tablename LIKE 'NUMBERED%'") == [1]
+    with pytest.raises(Exception, match="identity column"):
+        strict.execute("INSERT INTO Numbered VALUES (9)")
+
+
 def test_a_failed_connection_stops_the_job_before_it_reads(spark, database):
     with pytest.raises(ConnectionError):
         load_database_tables(spark, "no such folder", Database(spark, "jdbc:derby:memory:absent"))

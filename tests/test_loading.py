@@ -15,7 +15,7 @@ from cleansheet.plans.incremental import load_stats_by_season, upsert_players
 from cleansheet.plans.player_view import PLAYER_VIEW
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.ledger import Ledger
-from cleansheet.sinks.tables import Journal, Table, Target
+from cleansheet.sinks.tables import PART, Journal, SplitJournal, Table, Target
 from cleansheet.sources.extract import read_table
 from tests.support.extracts import sheet, small_league, write_tables
 from tests.support.frames import assert_same_rows
@@ -123,6 +123,29 @@ def test_a_journal_takes_each_batch_once(spark, target):
     assert_same_rows(target.read("Numbers"), journal.read())
 
 
+def test_a_split_journal_feeds_all_its_parts_in_one_batch(spark, target):
+    journal = SplitJournal(target, "Numbers", "id bigint", ["Even", "Odd", "Neither"])
+    assert journal.read().isEmpty()
+
+    for batch, size in [(0, 0), (1, 3), (1, 3), (2, 1)]:
+        journal.append(spark.range(size).selectExpr("id", f"if(id % 2 = 0, 'Even', 'Odd') AS {PART}"), batch)
+        if batch == 0:
+            journal.create_views()
+
+    for part, expected in {"Even": [(0,), (2,), (0,)], "Odd": [(1,)], "Neither": []}.items():
+        assert_same_rows(journal.part(part), expected)
+        assert_same_rows(target.read(part), expected)
+
+
+def test_a_table_that_the_catalog_owns_is_never_dropped(spark, tmp_path):
+    spark.range(3).write.saveAsTable("default.theirs")
+
+    with pytest.raises(FileExistsError):
+        Table(Target(spark, str(tmp_path), "default"), "theirs").replace(spark.range(1).toDF("other"))
+
+    assert spark.table("default.theirs").count() == 3
+
+
 def test_a_keyed_table_stays_right_across_full_batches(spark, target, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
     table, expected = KeyedTable(target, "Values", ["key"]), {}

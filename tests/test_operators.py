@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cleansheet.files import Folder
 from cleansheet.operators.components import connected_components
+from cleansheet.operators.dedup import unseen
 from cleansheet.operators.linear import solve_symmetric
 from cleansheet.operators.near_matches import links_within_one_edit
 from cleansheet.operators.neighbours import nearest_neighbours
@@ -27,7 +30,7 @@ from cleansheet.operators.ordered import (
 )
 from cleansheet.operators.profile import profile_columns
 from cleansheet.operators.skew import hot_keys, lookup
-from cleansheet.runtime import scratch_folder, small_frame, stage
+from cleansheet.runtime import concurrently, scratch_folder, scratch_scope, small_frame, stage
 from tests.support import graphs
 from tests.support.frames import assert_same_rows, physical_plan, settings
 
@@ -72,6 +75,24 @@ def test_lookup_leaves_a_small_table_to_be_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("threshold", ["1k", "100k"])
+def test_lookup_stays_balanced_when_a_table_is_larger_than_its_estimate(spark, as_if_large, threshold):
+    copies = spark.range(0, ROWS, numPartitions=16).selectExpr("least(id, 1) AS key")
+    # The optimizer takes every text for 20 bytes.
+    long_texts = spark.range(1000).selectExpr("id AS key", "concat(sha2(string(id), 512), sha2(hex(-id), 512)) AS text")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup(copies, long_texts.repartition("key"), "key")
+        tasks = Counter(row.task for row in joined.select("text", F.spark_partition_id().alias("task")).collect())
+
+    assert tasks.total() == ROWS and max(tasks.values()) < ROWS / 3
+
+
+def test_unseen_rows(spark):
+    history = small_frame(spark, [(1,), (1,), (None,), (5,)], "id bigint")
+
+    assert_same_rows(unseen(spark.range(3), history, ["id"]), [(0,), (2,)])
+
+
 def test_windows_over_split_groups_equal_plain_windows(as_if_large, skewed):
     window = "PARTITION BY key ORDER BY day, id"
     plain = skewed.selectExpr(
@@ -124,7 +145,8 @@ def test_links_connect_exactly_the_texts_within_one_edit(spark):
     texts = [(0, text) for text in rng.sample(short, 130)] + [(1, text) for text in rng.sample(short, 130)]
     texts += [(2, "x" * 48), (2, "x" * 49), (2, "x" * 500 + "ab"), (2, "x" * 500 + "ba"), (2, "y" + "x" * 499 + "ab")]
     rows = small_frame(spark, [(key, *text) for key, text in enumerate(texts)], "key bigint, block int, text string")
-    all_pairs = rows.join(rows.toDF("other", "block", "other_text"), "block").where("levenshtein(text, other_text) <= 1")
+    others = rows.toDF("other", "block", "other_text")
+    all_pairs = rows.join(others, "block").where("levenshtein(text, other_text) <= 1")
 
     links = links_within_one_edit(rows, "block", "text", "key").collect()
 
@@ -154,7 +176,8 @@ def test_neighbours_among_heaps_outliers_and_tiny_groups(spark, as_if_large):
     cloud = np.vstack([rng.exponential(0.2, (1500, 3)), np.zeros((800, 3)), rng.normal(0, 1e6, (10, 3))])
     groups = {"large": cloud, "three": rng.random((3, 3)), "one": rng.random((1, 3))}
     points = [(name, *point) for name, members in groups.items() for point in members.tolist()]
-    rows = small_frame(spark, [(key, *p) for key, p in enumerate(points)], "k bigint, g string, x double, y double, z double")
+    keyed = [(key, *point) for key, point in enumerate(points)]
+    rows = small_frame(spark, keyed, "k bigint, g string, x double, y double, z double")
 
     found = nearest_neighbours(rows, "k", "g", ["x", "y", "z"], 5).orderBy("k", "neighbour_no").collect()
 
@@ -179,3 +202,12 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
 
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder
+
+
+def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "test"), *concurrently(spark, [lambda: scratch_folder(spark, "test")])]
+
+    remaining = Folder(spark, outside.rpartition("/")[0]).find("cleansheet-test-*")
+    assert outside in remaining and set(inside).isdisjoint(remaining)

@@ -12,8 +12,9 @@ from cleansheet.jobs import JOBS
 from cleansheet.plans.player_view import PLAYER_VIEW
 from cleansheet.plans.workbook_etl import REFUSED_WORKBOOKS
 from cleansheet.sinks.keyed import KeyedTable
+from cleansheet.sinks.leagues import LOADED_WORKBOOKS, LeagueTables
 from cleansheet.sinks.ledger import LEDGER, Ledger
-from cleansheet.sinks.tables import Journal, Target
+from cleansheet.sinks.tables import BATCH, Journal, Target
 from cleansheet.streaming.refresh import scheduled_refresh
 from cleansheet.streaming.runner import MAX_BATCH_BYTES_SETTING
 from tests.support import plain_workbooks as plain
@@ -118,3 +119,23 @@ def test_refresh_keeps_the_newest_snapshots_and_logs_each_run_once(spark, tmp_pa
     stored = set(tmp_path.glob("target/**/*.parquet"))
     assert_same_rows(scheduled_refresh(spark, str(tmp_path / "source"), target.path), loaded)
     assert set(tmp_path.glob("target/**/*.parquet")) == stored
+
+
+def test_a_quiet_league_outlives_the_batch_that_brought_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LeagueTables, "KEPT_BATCHES", 1)
+    books, target = varied_books(), Target(spark, str(tmp_path / "target"))
+    quiet, old, new = books[5], books[0], books[2]
+
+    for landing in ([quiet, old], [new]):
+        source = write_tables(tmp_path / "source", {"workbooks": [book.as_row() for book in landing]})
+        result = scheduled_refresh(spark, source, target)
+
+    expected = [
+        (book.workbook_id, *row)
+        for book in (quiet, new)
+        for row in query(plain.as_extract(book, tmp_path), "SELECT team_id, team_name FROM first_teams")
+    ]
+    teams = target.read("Teams")
+    assert_same_rows(teams.select("workbook_id", "team_id", "team_name"), expected)
+    assert result.where("table_name = 'Teams'").groupBy().sum("loaded_rows").first()[0] == len(expected)
+    assert_same_rows(target.read(LOADED_WORKBOOKS).select(BATCH), [(1,), (1,)])
