@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from cleansheet.jobs import JOBS, JOBS_BY_TOPIC
 from cleansheet.session import build_session
 from cleansheet.sinks.database import Database, Dialect
-from cleansheet.sinks.tables import Target
+from cleansheet.sinks.target import Target
 from cleansheet.sources.delivery import workbook_as_extract
 
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that ``arguments`` name. Returns 1 if it was aborted or any of its steps failed, else 0."""
     options = _parser().parse_args(arguments)
     with _job_log(options.log_file) as errors:
-        spark = spark or build_session(f"cleansheet {options.job}")
+        spark = spark or build_session(f"cleansheet {options.job}", dict(options.conf))
         source = workbook_as_extract(spark, options.workbook) if options.workbook else options.source
         result = JOBS[options.job](spark, source, **_job_arguments(spark, options))
         if options.output:
@@ -95,6 +95,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     source.add_argument("--workbook", help="one xlsx file, for a batch job that reads the five tables of an extract")
     command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     command.add_argument("--log-file", type=Path, help="a local file to which the job's log is appended")
+    command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
     for name, parameter in _further_parameters(job).items():
         option, default = "--" + name.replace("_", "-"), parameter.default
@@ -117,6 +118,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=_READERS[type(default)], default=default, help=f"default: {default}")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     arguments = {name: getattr(options, name) for name in _further_parameters(JOBS[options.job]) if name in options}
     if "target" in options:

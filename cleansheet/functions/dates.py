@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from cleansheet.functions.sql import text_literal
+
 # The accepted spellings: yyyy-MM-dd with an optional HH:mm:ss, and MM/dd/yyyy.
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 _MONTH_FIRST = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
@@ -9,23 +13,25 @@ _MONTH_FIRST = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
 SEASON_FIRST_MONTH = 7
 
 
-def parse_date_text(text: str) -> str:
+def parse_date_text(text: str, further_formats: Sequence[str] = ()) -> str:
     """The moment that ``text`` names, or null if it is missing or unreadable.
 
     Spark's cast accepts many more spellings, so the shape is checked first. The cast then refuses
-    days and times that don't exist.
+    days and times that don't exist. Other text is tried as a day in each of ``further_formats``.
     """
     bare = f"trim({text})"
     reordered = f"concat_ws('-', substr({bare}, 7, 4), substr({bare}, 1, 2), substr({bare}, 4, 2))"
-    return f"""try_cast(
+    usual = f"""try_cast(
         CASE WHEN {bare} RLIKE r'{_YEAR_FIRST}' THEN {bare}
              WHEN {bare} RLIKE r'{_MONTH_FIRST}' THEN {reordered}
         END AS TIMESTAMP_NTZ)"""
+    further = (f"CAST(try_to_date({bare}, {text_literal(form)}) AS TIMESTAMP_NTZ)" for form in further_formats)
+    return f"coalesce({', '.join([usual, *further])})"
 
 
-def is_unreadable_date(text: str) -> str:
+def is_unreadable_date(text: str, further_formats: Sequence[str] = ()) -> str:
     """Whether ``text`` holds something other than spaces that is not a readable date. Never null."""
-    return f"({text} IS NOT NULL AND trim({text}) != '' AND {parse_date_text(text)} IS NULL)"
+    return f"({text} IS NOT NULL AND trim({text}) != '' AND {parse_date_text(text, further_formats)} IS NULL)"
 
 
 def season_of(day: str) -> str:

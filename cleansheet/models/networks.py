@@ -17,7 +17,12 @@ _RATING_RESIDUAL = 1e-8
 
 
 def league_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Recover the competitions that no column names, as groups of teams connected through matches."""
+    """Recover the competitions that no column names, as groups of teams connected through matches.
+
+    Returns:
+        One row per team, with the lowest team id of its group as ``group_id``. A team without matches is
+        a group of its own.
+    """
     extract = Extract(spark, source)
     groups = connected_components(known_fixtures(extract).select("home_team_id", "away_team_id"))
     return (

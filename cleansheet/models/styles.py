@@ -27,7 +27,14 @@ _NEGLIGIBLE_SPREAD = 1e-12
 
 
 def player_style_clusters(spark: SparkSession, source: Source, styles: int = 5) -> DataFrame:
-    """Group regular players into playing styles by k-means over their standardised rates."""
+    """Group regular players into playing styles by k-means over their standardised rates.
+
+    Each rate is divided by its standard deviation, so that none outweighs the others.
+
+    Returns:
+        One row per regular, with their goals, assists and yellow cards per 90 minutes and their
+        ``style``.
+    """
     rates = _rates(spark, source).drop("field_position")
     players, *spreads = rates.selectExpr("count(*)", *(f"stddev_pop({rate})" for rate in RATES)).first()
     scaled = [f"{rate} / {spread!r}D" for rate, spread in zip(RATES, spreads) if (spread or 0) > _NEGLIGIBLE_SPREAD]

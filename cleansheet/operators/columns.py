@@ -59,14 +59,14 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def normalise(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse the columns that hold date text, and turn NaN and unreadable dates into null."""
-    date_text = {field.name for field in spec.fields if field.date_text}
+    date_formats = {field.name: field.date_formats for field in spec.fields if field.date_text}
 
     def value(column: T.StructField) -> str:
         name = quoted(column.name)
         if isinstance(column.dataType, (T.FloatType, T.DoubleType)):
             return f"if(isnan({name}), NULL, {name}) AS {name}"
-        if column.name in date_text and isinstance(column.dataType, T.StringType):
-            return f"{parse_date_text(name)} AS {name}"
+        if column.name in date_formats and isinstance(column.dataType, T.StringType):
+            return f"{parse_date_text(name, date_formats[column.name])} AS {name}"
         return name
 
     return rows.selectExpr(*map(value, rows.schema))

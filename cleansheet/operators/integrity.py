@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cleansheet.functions.sql import named, text_literal
 from cleansheet.operators.rules import CheckedTable, apply_rules, check_references
-from cleansheet.runtime import small_frame, union_all
+from cleansheet.runtime import small_frame, stage, union_all
 from cleansheet.specs import Reference, TableSpec
 
 
@@ -34,6 +34,7 @@ class Cleaning:
         self._run_time = run_time
         self._scope = scope
         self._after_rules: dict[str, CheckedTable] = {}
+        self._cascaded_ids: dict[str, DataFrame] = {}
 
     def after_rules(self, spec: TableSpec) -> CheckedTable:
         """The table once repeats are gone and its own rules have run."""
@@ -47,17 +48,22 @@ class Cleaning:
         By default every parent counts as its rules left it, so a row can outlive a parent that the
         reference check removes. With ``cascade`` only fully cleaned parents count and no orphans remain.
         """
-        parents = {self._specs[reference.parent] for reference in spec.references}
-        parent_ids = {
-            parent.name: (self.table(parent, cascade) if cascade else self.after_rules(parent)).ids
-            for parent in parents
-        }
+        parents = {reference.parent for reference in spec.references}
+        parent_ids = {name: self._ids(self._specs[name], cascade) for name in parents}
         return check_references(self.after_rules(spec), parent_ids)
 
     def tables(self, cascade: bool = False) -> list[CheckedTable]:
         """All tables, in the order of their declarations."""
         return [self.table(spec, cascade) for spec in self._specs.values()]
 
+    def _ids(self, parent: TableSpec, cascade: bool) -> DataFrame:
+        """A parent's ids. Those that depend on joins are stored, for all its children to share."""
+        if not (cascade and parent.references):
+            return self.after_rules(parent).ids
+        if parent.name not in self._cascaded_ids:
+            self._cascaded_ids[parent.name] = stage(self.table(parent, cascade).ids)
+        return self._cascaded_ids[parent.name]
+
 
 def audit_references(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Count each reference's filled rows, orphan rows and orphan keys.

@@ -21,6 +21,7 @@ from cleansheet.runtime import stage, union_all
 BLOCK = "_block"
 BORROWED = "_borrowed"
 
+_IS_SPLIT = "_is_split"
 _SAMPLES_PER_BLOCK = 32
 
 
@@ -89,7 +90,7 @@ def in_order(
     sums = {name: column.accumulates for name, column in columns.items() if column.accumulates}
     if hot and sums:
         result = _add_earlier_blocks(result, blocks, keys, sums)
-    return result.drop(BLOCK, BORROWED)
+    return result.drop(BLOCK, BORROWED, _IS_SPLIT)
 
 
 def split_into_blocks(
@@ -97,27 +98,20 @@ def split_into_blocks(
 ) -> DataFrame:
     """Cut hot groups into consecutive blocks that overlap by ``before`` and ``after`` rows.
 
-    Adds ``BLOCK``, which is null in groups that stay whole, and ``BORROWED``, which marks the copies
+    Adds ``BLOCK``, which is 0 in groups that stay whole, and ``BORROWED``, which marks the copies
     of rows that belong to a neighbouring block.
     """
     if hot is None:
-        return rows.selectExpr("*", f"CAST(NULL AS INT) AS {BLOCK}", f"false AS {BORROWED}")
+        return rows.selectExpr("*", f"0 AS {BLOCK}", f"false AS {BORROWED}")
 
     rows = stage(rows)
     place = f"struct({', '.join(f'{term} AS term_{number}' for number, term in enumerate(order))})"
     cuts = _sample_cuts(rows, keys, place, hot, spacing=max(_SAMPLES_PER_BLOCK, before, after))
-    own = with_hot_key_columns(rows, cuts, keys).selectExpr(
-        "*", f"if(_cuts IS NULL, NULL, 0) AS {BLOCK}", f"false AS {BORROWED}"
-    )
-    # A binary search for the number of cuts at or before the row.
-    for power in reversed(range(hot.most_pieces.bit_length())):
-        further = f"{BLOCK} + {1 << power}"
-        own = own.withColumn(BLOCK, F.expr(f"if(get(_cuts, {further} - 1) <= {place}, {further}, {BLOCK})"))
-    own = own.drop("_cuts")
+    own = _with_block(with_hot_key_columns(rows, cuts, keys), place, hot.most_pieces).withColumn(BORROWED, F.lit(False))
 
     def lend(count: int, direction: str, step: int) -> DataFrame:
         from_edge = f"row_number() OVER (PARTITION BY {', '.join(keys)}, {BLOCK} ORDER BY {place} {direction})"
-        edge = own.where(f"{BLOCK} IS NOT NULL").selectExpr("*", f"{from_edge} AS _from_edge")
+        edge = own.where(_IS_SPLIT).selectExpr("*", f"{from_edge} AS _from_edge")
         moved = {BLOCK: F.expr(f"{BLOCK} + {step}"), BORROWED: F.lit(True)}
         return edge.where(f"_from_edge <= {count}").drop("_from_edge").withColumns(moved)
 
@@ -165,13 +159,26 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], place: str, hot: HotKeys,
     return stage(sampled.agg(*named(_cuts=cuts)))
 
 
+def _with_block(rows: DataFrame, place: str, most_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by the number of cuts at or before the row's ``place``, found by a binary search.
+
+    Nothing may filter on the resulting ``BLOCK``. Spark would push such a filter down through the steps
+    of the search, and its expression would double in size at each.
+    """
+    rows = rows.selectExpr("*", f"{place} AS _place", f"_cuts IS NOT NULL AS {_IS_SPLIT}", f"0 AS {BLOCK}")
+    for power in reversed(range(most_cuts.bit_length())):
+        step = 1 << power
+        rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if(get(_cuts, {BLOCK} + {step - 1}) <= _place, {step}, 0)"))
+    return rows.drop("_cuts", "_place")
+
+
 def _add_earlier_blocks(
     result: DataFrame, blocks: DataFrame, keys: Sequence[str], sums: Mapping[str, str]
 ) -> DataFrame:
     """Turn sums that run within a block into sums that run through the whole group."""
     earlier = f"PARTITION BY {', '.join(keys)} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     starts = (
-        blocks.where(f"{BLOCK} IS NOT NULL AND NOT {BORROWED}")
+        blocks.where(f"{_IS_SPLIT} AND NOT {BORROWED}")
         .groupBy(*keys, BLOCK)
         .agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
         .selectExpr(*keys, BLOCK, *(f"sum({name}) OVER ({earlier}) AS _start_{name}" for name in sums))

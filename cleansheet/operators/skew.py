@@ -23,13 +23,16 @@ MIN_HOT_ROWS_SETTING = "spark.cleansheet.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 
+# Pieces reach tasks by their hash, so they must be small for a task that gets several to keep up.
+_PIECES_PER_SHARE = 8
+
 # Size estimates derive from compressed files, so only this share of Spark's broadcast threshold is relied on.
 _TRUSTED_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than one task's share of a table: at most one per shuffle partition.
+    """The keys that hold more than half of one task's share of a table: at most two per shuffle partition.
 
     Attributes:
         table: One row per key: its values, then the number of ``_pieces`` to cut it into.
@@ -62,13 +65,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .agg(*named(_rows=f"count(*) / {rate}D", _is_total="grouping_id() != 0"))
         .where(f"_rows >= {min_rows}")
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(1 + tasks)
+        .take(1 + 2 * tasks)
     )
     if not largest:
         return None
     total, *counted = largest
-    piece_rows = max(total["_rows"] / tasks, min_rows) / 2
-    hot = [(*key[: len(keys)], math.ceil(key["_rows"] / piece_rows)) for key in counted if key["_rows"] > piece_rows]
+    share = max(total["_rows"] / tasks, min_rows)
+    piece_rows = share / _PIECES_PER_SHARE
+    hot = [(*key[: len(keys)], math.ceil(key["_rows"] / piece_rows)) for key in counted if key["_rows"] > share / 2]
     if not hot:
         return None
     schema = StructType([*key_values.schema.toNullable(), StructField("_pieces", IntegerType())])

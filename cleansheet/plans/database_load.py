@@ -24,7 +24,7 @@ from cleansheet.plans.player_view import PLAYER_VIEW, player_summary
 from cleansheet.runtime import concurrently, small_frame, stage
 from cleansheet.sinks.database import Database, trial_database
 from cleansheet.sinks.database_ledger import record_findings
-from cleansheet.sinks.tables import ReconciliationError
+from cleansheet.sinks.folders import ReconciliationError
 from cleansheet.sources.extract import Extract, Source
 from cleansheet.specs import TableSpec
 

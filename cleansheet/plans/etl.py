@@ -13,7 +13,10 @@ from cleansheet.operators.integrity import audit_references
 from cleansheet.plans.loading import REPORT_SCHEMA, attempt, dates_are_readable, load_tables, run_id_for
 from cleansheet.plans.player_view import PLAYER_VIEW, create_player_view
 from cleansheet.runtime import concurrently, small_frame
-from cleansheet.sinks.tables import Destination, Journal, ReconciliationError, Table, Target
+from cleansheet.sinks.folders import ReconciliationError
+from cleansheet.sinks.journals import Journal
+from cleansheet.sinks.tables import Table
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source
 from cleansheet.specs import TableSpec
 
@@ -115,7 +118,13 @@ def cascade_cleanup(
 def load_teams(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Replace the Teams table by each team's first row, marking teams without a name or country."""
+    """Replace the Teams table by each team's first row, marking teams without a name or country.
+
+    Incomplete teams are loaded too, and their number goes to the ledger.
+
+    Returns:
+        The table as stored, and whether each team ``is_incomplete``.
+    """
     (completeness,) = TEAMS.rules
     loaded = load_table(spark, source, TEAMS, target, as_of)
     return loaded.selectExpr("*", f"{completeness.violation} AS is_incomplete")
@@ -124,28 +133,53 @@ def load_teams(
 def load_players(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Replace the Players table, with contract ends parsed and without players of unknown teams."""
+    """Replace the Players table, with contract ends parsed and without players of unknown teams.
+
+    Expired contracts stay and only raise a finding. An unreadable contract end on a player's first row
+    stops the load before any write.
+
+    Returns:
+        The table as stored, or no rows if the load was stopped.
+    """
     return load_table(spark, source, PLAYERS, target, as_of)
 
 
 def load_matches(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Replace the Matches table, without repeats, self-matches and matches of unknown teams."""
+    """Replace the Matches table, without repeats, self-matches and matches of unknown teams.
+
+    Only a match's first row is judged, so a later repeat never replaces a first row that is removed.
+
+    Returns:
+        The table as stored.
+    """
     return load_table(spark, source, MATCHES, target, as_of)
 
 
 def load_player_stats(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Replace the PlayerStats table, with red cards capped and without rows of unknown players or matches."""
+    """Replace the PlayerStats table, with red cards capped and without rows of unknown players or matches.
+
+    Stats have no key, so repeated rows stay. A self-match counts as unknown.
+
+    Returns:
+        The table as stored.
+    """
     return load_table(spark, source, STATS, target, as_of)
 
 
 def load_transfers(
     spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Replace the PlayerTransfers table, without repeats, same-team moves and unknown players or teams."""
+    """Replace the PlayerTransfers table, without repeats, same-team moves and unknown players or teams.
+
+    Only a transfer's first row is judged, so a later repeat never replaces a first row that is removed.
+
+    Returns:
+        The table as stored.
+    """
     return load_table(spark, source, TRANSFERS, target, as_of)
 
 

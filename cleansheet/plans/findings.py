@@ -11,7 +11,7 @@ from cleansheet.operators.rules import findings_in, tally_all
 from cleansheet.plans.loading import as_ledger_entries, run_id_for
 from cleansheet.runtime import concurrently, stage
 from cleansheet.sinks.ledger import ENTRY_COLUMNS, LEDGER_SOURCE, Ledger
-from cleansheet.sinks.tables import Destination, Target
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source, read_table
 
 

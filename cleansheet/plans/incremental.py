@@ -11,7 +11,8 @@ from cleansheet.functions.sql import named
 from cleansheet.operators.changes import compare_versions, merge
 from cleansheet.operators.columns import normalise
 from cleansheet.operators.skew import lookup
-from cleansheet.sinks.tables import Destination, PartitionedTable, Table, Target
+from cleansheet.sinks.tables import PartitionedTable, Table
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source, read_table
 from cleansheet.specs import ROW_NO
 
@@ -31,7 +32,7 @@ def load_stats_by_season(spark: SparkSession, source: Source, target: Destinatio
     seasons = extract.matches.selectExpr("match_id", f"{season_of('match_date')} AS season")
     table = PartitionedTable(Target.of(spark, target), STATS_BY_SEASON, "season")
     if not table.exists():
-        table.replace(lookup(extract.stats, seasons, "match_id"))
+        table.replace_partitions(lookup(extract.stats, seasons, "match_id"))
 
     with_stats = seasons.join(extract.stats.select("match_id").distinct(), "match_id", "left_semi")
     latest = with_stats.selectExpr("max(season)").first()[0]
@@ -58,7 +59,14 @@ def upsert_players(spark: SparkSession, source: Source, target: Destination = No
 
 
 def players_refresh_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which players a full refresh would add, remove or change, compared with ``prior_players``."""
+    """Show which players a full refresh would add, remove or change, compared with ``prior_players``.
+
+    Nothing is written, so this can be reviewed before the refresh overwrites the table.
+
+    Returns:
+        One row per differing player, with the ``change_type``, the names of the ``changed_columns``, and
+        their team before and after.
+    """
     refreshed = Extract(spark, source).cleaning().table(PLAYERS).kept().where("player_id IS NOT NULL")
     return (
         compare_versions(_prior_players(spark, source), refreshed, PLAYERS.id)

@@ -11,13 +11,21 @@ from cleansheet.operators.dedup import repeated_keys
 from cleansheet.operators.integrity import audit_references, missing_parents
 from cleansheet.relations import per_table
 from cleansheet.runtime import concurrently
-from cleansheet.sinks.tables import Destination, Table, Target
+from cleansheet.sinks.tables import Table
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source
 from cleansheet.specs import ROW_NO, TableSpec
 
 
 def integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Recheck all eight references on the cleaned tables, exposing the orphans that single-pass cleaning leaves."""
+    """Recheck all eight references on the cleaned tables, exposing the orphans that single-pass cleaning leaves.
+
+    A row is orphaned when its player or match was itself removed for an unknown team.
+
+    Returns:
+        One row per reference, with its non-null ``checked_rows``, its ``orphan_rows`` and their distinct
+        ``orphan_keys``.
+    """
     cleaned = {table.spec.name: table.kept() for table in Extract(spark, source).checked_tables()}
     return audit_references(cleaned, TABLES)
 
@@ -40,7 +48,14 @@ def rejected_rows(spark: SparkSession, source: Source, target: Destination = Non
 
 
 def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
-    """List repeated ids, which row survives, and whether the silently dropped repeats disagree with it."""
+    """List repeated ids, which row survives, and whether the silently dropped repeats disagree with it.
+
+    Null ids count as one id, as they do in a load.
+
+    Returns:
+        One row per table and repeated id, with its ``copies``, its first and last position, and its
+        number of different ``versions``. With one version, dropping the repeats loses nothing.
+    """
     extract = Extract(spark, source)
 
     def repeats(spec: TableSpec) -> DataFrame:
@@ -51,12 +66,24 @@ def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def missing_parent_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """List the teams, players and matches that raw rows refer to but that are absent, and how much depends on each."""
+    """List the teams, players and matches that raw rows refer to but that are absent, and how much depends on each.
+
+    The ids with the most references are the records most worth asking the sender for.
+
+    Returns:
+        One row per parent table and ``missing_id``, with the number of cells and of columns that name it.
+    """
     return missing_parents(Extract(spark, source).raw_tables(), TABLES)
 
 
 def unreferenced_parents(spark: SparkSession, source: Source) -> DataFrame:
-    """Find gaps in coverage: teams without players, players without stats and matches without stats."""
+    """Find gaps in coverage: teams without players, players without stats and matches without stats.
+
+    A load accepts such records, though they often mean that part of a delivery is missing.
+
+    Returns:
+        The table, id and position of each.
+    """
     extract = Extract(spark, source)
     parents_and_children = {
         TEAMS: (extract.teams, extract.players),

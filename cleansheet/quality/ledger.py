@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cleansheet.functions.sql import named
 from cleansheet.functions.text import leading_count
 from cleansheet.sinks.ledger import LEDGER_SOURCE
-from cleansheet.sinks.tables import Destination, Table, Target
+from cleansheet.sinks.tables import Table
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Source, read_table
 
 LEDGER_EPISODES = "DataQualityEpisodes"

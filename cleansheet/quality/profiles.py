@@ -17,19 +17,37 @@ from cleansheet.specs import ROW_NO
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every column of the raw extract for missing, blank, distinct and overlong values."""
+    """Profile every column of the raw extract for missing, blank, distinct and overlong values.
+
+    Null and NaN count as missing. Distinct values are counted exactly.
+
+    Returns:
+        One row per table and column.
+    """
     tables = Extract(spark, source).raw_tables()
     return per_table(TABLES, lambda spec: profile_columns(tables[spec.name].drop(ROW_NO)))
 
 
 def approx_key_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Size the key sets of a huge extract cheaply, by estimating the distinct values of each id and reference."""
+    """Size the key sets of a huge extract cheaply, by estimating the distinct values of each id and reference.
+
+    Each table is scanned once into sketches of fixed size, whose error is about 1%.
+
+    Returns:
+        One row per table and column, with its exact ``filled_rows`` and its ``distinct_estimate``.
+    """
     tables = Extract(spark, source).raw_tables()
     return per_table(TABLES, lambda spec: estimate_distinct(tables[spec.name], [spec.id, *spec.reference_columns]))
 
 
 def heavy_reference_keys(spark: SparkSession, source: Source, share: float = 0.015) -> DataFrame:
-    """Detect placeholder ids: reference values that fill at least ``share`` of their column."""
+    """Detect placeholder ids: reference values that fill at least ``share`` of their column.
+
+    Such an id passes the reference check, yet distorts every total that it enters.
+
+    Returns:
+        One row per reference and value, with a ``rows_estimate`` that is off by under 0.1% of the column.
+    """
     extract = Extract(spark, source)
     children = [spec for spec in TABLES if spec.references]
     return per_table(children, lambda spec: frequent_values(extract.raw(spec), spec.reference_columns, share))

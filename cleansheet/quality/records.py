@@ -20,7 +20,11 @@ from cleansheet.sources.extract import Extract, Source
 
 
 def expired_contracts(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """List the players behind the expired-contracts warning, with their team and how long ago the contract ended."""
+    """List the players behind the expired-contracts warning, with their team and how long ago the contract ended.
+
+    A contract has expired if it ends strictly before ``as_of``. Players of unknown teams are listed too,
+    because the warning counts them.
+    """
     extract = Extract(spark, source)
     players = extract.cleaning(as_of).after_rules(PLAYERS)
     expired = players.kept().where(f"contract_until < {time_literal(as_of)}")
@@ -67,7 +71,12 @@ def incomplete_teams(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeated_appearances(spark: SparkSession, source: Source) -> DataFrame:
-    """Find players booked more than once for a match, which the load keeps and which inflate the view's totals."""
+    """Find players booked more than once for a match, which the load keeps and which inflate the view's totals.
+
+    Returns:
+        One row per such player and match, with its ``stat_rows``, how many ``versions`` of the figures
+        they hold, their summed goals and minutes, and whether more than one of them has a red card.
+    """
     return (
         Extract(spark, source)
         .stats.where("player_id IS NOT NULL AND match_id IS NOT NULL")
@@ -88,7 +97,13 @@ def repeated_appearances(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def score_mismatches(spark: SparkSession, source: Source) -> DataFrame:
-    """Reconcile match scores with the goals booked to players, and list the matches that disagree."""
+    """Reconcile match scores with the goals booked to players, and list the matches that disagree.
+
+    Only matches that have both scores and at least one stats row can be compared.
+
+    Returns:
+        One row per such match that disagrees. ``difference`` is the booked goals minus the score's.
+    """
     extract = Extract(spark, source)
     booked = extract.stats.groupBy("match_id").agg(
         *named(booked_goals=total("goals"), stat_rows="count(*)", null_goal_rows="count_if(goals IS NULL)")

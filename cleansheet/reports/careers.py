@@ -22,7 +22,12 @@ from cleansheet.sources.extract import Extract, Source
 
 
 def player_country_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Extend the view's French and German columns to every country: where each player is, and when they arrived."""
+    """Extend the view's French and German columns to every country: where each player is, and when they arrived.
+
+    Returns:
+        One row per player and country that they play in now or were ever transferred to, with the number
+        of ``arrivals`` there and the first and last date of one.
+    """
     extract = Extract(spark, source)
     arrivals = known_moves(extract, team_countries(extract)).selectExpr(
         "player_id", "to_country AS country", "0 AS plays_there", "transfer_date"
@@ -47,7 +52,11 @@ def player_country_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def player_team_spells(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """Turn the transfer history into each player's consecutive spells at teams. The last one runs to ``as_of``."""
+    """Turn the transfer history into each player's consecutive spells at teams. The last one runs to ``as_of``.
+
+    Each dated transfer starts a spell, and the player's next one ends it. Moves on one day go by their
+    id.
+    """
     extract = Extract(spark, source)
     spells = in_order(
         extract.moves.select("player_id", *TRANSFER_ORDER, "to_team_id").dropna(),

@@ -8,7 +8,8 @@ from cleansheet.functions.measures import CAPPED_RED_CARDS, total, totals
 from cleansheet.functions.sql import named
 from cleansheet.functions.text import name_key
 from cleansheet.relations import HAS_SCORES, OUTCOME, both_sides, known_fixtures
-from cleansheet.sinks.tables import Destination, Table, Target
+from cleansheet.sinks.tables import Table
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source
 
 MATCH_SUMMARIES = "MatchSummaries"
@@ -48,7 +49,10 @@ def publish_match_view(spark: SparkSession, source: Source, target: Destination
 
 
 def head_to_head(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the all-time record of every pair of teams that have met, as seen by the team with the lower id."""
+    """Give the all-time record of every pair of teams that have met, as seen by the team with the lower id.
+
+    Home and away meetings count alike, if they have both scores.
+    """
     return (
         both_sides(Extract(spark, source).fixtures.where(HAS_SCORES))
         .where("team_id < opponent_id")
@@ -68,7 +72,12 @@ def head_to_head(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def referee_cards(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare referees by the cards shown in their matches. Case and spacing of their names are ignored."""
+    """Compare referees by the cards shown in their matches. Case and spacing of their names are ignored.
+
+    Returns:
+        One row per referee. ``cards_per_match`` is taken over the matches that have stats, so gaps in the
+        records don't make a referee look lenient.
+    """
     extract = Extract(spark, source)
     cards = extract.stats.groupBy("match_id").agg(
         *named(yellow_cards=total("yellow_cards"), red_cards=total(CAPPED_RED_CARDS))

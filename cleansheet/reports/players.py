@@ -21,7 +21,11 @@ FORM_MATCHES = 5
 
 
 def player_season_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each player's appearances, goals, assists, cards and minutes by season."""
+    """Total each player's appearances, goals, assists, cards and minutes by season.
+
+    A season runs from July to June and is named by the year in which it starts. Repeated stats rows add
+    to the sums but not to the appearances, and red cards are capped as in a load.
+    """
     return (
         dated_stats(Extract(spark, source))
         .groupBy("player_id", *named(season=season_of("match_date")))
@@ -38,7 +42,13 @@ def player_season_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def player_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each player's form over their last five matches, with running career goals and days of rest."""
+    """Track each player's form over their last five matches, with running career goals and days of rest.
+
+    Matches are ordered by date, so rows that were entered late fall into place.
+
+    Returns:
+        One row per player and dated match.
+    """
     extract = Extract(spark, source)
     appearances = (
         dated_stats(extract)
@@ -59,7 +69,10 @@ def player_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hat_trick_matches(spark: SparkSession, source: Source) -> DataFrame:
-    """List the matches behind the view's three-goal flag, numbered through each player's career."""
+    """List the matches behind the view's three-goal flag, numbered through each player's career.
+
+    As for the flag, a single stats row must hold the three goals. Undated matches are numbered last.
+    """
     extract = Extract(spark, source)
     rows = extract.stats.where(is_hat_trick("goals"))
     matches = extract.matches.where("(home_team_id = away_team_id) IS NOT TRUE").select(*MATCH_ORDER)
@@ -73,7 +86,13 @@ def hat_trick_matches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_scorers_by_country(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """Rank the best scorers now playing in each country, by goals and then assists. Full ties share a place."""
+    """Rank the best scorers now playing in each country, by goals and then assists. Full ties share a place.
+
+    A player's whole career counts, wherever they scored.
+
+    Returns:
+        The players whose ``place`` is at most ``places``.
+    """
     extract = Extract(spark, source)
     # Spark applies a filter on a rank before the shuffle too, so no task receives a whole country.
     place = "rank() OVER (PARTITION BY country ORDER BY goals DESC, assists DESC) AS place"
@@ -87,7 +106,14 @@ def top_scorers_by_country(spark: SparkSession, source: Source, places: int = 10
 
 
 def scouting_shortlist(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """Find regulars in their prime whose contracts end within a year, ranked among all regulars of their position."""
+    """Find regulars in their prime whose contracts end within a year, ranked among all regulars of their position.
+
+    Regulars have played more than 300 minutes, and the prime is the ages from 25 to 30.
+
+    Returns:
+        One row per such player. ``contributions`` are goals plus assists, and decide the
+        ``position_rank``.
+    """
     now = time_literal(as_of)
     is_available = f"contract_until >= {now} AND contract_until < {now} + INTERVAL 1 YEAR"
     candidates = regulars(Extract(spark, source)).selectExpr(

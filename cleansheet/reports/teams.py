@@ -29,7 +29,11 @@ RECENT_RESULTS = 5
 
 
 def squad_summary(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """Summarise each team's current squad: size, prime-age players, regulars, expired contracts, goals and value."""
+    """Summarise each team's current squad: size, prime-age players, regulars, expired contracts, goals and value.
+
+    Goals and minutes are those of the players' whole careers. Teams without players are listed with
+    zeros.
+    """
     extract = Extract(spark, source)
     counts = {
         "squad_size": "count(*)",
@@ -47,7 +51,13 @@ def squad_summary(spark: SparkSession, source: Source, as_of: datetime = REPORTI
 
 
 def country_age_rollup(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """Report players, goals and minutes by country and age band, with country subtotals and a grand total."""
+    """Report players, goals and minutes by country and age band, with country subtotals and a grand total.
+
+    The country is that of the current team, so players of unknown teams are left out.
+
+    Returns:
+        Rows of three kinds, which ``grain`` tells apart. Each kind adds up to the same totals.
+    """
     extract = Extract(spark, source)
     age = calendar_age("date_of_birth", date_literal(as_of))
     age_band = f"""CASE WHEN date_of_birth IS NULL THEN 'unknown'
@@ -105,7 +115,13 @@ def season_standings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unbeaten_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each team's longest and current unbeaten run, and its last five results. Of equal runs the first counts."""
+    """Find each team's longest and current unbeaten run, and its last five results. Of equal runs the first counts.
+
+    Runs carry on across seasons. Only dated matches with both scores count.
+
+    Returns:
+        One row per team. ``recent_form`` spells its last results as W, D and L, oldest first.
+    """
     extract = Extract(spark, source)
     results = both_sides(extract.fixtures.where(f"match_date IS NOT NULL AND {HAS_SCORES}")).selectExpr(
         "team_id",

@@ -16,7 +16,11 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def team_transfer_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each team's yearly transfer spending, income and running net spend."""
+    """Report each team's yearly transfer spending, income and running net spend.
+
+    Dated moves between two known teams count. Undisclosed fees are counted apart and add nothing, so each
+    year's spending over all teams equals its income.
+    """
     net_spend = "sum(spent - received) OVER (PARTITION BY team_id ORDER BY transfer_year)"
     return (
         known_moves(Extract(spark, source))
@@ -37,7 +41,12 @@ def team_transfer_balance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def country_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the flow of players and fees between countries, with the exact median of the fees paid."""
+    """Measure the flow of players and fees between countries, with the exact median of the fees paid.
+
+    Returns:
+        One row per country of origin and country of destination, domestic moves included, with the
+        route's share of all departures from its origin.
+    """
     extract = Extract(spark, source)
     route = ["from_country", "to_country"]
     moves = stage(known_moves(extract, team_countries(extract).dropna()).select(*route, "player_id", "transfer_fee"))
@@ -57,7 +66,11 @@ def country_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_fee_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of paid transfer fees per destination country and year."""
+    """Estimate the median, 90th and 99th percentile of paid transfer fees per destination country and year.
+
+    Free and undisclosed transfers are left out. Each estimate is a fee that was really paid, within 0.05%
+    of the group's rows from the true quantile.
+    """
     extract = Extract(spark, source)
     quantiles = f"percentile_approx(transfer_fee, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (

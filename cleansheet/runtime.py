@@ -52,7 +52,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     The result survives the loss of executors, is computed only once however often it is used, and
@@ -60,7 +60,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,8 @@ _STARTUP_SETTINGS = {
     # With a class loader per session, every stream would compile these classes anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended, so they serve no web page unless asked to.
+    "spark.ui.enabled": "false",
 }
 
 # Applied unless the cluster or the caller has chosen otherwise.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from cleansheet.functions.sql import quoted
 from cleansheet.operators.dedup import keep_last
-from cleansheet.sinks.tables import BATCH, Journal, Target
+from cleansheet.sinks.journals import BATCH, Journal
+from cleansheet.sinks.target import Target
 
 _REMOVED = "_removed"
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from cleansheet.operators.dedup import unseen
 from cleansheet.operators.ordered import in_order, position
-from cleansheet.sinks.tables import BATCH, Journal, Target
+from cleansheet.sinks.journals import BATCH, Journal
+from cleansheet.sinks.target import Target
 
 LEDGER = "DataQualityErrors"
 LEDGER_SOURCE = "quality_errors"

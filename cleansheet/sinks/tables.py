@@ -1,170 +1,20 @@
-"""Parquet tables that readers never see half written.
-
-Every write goes to a new numbered folder and becomes visible when an empty marker file is added to
-it. Nothing is renamed, overwritten or deleted, so this is safe on object stores and a failed job
-leaves the earlier contents readable. The catalog is then pointed at the folder, and views follow.
-A target has one writer at a time.
-"""
+"""Parquet tables that are replaced, as a whole or by partition, without ever being seen half written."""
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from cleansheet.files import Folder
-from cleansheet.functions.sql import named, quoted, text_literal
-from cleansheet.runtime import scratch_folder, union_all
-
-BATCH = "_batch"
-"""The column that numbers the appends to a journal."""
-
-PART = "_part"
-"""The column that says to which part of a split journal a row belongs."""
-
-_MARKER = "_PUBLISHED"
-
-
-class ReconciliationError(RuntimeError):
-    """What was read back differs from what was written."""
-
-
-class Target:
-    """A folder of tables, and the catalog database through which SQL clients see them.
-
-    Args:
-        spark: The session.
-        folder: Where the tables are kept. Without one, they last only as long as the application.
-        database: The catalog database. By default its name is derived from the folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
-        self.spark = spark
-        self.path = scratch_folder(spark, "target") if folder is None else Folder(spark, folder).path
-        self._database = database or f"cleansheet_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
-        self.known_schemas: dict[str, StructType] = {}
-
-    @classmethod
-    def of(cls, spark: SparkSession, target: Destination) -> Target:
-        """The target that a job's argument stands for."""
-        return target if isinstance(target, Target) else cls(spark, target)
-
-    @cached_property
-    def database(self) -> str:
-        """The name of the catalog database, which is created if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)} LOCATION {text_literal(self.path)}")
-        return self._database
-
-    def catalog_name(self, name: str) -> str:
-        """The name by which SQL refers to one of the target's tables or views."""
-        return f"{quoted(self.database)}.{quoted(name)}"
-
-    def create_view(self, name: str, query: str) -> None:
-        """Create or replace a view. It is evaluated when read, so it follows later loads."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
-
-    def read(self, name: str) -> DataFrame:
-        """Read a table or view through the catalog, as a SQL client would."""
-        return self.spark.table(self.catalog_name(name))
-
-
-Destination = Target | str | None
-"""Where a job writes: a target, its folder, or None for scratch space."""
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are completely written but not yet visible."""
-
-    number: int
-    folder_name: str
-    rows: DataFrame
-
-
-class _NumberedFolders:
-    """What tables and journals share: numbered folders that count once they are marked."""
-
-    def __init__(self, target: Target, name: str, partition_by: Sequence[str] = ()):
-        self.name = name
-        self._target = target
-        self._spark = target.spark
-        self._partition_by = list(partition_by)
-        self._folder = Folder(target.spark, f"{target.path}/{name}")
-        self._schemas = target.known_schemas
-        self._registered: str | None = None
-
-    def published(self) -> dict[int, str]:
-        """The paths of the visible folders by number, in rising order."""
-        paths = [marker.rpartition("/")[0] for marker in self._folder.find(f"*/{_MARKER}")]
-        return dict(sorted((int(path.rpartition("/")[2].partition("-")[0]), path) for path in paths))
-
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return bool(self.published())
-
-    def next_number(self) -> int:
-        """The number that follows the newest published folder's."""
-        return max(self.published(), default=-1) + 1
-
-    def _newest(self) -> str:
-        published = self.published()
-        if not published:
-            raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
-        return published[max(published)]
-
-    def _write(self, rows: DataFrame, number: int) -> Draft:
-        folder_name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._folder.path}/{folder_name}"
-        rows.write.parquet(path, partitionBy=self._partition_by or None)
-        self._schemas[path] = rows.schema
-        return Draft(number, folder_name, self._read([path]))
-
-    def _write_and_reconcile(self, rows: DataFrame, number: int) -> Draft:
-        written = Observation()
-        draft = self._write(rows.observe(written, *named(rows="count(*)")), number)
-        expected, actual = written.get["rows"], draft.rows.count()
-        if expected != actual:
-            raise ReconciliationError(f"{self.name}: wrote {expected} rows but read back {actual}")
-        return draft
-
-    def _mark(self, draft: Draft) -> None:
-        self._folder.touch(f"{draft.folder_name}/{_MARKER}")
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        """Read folders in the layout of the last one."""
-        return self._spark.read.schema(self._schema_of(paths[-1] if paths else self._newest())).parquet(*paths)
-
-    def _schema_of(self, path: str) -> StructType:
-        if path not in self._schemas:
-            self._schemas[path] = self._spark.read.parquet(path).schema
-        return self._schemas[path]
-
-    def _declare(self, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> bool:
-        """Declare an external table unless the catalog has it with these columns. Tells whether it did.
+from cleansheet.functions.sql import text_literal
+from cleansheet.sinks.folders import Draft, NumberedFolders
+from cleansheet.sinks.target import Target
 
-        Raises:
-            FileExistsError: If the name belongs to a view, or to a table whose files the catalog owns.
-        """
-        name = self._target.catalog_name(self.name)
-        if self._spark.catalog.tableExists(name):
-            if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{name} exists and is not an external table")
-            if self._spark.table(name).schema.simpleString() == schema.simpleString():
-                return False
-            self._spark.sql(f"DROP TABLE {name}")
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        columns = schema.toNullable().toDDL()
-        self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {text_literal(path)}")
-        return True
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Table(_NumberedFolders):
+class Table(NumberedFolders):
     """A table that is replaced as a whole. Its contents are the newest published folder."""
 
     def read(self) -> DataFrame:
@@ -201,127 +51,42 @@ class Table(_NumberedFolders):
         return list(self.published().values())[:-1]
 
 
-class PartitionedTable(_NumberedFolders):
-    """A table with one subfolder per value of a column, each of which can be replaced alone."""
+class PartitionedTable(NumberedFolders):
+    """A table whose partitions are replaced on their own. Each is read from the newest folder that has it."""
 
     def __init__(self, target: Target, name: str, column: str):
         super().__init__(target, name, [column])
+        self._column = column
 
     def read(self) -> DataFrame:
         """The current contents."""
-        return self._read([self._newest()])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all partitions. Every task writes its own files, so a large partition needs no shuffle."""
-        self._mark(self._write(rows, self.next_number()))
+        self.register()
+        return self._target.read(self.name)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, by Spark's dynamic overwrite. No other file is touched."""
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._newest(), "overwrite", self._partition_by)
-
-
-class Journal(_NumberedFolders):
-    """A table that only grows. Its contents are all published folders, told apart by ``BATCH``."""
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether ``batch`` has been published."""
-        return batch in self.published()
-
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of the batches from ``first`` to ``last``, or of all batches."""
-        return self._read(self._paths(first, last))
+        """Replace the partitions that occur in ``rows``. The files of the others are not touched.
 
-    def draft(self, rows: DataFrame, batch: int) -> Draft:
-        """Write a batch and check that as many rows can be read back, without showing it."""
-        return self._write_and_reconcile(_in_batch(rows, batch), batch)
-
-    def publish(self, draft: Draft) -> None:
-        """Add ``draft`` to what readers see."""
-        self._mark(draft)
+        Every task writes its own files, so a large partition needs no shuffle.
+        """
+        self._mark(self._write(rows, self.next_number()))
         self.register()
 
     def register(self) -> None:
-        """Give the catalog any batch that it lacks."""
-        newest = self._newest()
+        """Point the catalog at each partition's current folder."""
+        newest, name = self._newest(), self._target.catalog_name(self.name)
         if self._registered != newest:
-            self._declare(self._schema_of(newest), self._folder.path, [BATCH, *self._partition_by])
-            partitions = " ".join(
-                f"PARTITION ({values}) LOCATION {text_literal(path)}" for values, path in self._partitions().items()
-            )
-            self._spark.sql(f"ALTER TABLE {self._target.catalog_name(self.name)} ADD IF NOT EXISTS {partitions}")
+            is_new = self._declare(self._schema_of(newest), self._folder.path, self._partition_by)
+            partitions = self._partitions()
+            self._add_partitions(partitions)
+            if not is_new:
+                for values, path in partitions.items():
+                    self._spark.sql(f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION {text_literal(path)}")
         self._registered = newest
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` as the next batch, or as a numbered one, which is skipped if it is already there."""
-        batch = self.next_number() if batch is None else batch
-        if self.has_batch(batch):
-            self.register()
-        else:
-            self.publish(self._write(_in_batch(rows, batch), batch))
-
-    def _paths(self, first: int, last: int | None) -> list[str]:
-        published = self.published().items()
-        return [path for number, path in published if first <= number and (last is None or number <= last)]
-
     def _partitions(self) -> dict[str, str]:
-        """The folder of each catalog partition, by its values."""
-        return {f"{BATCH} = {number}": path for number, path in self.published().items()}
-
-
-class SplitJournal(Journal):
-    """Several journals that grow together: each row of a batch goes to the part that its ``PART`` column names.
-
-    One pass over the batch feeds all parts, and they show it at the same moment.
-
-    Args:
-        target: Where the journal is kept.
-        name: Its name.
-        columns: The columns that the parts share, as DDL.
-        parts: The names of the parts.
-    """
-
-    def __init__(self, target: Target, name: str, columns: str, parts: Sequence[str]):
-        super().__init__(target, name, [PART])
-        self._schema = StructType.fromDDL(f"{columns}, {BATCH} bigint, {PART} string")
-        self._parts = parts
-
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of all parts, with ``BATCH`` and ``PART``."""
-        return union_all(self._read_part(part, first, last).withColumn(PART, F.lit(part)) for part in self._parts)
-
-    def part(self, name: str) -> DataFrame:
-        """The rows of one part. There are none before the first batch."""
-        return self._read_part(name, 0, None).drop(BATCH, PART)
-
-    def publish(self, draft: Draft) -> None:
-        """Add ``draft`` to what readers see."""
-        for part in self._parts:
-            self._folder.make_subfolder(f"{draft.folder_name}/{PART}={part}")
-        super().publish(draft)
-
-    def create_views(self) -> None:
-        """Show each part under its own name, once there is a batch. The views follow later batches."""
-        if not self.exists():
-            return
-        self.register()
-        rows = f"SELECT * EXCEPT ({BATCH}, {PART}) FROM {self._target.catalog_name(self.name)}"
-        for part in self._parts:
-            self._target.create_view(part, f"{rows} WHERE {PART} = {text_literal(part)}")
-
-    def _read_part(self, part: str, first: int, last: int | None) -> DataFrame:
-        paths = [f"{path}/{PART}={part}" for path in self._paths(first, last)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _schema_of(self, path: str) -> StructType:
-        return self._schema
-
-    def _partitions(self) -> dict[str, str]:
-        return {
-            f"{batch}, {PART} = {text_literal(part)}": f"{path}/{PART}={part}"
-            for batch, path in super()._partitions().items()
-            for part in self._parts
-        }
-
-
-def _in_batch(rows: DataFrame, batch: int) -> DataFrame:
-    return rows.selectExpr("*", f"{batch}L AS {BATCH}")
+        partitions = {}
+        for folder in self.published().values():
+            for path in Folder(self._spark, folder).find(f"{self._column}=*"):
+                value = unquote(path.rpartition("=")[2])
+                partitions[f"{self._column} = {'NULL' if value == _NULL_PARTITION else text_literal(value)}"] = path
+        return partitions

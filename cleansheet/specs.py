@@ -26,6 +26,7 @@ class Field:
         required: Whether a delivery without the column is refused.
         default: The value of every row when the whole column is absent.
         date_text: Whether an extract holds it as typed text, which the load parses.
+        date_formats: Further Spark patterns, such as ``dd.MM.yyyy``, in which that text may give a day.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Field:
     required: bool = False
     default: str = "NULL"
     date_text: bool = False
+    date_formats: tuple[str, ...] = ()
 
     @property
     def raw_type(self) -> str:

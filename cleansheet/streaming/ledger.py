@@ -9,7 +9,7 @@ from cleansheet.functions.measures import total
 from cleansheet.functions.sql import named, text_literal
 from cleansheet.functions.text import leading_count
 from cleansheet.sinks.ledger import ENTRY_SCHEMA, LEDGER_SOURCE
-from cleansheet.sinks.tables import Destination, Target
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.streaming.runner import keep_current, stream_table
 
 HOURLY_FINDINGS = "HourlyFindings"

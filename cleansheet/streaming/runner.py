@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cleansheet.runtime import scratch_scope, small_frame
 from cleansheet.sinks.keyed import KeyedTable
-from cleansheet.sinks.tables import Target
+from cleansheet.sinks.target import Target
 
 MAX_BATCH_BYTES_SETTING = "spark.cleansheet.maxBytesPerBatch"
 """The session setting that bounds the input of one batch, so that a backlog is worked off in saved steps."""

@@ -11,8 +11,9 @@ from cleansheet.functions.sql import named
 from cleansheet.operators.dedup import unseen
 from cleansheet.operators.rules import apply_rules, check_references, is_broken, violates
 from cleansheet.operators.skew import lookup
-from cleansheet.runtime import union_all
-from cleansheet.sinks.tables import PART, Destination, SplitJournal, Target
+from cleansheet.runtime import stage, union_all
+from cleansheet.sinks.journals import PART, SplitJournal
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract
 from cleansheet.streaming.runner import catch_up, keep_current, stream_table
 
@@ -120,20 +121,20 @@ def stream_late_matches(spark: SparkSession, source: str, target: Destination =
 def _route_by_match(arrivals: DataFrame, tables: SplitJournal) -> DataFrame:
     """What a batch adds to each part of ``tables``: its new match ids, its stats, and the early rows that it frees."""
     stats = arrivals.where("NOT is_match").drop("is_match")
-    new_ids = known_ids = arrivals.where("is_match").select("match_id").distinct()
-    additions = []
-    if tables.exists():
-        earlier_ids = tables.part(ARRIVED_MATCHES).select("match_id")
-        new_ids = unseen(new_ids, earlier_ids, ["match_id"])
-        known_ids = new_ids.union(earlier_ids.join(stats.select("match_id").distinct(), "match_id", "left_semi"))
-        freed = lookup(tables.part(EARLY_STATS), new_ids, "match_id", "left_semi")
-        additions.append(freed.withColumn(PART, F.lit(RELEASED_STATS)))
+    match_ids = arrivals.where("is_match").select("match_id").distinct()
+    earlier_ids = tables.part(ARRIVED_MATCHES).select("match_id")
+    new_ids = stage(unseen(match_ids, earlier_ids, ["match_id"]))
+    known_ids = new_ids.union(earlier_ids.join(stats.select("match_id").distinct(), "match_id", "left_semi"))
 
     part = f"""CASE WHEN match_id IS NULL THEN '{MATCHLESS_STATS}'
                     WHEN has_arrived THEN '{RELEASED_STATS}'
                     ELSE '{EARLY_STATS}' END AS {PART}"""
     checked = lookup(stats, known_ids.selectExpr("match_id", "true AS has_arrived"), "match_id")
-    additions += [checked.selectExpr(*stats.columns, part), new_ids.withColumn(PART, F.lit(ARRIVED_MATCHES))]
+    additions = [
+        checked.selectExpr(*stats.columns, part),
+        new_ids.withColumn(PART, F.lit(ARRIVED_MATCHES)),
+        lookup(tables.part(EARLY_STATS), new_ids, "match_id", "left_semi").withColumn(PART, F.lit(RELEASED_STATS)),
+    ]
     return union_all(additions, allow_missing=True)
 
 

@@ -13,7 +13,7 @@ from cleansheet.operators.skew import lookup
 from cleansheet.plans.player_view import COUNTRIES, Country, first_arrivals
 from cleansheet.runtime import small_frame, stage, union_all
 from cleansheet.sinks.keyed import KeyedTable
-from cleansheet.sinks.tables import Destination, Target
+from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract
 from cleansheet.specs import ROW_NO
 from cleansheet.streaming.runner import catch_up, keep_current, stream_table

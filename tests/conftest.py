@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             # The tables are too small to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -13,8 +13,9 @@ from cleansheet.functions.dates import is_unreadable_date, parse_date_text
 from cleansheet.functions.measures import matches_and_minutes, mean_to_hundredths
 from cleansheet.operators.columns import SchemaError, conform
 from cleansheet.operators.integrity import Cleaning
-from cleansheet.operators.rules import findings_in, tally_all
+from cleansheet.operators.rules import apply_rules, findings_in, tally_all
 from cleansheet.plans.findings import quality_findings
+from cleansheet.plans.loading import dates_are_readable
 from cleansheet.plans.player_view import COUNTRIES, preview_player_view
 from cleansheet.quality.keys import integrity_audit
 from cleansheet.runtime import small_frame
@@ -158,6 +159,18 @@ def test_date_text(spark):
     )
 
 
+def test_a_column_can_accept_further_date_formats(spark):
+    day = Field("day", "timestamp_ntz", date_text=True, date_formats=("dd.MM.yyyy",))
+    spec = TableSpec("Days", "days", "id", (Field("id", "int"), day))
+    rows = [(1, 1, "30.06.2026"), (2, 2, "2026-06-30"), (3, 3, "30.02.2026")]
+
+    def checked(count: int):
+        return apply_rules(small_frame(spark, rows[:count], spec.raw_schema), spec, run_time="NULL")
+
+    assert_same_rows(checked(3).kept(), [(1, datetime(2026, 6, 30)), (2, datetime(2026, 6, 30)), (3, None)])
+    assert dates_are_readable(checked(2)) and not dates_are_readable(checked(3))
+
+
 def test_means_take_exact_halves_away_from_zero(spark):
     rows = [(1.03, [41] + [0] * 39), (-1.03, [-41] + [0] * 39), (10.67, [10, 10, 12, None]), (0.0, [None])]
     values = small_frame(spark, rows, "wanted double, minutes array<int>").selectExpr("wanted", "explode(minutes) AS m")

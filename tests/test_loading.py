@@ -6,19 +6,22 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cleansheet.football import REPORTING_TIME, TABLES
 from cleansheet.plans.etl import RUN_LOG, etl_run, load_players, load_teams, publish_player_view
-from cleansheet.plans.incremental import load_stats_by_season, upsert_players
+from cleansheet.plans.incremental import STATS_BY_SEASON, load_stats_by_season, upsert_players
 from cleansheet.plans.player_view import PLAYER_VIEW
+from cleansheet.sinks.journals import PART, Journal, SplitJournal
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.ledger import Ledger
-from cleansheet.sinks.tables import PART, Journal, SplitJournal, Table, Target
+from cleansheet.sinks.tables import Table
+from cleansheet.sinks.target import Target
 from cleansheet.sources.extract import read_table
 from tests.support.extracts import sheet, small_league, write_tables
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -62,6 +65,22 @@ def test_a_failed_table_keeps_its_rows_and_a_retry_recovers(spark, league, targe
     assert target.read(RUN_LOG).where("elapsed_seconds > 0 AND size(findings) > 0").count() == 10
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_tasks_that_die_and_run_again_change_no_count(spark, hostile, target, request, is_large):
+    def die_at_the_end_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    tables = frames(spark, hostile)
+    tables["player_stats"] = tables["player_stats"].mapInArrow(die_at_the_end_once, tables["player_stats"].schema)
+
+    assert_matches_sql(etl_run(spark, tables, target), "etl_run", hostile)
+    assert_matches_sql(target.read("PlayerStats"), "load_player_stats", hostile)
+
+
 @pytest.mark.parametrize("job", [etl_run, load_players])
 def test_an_unreadable_contract_date_stops_the_run_before_any_write(spark, tmp_path, job):
     tables = small_league()
@@ -170,11 +189,13 @@ def test_reloading_the_latest_season_leaves_the_other_files_alone(spark, tmp_pat
     earlier, latest = files(2023), files(2024)
     write_tables(tmp_path / "source", {"player_stats": stats})
 
-    result = load_stats_by_season(spark, source, str(tmp_path / "target"))
+    target = Target(spark, str(tmp_path / "target"))
+    result = load_stats_by_season(spark, source, target)
 
     assert_same_rows(result.select("season", "goals"), [(2023, 1), (2024, 4), (None, 4)])
     assert earlier and files(2023) == earlier
-    assert files(2024).keys().isdisjoint(latest)
+    read = target.read(STATS_BY_SEASON).where("season = 2024").select("_metadata.file_name").distinct()
+    assert_same_rows(read, [(path.name,) for path in files(2024).keys() - latest.keys()])
 
 
 def test_merging_again_changes_nothing_and_a_failed_merge_keeps_the_table(spark, tmp_path, target):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleansheet.files import Folder
+from cleansheet.operators import ordered
 from cleansheet.operators.components import connected_components
 from cleansheet.operators.dedup import unseen
 from cleansheet.operators.linear import solve_symmetric
@@ -115,6 +117,16 @@ def test_no_block_holds_much_of_a_hot_group(spark, as_if_large, skewed):
         assert blocks.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < ROWS / 12
 
 
+def test_windows_are_planned_alike_for_thousands_of_tasks(spark, as_if_large, skewed, monkeypatch):
+    def plan_size(pieces: int) -> int:
+        monkeypatch.setattr(ordered, "hot_keys", lambda *_: replace(hot, most_pieces=pieces))
+        return len(physical_plan(in_order(skewed, ["key"], ["id"], number=position(), before=previous("id"))))
+
+    hot = hot_keys(skewed, ["key"])
+
+    assert plan_size(100_000) < 4 * plan_size(10)
+
+
 def test_ranks_equal_plain_ranks(as_if_large, skewed):
     plain = skewed.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY day DESC, value DESC)")
 

@@ -11,10 +11,11 @@ from cleansheet.crosscheck import duckdb_queries
 from cleansheet.jobs import JOBS
 from cleansheet.plans.player_view import PLAYER_VIEW
 from cleansheet.plans.workbook_etl import REFUSED_WORKBOOKS
+from cleansheet.sinks.journals import BATCH, Journal
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.leagues import LOADED_WORKBOOKS, LeagueTables
 from cleansheet.sinks.ledger import LEDGER, Ledger
-from cleansheet.sinks.tables import BATCH, Journal, Target
+from cleansheet.sinks.target import Target
 from cleansheet.streaming.refresh import scheduled_refresh
 from cleansheet.streaming.runner import MAX_BATCH_BYTES_SETTING
 from tests.support import plain_workbooks as plain
