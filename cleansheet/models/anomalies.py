@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.football import MATCH_MINUTES
 from cleansheet.functions.sql import named
 from cleansheet.operators.dedup import keep_last
-from cleansheet.operators.ordered import with_rank
 from cleansheet.operators.skew import lookup
-from cleansheet.runtime import concurrently, stage
+from cleansheet.runtime import concurrently, small_frame, stage
 from cleansheet.sources.extract import Extract, Source
 
 COUNTS = ("goals", "assists", "yellow_cards")
@@ -56,10 +57,17 @@ def suspicious_stat_rows(spark: SparkSession, source: Source, min_surprise: floa
         .selectExpr("*", f"least({_SURPRISE}, {IMPOSSIBLE}) AS exact_surprise")
         .where(f"exact_surprise >= {min_surprise}")
         .groupBy(*_ROW, "suspect_column", *named(usual_value="round(usual, 3)", surprise="round(exact_surprise, 2)"))
-        .agg(*named(copies="count(*)", _all="0"))
+        .agg(*named(copies="count(*)"))
     )
     suspect_rows = stage(keep_last(suspect_cells, _ROW, "struct(surprise, suspect_column)"))
-    return with_rank(suspect_rows, ["_all"], ["surprise"], "suspicion_rank").drop("_all")
+    return lookup(suspect_rows, _ranks(suspect_rows), "surprise")
+
+
+def _ranks(suspects: DataFrame) -> DataFrame:
+    """The rank of each ``surprise``. It is capped and has two decimals, so there are at most a few thousand."""
+    tied = dict(sorted(suspects.groupBy("surprise").count().collect(), reverse=True))
+    ranks = zip(tied, accumulate(tied.values(), initial=1))
+    return small_frame(suspects.sparkSession, ranks, "surprise double, suspicion_rank bigint")
 
 
 def _cells_with_norms(extract: Extract) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.functions.sql import named
 from cleansheet.operators.ordered import in_order, position, running_sum
-from cleansheet.operators.skew import lookup
+from cleansheet.operators.skew import lookup, never_broadcast
 from cleansheet.relations import both_sides, moves_by_day
 from cleansheet.runtime import concurrently, stage
 from cleansheet.sources.extract import Extract, Source
@@ -158,8 +158,9 @@ def _likeliest_absentees(spells: DataFrame, wanted: DataFrame) -> DataFrame:
 
     missed = f"array_except(flatten(transform(played, day_no -> {around('day_no')})), played)"
     form = f"size(array_intersect(played, {around('day_no')})) / {2 * _FORM_DAYS}"
+    missed_days = never_broadcast(spells.selectExpr("*", f"explode({missed}) AS day_no"))
     absent = stage(
-        lookup(spells.selectExpr("*", f"explode({missed}) AS day_no"), wanted, ["team_id", "day_no"], "inner")
+        lookup(missed_days, wanted, ["team_id", "day_no"], "inner")
         .where(_covers("since", "until"))
         .selectExpr(*_TEAM_DAY, "wanted", "player_id", "usual_slot", f"{form} AS form")
     )

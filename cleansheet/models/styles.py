@@ -56,7 +56,11 @@ def player_style_clusters(spark: SparkSession, source: Source, styles: int = 5)
 def similar_players(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """For every regular, find the players of the same position with the most similar rates, as possible replacements.
 
-    Distances are exact. The search is approximate and finds about 99% of the true nearest players.
+    The search is exact. Of equally similar players, those with the lowest ids are listed.
+
+    Returns:
+        Up to ``count`` rows per regular, numbered by the rising Euclidean ``distance`` between the two
+        players' goals, assists and yellow cards per 90 minutes.
     """
     rates = _rates(spark, source).where("field_position IS NOT NULL")
     nearest = nearest_neighbours(rates, "player_id", "field_position", list(RATES), count)

@@ -1,82 +1,130 @@
-"""Approximate nearest neighbours in a few dimensions, in linear time."""
+"""Exact nearest neighbours in a few dimensions, without comparing all pairs.
+
+1. Equal points are merged into one *site*, so that a heap of them costs no more than a single point.
+2. Sites are sorted along a Z-order curve. A site's distances to the few sites beside it there give a
+   radius within which its nearest neighbours must lie.
+3. The site is joined to all sites in the grid cells that this radius touches, on a grid about as fine
+   as the radius. Crowded places have small radii, so only a bounded number of sites search any cell.
+"""
 
 from __future__ import annotations
 
-import random
-import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from cleansheet.functions.sql import named
-from cleansheet.operators.ordered import BLOCK, BORROWED, split_into_blocks
-from cleansheet.operators.skew import hot_keys
-
-# Tasks get this module's code with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cleansheet.operators.ordered import following, in_order, previous
+from cleansheet.operators.skew import lookup, never_broadcast
+from cleansheet.runtime import shuffle_partitions, stage
 
-# Coordinates are told apart to 2**-28, and the curve starts over every 2**12.
+# The curve and the grids tell coordinates apart to 2**-28, and the curve starts over every 2**32.
 _FRACTION_BITS = 28
-_BITS = 40
-_BITS_PER_WORD = 60
+_BITS = 60
 
 
-def nearest_neighbours(
-    points: DataFrame, key: str, group: str, coordinates: Sequence[str], k: int, curves: int = 3, reach: int = 24
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, key: str, group: str, coordinates: Sequence[str], k: int) -> DataFrame:
     """Find each point's ``k`` nearest others in its group, or all of them if there are fewer.
 
-    Points are sorted along several randomly shifted Z-order curves and measured against the ``reach``
-    points on either side. Close points are adjacent on most curves, so nearly all true neighbours are
-    found, and the work per point is constant, however large a group or a heap of equal points is.
-
     Args:
         points: The input. It is read more than once.
-        key: A unique bigint column.
+        key: A unique column. Among equally near points the lowest keys win.
         group: A non-null column within whose values neighbours are sought.
         coordinates: Up to five finite double columns.
         k: The number of neighbours.
-        curves: More curves find more of the true neighbours.
-        reach: So does a longer reach.
 
     Returns:
         ``key``, ``neighbour_no`` from 1 by rising Euclidean ``distance``, and ``neighbour``.
     """
-    reach = max(reach, k)
-    placed = points.selectExpr(key, group, *coordinates, f"explode(sequence(0, {curves - 1})) AS curve")
-    hot = hot_keys(placed, [group, "curve"])
-    placed, curve_order = _with_curve_position(placed, coordinates, curves)
-    order = [*curve_order, key]
-    runs = (
-        split_into_blocks(placed, [group, "curve"], order, hot, before=reach, after=reach)
-        .repartition(group, "curve", BLOCK)
-        .sortWithinPartitions(group, "curve", BLOCK, *order)
-        .selectExpr(f"xxhash64({group}, curve, {BLOCK}) AS run", f"{key} AS key", BORROWED, *coordinates)
+    place = [group, *coordinates]
+    # A site's list has one entry to spare, because each of its points leaves itself out.
+    sites = stage(_lowest(points, place, key, k + 1, "members"))
+    cells = stage(_searched_cells(_with_radius(sites, group, coordinates, k), group, coordinates))
+    found = _within_radius(cells, sites, group, coordinates)
+    nearest = _lowest(found, place, "struct(distance, neighbour)", k + 1, "nearest")
+
+    others = f"slice(filter(nearest, entry -> entry.neighbour != {key}), 1, {k})"
+    return (
+        lookup(points, nearest, place, "inner")
+        .selectExpr(key, f"posexplode({others}) AS (at, entry)")
+        .selectExpr(key, "at + 1 AS neighbour_no", "entry.neighbour", "entry.distance")
+    )
+
+
+def _lowest(rows: DataFrame, keys: Sequence[str], value: str, count: int, name: str) -> DataFrame:
+    """Each group's ``count`` lowest values as a sorted array. No task passes on more than that many per group."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _value)"
+    return (
+        rows.selectExpr(*keys, f"{value} AS _value")
+        .selectExpr("*", f"{rank} AS _rank")
+        .where(f"_rank <= {count}")
+        .groupBy(*keys)
+        .agg(*named(**{name: "sort_array(collect_list(_value))"}))
+    )
+
+
+def _with_radius(sites: DataFrame, group: str, coordinates: Sequence[str], k: int) -> DataFrame:
+    """Each site with a ``radius`` that holds ``k`` other points, or all its group, and the ``level`` of its grid."""
+    point = f"struct({', '.join(coordinates)})"
+    beside = {f"_before_{steps}": previous(point, steps) for steps in range(1, k + 1)}
+    beside |= {f"_after_{steps}": following(point, steps) for steps in range(1, k + 1)}
+    curve = _curve_position(coordinates)
+    distances = ", ".join(_distance(coordinates, other) for other in beside)
+    radius = f"if(size(members) > {k}, 0, coalesce(get(distances, {k - 1}), array_max(distances), 0))"
+    return (
+        in_order(sites.select("*", *named(**curve)), [group], [*curve, *coordinates], **beside)
+        .selectExpr("*", f"array_sort(array({distances})) AS distances")
+        .selectExpr(group, *coordinates, f"{radius} AS radius")
+        .selectExpr("*", f"greatest(ceil(log2(2 * radius)), -{_FRACTION_BITS}) AS level")
+    )
+
+
+def _searched_cells(searches: DataFrame, group: str, coordinates: Sequence[str]) -> DataFrame:
+    """One row per ``level`` and ``cell`` that some radius touches, with the sites that are ``seekers`` there."""
+    for axis in coordinates:
+        # The margin keeps rounding from losing a neighbour that lies on the edge of a cell.
+        first, last = (_cell_number(f"{axis} {sign} radius * 1.000001D") for sign in "-+")
+        searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
+    cell = f"xxhash64({', '.join(f'_cell_{axis}' for axis in coordinates)})"
+    seekers = f"collect_set(struct({', '.join(coordinates)}, radius))"
+    return searches.groupBy(group, "level", *named(cell=cell)).agg(*named(seekers=seekers))
+
+
+def _within_radius(cells: DataFrame, sites: DataFrame, group: str, coordinates: Sequence[str]) -> DataFrame:
+    """One row per seeking site and ``neighbour`` within its radius, its own members included."""
+    # There is at most one level per exponent of a double.
+    (levels,) = cells.selectExpr("collect_set(level)").first()
+    on_grids = (
+        # Each site is about to meet many others, so even a small file is worth spreading.
+        sites.repartition(shuffle_partitions(sites.sparkSession), group, *coordinates)
+        .selectExpr("*", f"explode(CAST(array({', '.join(map(str, levels))}) AS ARRAY<BIGINT>)) AS level")
+        .selectExpr("*", f"xxhash64({', '.join(map(_cell_number, coordinates))}) AS cell")
     )
     return (
-        runs.mapInArrow(partial(_scan, list(coordinates), k, reach), "key bigint, neighbour bigint, distance double")
-        .groupBy("key")
-        .agg(*named(nearest=f"slice(array_distinct(sort_array(collect_list(struct(distance, neighbour)))), 1, {k})"))
-        .selectExpr("key", "posexplode(nearest) AS (place, found)")
-        .selectExpr(f"key AS {key}", "place + 1 AS neighbour_no", "found.neighbour", "found.distance")
+        lookup(never_broadcast(on_grids), cells, [group, "level", "cell"], "inner")
+        .selectExpr(*sites.columns, "explode(seekers) AS seeker")
+        .selectExpr(group, "seeker.*", "members", f"{_distance(coordinates, 'seeker')} AS distance")
+        .where("distance <= radius")
+        .selectExpr(group, *coordinates, "distance", "explode(members) AS neighbour")
     )
 
 
-def _with_curve_position(placed: DataFrame, coordinates: Sequence[str], curves: int) -> tuple[DataFrame, list[str]]:
-    """Add the point's position on its curve: the coordinates' bits interleaved, in as many longs as they need."""
-    shifts = random.Random(0)
-    cells = {}
-    for axis, coordinate in enumerate(coordinates):
-        offsets = ", ".join(f"{shifts.getrandbits(_BITS - 1)}L" for _ in range(curves))
-        wrapped = f"pmod({coordinate}, {2 ** (_BITS - _FRACTION_BITS)})"
-        cells[f"_cell_{axis}"] = f"floor({wrapped} * {2**_FRACTION_BITS}) + array({offsets})[curve]"
-    width = _BITS_PER_WORD // len(coordinates)
-    words = {f"_word_{low}": _interleaved(list(cells), low, width) for low in reversed(range(0, _BITS, width))}
-    return placed.select("*", *named(**cells)).select("*", *named(**words)).drop(*cells), list(words)
+def _cell_number(position: str) -> str:
+    """Along one axis, the cell that holds ``position`` in a grid whose cells are 2**``level`` wide."""
+    return f"floor(({position}) / pow(2, level))"
+
+
+def _distance(coordinates: Sequence[str], other: str) -> str:
+    """The distance from the row's own coordinates to those in the struct ``other``."""
+    return f"sqrt({' + '.join(f'pow({axis} - {other}.{axis}, 2)' for axis in coordinates)})"
+
+
+def _curve_position(coordinates: Sequence[str]) -> dict[str, str]:
+    """Columns that sort points along the curve: the coordinates' bits interleaved, in as many longs as they need."""
+    period, scale = 2 ** (_BITS - _FRACTION_BITS), 2**_FRACTION_BITS
+    numbers = [f"floor({axis} % {period} * {scale})" for axis in coordinates]
+    width = _BITS // len(coordinates)
+    return {f"_curve_{low}": _interleaved(numbers, low, width) for low in reversed(range(0, _BITS, width))}
 
 
 def _interleaved(numbers: Sequence[str], low: int, width: int) -> str:
@@ -87,36 +135,3 @@ def _interleaved(numbers: Sequence[str], low: int, width: int) -> str:
     digits = (f"bin(shiftright({number}, {low}) & {2**width - 1})" for number in numbers)
     spread = (f"CAST(conv({binary}, {2 ** len(numbers)}, 10) AS BIGINT)" for binary in digits)
     return " | ".join(f"shiftleft({bits}, {place})" for place, bits in enumerate(spread))
-
-
-def _scan(coordinates: list[str], k: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slide over a sorted partition, holding back the rows whose followers haven't arrived yet."""
-    held, done = None, 0
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        ready = max(len(held) - reach, done)
-        yield _nearest_in_reach(held, np.arange(done, ready), coordinates, k, reach)
-        held, done = held.slice(max(ready - reach, 0)), min(ready, reach)
-    if held is not None:
-        yield _nearest_in_reach(held, np.arange(done, len(held)), coordinates, k, reach)
-
-
-def _nearest_in_reach(
-    rows: pa.RecordBatch, at: np.ndarray, coordinates: list[str], k: int, reach: int
-) -> pa.RecordBatch:
-    """For each own row among those ``at`` some positions, its ``k`` nearest within ``reach`` rows of its run."""
-    keys, runs = rows["key"].to_numpy(), rows["run"].to_numpy()
-    at = at[~rows[BORROWED].to_numpy(zero_copy_only=False)[at], None]
-    wanted = at + np.r_[-reach:0, 1 : reach + 1]
-    others = wanted.clip(0, len(rows) - 1)
-    axes = (rows[coordinate].to_numpy() for coordinate in coordinates)
-    squared = sum((axis[others] - axis[at]) ** 2 for axis in axes)
-    squared[(others != wanted) | (runs[others] != runs[at])] = np.inf
-
-    best = np.argsort(squared, axis=1, kind="stable")[:, :k]
-    squared, others = np.take_along_axis(squared, best, 1), np.take_along_axis(others, best, 1)
-    found = np.isfinite(squared)
-    owners = np.broadcast_to(at, found.shape)
-    return pa.record_batch(
-        {"key": keys[owners[found]], "neighbour": keys[others[found]], "distance": np.sqrt(squared[found])}
-    )

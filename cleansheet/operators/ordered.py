@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleansheet.functions.sql import named
 from cleansheet.operators.skew import HotKeys, hot_keys, lookup, with_hot_key_columns
-from cleansheet.runtime import stage, union_all
+from cleansheet.runtime import shuffle_partitions, small_frame, stage, union_all
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
@@ -56,9 +57,9 @@ def previous(value: str, steps: int = 1) -> Windowed:
     return Windowed(f"lag({value}, {steps})", before=steps)
 
 
-def following(value: str) -> Windowed:
-    """``value`` in the next row, or null."""
-    return Windowed(f"lead({value})", after=1)
+def following(value: str, steps: int = 1) -> Windowed:
+    """``value`` as it will be ``steps`` rows later, or null."""
+    return Windowed(f"lead({value}, {steps})", after=steps)
 
 
 def in_order(
@@ -119,6 +120,24 @@ def split_into_blocks(
     return union_all([own, *(lend(count, direction, step) for count, direction, step in loans if count)])
 
 
+def with_serial_numbers(rows: DataFrame, group: str, order: str, name: str, first: int = 1) -> DataFrame:
+    """Number all rows from ``first`` without gaps, so that each small ``group`` gets consecutive numbers in ``order``.
+
+    The groups are dealt into one bucket per shuffle partition, and each bucket numbers its own rows
+    from where the buckets before it end. ``rows`` is read twice.
+    """
+    spark = rows.sparkSession
+    bucketed = rows.selectExpr("*", f"pmod(xxhash64({group}), {shuffle_partitions(spark)}) AS _bucket")
+    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=first - 1))
+    number = f"_offset + row_number() OVER (PARTITION BY _bucket ORDER BY {group}, {order})"
+    return (
+        lookup(bucketed, small_frame(spark, offsets, "_bucket bigint, _offset bigint"), "_bucket")
+        .selectExpr("*", f"{number} AS {name}")
+        .drop("_bucket", "_offset")
+    )
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with higher ``scores``, compared from left to right.
 

@@ -157,7 +157,8 @@ def check_references(table: CheckedTable, parent_ids: Mapping[str, DataFrame]) -
     if not references:
         return table
     marked = table.marked
-    for reference in references:
+    # The last join leaves the rows grouped by its key, so readers find them grouped by the first reference.
+    for reference in reversed(references):
         keys = [*table.scope, reference.column]
         parents = parent_ids[reference.parent].toDF(*keys, _parent_kept(reference))
         marked = lookup(marked, parents, keys, null_safe=True, skew_of=table.raw)

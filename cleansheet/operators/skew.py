@@ -129,6 +129,11 @@ def salted_join(
     return _join(salted.drop("_pieces"), replicated.drop("_pieces"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting exploded ``rows`` in their next join. It estimates them at their former size."""
+    return rows.hint("merge")
+
+
 def with_hot_key_columns(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a table about hot keys or their pieces. They are null on all other rows.
 

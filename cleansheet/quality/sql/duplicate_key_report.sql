@@ -2,8 +2,9 @@ WITH records (table_name, record_id, row_no, version) AS (
     SELECT 'Teams', team_id, row_no, dense_rank() OVER (ORDER BY team_name, country, city, stadium, manager)
     FROM teams
     UNION ALL
-    SELECT 'Players', player_id, row_no, dense_rank() OVER (ORDER BY player_name, team_id, date_of_birth, contract_until,
-                                                                    nationality, field_position, market_value, notes)
+    SELECT 'Players', player_id, row_no,
+           dense_rank() OVER (ORDER BY player_name, team_id, date_of_birth, contract_until, nationality,
+                                       field_position, market_value, notes)
     FROM players
     UNION ALL
     SELECT 'Matches', match_id, row_no,

@@ -23,5 +23,6 @@ SELECT 'PlayerStats', NULL, stat_id, 'invalid_reference',
 FROM checked_stats WHERE NOT (player_ok AND match_ok)
 UNION ALL
 SELECT 'PlayerTransfers', row_no, transfer_id, 'invalid_reference',
-       concat_ws(',', if(player_ok, NULL, 'player_id'), if(from_ok, NULL, 'from_team_id'), if(to_ok, NULL, 'to_team_id'))
+       concat_ws(',', if(player_ok, NULL, 'player_id'), if(from_ok, NULL, 'from_team_id'),
+                 if(to_ok, NULL, 'to_team_id'))
 FROM checked_transfers WHERE NOT (player_ok AND from_ok AND to_ok)

@@ -6,6 +6,7 @@ WITH banded AS (
 )
 SELECT CASE grouping(country_key, age_band) WHEN 0 THEN 'band' WHEN 1 THEN 'country' ELSE 'total' END AS grain,
        country_key AS country, age_band, count(*) AS player_count, coalesce(sum(goals), 0)::BIGINT AS goals,
-       coalesce(sum(minutes_played), 0)::BIGINT AS minutes_played, count(*) FILTER (most_goals >= 3) AS hat_trick_players
+       coalesce(sum(minutes_played), 0)::BIGINT AS minutes_played,
+       count(*) FILTER (most_goals >= 3) AS hat_trick_players
 FROM banded
 GROUP BY ROLLUP (country_key, age_band)

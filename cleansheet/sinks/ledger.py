@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cleansheet.operators.dedup import unseen
-from cleansheet.operators.ordered import in_order, position
+from cleansheet.operators.ordered import with_serial_numbers
 from cleansheet.sinks.journals import BATCH, Journal
 from cleansheet.sinks.target import Target
 
@@ -44,13 +44,12 @@ class Ledger:
     def append(self, findings: DataFrame) -> None:
         """Add the findings that the ledger doesn't hold yet.
 
-        New ids follow the highest one without gaps, by run and then by rule.
+        New ids follow the highest one without gaps. A run's ids are consecutive, in the order of its rules.
 
         Args:
             findings: The ledger's columns except ``error_id``, one row per ``run_id`` and ``rule_order``.
                 The frame is read more than once.
         """
-        findings = findings.selectExpr("*", "0 AS _all")
         fresh, last_id = findings, 0
         if self.exists():
             entries = self.read()
@@ -58,7 +57,5 @@ class Ledger:
             if fresh.isEmpty():
                 return
             last_id = entries.selectExpr("coalesce(max(error_id), 0)").first()[0]
-        numbered = in_order(fresh, ["_all"], ["run_id", "rule_order"], skew_of=findings, _number=position())
-        self._journal.append(
-            numbered.selectExpr(f"{last_id} + _number AS error_id", *ENTRY_COLUMNS[1:], *_RUN_COLUMNS)
-        )
+        numbered = with_serial_numbers(fresh, "run_id", "rule_order", "error_id", first=last_id + 1)
+        self._journal.append(numbered.select(*ENTRY_COLUMNS, *_RUN_COLUMNS))

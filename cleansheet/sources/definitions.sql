@@ -2,7 +2,8 @@
 
 typed_players AS (
     SELECT * REPLACE (
-               CASE WHEN regexp_full_match(trim(contract_until, ' '), '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+               CASE WHEN regexp_full_match(trim(contract_until, ' '),
+                                           '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                          AND trim(contract_until, ' ') NOT LIKE '0000%'
                     THEN try_cast(trim(contract_until, ' ') AS TIMESTAMP)
                     WHEN regexp_full_match(trim(contract_until, ' '), '\d\d/\d\d/\d{4}')

@@ -29,6 +29,7 @@ from cleansheet.operators.ordered import (
     running_sum,
     split_into_blocks,
     with_rank,
+    with_serial_numbers,
 )
 from cleansheet.operators.profile import profile_columns
 from cleansheet.operators.skew import hot_keys, lookup
@@ -127,6 +128,16 @@ def test_windows_are_planned_alike_for_thousands_of_tasks(spark, as_if_large, sk
     assert plan_size(100_000) < 4 * plan_size(10)
 
 
+def test_serial_numbers_have_no_gaps_and_keep_groups_together(spark):
+    rows = spark.range(1000).selectExpr("id % 70 AS run", "-id AS step")
+
+    numbered = with_serial_numbers(rows, "run", "step", "number", first=8).orderBy("number").collect()
+
+    assert [row.number for row in numbered] == list(range(8, 1008))
+    within_runs = [a.step < b.step for a, b in pairwise(numbered) if a.run == b.run]
+    assert len(within_runs) == 1000 - 70 and all(within_runs)
+
+
 def test_ranks_equal_plain_ranks(as_if_large, skewed):
     plain = skewed.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY day DESC, value DESC)")
 
@@ -200,7 +211,7 @@ def test_neighbours_among_heaps_outliers_and_tiny_groups(spark, as_if_large):
     assert len({(row.k, row.neighbour) for row in found}) == len(found) == 5 * len(cloud) + 2 * 3
     assert [row.distance for row in found] == pytest.approx([distances[row.k, row.neighbour] for row in found])
     assert all(a.distance <= b.distance for a, b in pairwise(found) if a.k == b.k)
-    assert np.mean([row.distance <= fifth[row.k] + 1e-9 for row in found]) > 0.97
+    assert all(row.distance <= fifth[row.k] + 1e-9 for row in found)
 
 
 def test_profile_of_odd_values_and_of_an_empty_table(spark):
