@@ -37,6 +37,7 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     An absent optional column is added with its default; nulls in a column that is present stay null.
     Undeclared columns follow unchanged. Names match in any case, as they do everywhere in Spark.
+    Dates and timestamps in place of date text are spelled out to the second.
 
     Raises:
         SchemaError: With every problem that the table has.
@@ -51,6 +52,8 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         elif column is not None and not _converts(column.dataType, field.raw_type):
             problems.append(f"{field.name} is {column.dataType.simpleString()}, not {field.raw_type}")
         value = field.default if column is None else quoted(column.name)
+        if field.date_text and column is not None and isinstance(column.dataType, _MOMENTS):
+            value = f"left(CAST({value} AS STRING), {len('yyyy-MM-dd HH:mm:ss')})"
         selected.append(f"CAST({value} AS {field.raw_type}) AS {field.name}")
     if problems:
         raise SchemaError(f"{spec.name}: {'; '.join(problems)}")

@@ -108,7 +108,9 @@ def split_into_blocks(
     rows = stage(rows)
     place = f"struct({', '.join(f'{term} AS term_{number}' for number, term in enumerate(order))})"
     cuts = _sample_cuts(rows, keys, place, hot, spacing=max(_SAMPLES_PER_BLOCK, before, after))
-    own = _with_block(with_hot_key_columns(rows, cuts, keys), place, hot.most_pieces).withColumn(BORROWED, F.lit(False))
+    # The sample may give somewhat more cuts than were intended.
+    own = _with_block(with_hot_key_columns(rows, cuts, keys), place, most_cuts=2 * hot.most_pieces)
+    own = own.withColumn(BORROWED, F.lit(False))
 
     def lend(count: int, direction: str, step: int) -> DataFrame:
         from_edge = f"row_number() OVER (PARTITION BY {', '.join(keys)}, {BLOCK} ORDER BY {place} {direction})"

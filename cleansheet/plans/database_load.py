@@ -68,11 +68,12 @@ def database_etl_run(
     """
     started = time.monotonic()
     database.check_connection()
-    checked = Extract(spark, source).checked_tables(as_of, cascade)
+    extract = Extract(spark, source)
+    checked = extract.checked_tables(as_of, cascade)
     if not all(map(dates_are_readable, checked)):
         return small_frame(spark, [], REPORT_SCHEMA)
 
-    tables = _store(spark, checked)
+    tables = _store(spark, extract, checked)
     load = Load([table.outcome for table in tables])
     attempt("Recording the findings", partial(record_findings, database, load.findings, as_of))
     _refresh(database, tables, before, after)
@@ -98,15 +99,16 @@ def load_database_tables(
     Returns:
         Per table, its clean rows, the rows and distinct ids that the database counts, and its status.
     """
+    extract = Extract(spark, source)
     if database is None:
         with trial_database(spark) as trial:
-            tables = _store(spark, Extract(spark, source).checked_tables(cascade=cascade))
+            tables = _store(spark, extract, extract.checked_tables(cascade=cascade))
             for table in tables:
                 trial.create_table(table.spec.name, table.rows)
             _refresh(trial, tables, before, after)
     else:
         database.check_connection()
-        tables = _store(spark, Extract(spark, source).checked_tables(cascade=cascade))
+        tables = _store(spark, extract, extract.checked_tables(cascade=cascade))
         _refresh(database, tables, before, after)
 
     Load([table.outcome for table in tables]).log()
@@ -115,23 +117,30 @@ def load_database_tables(
 
 @dataclass
 class _CleanTable:
-    """A table's stored clean rows, and how their load has gone so far."""
+    """A table's stored clean rows, the columns that its source never had, and how its load has gone so far."""
 
     spec: TableSpec
     rows: DataFrame
+    absent_columns: list[str]
     outcome: TableLoad
     distinct_ids: int = 0
 
+    @property
+    def delivered(self) -> DataFrame:
+        """What is sent to the database, which therefore needn't have the absent columns."""
+        return self.rows.drop(*self.absent_columns)
+
     def counts(self) -> tuple:
+        """The table's row in the layout of ``_COUNTS_SCHEMA``."""
         outcome = self.outcome
         return outcome.table_name, outcome.expected_rows, outcome.actual_rows, self.distinct_ids, outcome.status
 
 
-def _store(spark: SparkSession, checked: Sequence[CheckedTable]) -> list[_CleanTable]:
+def _store(spark: SparkSession, extract: Extract, checked: Sequence[CheckedTable]) -> list[_CleanTable]:
     def store(table: CheckedTable) -> _CleanTable:
         tally = Observation()
         rows = stage(table.kept(tally))
-        return _CleanTable(table.spec, rows, TableLoad(**tally.get))
+        return _CleanTable(table.spec, rows, extract.absent_columns(table.spec), TableLoad(**tally.get))
 
     return concurrently(spark, [partial(store, table) for table in checked])
 
@@ -143,14 +152,15 @@ def _refresh(database: Database, tables: Sequence[_CleanTable], before: Sequence
     def empty(table: _CleanTable) -> None:
         # A table is emptied only once it is known to have all the columns.
         headers = {field.name: field.header for field in table.spec.sheet_fields}
-        bound[table.spec.name] = database.bind(table.spec.name, table.rows, headers)
+        bound[table.spec.name] = database.bind(table.spec.name, table.delivered, headers)
         database.empty(table.spec.name)
 
     def fill(table: _CleanTable) -> None:
         name, rows = table.spec.name, bound[table.spec.name]
         table.outcome.actual_rows = _fill(database, name, rows, table.outcome.expected_rows)
-        (id_column,) = database.quoted(rows.columns[table.rows.columns.index(table.spec.id)])
-        (table.distinct_ids,) = database.numbers(f"SELECT COUNT(DISTINCT {id_column}) FROM {name}")
+        stored_names = dict(zip(table.delivered.columns, database.quoted(*rows.columns)))
+        if id_column := stored_names.get(table.spec.id):
+            (table.distinct_ids,) = database.numbers(f"SELECT COUNT(DISTINCT {id_column}) FROM {name}")
 
     try:
         for statement in before:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cleansheet.football import PLAYERS
 from cleansheet.functions.dates import season_of
@@ -30,7 +31,8 @@ def load_stats_by_season(spark: SparkSession, source: Source, target: Destinatio
     """
     extract = Extract(spark, source)
     seasons = extract.matches.selectExpr("match_id", f"{season_of('match_date')} AS season")
-    table = PartitionedTable(Target.of(spark, target), STATS_BY_SEASON, "season")
+    schema = StructType([*extract.stats.schema, seasons.schema["season"]])
+    table = PartitionedTable(Target.of(spark, target), STATS_BY_SEASON, schema)
     if not table.exists():
         table.replace_partitions(lookup(extract.stats, seasons, "match_id"))
 

@@ -15,6 +15,7 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from cleansheet.functions.sql import quoted
 from cleansheet.operators.columns import SchemaError, column_key
 from cleansheet.runtime import scratch_folder
 
@@ -117,17 +118,24 @@ class Database:
     def bind(self, table: str, rows: DataFrame, other_names: Mapping[str, str]) -> DataFrame:
         """Rename each column to the table's column that has its name, or its other name, in any case.
 
+        Text is converted to that column's type, because a spreadsheet's undeclared columns arrive as text.
+
         Raises:
             SchemaError: If the table has no such column.
         """
-        stored = {column_key(name): name for name in self._columns(table)}
-        bound = {
-            column: stored.get(column_key(column)) or stored.get(column_key(other_names.get(column, column)))
-            for column in rows.columns
-        }
-        if unbound := [column for column, name in bound.items() if name is None]:
+        layout = self.spark.read.jdbc(self.url, table, properties={"preferTimestampNTZ": "true", **self.properties})
+        stored = {column_key(column.name): column for column in layout.schema}
+        bound, unbound = [], []
+        for name, kind in rows.dtypes:
+            column = stored.get(column_key(name)) or stored.get(column_key(other_names.get(name, name)))
+            if column is None:
+                unbound.append(name)
+                continue
+            stored_kind = column.dataType.simpleString() if kind == "string" else kind
+            bound.append(f"CAST({quoted(name)} AS {stored_kind}) AS {quoted(column.name)}")
+        if unbound:
             raise SchemaError(f"The database table {table} has no column for {', '.join(unbound)}")
-        return rows.toDF(*bound.values())
+        return rows.selectExpr(*bound)
 
     def empty(self, table: str) -> None:
         """Remove all rows and keep the definition. Tables that foreign keys point to cannot be truncated."""

@@ -36,15 +36,23 @@ class Draft:
 
 
 class NumberedFolders:
-    """What tables and journals share: numbered folders that count once they are marked."""
+    """What tables and journals share: numbered folders that count once they are marked.
 
-    def __init__(self, target: Target, name: str, partition_by: Sequence[str] = ()):
+    Args:
+        target: Where the folders are kept.
+        name: The name of the table.
+        partition_by: The columns by which each folder is split into subfolders.
+        schema: The columns. They must be given with ``partition_by``, because an empty write then
+            leaves no file to read them from.
+    """
+
+    def __init__(self, target: Target, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None):
         self.name = name
         self._target = target
         self._spark = target.spark
         self._partition_by = list(partition_by)
         self._folder = Folder(target.spark, f"{target.path}/{name}")
-        self._schemas = target.known_schemas
+        self._schema = schema
         self._registered: str | None = None
 
     def published(self) -> dict[int, str]:
@@ -70,7 +78,7 @@ class NumberedFolders:
         folder_name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder.path}/{folder_name}"
         rows.write.parquet(path, partitionBy=self._partition_by or None)
-        self._schemas[path] = rows.schema
+        self._target.known_schemas[path] = rows.schema
         return Draft(number, folder_name, self._read([path]))
 
     def _write_and_reconcile(self, rows: DataFrame, number: int) -> Draft:
@@ -89,9 +97,12 @@ class NumberedFolders:
         return self._spark.read.schema(self._schema_of(paths[-1] if paths else self._newest())).parquet(*paths)
 
     def _schema_of(self, path: str) -> StructType:
-        if path not in self._schemas:
-            self._schemas[path] = self._spark.read.parquet(path).schema
-        return self._schemas[path]
+        if self._schema is not None:
+            return self._schema
+        known = self._target.known_schemas
+        if path not in known:
+            known[path] = self._spark.read.parquet(path).schema
+        return known[path]
 
     def _declare(self, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> bool:
         """Declare an external table unless the catalog has it with these columns. Tells whether it did.

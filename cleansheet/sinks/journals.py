@@ -77,8 +77,7 @@ class SplitJournal(Journal):
     """
 
     def __init__(self, target: Target, name: str, columns: str, parts: Sequence[str]):
-        super().__init__(target, name, [PART])
-        self._schema = StructType.fromDDL(f"{columns}, {BATCH} bigint, {PART} string")
+        super().__init__(target, name, [PART], StructType.fromDDL(f"{columns}, {BATCH} bigint, {PART} string"))
         self._parts = parts
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
@@ -108,9 +107,6 @@ class SplitJournal(Journal):
         paths = [f"{path}/{PART}={part}" for path in self._paths(first, last)]
         return self._read(paths) if paths else small_frame(self._spark, [], self._schema)
 
-    def _schema_of(self, path: str) -> StructType:
-        return self._schema
-
     def _partitions(self) -> dict[str, str]:
         return {
             f"{batch}, {PART} = {text_literal(part)}": f"{path}/{PART}={part}"

@@ -55,6 +55,7 @@ class Ledger:
             entries = self.read()
             fresh = unseen(findings, entries, ["run_id", "rule_order"])
             if fresh.isEmpty():
+                self._journal.register()
                 return
             last_id = entries.selectExpr("coalesce(max(error_id), 0)").first()[0]
         numbered = with_serial_numbers(fresh, "run_id", "rule_order", "error_id", first=last_id + 1)

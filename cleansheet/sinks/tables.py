@@ -5,6 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cleansheet.files import Folder
 from cleansheet.functions.sql import text_literal
@@ -52,11 +53,11 @@ class Table(NumberedFolders):
 
 
 class PartitionedTable(NumberedFolders):
-    """A table whose partitions are replaced on their own. Each is read from the newest folder that has it."""
+    """A table partitioned by the last column of its schema. A partition is read from the newest folder that has it."""
 
-    def __init__(self, target: Target, name: str, column: str):
-        super().__init__(target, name, [column])
-        self._column = column
+    def __init__(self, target: Target, name: str, schema: StructType):
+        self._column = schema.names[-1]
+        super().__init__(target, name, [self._column], schema)
 
     def read(self) -> DataFrame:
         """The current contents."""

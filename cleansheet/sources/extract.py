@@ -36,14 +36,20 @@ class Extract:
     def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark
         self._source = source
+        self._delivered: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """All rows of a table, with their values as they arrived."""
         if spec.name not in self._raw:
-            self._raw[spec.name] = conform(read_table(self._spark, self._source, spec.source), spec)
+            self._raw[spec.name] = conform(self._as_delivered(spec), spec)
         return self._raw[spec.name]
 
+    def absent_columns(self, spec: TableSpec) -> list[str]:
+        """The declared columns that the source lacks and that have no default, so that they are all null."""
+        present = {column.lower() for column in self._as_delivered(spec).columns}
+        return [field.name for field in spec.fields if field.name not in present and field.default == "NULL"]
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """All five raw tables by name. Their files are listed and their schemas checked side by side."""
         tables = concurrently(self._spark, [partial(self.raw, spec) for spec in TABLES])
@@ -97,6 +103,11 @@ class Extract:
         """The transfers between two different non-null teams."""
         return self.transfers.where("from_team_id != to_team_id")
 
+    def _as_delivered(self, spec: TableSpec) -> DataFrame:
+        if spec.name not in self._delivered:
+            self._delivered[spec.name] = read_table(self._spark, self._source, spec.source)
+        return self._delivered[spec.name]
+
     def _records(self, spec: TableSpec) -> DataFrame:
         identified = self.raw(spec).where(f"{spec.id} IS NOT NULL")
         declared = identified.selectExpr(ROW_NO, *(field.name for field in spec.fields))

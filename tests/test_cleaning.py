@@ -105,6 +105,15 @@ def test_undeclared_columns_pass_through_with_nan_as_null(spark, league):
     assert kept.first()[-2:] == ("red", None)
 
 
+def test_contract_ends_may_arrive_as_timestamps(spark, league):
+    typed = F.expr("TIMESTAMP_NTZ'2026-06-30 10:00:00.25'")
+    players = read_table(spark, league, PLAYERS.source).withColumn("contract_until", typed)
+
+    ends = Extract(spark, {"players": players}).players.select("contract_until").distinct()
+
+    assert_same_rows(ends, [(datetime(2026, 6, 30, 10),)])
+
+
 def test_every_schema_problem_is_named(spark, league):
     players = read_table(spark, league, PLAYERS.source).drop("team_id").withColumn("player_id", F.lit("ten"))
 

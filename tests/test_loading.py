@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cleansheet.football import REPORTING_TIME, TABLES
 from cleansheet.plans.etl import RUN_LOG, etl_run, load_players, load_teams, publish_player_view
 from cleansheet.plans.incremental import STATS_BY_SEASON, load_stats_by_season, upsert_players
-from cleansheet.plans.player_view import PLAYER_VIEW
+from cleansheet.plans.player_view import PLAYER_VIEW, preview_player_view
 from cleansheet.sinks.journals import PART, Journal, SplitJournal
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.ledger import Ledger
@@ -21,7 +21,7 @@ from cleansheet.sinks.tables import Table
 from cleansheet.sinks.target import Target
 from cleansheet.sources.extract import read_table
 from tests.support.extracts import sheet, small_league, write_tables
-from tests.support.frames import assert_matches_sql, assert_same_rows
+from tests.support.frames import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 
 @pytest.fixture
@@ -101,6 +101,24 @@ def test_the_view_follows_a_later_reload(spark, league, target):
     assert_same_rows(target.read(PLAYER_VIEW).select("current_team"), [("United",)] * 5)
 
 
+@pytest.mark.parametrize("job", [publish_player_view, preview_player_view])
+def test_spark_can_split_the_views_join_of_a_huge_squad(spark, as_if_large, league, job):
+    tables = frames(spark, league)
+    tables["players"] = spark.range(0, 5000, numPartitions=4).selectExpr(
+        "id AS row_no", "id AS player_id", "1L AS team_id", "'' AS contract_until"
+    )
+    tiny_tasks = {
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(spark, tiny_tasks):
+        view = job(spark, tables)
+
+        assert len(view.collect()) == 5000
+    assert "skew=true" in physical_plan(view)
+
+
 def test_a_later_run_logs_the_same_words_again_but_a_retry_does_not(spark, league, target):
     later = REPORTING_TIME + timedelta(days=1)
     for as_of in (REPORTING_TIME, later, later):
