@@ -13,7 +13,7 @@ from cleansheet.runtime import scratch_folder, scratch_scope
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row may hold megabytes, so the writer must look at the size of its buffers from the first row on.
-_WRITE_OPTIONS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
 
 
 def spool(rows: DataFrame) -> DataFrame:
