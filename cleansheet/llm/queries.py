@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from cleansheet.functions.sql import text_array
 from cleansheet.llm.decontamination import flag_contaminated
+from cleansheet.llm.jaccard_join import near_duplicate_groups
+from cleansheet.llm.language_model import score_documents
+from cleansheet.llm.licenses import scan_licenses
+from cleansheet.llm.line_dedup import dedup_lines
 from cleansheet.llm.packing import cut_pieces, pack_pieces
 from cleansheet.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
+from cleansheet.llm.prefixes import PrefixScheme
 from cleansheet.llm.quality_rules import judge_quality
+from cleansheet.llm.repeats import remove_repeats
 from cleansheet.llm.token_counts import count_section_tokens
 
 
@@ -34,12 +40,39 @@ def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a trigram model that is trained on six sevenths of them."""
+    return score_documents(read_table(spark, source), "crc32(CAST(doc_id AS STRING)) % 7 = 2").scores
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    groups = near_duplicate_groups(read_table(spark, source), 4, PrefixScheme(percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece's place with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, source))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
+    """Remove all repeats of 400 bytes or more, and report what each document loses and a digest of what it keeps."""
+    return remove_repeats(read_table(spark, source), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Remove every line that is at most one edit from an earlier line, and return each document's new text."""
+    return dedup_lines(read_table(spark, source)).select("document.doc_id", "n_removed", "n_near", "document.text")
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Say of each document whether it is kept, by the fixed rules and those learned from the ``labels`` table."""
     judged = judge_quality(read_table(spark, source), read_table(spark, source, "labels"))
@@ -47,6 +80,11 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Name the licences that each document states, and how restrictive they are."""
+    return scan_licenses(read_table(spark, source))
+
+
 def line_token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the tokens of each document, and how many of them each of its lines accounts for."""
     return count_section_tokens(read_table(spark, source))
