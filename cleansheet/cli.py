@@ -14,16 +14,19 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cleansheet.jobs import JOBS, JOBS_BY_TOPIC
+from cleansheet.plans.restore import restored_extract
 from cleansheet.session import build_session
 from cleansheet.sinks.database import Database, Dialect
 from cleansheet.sinks.target import Target
 from cleansheet.sources.delivery import workbook_as_extract
+from cleansheet.sources.extract import Source
 
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
 
 _SWITCHES = {
     "cascade": "also remove rows whose parent the reference check removes",
-    "live_ages": "let the view take ages whenever it is read",
+    "compact": "afterwards move quiet leagues out of batches that are mostly replaced",
+    "live_ages": "let the view take ages whenever it is read, even with --as-of",
 }
 
 # A job's further parameters become options if their default has one of these types.
@@ -35,8 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     with _job_log(options.log_file) as errors:
         spark = spark or build_session(f"cleansheet {options.job}", dict(options.conf))
-        source = workbook_as_extract(spark, options.workbook) if options.workbook else options.source
-        result = JOBS[options.job](spark, source, **_job_arguments(spark, options))
+        result = JOBS[options.job](spark, _source(spark, options), **_job_arguments(spark, options))
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -93,6 +95,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="the folder of the input tables or xlsx files")
     source.add_argument("--workbook", help="one xlsx file, for a batch job that reads the five tables of an extract")
+    source.add_argument("--restored", help="a target of restore_integer_columns, for such a job likewise")
     command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     command.add_argument("--log-file", type=Path, help="a local file to which the job's log is appended")
     command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
@@ -107,9 +110,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and so on")
             command.add_argument("--connections", type=int, default=Database.connections, help="writers per table")
         elif name == "as_of":
-            now = datetime.now().replace(microsecond=0)
-            purpose = "the time of the run (default: now); a retry gives the same time again"
-            command.add_argument(option, type=datetime.fromisoformat, default=now, help=purpose)
+            command.add_argument(option, type=datetime.fromisoformat, help="the time of the run (default: now)")
+        elif name == "run_id":
+            command.add_argument(option, help="a retry gives the same one (default: the run's time and input files)")
         elif name in ("before", "after"):
             command.add_argument(option, action="append", default=[], help=f"a statement to run {name} the load")
         elif name in _SWITCHES:
@@ -123,6 +126,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.workbook:
+        return workbook_as_extract(spark, options.workbook)
+    return restored_extract(Target(spark, options.restored)) if options.restored else options.source
+
+
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     arguments = {name: getattr(options, name) for name in _further_parameters(JOBS[options.job]) if name in options}
     if "target" in options:

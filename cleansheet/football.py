@@ -5,13 +5,10 @@ The findings' numbers, types and wording are fixed, because readers of the error
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
 
 from cleansheet.specs import Field, Finding, Reference, TableSpec, cap, must_differ, not_expired, require
 
-REPORTING_TIME = datetime(2025, 6, 15, 12)
-"""The moment a job describes when its caller names none. Fixed, so that results can be reproduced."""
-
 MATCH_MINUTES = 90
 REGULAR_MINUTES = 300
 HAT_TRICK_GOALS = 3
@@ -133,3 +130,19 @@ TRANSFERS = TableSpec(
 
 TABLES = (TEAMS, PLAYERS, MATCHES, STATS, TRANSFERS)
 """The tables in load order: every parent comes before its children."""
+
+
+def _with_all_headers(spec: TableSpec) -> TableSpec:
+    def headed(field: Field) -> Field:
+        return field if field.header or field.name == spec.id else replace(field, header=heading(field.name))
+
+    return replace(spec, fields=tuple(map(headed, spec.fields)))
+
+
+def heading(column: str) -> str:
+    """A column's name as spreadsheets and databases spell it: ``MarketValue`` for ``market_value``."""
+    return column.title().replace("_", "")
+
+
+EXTRACT_SHEETS = tuple(map(_with_all_headers, TABLES))
+"""The tables as sheets of a workbook that holds a whole extract, in which the further columns are typed too."""

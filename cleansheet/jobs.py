@@ -10,6 +10,8 @@ from cleansheet.plans import (
     history,
     incremental,
     player_view,
+    restore,
+    single_workbook,
     workbook_etl,
     workbook_extracts,
 )
@@ -36,11 +38,13 @@ JOBS_BY_TOPIC = {
         etl.load_transfers,
         database_load.database_etl_run,
         database_load.load_database_tables,
+        restore.restore_integer_columns,
         incremental.load_stats_by_season,
         incremental.upsert_players,
         incremental.players_refresh_diff,
     ),
     "Loading workbooks": (
+        single_workbook.single_workbook_etl_run,
         workbook_etl.workbook_etl_run,
         workbook_etl.workbook_player_view,
         history.player_version_history,

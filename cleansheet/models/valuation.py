@@ -9,7 +9,8 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import MATCH_MINUTES, REPORTING_TIME
+from cleansheet.clock import run_time
+from cleansheet.football import MATCH_MINUTES
 from cleansheet.functions.dates import calendar_age
 from cleansheet.functions.sql import date_literal, named
 from cleansheet.operators.skew import lookup
@@ -25,7 +26,7 @@ _PRIOR_MINUTES = 450
 _PRIOR_PLAYERS = 10
 
 
-def market_value_model(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def market_value_model(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Learn market values and estimate them for all players, including those without one.
 
     A ridge regression predicts the logarithm of the value, and each team adds the premium that its
@@ -72,7 +73,7 @@ def market_value_model(spark: SparkSession, source: Source, as_of: datetime = RE
 
 def _features(as_of: datetime) -> dict[str, str]:
     """Numbers that are finite for every player. ``greatest`` also turns the nulls of players without stats into 0."""
-    age = calendar_age("date_of_birth", date_literal(as_of))
+    age = calendar_age("date_of_birth", date_literal(run_time(as_of)))
     has_age = f"{age} BETWEEN {_PLAUSIBLE_AGES[0]} AND {_PLAUSIBLE_AGES[1]}"
     from_peak = f"if({has_age}, {age} - {_PEAK_AGE}, 0)"
     matches = f"((greatest(minutes_played, 0) + {_PRIOR_MINUTES}) / {MATCH_MINUTES})"

@@ -10,11 +10,14 @@ from cleansheet.functions.sql import quoted
 from cleansheet.specs import ROW_NO, Field, TableSpec
 
 _MOMENTS = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_FLOATING = (T.FloatType, T.DoubleType)
+
+INTEGER_TYPES = ("int", "bigint")
 
 # The types that may stand in for a declared one. Any single value can be written as text.
 _CONVERTIBLE = {
-    "bigint": T.IntegralType,
-    "int": T.IntegralType,
+    "bigint": (T.IntegralType, *_FLOATING),
+    "int": (T.IntegralType, *_FLOATING),
     "double": T.NumericType,
     "decimal": T.NumericType,
     "date": _MOMENTS,
@@ -32,20 +35,42 @@ def column_key(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def integer_columns(rows: DataFrame, spec: TableSpec) -> dict[str, tuple[str, str]]:
+    """By declared name, each integer column that ``rows`` holds: its value in the declared type, and if it is unfit.
+
+    Export tools write an integer column with gaps as floating-point numbers with NaN. NaN becomes null. Fractions,
+    infinities, numbers out of range, and numbers so large that the export may have rounded them, are unfit and
+    become null too.
+    """
+    declared = {field.name: field.type for field in _fields(spec) if field.type in INTEGER_TYPES}
+    restored = {}
+    for column in rows.schema:
+        if (name := column.name.lower()) not in declared or not _converts(column.dataType, declared[name]):
+            continue
+        given = quoted(column.name)
+        value, is_filled = f"try_cast({given} AS {declared[name]})", f"{given} IS NOT NULL"
+        if isinstance(column.dataType, _FLOATING):
+            exact_below = 2 ** (24 if isinstance(column.dataType, T.FloatType) else 53)
+            value = f"if(abs({given}) < {exact_below} AND {given} = rint({given}), {value}, NULL)"
+            is_filled += f" AND NOT isnan({given})"
+        restored[name] = (value, f"({is_filled} AND {value} IS NULL)")
+    return restored
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Check ``rows`` against ``spec`` and give the declared columns their declared order and types.
 
     An absent optional column is added with its default; nulls in a column that is present stay null.
     Undeclared columns follow unchanged. Names match in any case, as they do everywhere in Spark.
-    Dates and timestamps in place of date text are spelled out to the second.
+    Dates and timestamps in place of date text are spelled out to the second. Integer columns may arrive as
+    floating-point numbers, at the cost of one scan which proves that no value is unfit; see :func:`integer_columns`.
 
     Raises:
         SchemaError: With every problem that the table has.
     """
-    fields = [Field(ROW_NO, "bigint", required=True), *spec.fields] if spec.unique else spec.fields
     present = {column.name.lower(): column for column in rows.schema}
-    selected, problems = [], []
-    for field in fields:
+    integers, selected, problems, unfit = integer_columns(rows, spec), [], [], {}
+    for field in _fields(spec):
         column = present.pop(field.name.lower(), None)
         if column is None and field.required:
             problems.append(f"{field.name} is missing")
@@ -54,7 +79,12 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         value = field.default if column is None else quoted(column.name)
         if field.date_text and column is not None and isinstance(column.dataType, _MOMENTS):
             value = f"left(CAST({value} AS STRING), {len('yyyy-MM-dd HH:mm:ss')})"
+        elif field.name in integers and isinstance(column.dataType, _FLOATING):
+            value, unfit[field.name] = integers[field.name]
         selected.append(f"CAST({value} AS {field.raw_type}) AS {field.name}")
+    if unfit:
+        counts = rows.selectExpr(*(f"count_if({is_unfit})" for is_unfit in unfit.values())).first()
+        problems += [f"{name} has {count} values that are no integers" for name, count in zip(unfit, counts) if count]
     if problems:
         raise SchemaError(f"{spec.name}: {'; '.join(problems)}")
     return rows.selectExpr(*selected, *(quoted(column.name) for column in present.values()))
@@ -66,7 +96,7 @@ def normalise(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     def value(column: T.StructField) -> str:
         name = quoted(column.name)
-        if isinstance(column.dataType, (T.FloatType, T.DoubleType)):
+        if isinstance(column.dataType, _FLOATING):
             return f"if(isnan({name}), NULL, {name}) AS {name}"
         if column.name in date_formats and isinstance(column.dataType, T.StringType):
             return f"{parse_date_text(name, date_formats[column.name])} AS {name}"
@@ -75,6 +105,10 @@ def normalise(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*map(value, rows.schema))
 
 
+def _fields(spec: TableSpec) -> tuple[Field, ...]:
+    return (Field(ROW_NO, "bigint", required=True), *spec.fields) if spec.unique else spec.fields
+
+
 def _converts(found: T.DataType, declared: str) -> bool:
     accepted = _CONVERTIBLE.get(declared.partition("(")[0], ())
     return found.simpleString() == declared or isinstance(found, (T.NullType, accepted))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cleansheet.functions.sql import named, text_literal
-from cleansheet.operators.rules import CheckedTable, apply_rules, check_references
-from cleansheet.runtime import small_frame, stage, union_all
+from cleansheet.operators.rules import CheckedTable, apply_rules, check_references, is_broken
+from cleansheet.operators.skew import fits_broadcast
+from cleansheet.runtime import concurrently, small_frame, stage, union_all
 from cleansheet.specs import Reference, TableSpec
 
 
@@ -34,7 +37,7 @@ class Cleaning:
         self._run_time = run_time
         self._scope = scope
         self._after_rules: dict[str, CheckedTable] = {}
-        self._cascaded_ids: dict[str, DataFrame] = {}
+        self._parent_ids: dict[tuple[str, bool], DataFrame] = {}
 
     def after_rules(self, spec: TableSpec) -> CheckedTable:
         """The table once repeats are gone and its own rules have run."""
@@ -54,15 +57,39 @@ class Cleaning:
 
     def tables(self, cascade: bool = False) -> list[CheckedTable]:
         """All tables, in the order of their declarations."""
-        return [self.table(spec, cascade) for spec in self._specs.values()]
+        specs = list(self._specs.values())
+        parents = {reference.parent for spec in specs for reference in spec.references}
+        spark = self._read(specs[0]).sparkSession
+        concurrently(spark, [partial(self.after_rules, spec) for spec in specs])
+        for parent in (spec for spec in specs if spec.name in parents):
+            self._ids(parent, cascade)
+        return concurrently(spark, [partial(self.table, spec, cascade) for spec in specs])
 
     def _ids(self, parent: TableSpec, cascade: bool) -> DataFrame:
-        """A parent's ids. Those that depend on joins are stored, for all its children to share."""
-        if not (cascade and parent.references):
-            return self.after_rules(parent).ids
-        if parent.name not in self._cascaded_ids:
-            self._cascaded_ids[parent.name] = stage(self.table(parent, cascade).ids)
-        return self._cascaded_ids[parent.name]
+        """A parent's ids. If they depend on joins or are many, they are stored for all its children to share."""
+        key = (parent.name, cascade and bool(parent.references))
+        if key not in self._parent_ids:
+            ids = (self.table(parent, cascade) if key[1] else self.after_rules(parent)).ids
+            self._parent_ids[key] = stage(ids) if key[1] or not fits_broadcast(ids) else ids
+        return self._parent_ids[key]
+
+
+def count_orphans(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], scope: Sequence[str] = ()) -> DataFrame:
+    """Per ``table_name`` with references, and per scope, its ``orphan_rows``: those that name any absent parent."""
+    parent_ids = {
+        spec.name: tables[spec.name].select(*scope, spec.id).distinct().selectExpr("*", "true AS is_kept")
+        for spec in specs
+        if any(spec.name == reference.parent for _, _, reference in _numbered(specs))
+    }
+
+    def count(spec: TableSpec) -> DataFrame:
+        keys = tables[spec.name].select(*scope, *spec.reference_columns)
+        checked = check_references(apply_rules(keys, replace(spec, unique=False, rules=()), "NULL", scope), parent_ids)
+        is_orphan = " OR ".join(f"{each.column} IS NOT NULL AND {is_broken(each)}" for each in spec.references)
+        counts = named(table_name=text_literal(spec.name), orphan_rows=f"count_if({is_orphan})")
+        return checked.marked.groupBy(*scope).agg(*counts)
+
+    return union_all(count(spec) for spec in specs if spec.references)
 
 
 def audit_references(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:

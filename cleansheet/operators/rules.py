@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cleansheet.functions.sql import named, quoted, text_literal
 from cleansheet.operators.columns import normalise
 from cleansheet.operators.dedup import keep_first
-from cleansheet.operators.skew import lookup
-from cleansheet.runtime import union_all
+from cleansheet.operators.skew import fits_broadcast, lookup
+from cleansheet.runtime import stage, union_all
 from cleansheet.specs import ROW_NO, RUN_TIME, Finding, Reference, TableSpec
 
 REASON = "_reason"
@@ -149,6 +149,10 @@ def apply_rules(rows: DataFrame, spec: TableSpec, run_time: str, scope: Sequence
 def check_references(table: CheckedTable, parent_ids: Mapping[str, DataFrame]) -> CheckedTable:
     """Reject the remaining rows that have any reference absent from its parent. Null matches null.
 
+    Small parents are broadcast. For the others, one pass over the child's key columns finds the broken values.
+    They are usually few enough to broadcast in turn, so the child's full rows aren't shuffled however large its
+    parents are. Only if they aren't are the rows shuffled, with hot keys split.
+
     Args:
         table: The child table after its rules.
         parent_ids: By table name, each parent's :attr:`CheckedTable.ids`.
@@ -156,12 +160,17 @@ def check_references(table: CheckedTable, parent_ids: Mapping[str, DataFrame]) -
     references = table.spec.references
     if not references:
         return table
-    marked = table.marked
-    # The last join leaves the rows grouped by its key, so readers find them grouped by the first reference.
+    large = [reference for reference in references if not fits_broadcast(parent_ids[reference.parent])]
+    marked, broken = table.marked, _broken_values(table, large, parent_ids) if large else None
     for reference in reversed(references):
-        keys = [*table.scope, reference.column]
-        parents = parent_ids[reference.parent].toDF(*keys, _parent_kept(reference))
-        marked = lookup(marked, parents, keys, null_safe=True, skew_of=table.raw)
+        keys, verdict = [*table.scope, reference.column], _parent_kept(reference)
+        if reference in large:
+            own = broken.where(f"reference_no = {large.index(reference)}").drop("reference_no")
+            marked = lookup(marked, own.toDF(*keys, "_is_missing"), keys, null_safe=True, skew_of=table.raw)
+            is_kept = "CASE WHEN _is_missing IS NULL THEN true WHEN NOT _is_missing THEN false END"
+            marked = marked.withColumn(verdict, F.expr(is_kept)).drop("_is_missing")
+        else:
+            marked = lookup(marked, parent_ids[reference.parent].toDF(*keys, verdict), keys, null_safe=True)
     any_broken = " OR ".join(map(is_broken, references))
     return replace(table, marked=_mark(marked, any_broken, table.spec.reference_finding, _INVALID_REFERENCE))
 
@@ -176,6 +185,28 @@ def findings_in(tallies: DataFrame, *carried: str) -> DataFrame:
     return tallies.selectExpr(*carried, "inline(findings)").where("affected_rows > 0")
 
 
+def _broken_values(
+    table: CheckedTable, references: Sequence[Reference], parent_ids: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each distinct ``key`` of a ``reference_no`` whose parent isn't kept, and whether it ``is_missing`` altogether.
+
+    The child is reduced to distinct values before it meets a parent, so hot keys never reach the join.
+    """
+    names = sorted({reference.parent for reference in references})
+    cells = ", ".join(f"{number}, {names.index(each.parent)}, {each.column}" for number, each in enumerate(references))
+    used = table.raw.selectExpr(*table.scope, f"stack({len(references)}, {cells}) AS (reference_no, parent_no, key)")
+    parents = union_all(
+        parent_ids[name].toDF(*table.scope, "key", "is_kept").withColumn("parent_no", F.lit(number))
+        for number, name in enumerate(names)
+    )
+    is_parent = " AND ".join(f"used.{column} <=> parents.{column}" for column in (*table.scope, "parent_no", "key"))
+    broken = used.distinct().alias("used").join(parents.alias("parents"), F.expr(is_parent), "left")
+    columns = (f"used.{column}" for column in (*table.scope, "key"))
+    broken = broken.where("is_kept IS NOT TRUE").selectExpr("reference_no", *columns, "is_kept IS NULL AS is_missing")
+    # In few files, the size on disk reflects the rows and not the number of tasks.
+    return stage(broken.hint("rebalance"))
+
+
 def _mark(rows: DataFrame, violation: str, finding: Finding | None, reject_as: str | None) -> DataFrame:
     applies = f"{_IS_KEPT} AND coalesce({violation}, false)"
     marks = {violates(finding): F.expr(applies)} if finding else {}

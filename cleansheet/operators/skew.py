@@ -79,6 +79,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(small_frame(spark, hot, schema), piece_rows, hot[0][-1])
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's estimated size is well within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= _TRUSTED_SHARE * broadcast_threshold(table.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -103,7 +108,7 @@ def lookup(
             it derives from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if estimated_bytes(table) <= _TRUSTED_SHARE * broadcast_threshold(table.sparkSession):
+    if fits_broadcast(table):
         # Without the hint, adaptive execution may still choose a shuffle, in which no hot key would be spread.
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     hot = hot_keys(rows if skew_of is None else skew_of, keys)

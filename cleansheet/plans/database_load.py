@@ -1,30 +1,47 @@
 """The full refresh of a relational database from an extract.
 
-The clean rows are stored in scratch space first, so no table is emptied for rows that cannot be
-computed. Children are emptied before their parents and filled after them. A table that fails is
-reported and the others still load. Unlike a Parquet target, the database shows partly filled tables
-while this runs.
+The clean rows are stored in scratch space first, so no table is emptied for rows that cannot be computed. Then one
+table after another is emptied and refilled, parents first. A table that fails is reported and the others still
+load. Unlike a Parquet target, the database shows a partly filled table while this runs.
+
+A crash therefore costs the rows of one table. Only where the database enforces references must a parent's children
+be emptied with it, and they then stay empty until their turn.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cleansheet.football import REPORTING_TIME
+from cleansheet.clock import given_time, run_time
+from cleansheet.football import PLAYERS, PRIME_AGE_FROM, PRIME_AGE_TO, TABLES, heading
+from cleansheet.functions.sql import quoted
+from cleansheet.operators.integrity import count_orphans
 from cleansheet.operators.rules import CheckedTable
-from cleansheet.plans.loading import REPORT_SCHEMA, Load, TableLoad, attempt, dates_are_readable
+from cleansheet.plans.loading import (
+    RUN_LOG,
+    RUN_LOG_SCHEMA,
+    Load,
+    TableLoad,
+    attempt,
+    dates_are_readable,
+    log_lost_dates,
+    log_orphans,
+)
 from cleansheet.plans.player_view import PLAYER_VIEW, player_summary
 from cleansheet.runtime import concurrently, small_frame, stage
-from cleansheet.sinks.database import Database, trial_database
+from cleansheet.sinks.database import Database, StillReferenced, trial_database
 from cleansheet.sinks.database_ledger import record_findings
 from cleansheet.sinks.folders import ReconciliationError
+from cleansheet.sinks.ledger import LEDGER
 from cleansheet.sources.extract import Extract, Source
 from cleansheet.specs import TableSpec
 
@@ -33,54 +50,78 @@ log = logging.getLogger(__name__)
 PLAYER_SUMMARIES = "PlayerSummaries"
 
 _COUNTS_SCHEMA = "table_name string, expected_rows bigint, actual_rows bigint, distinct_ids bigint, status string"
+_REPORT_SCHEMA = (
+    "table_name string, expected_rows bigint, actual_rows bigint, orphan_rows bigint, status string, "
+    "overall_status string, ledger_rows bigint, view_rows bigint, view_goals bigint"
+)
 
 
 def database_etl_run(
     spark: SparkSession,
     source: Source,
-    database: Database,
-    as_of: datetime = REPORTING_TIME,
+    database: Database | None = None,
+    as_of: datetime | None = None,
     cascade: bool = False,
     before: Sequence[str] = (),
     after: Sequence[str] = (),
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole job into a database: validate, clean, record findings, refill five tables and publish the view.
+    """Run the whole job into a database: clean, record findings, refill five tables, audit and publish the view.
 
-    The five tables must exist. The ledger and the player view are created if they are absent. The view
-    reads a summary table that Spark computes, so the database never aggregates the stats. An unreadable
-    contract date gives an empty report and changes nothing.
+    The five tables must exist. The ledger and the run log are created if they are absent, and the player view is
+    replaced. It reads a summary table that Spark computes, so the database never aggregates the stats. An
+    unreadable contract date gives an empty report and changes nothing.
 
     Args:
         spark: The session.
         source: The extract.
-        database: The connection.
-        as_of: The time of the run. Running again with the same time is a retry and logs no finding twice.
+        database: The connection. Without one the run is tried out on a throwaway embedded database.
+        as_of: The time of the run, by default now. Without one, the view takes ages whenever it is read.
         cascade: Whether rows also go when the reference check removes their parent, as enforced
             foreign keys demand.
         before: Statements to run before the tables are emptied, such as ones that switch constraints off.
         after: Statements to run afterwards, whatever happened, such as ones that switch them on again.
+        run_id: Running again under the same name is a retry and logs no finding twice. By default a run is named
+            after its time and its input files.
 
     Returns:
-        One row per table, with its row counts by stage and its status.
+        Per table its clean rows, its status and, as the database has them, its rows and its orphans; on every row
+        also the size of the ledger and of the view, and the view's goals. A step that failed leaves nulls.
 
     Raises:
         ConnectionError: If the database cannot be reached. Nothing has been read or changed then.
     """
     started = time.monotonic()
-    database.check_connection()
-    extract = Extract(spark, source)
-    checked = extract.checked_tables(as_of, cascade)
-    if not all(map(dates_are_readable, checked)):
-        return small_frame(spark, [], REPORT_SCHEMA)
-
-    tables = _store(spark, extract, checked)
-    load = Load([table.outcome for table in tables])
-    attempt("Recording the findings", partial(record_findings, database, load.findings, as_of))
-    _refresh(database, tables, before, after)
-    attempt("Publishing the player view", partial(_publish_view, database, tables, as_of))
-    load.log()
-    log.info("The run took %.1f s", time.monotonic() - started)
-    return small_frame(spark, load.report(), REPORT_SCHEMA)
+    extract, as_of, ages_at = Extract(spark, source), run_time(as_of), given_time(as_of)
+    with _connected(spark, extract, database) as database:
+        checked = extract.checked_tables(as_of, cascade)
+        if not all(map(dates_are_readable, checked)):
+            return small_frame(spark, [], _REPORT_SCHEMA)
+
+        run_id = run_id or extract.run_id("database_etl_run", as_of)
+        tables = _store(database, extract, checked)
+        load = Load([table.outcome for table in tables])
+        ledger_rows, _ = attempt("Recording the findings", partial(_record, database, load, run_id, as_of))
+        load.ledger_ok = ledger_rows is not None
+        _refresh(database, tables, before, after)
+        (orphans, _), (view, _) = concurrently(
+            spark,
+            [
+                partial(attempt, "Auditing the references", partial(_audit, tables)),
+                partial(attempt, "Publishing the player view", partial(_publish_view, database, tables, ages_at)),
+            ],
+        )
+
+        load.log()
+        integrity_ok = orphans is not None and not any(orphans)
+        entries = load.log_entries(run_id, as_of, integrity_ok, view is not None, time.monotonic() - started)
+        attempt("Writing the run log", partial(_write_run_log, database, entries))
+    whole_run = (load.status, ledger_rows, *(view or (None, None)))
+    report = [
+        (table.table_name, table.expected_rows, table.actual_rows, own_orphans, table.status, *whole_run)
+        for table, own_orphans in zip(load.tables, orphans or [None] * len(tables))
+    ]
+    return small_frame(spark, report, _REPORT_SCHEMA)
 
 
 def load_database_tables(
@@ -93,83 +134,114 @@ def load_database_tables(
 ) -> DataFrame:
     """Empty and refill five existing database tables from the cleaned extract, and reconcile the counts.
 
-    This is the loading step of :func:`database_etl_run` alone, and takes the same arguments. Without a
-    ``database`` the load is tried out on a throwaway embedded one.
+    This is the loading step of :func:`database_etl_run` alone, and takes the same arguments. Unreadable
+    contract dates are logged as an error and loaded as null.
 
     Returns:
         Per table, its clean rows, the rows and distinct ids that the database counts, and its status.
     """
     extract = Extract(spark, source)
-    if database is None:
-        with trial_database(spark) as trial:
-            tables = _store(spark, extract, extract.checked_tables(cascade=cascade))
-            for table in tables:
-                trial.create_table(table.spec.name, table.rows)
-            _refresh(trial, tables, before, after)
-    else:
-        database.check_connection()
-        tables = _store(spark, extract, extract.checked_tables(cascade=cascade))
+    with _connected(spark, extract, database) as database:
+        checked = extract.checked_tables(cascade=cascade)
+        log_lost_dates(checked)
+        tables = _store(database, extract, checked)
         _refresh(database, tables, before, after)
-
+        counts = [table.counts() for table in tables]
     Load([table.outcome for table in tables]).log()
-    return small_frame(spark, [table.counts() for table in tables], _COUNTS_SCHEMA)
+    return small_frame(spark, counts, _COUNTS_SCHEMA)
 
 
 @dataclass
 class _CleanTable:
     """A table's stored clean rows, the columns that its source never had, and how its load has gone so far."""
 
+    database: Database
     spec: TableSpec
     rows: DataFrame
     absent_columns: list[str]
     outcome: TableLoad
-    distinct_ids: int = 0
 
     @property
     def delivered(self) -> DataFrame:
         """What is sent to the database, which therefore needn't have the absent columns."""
         return self.rows.drop(*self.absent_columns)
 
+    @cached_property
+    def bound(self) -> DataFrame:
+        """The delivered rows under the names that the database has for their columns."""
+        headers = {field.name: field.header for field in self.spec.sheet_fields}
+        return self.database.bind(self.spec.name, self.delivered, headers)
+
+    def stored_names(self) -> dict[str, str]:
+        """The database's name for each delivered column. Raises ``SchemaError`` if it lacks any."""
+        return dict(zip(self.delivered.columns, self.bound.columns))
+
+    def stored_keys(self) -> DataFrame:
+        """The ids and references that the database holds, copied to scratch space."""
+        names, keys = self.stored_names(), [self.spec.id] * self.spec.unique + self.spec.reference_columns
+        rows = self.database.read(self.spec.name, split_by=names.get(self.spec.id, names[keys[0]]))
+        return stage(rows.selectExpr(*(f"CAST({quoted(names[key])} AS BIGINT) AS {key}" for key in keys)))
+
     def counts(self) -> tuple:
         """The table's row in the layout of ``_COUNTS_SCHEMA``."""
-        outcome = self.outcome
-        return outcome.table_name, outcome.expected_rows, outcome.actual_rows, self.distinct_ids, outcome.status
+        outcome, distinct_ids = self.outcome, 0
+        if outcome.error is None and (name := self.stored_names().get(self.spec.id)):
+            (column,) = self.database.quoted(name)
+            (distinct_ids,) = self.database.numbers(f"SELECT COUNT(DISTINCT {column}) FROM {self.spec.name}")
+        return outcome.table_name, outcome.expected_rows, outcome.actual_rows, distinct_ids, outcome.status
+
+
+@contextmanager
+def _connected(spark: SparkSession, extract: Extract, database: Database | None) -> Iterator[Database]:
+    """The given database once it has answered, or else a throwaway one with five empty tables for the extract."""
+    if database is not None:
+        database.check_connection()
+        yield database
+        return
+    with trial_database(spark) as trial:
+        for spec in TABLES:
+            trial.create_table(spec.name, extract.cleaning().after_rules(spec).kept())
+        yield trial
 
 
-def _store(spark: SparkSession, extract: Extract, checked: Sequence[CheckedTable]) -> list[_CleanTable]:
+def _store(database: Database, extract: Extract, checked: Sequence[CheckedTable]) -> list[_CleanTable]:
     def store(table: CheckedTable) -> _CleanTable:
         tally = Observation()
         rows = stage(table.kept(tally))
-        return _CleanTable(table.spec, rows, extract.absent_columns(table.spec), TableLoad(**tally.get))
+        return _CleanTable(database, table.spec, rows, extract.absent_columns(table.spec), TableLoad(**tally.get))
+
+    return concurrently(database.spark, [partial(store, table) for table in checked])
 
-    return concurrently(spark, [partial(store, table) for table in checked])
+
+def _record(database: Database, load: Load, run_id: str, as_of: datetime) -> int:
+    """Append the findings to the ledger, and count its rows."""
+    record_findings(database, load.findings, run_id, as_of)
+    return database.numbers(f"SELECT COUNT(*) FROM {LEDGER}")[0]
 
 
 def _refresh(database: Database, tables: Sequence[_CleanTable], before: Sequence[str], after: Sequence[str]) -> None:
-    """Replace the tables' rows, noting each table's counts or error in its outcome."""
-    bound: dict[str, DataFrame] = {}
+    """Replace the tables' rows, noting each table's count or error in its outcome."""
 
     def empty(table: _CleanTable) -> None:
         # A table is emptied only once it is known to have all the columns.
-        headers = {field.name: field.header for field in table.spec.sheet_fields}
-        bound[table.spec.name] = database.bind(table.spec.name, table.delivered, headers)
-        database.empty(table.spec.name)
-
-    def fill(table: _CleanTable) -> None:
-        name, rows = table.spec.name, bound[table.spec.name]
-        table.outcome.actual_rows = _fill(database, name, rows, table.outcome.expected_rows)
-        stored_names = dict(zip(table.delivered.columns, database.quoted(*rows.columns)))
-        if id_column := stored_names.get(table.spec.id):
-            (table.distinct_ids,) = database.numbers(f"SELECT COUNT(DISTINCT {id_column}) FROM {name}")
+        table.stored_names()
+        try:
+            database.empty(table.spec.name)
+        except StillReferenced:
+            for child in reversed(tables):
+                if any(reference.parent == table.spec.name for reference in child.spec.references):
+                    empty(child)
+            database.empty(table.spec.name)
+
+    def refill(table: _CleanTable) -> None:
+        empty(table)
+        table.outcome.actual_rows = _fill(database, table.spec.name, table.bound, table.outcome.expected_rows)
 
     try:
         for statement in before:
             database.execute(statement)
-        for table in reversed(tables):
-            _, table.outcome.error = attempt(f"Emptying {table.spec.name}", partial(empty, table))
         for table in tables:
-            if table.outcome.error is None:
-                _, table.outcome.error = attempt(f"Filling {table.spec.name}", partial(fill, table))
+            _, table.outcome.error = attempt(f"Refilling {table.spec.name}", partial(refill, table))
     finally:
         for statement in after:
             attempt("A closing statement", partial(database.execute, statement))
@@ -177,6 +249,8 @@ def _refresh(database: Database, tables: Sequence[_CleanTable], before: Sequence
 
 def _fill(database: Database, name: str, rows: DataFrame, expected: int) -> int:
     """Fill an empty table, and return the number of rows that the database counts in it."""
+    if len(rows.inputFiles()) < database.connections:
+        rows = rows.repartition(database.connections)
 
     def insert_and_count() -> int:
         database.insert(name, rows)
@@ -190,17 +264,44 @@ def _fill(database: Database, name: str, rows: DataFrame, expected: int) -> int:
     return actual
 
 
-def _publish_view(database: Database, tables: Sequence[_CleanTable], as_of: datetime) -> None:
-    """Refill the summary table and create the view over it. After a failed load the earlier summary stays."""
+def _audit(tables: Sequence[_CleanTable]) -> list[int]:
+    """Recheck the references among the stored rows, log the broken ones, and return each table's orphans.
+
+    The joins run in Spark, so the database needs no index for them.
+    """
+    stored = {table.spec.name: table.stored_keys() for table in tables}
+    orphans = dict(count_orphans(stored, TABLES).collect()) if log_orphans(stored) else {}
+    return [orphans.get(name, 0) for name in stored]
+
+
+def _publish_view(database: Database, tables: Sequence[_CleanTable], ages_at: datetime | None) -> list[int]:
+    """Refill the summary table, replace the view over it, and return the view's rows and goals.
+
+    After a failed load the earlier summary stays.
+    """
     Load([table.outcome for table in tables]).raise_if_failed()
-    summaries = stage(player_summary({table.spec.name: table.rows for table in tables}, as_of))
+    clean = {table.spec.name: table.rows for table in tables}
+    view = player_summary(clean, run_time(ages_at))
+    births = clean[PLAYERS.name].selectExpr("player_id AS born_id", "year(date_of_birth) AS birth_year")
+    summaries = stage(view.join(births, F.expr("player_id <=> born_id")).drop("born_id"))
     database.create_table(PLAYER_SUMMARIES, summaries)
     database.empty(PLAYER_SUMMARIES)
     expected = summaries.count()
     if (actual := _fill(database, PLAYER_SUMMARIES, summaries, expected)) != expected:
         raise ReconciliationError(f"{PLAYER_SUMMARIES}: wrote {expected} rows but read back {actual}")
 
-    if not database.has(PLAYER_VIEW):
-        headings = ", ".join(column.title().replace("_", "") for column in summaries.columns)
-        columns = ", ".join(database.quoted(*summaries.columns))
-        database.execute(f"CREATE VIEW {PLAYER_VIEW} ({headings}) AS SELECT {columns} FROM {PLAYER_SUMMARIES}")
+    values = dict(zip(summaries.columns, database.quoted(*summaries.columns)))
+    age = f"{database.dialect.current_year} - {values.pop('birth_year')}"
+    if ages_at is None:
+        is_prime_age = f"{age} BETWEEN {PRIME_AGE_FROM} AND {PRIME_AGE_TO}"
+        values["age_between_25_and_30"] = f"CASE WHEN {is_prime_age} THEN 1 ELSE 0 END"
+    columns = ", ".join(f"{value} AS {heading(name)}" for name, value in values.items())
+    earlier = [f"DROP VIEW {PLAYER_VIEW}"] if database.has(PLAYER_VIEW) else []
+    database.execute(*earlier, f"CREATE VIEW {PLAYER_VIEW} AS SELECT {columns} FROM {PLAYER_SUMMARIES}")
+    return database.numbers(f"SELECT COUNT(*), SUM({heading('total_goals')}) FROM {PLAYER_VIEW}")
+
+
+def _write_run_log(database: Database, entries: Sequence[tuple]) -> None:
+    rows = small_frame(database.spark, entries, RUN_LOG_SCHEMA).withColumn("findings", F.array_join("findings", "; "))
+    database.create_table(RUN_LOG, rows)
+    database.insert(RUN_LOG, rows.coalesce(1))

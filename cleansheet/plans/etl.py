@@ -8,9 +8,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import MATCHES, PLAYERS, REPORTING_TIME, STATS, TABLES, TEAMS, TRANSFERS
-from cleansheet.operators.integrity import audit_references
-from cleansheet.plans.loading import REPORT_SCHEMA, attempt, dates_are_readable, load_tables, run_id_for
+from cleansheet.clock import given_time, run_time
+from cleansheet.football import MATCHES, PLAYERS, STATS, TABLES, TEAMS, TRANSFERS
+from cleansheet.plans.loading import (
+    REPORT_SCHEMA,
+    RUN_LOG,
+    RUN_LOG_SCHEMA,
+    Load,
+    attempt,
+    dates_are_readable,
+    load_tables,
+    log_lost_dates,
+    log_orphans,
+)
 from cleansheet.plans.player_view import PLAYER_VIEW, create_player_view
 from cleansheet.runtime import concurrently, small_frame
 from cleansheet.sinks.folders import ReconciliationError
@@ -22,21 +32,15 @@ from cleansheet.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
-RUN_LOG = "RunLog"
-
-_RUN_LOG_SCHEMA = (
-    f"run_id string, run_time timestamp_ntz, {REPORT_SCHEMA}, findings array<string>, error_text string, "
-    "ledger_ok boolean, integrity_ok boolean, view_ok boolean, elapsed_seconds double"
-)
-
 
 def etl_run(
     spark: SparkSession,
     source: Source,
     target: Destination = None,
-    as_of: datetime = REPORTING_TIME,
+    as_of: datetime | None = None,
     cascade: bool = False,
     live_ages: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run the whole job: validate, clean, record findings, replace five tables, publish the view and report.
 
@@ -48,22 +52,25 @@ def etl_run(
         spark: The session.
         source: The extract.
         target: Where the tables, the ledger, the view and the run log are kept.
-        as_of: The time of the run. Running again with the same time is a retry and logs no finding twice.
+        as_of: The time of the run, by default now. Without one, the view takes ages whenever it is read.
         cascade: Whether rows also go when the reference check removes their parent.
-        live_ages: Whether the view takes ages whenever it is read, rather than at the time of the run.
+        live_ages: Whether the view does so even if a time is given.
+        run_id: Running again under the same name is a retry and logs no finding twice. By default a run is named
+            after its time and its input files.
 
     Returns:
         One row per table, with its row counts by stage and its status.
     """
     started = time.monotonic()
-    checked = Extract(spark, source).checked_tables(as_of, cascade)
+    as_of, ages_at = run_time(as_of), None if live_ages else given_time(as_of)
+    extract = Extract(spark, source)
+    checked = extract.checked_tables(as_of, cascade)
     if not all(map(dates_are_readable, checked)):
         return small_frame(spark, [], REPORT_SCHEMA)
 
     target = Target.of(spark, target)
-    run_id = run_id_for("etl_run", as_of)
+    run_id = run_id or extract.run_id("etl_run", as_of)
     load = load_tables(checked, target, run_id, as_of)
-    ages_at = None if live_ages else as_of
     (orphans, _), (_, view_error) = concurrently(
         spark,
         [
@@ -72,30 +79,29 @@ def etl_run(
         ],
     )
 
-    report, seconds = load.report(), time.monotonic() - started
-    outcome = (load.ledger_ok, orphans == 0, view_error is None, seconds)
-    entries = [(run_id, as_of, *row, table.issues, table.error, *outcome) for row, table in zip(report, load.tables)]
-    Journal(target, RUN_LOG).append(small_frame(spark, entries, _RUN_LOG_SCHEMA).coalesce(1))
+    seconds = time.monotonic() - started
+    entries = load.log_entries(run_id, as_of, orphans == 0, view_error is None, seconds)
+    Journal(target, RUN_LOG).append(small_frame(spark, entries, RUN_LOG_SCHEMA).coalesce(1))
     log.info("%s took %.1f s", run_id, seconds)
-    return small_frame(spark, report, REPORT_SCHEMA)
+    return small_frame(spark, load.report(), REPORT_SCHEMA)
 
 
 def publish_player_view(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Load the five clean tables, publish the player view over them, and return the view's rows.
 
-    The view is a catalog view, so it follows later loads of any of its tables into the same target.
+    The view is a catalog view, so it follows later loads of any of its tables into the same target. Without
+    ``as_of`` its ages follow the clock. Unreadable contract dates are logged as an error and loaded as null.
     """
     target = Target.of(spark, target)
-    checked = Extract(spark, source).checked_tables(as_of)
-    load_tables(checked, target, run_id_for("publish_player_view", as_of), as_of).raise_if_failed()
-    create_player_view(target, as_of)
+    _load_all("publish_player_view", Extract(spark, source), target, run_time(as_of))
+    create_player_view(target, given_time(as_of))
     return target.read(PLAYER_VIEW)
 
 
 def cascade_cleanup(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Load the five tables with cascading removal, confirm that no orphans remain, and show what it cost.
 
@@ -103,9 +109,7 @@ def cascade_cleanup(
         Per table, its rows after the rules, after a single-pass reference check, and as loaded.
     """
     target = Target.of(spark, target)
-    checked = Extract(spark, source).checked_tables(as_of, cascade=True)
-    load = load_tables(checked, target, run_id_for("cascade_cleanup", as_of), as_of)
-    load.raise_if_failed()
+    load = _load_all("cascade_cleanup", Extract(spark, source), target, run_time(as_of), cascade=True)
     if orphans := _count_orphans(target):
         raise ReconciliationError(f"{orphans} orphans remain after cascading removal")
     return small_frame(
@@ -116,7 +120,7 @@ def cascade_cleanup(
 
 
 def load_teams(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Replace the Teams table by each team's first row, marking teams without a name or country.
 
@@ -131,7 +135,7 @@ def load_teams(
 
 
 def load_players(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Replace the Players table, with contract ends parsed and without players of unknown teams.
 
@@ -145,7 +149,7 @@ def load_players(
 
 
 def load_matches(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Replace the Matches table, without repeats, self-matches and matches of unknown teams.
 
@@ -158,7 +162,7 @@ def load_matches(
 
 
 def load_player_stats(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Replace the PlayerStats table, with red cards capped and without rows of unknown players or matches.
 
@@ -171,7 +175,7 @@ def load_player_stats(
 
 
 def load_transfers(
-    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Replace the PlayerTransfers table, without repeats, same-team moves and unknown players or teams.
 
@@ -184,24 +188,29 @@ def load_transfers(
 
 
 def load_table(
-    spark: SparkSession, source: Source, spec: TableSpec, target: Destination = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession, source: Source, spec: TableSpec, target: Destination = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Clean and replace one table, record its findings, and return the rows as stored.
 
     An unreadable date stops the load before any write, and no rows are returned.
     """
-    checked = Extract(spark, source).cleaning(as_of).table(spec)
+    extract, as_of = Extract(spark, source), run_time(as_of)
+    checked = extract.cleaning(as_of).table(spec)
     if not dates_are_readable(checked):
         return checked.kept().limit(0)
     target = Target.of(spark, target)
-    load_tables([checked], target, run_id_for(f"load {spec.name}", as_of), as_of).raise_if_failed()
+    load_tables([checked], target, extract.run_id(f"load {spec.name}", as_of), as_of).raise_if_failed()
     return target.read(spec.name)
 
 
+def _load_all(job: str, extract: Extract, target: Target, as_of: datetime, cascade: bool = False) -> Load:
+    """Replace the five tables even if some dates are unreadable, and raise if any table fails."""
+    checked = extract.checked_tables(as_of, cascade)
+    steps = [lambda: load_tables(checked, target, extract.run_id(job, as_of), as_of), lambda: log_lost_dates(checked)]
+    load, _ = concurrently(target.spark, steps)
+    load.raise_if_failed()
+    return load
+
+
 def _count_orphans(target: Target) -> int:
-    """Audit the stored tables, log each reference that has orphans, and return their number."""
-    audit = audit_references({spec.name: Table(target, spec.name).read() for spec in TABLES}, TABLES)
-    broken = audit.where("orphan_rows > 0").collect()
-    for row in broken:
-        log.warning("%s.%s: %d rows have no parent", row["child_table"], row["child_column"], row["orphan_rows"])
-    return sum(row["orphan_rows"] for row in broken)
+    return log_orphans({spec.name: Table(target, spec.name).read() for spec in TABLES})

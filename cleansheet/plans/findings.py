@@ -6,16 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import REPORTING_TIME
+from cleansheet.clock import run_time
 from cleansheet.operators.rules import findings_in, tally_all
-from cleansheet.plans.loading import as_ledger_entries, run_id_for
+from cleansheet.plans.loading import as_ledger_entries
 from cleansheet.runtime import concurrently, stage
 from cleansheet.sinks.ledger import ENTRY_COLUMNS, LEDGER_SOURCE, Ledger
 from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source, read_table
 
 
-def quality_findings(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def quality_findings(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Report each of the nine quality checks that affects any row, without loading anything.
 
     Returns:
@@ -51,22 +51,22 @@ def append_findings_ledger(
     spark: SparkSession,
     source: Source,
     target: Destination = None,
-    as_of: datetime = REPORTING_TIME,
-    attempts: int = 2,
+    as_of: datetime | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append a run's findings to the error ledger, safely under retry, and return the whole ledger.
 
-    A target without a ledger starts from the source's ``quality_errors``. The append is made
-    ``attempts`` times, as a scheduler that retries would make it; only the first adds rows.
+    A target without a ledger starts from the source's ``quality_errors``. Running again under the same
+    ``run_id`` adds nothing. By default a run is named after its time and its input files.
     """
+    extract, as_of = Extract(spark, source), run_time(as_of)
     ledger = Ledger(Target.of(spark, target))
     _, findings = concurrently(
         spark,
         [
             lambda: ledger.start_from(read_table(spark, source, LEDGER_SOURCE)),
-            lambda: stage(quality_findings(spark, source, as_of)),
+            lambda: stage(findings_in(tally_all(extract.checked_tables(as_of)))),
         ],
     )
-    for _ in range(attempts):
-        ledger.append(as_ledger_entries(findings, run_id_for("append_findings_ledger", as_of), as_of))
+    ledger.append(as_ledger_entries(findings, run_id or extract.run_id("append_findings_ledger", as_of), as_of))
     return ledger.read().select(*ENTRY_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleansheet.football import PLAYERS
@@ -12,6 +13,7 @@ from cleansheet.functions.sql import named
 from cleansheet.operators.changes import compare_versions, merge
 from cleansheet.operators.columns import normalise
 from cleansheet.operators.skew import lookup
+from cleansheet.plans.loading import log_lost_dates
 from cleansheet.sinks.tables import PartitionedTable, Table
 from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source, read_table
@@ -24,7 +26,8 @@ STATS_BY_SEASON = "PlayerStatsBySeason"
 def load_stats_by_season(spark: SparkSession, source: Source, target: Destination = None) -> DataFrame:
     """Keep the stats partitioned by season, reloading only the latest season.
 
-    A target without the table first gets all seasons. Stats of unknown or undated matches have a null season.
+    Every season that the table lacks is added first, so a stored season is the only thing that keeps rows of the
+    source out. Stats of unknown or undated matches have a null season.
 
     Returns:
         Per stored season, its rows, matches, goals and minutes.
@@ -33,12 +36,15 @@ def load_stats_by_season(spark: SparkSession, source: Source, target: Destinatio
     seasons = extract.matches.selectExpr("match_id", f"{season_of('match_date')} AS season")
     schema = StructType([*extract.stats.schema, seasons.schema["season"]])
     table = PartitionedTable(Target.of(spark, target), STATS_BY_SEASON, schema)
-    if not table.exists():
-        table.replace_partitions(lookup(extract.stats, seasons, "match_id"))
-
-    with_stats = seasons.join(extract.stats.select("match_id").distinct(), "match_id", "left_semi")
-    latest = with_stats.selectExpr("max(season)").first()[0]
-    if latest is not None:
+    with_season = lookup(extract.stats, seasons, "match_id")
+    played = extract.stats.select("match_id").distinct().join(seasons, "match_id", "left")
+    delivered = {season for (season,) in played.select("season").distinct().collect()}
+
+    lacking = delivered - {value and int(value) for value in table.values()}
+    if lacking or not table.exists():
+        season = F.col("season")
+        table.replace_partitions(with_season.where(season.isin(lacking) | season.isNull() & F.lit(None in lacking)))
+    if (latest := max(delivered - {None}, default=None)) is not None:
         table.replace_partitions(lookup(extract.stats, seasons.where(f"season = {latest}"), "match_id", "inner"))
 
     measures = named(stat_rows="count(*)", match_count="count(DISTINCT match_id)", **totals("goals", "minutes_played"))
@@ -50,14 +56,15 @@ def upsert_players(spark: SparkSession, source: Source, target: Destination = No
 
     A target without the table starts from the source's ``prior_players``. Extract rows replace stored
     ones in every column, new ids are inserted, and the other rows stay. A failed merge leaves the old
-    contents in place.
+    contents in place. Unreadable contract dates are logged as an error and merged as null.
 
     Returns:
         The table as stored. ``merge_action`` says what the latest merge did to each row.
     """
-    table = Table(Target.of(spark, target), PLAYERS.name)
+    extract, table = Extract(spark, source), Table(Target.of(spark, target), PLAYERS.name)
+    log_lost_dates([extract.cleaning().after_rules(PLAYERS)])
     stored = table.read().drop("merge_action") if table.exists() else table.replace(_prior_players(spark, source))
-    return table.replace(merge(stored, Extract(spark, source).players.drop(ROW_NO), PLAYERS.id))
+    return table.replace(merge(stored, extract.players.drop(ROW_NO), PLAYERS.id))
 
 
 def players_refresh_diff(spark: SparkSession, source: Source) -> DataFrame:

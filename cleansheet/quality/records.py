@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import MATCHES, PLAYERS, REPORTING_TIME, TRANSFERS
+from cleansheet.clock import run_time
+from cleansheet.football import MATCHES, PLAYERS, TRANSFERS
 from cleansheet.functions.measures import total
 from cleansheet.functions.sql import date_literal, named, time_literal
 from cleansheet.functions.text import composed, name_key
@@ -19,7 +20,7 @@ from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 
 
-def expired_contracts(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def expired_contracts(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """List the players behind the expired-contracts warning, with their team and how long ago the contract ended.
 
     A contract has expired if it ends strictly before ``as_of``. Players of unknown teams are listed too,
@@ -27,14 +28,14 @@ def expired_contracts(spark: SparkSession, source: Source, as_of: datetime = REP
     """
     extract = Extract(spark, source)
     players = extract.cleaning(as_of).after_rules(PLAYERS)
-    expired = players.kept().where(f"contract_until < {time_literal(as_of)}")
+    expired = players.kept().where(f"contract_until < {time_literal(run_time(as_of))}")
     return lookup(expired, extract.teams.select("team_id", "team_name"), "team_id", skew_of=players.raw).selectExpr(
         "player_id",
         "player_name",
         "team_id",
         "team_name",
         "contract_until",
-        f"datediff({date_literal(as_of)}, CAST(contract_until AS DATE)) AS days_expired",
+        f"datediff({date_literal(run_time(as_of))}, CAST(contract_until AS DATE)) AS days_expired",
     )
 
 
@@ -123,7 +124,7 @@ def score_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def transfer_chain_breaks(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def transfer_chain_breaks(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Find careers that don't join up.
 
     An ``origin`` break is a move from a team that the previous move didn't lead to. A ``current`` break
@@ -131,7 +132,7 @@ def transfer_chain_breaks(spark: SparkSession, source: Source, as_of: datetime =
     """
     extract = Extract(spark, source)
     raw = extract.raw(TRANSFERS)
-    moves = extract.moves.where(f"player_id IS NOT NULL AND transfer_date <= {date_literal(as_of)}")
+    moves = extract.moves.where(f"player_id IS NOT NULL AND transfer_date <= {date_literal(run_time(as_of))}")
     chained = in_order(
         moves.select("player_id", *TRANSFER_ORDER, "from_team_id", "to_team_id"),
         ["player_id"],

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import REPORTING_TIME, TRANSFERS
+from cleansheet.clock import run_time
+from cleansheet.football import TRANSFERS
 from cleansheet.functions.measures import totals
 from cleansheet.functions.sql import date_literal, named
 from cleansheet.operators.ordered import following, in_order, position
@@ -51,7 +52,7 @@ def player_country_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def player_team_spells(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def player_team_spells(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Turn the transfer history into each player's consecutive spells at teams. The last one runs to ``as_of``.
 
     Each dated transfer starts a spell, and the player's next one ends it. Moves on one day go by their
@@ -72,7 +73,7 @@ def player_team_spells(spark: SparkSession, source: Source, as_of: datetime = RE
         "to_team_id AS team_id",
         "transfer_date AS joined_on",
         "left_on",
-        f"greatest(datediff(coalesce(left_on, {date_literal(as_of)}), transfer_date), 0) AS spell_days",
+        f"greatest(datediff(coalesce(left_on, {date_literal(run_time(as_of))}), transfer_date), 0) AS spell_days",
     )
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import REPORTING_TIME
+from cleansheet.clock import run_time
 from cleansheet.functions.dates import SEASON_FIRST_MONTH, season_of
 from cleansheet.functions.measures import CAPPED_RED_CARDS, is_hat_trick, is_prime_age, per_match, total, totals
 from cleansheet.functions.sql import date_literal, named, time_literal
@@ -105,7 +105,7 @@ def top_scorers_by_country(spark: SparkSession, source: Source, places: int = 10
     )
 
 
-def scouting_shortlist(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def scouting_shortlist(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Find regulars in their prime whose contracts end within a year, ranked among all regulars of their position.
 
     Regulars have played more than 300 minutes, and the prime is the ages from 25 to 30.
@@ -114,7 +114,7 @@ def scouting_shortlist(spark: SparkSession, source: Source, as_of: datetime = RE
         One row per such player. ``contributions`` are goals plus assists, and decide the
         ``position_rank``.
     """
-    now = time_literal(as_of)
+    now = time_literal(run_time(as_of))
     is_available = f"contract_until >= {now} AND contract_until < {now} + INTERVAL 1 YEAR"
     candidates = regulars(Extract(spark, source)).selectExpr(
         "player_id",
@@ -124,7 +124,7 @@ def scouting_shortlist(spark: SparkSession, source: Source, as_of: datetime = RE
         "minutes_played",
         "goals + assists AS contributions",
         f"{per_match('goals + assists', 'minutes_played')} AS contributions_per_90",
-        f"{is_prime_age('date_of_birth', date_literal(as_of))} AND {is_available} AS is_listed",
+        f"{is_prime_age('date_of_birth', date_literal(run_time(as_of)))} AND {is_available} AS is_listed",
     )
     ranked = with_rank(stage(candidates), ["field_position"], ["contributions"], "position_rank")
     return ranked.where("is_listed").drop("is_listed")

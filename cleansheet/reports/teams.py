@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import MATCHES, PRIME_AGE_FROM, PRIME_AGE_TO, REPORTING_TIME
+from cleansheet.clock import run_time
+from cleansheet.football import MATCHES, PRIME_AGE_FROM, PRIME_AGE_TO
 from cleansheet.functions.dates import calendar_age, season_of
 from cleansheet.functions.measures import is_hat_trick, is_prime_age, is_regular, total, totals
 from cleansheet.functions.sql import date_literal, named, time_literal
@@ -28,7 +29,7 @@ POINTS_PER_DRAW = 1
 RECENT_RESULTS = 5
 
 
-def squad_summary(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def squad_summary(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Summarise each team's current squad: size, prime-age players, regulars, expired contracts, goals and value.
 
     Goals and minutes are those of the players' whole careers. Teams without players are listed with
@@ -37,9 +38,9 @@ def squad_summary(spark: SparkSession, source: Source, as_of: datetime = REPORTI
     extract = Extract(spark, source)
     counts = {
         "squad_size": "count(*)",
-        "aged_25_to_30": f"count_if({is_prime_age('date_of_birth', date_literal(as_of))})",
+        "aged_25_to_30": f"count_if({is_prime_age('date_of_birth', date_literal(run_time(as_of)))})",
         "regulars": f"count_if({is_regular('minutes_played')})",
-        "expired_contracts": f"count_if(contract_until < {time_literal(as_of)})",
+        "expired_contracts": f"count_if(contract_until < {time_literal(run_time(as_of))})",
         "total_goals": total("goals"),
     }
     squads = (
@@ -50,7 +51,7 @@ def squad_summary(spark: SparkSession, source: Source, as_of: datetime = REPORTI
     return extract.teams.select("team_id", "team_name").join(squads, "team_id", "left").fillna(0, list(counts))
 
 
-def country_age_rollup(spark: SparkSession, source: Source, as_of: datetime = REPORTING_TIME) -> DataFrame:
+def country_age_rollup(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Report players, goals and minutes by country and age band, with country subtotals and a grand total.
 
     The country is that of the current team, so players of unknown teams are left out.
@@ -59,7 +60,7 @@ def country_age_rollup(spark: SparkSession, source: Source, as_of: datetime = RE
         Rows of three kinds, which ``grain`` tells apart. Each kind adds up to the same totals.
     """
     extract = Extract(spark, source)
-    age = calendar_age("date_of_birth", date_literal(as_of))
+    age = calendar_age("date_of_birth", date_literal(run_time(as_of)))
     age_band = f"""CASE WHEN date_of_birth IS NULL THEN 'unknown'
                         WHEN {age} < {PRIME_AGE_FROM} THEN 'under_{PRIME_AGE_FROM}'
                         WHEN {age} > {PRIME_AGE_TO} THEN 'over_{PRIME_AGE_TO}'

@@ -31,6 +31,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     single-machine session without that setting gets a temporary folder. A cluster must name a shared
     one, because its executors cannot see each other's disks.
     """
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -41,7 +45,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = TemporaryFolder(spark, f"{root}/cleansheet-{purpose}-{uuid.uuid4().hex}")
     if scope := _SCRATCH_SCOPE.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -58,10 +62,27 @@ def stage(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors, is computed only once however often it is used, and
     tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+class Iteration:
+    """Stages the steps of an iteration, keeping only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`stage`. The frame that the call before returned can no longer be read."""
+        earlier, self._latest = self._latest, _new_folder(rows.sparkSession, "step")
+        staged = _write_and_read(rows, self._latest.path)
+        if earlier:
+            earlier.remove()
+        return staged
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -21,8 +21,16 @@ from cleansheet.runtime import scratch_folder
 
 _ROWS_PER_STATEMENT = 5_000
 
-# A trial database has one writer, for whom large pages and whole-table locks are twice as fast.
-_TRIAL_SETTINGS = {"derby.storage.pageSize": "32768", "derby.storage.rowLocking": "false"}
+# The class of SQLSTATE codes for a violated constraint.
+_CONSTRAINT_VIOLATION = "23"
+
+# Large pages make a trial database faster. A task that meets another's lock waits until that one has committed.
+_TRIAL_SETTINGS = {"derby.storage.pageSize": "32768", "derby.locks.waitTimeout": "-1"}
+_TRIAL_CONNECTIONS = 4
+
+
+class StillReferenced(OSError):
+    """A table cannot be emptied while other tables refer to its rows."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,7 @@ class Dialect:
     Attributes:
         generated_id: The type of a column that the database numbers.
         timestamp: The type of a wall-clock time.
+        current_year: An expression for the year at the time of reading.
         allow_ids: A statement that lets a connection write its own values to ``{column}``, the identity
             column of ``{table}``, if one is needed.
         forbid_ids: The statement that undoes it.
@@ -39,18 +48,22 @@ class Dialect:
 
     generated_id: str = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
     timestamp: str = "TIMESTAMP"
+    current_year: str = "EXTRACT(YEAR FROM CURRENT_DATE)"
     allow_ids: str | None = None
     forbid_ids: str | None = None
 
     @staticmethod
     def of(url: str) -> Dialect:
         """The dialect of the database at a JDBC address."""
-        return SQL_SERVER if url.startswith("jdbc:sqlserver:") else Dialect()
+        return {"sqlserver": SQL_SERVER, "derby": DERBY}.get(url.removeprefix("jdbc:").partition(":")[0], Dialect())
 
 
+DERBY = Dialect(current_year="YEAR(CURRENT_DATE)")
+
 SQL_SERVER = Dialect(
     generated_id="BIGINT IDENTITY",
     timestamp="DATETIME2",
+    current_year="YEAR(CURRENT_TIMESTAMP)",
     allow_ids="SET IDENTITY_INSERT {table} ON",
     forbid_ids="SET IDENTITY_INSERT {table} OFF",
 )
@@ -111,6 +124,13 @@ class Database:
         except Py4JJavaError:
             return False
 
+    def read(self, table: str, split_by: str) -> DataFrame:
+        """A table's rows, which several tasks read by ranges of the integer column ``split_by``."""
+        (column,) = self.quoted(split_by)
+        low, high = self.numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+        options = {"fetchsize": str(_ROWS_PER_STATEMENT), **self.properties}
+        return self.spark.read.jdbc(self.url, table, split_by, low, high, self.connections, properties=options)
+
     def create_table(self, table: str, like: DataFrame) -> None:
         """Create an empty table with the columns of ``like``, unless it exists."""
         like.limit(0).write.jdbc(self.url, table, "ignore", dict(self.properties))
@@ -138,11 +158,20 @@ class Database:
         return rows.selectExpr(*bound)
 
     def empty(self, table: str) -> None:
-        """Remove all rows and keep the definition. Tables that foreign keys point to cannot be truncated."""
-        try:
+        """Remove all rows and keep the definition. Tables that foreign keys point to cannot be truncated.
+
+        Raises:
+            StillReferenced: If the database enforces a reference to one of the rows. None is removed then.
+        """
+        with suppress(Py4JJavaError):
             self.execute(f"TRUNCATE TABLE {table}")
-        except Py4JJavaError:
+            return
+        try:
             self.execute(f"DELETE FROM {table}")
+        except Py4JJavaError as error:
+            if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATION):
+                raise StillReferenced(f"{table}: {error.java_exception.getMessage()}") from error
+            raise
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Add ``rows``, keeping their own values in an identity column too."""
@@ -221,6 +250,6 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     # The settings take effect when the next connection starts the database again.
     shut_down()
     try:
-        yield Database(spark, url, connections=1)
+        yield Database(spark, url, connections=_TRIAL_CONNECTIONS, dialect=DERBY)
     finally:
         shut_down()

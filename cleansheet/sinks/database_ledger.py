@@ -10,14 +10,17 @@ from pyspark.sql import Row
 from cleansheet.sinks.database import Database
 from cleansheet.sinks.ledger import LEDGER
 
+RECORDED_RUNS = "DataQualityRuns"
+"""The runs whose findings the ledger holds. They are listed apart, so that an existing ledger needs no new column."""
+
 # The ledger's text columns, with their widths. Readers of existing databases know them by these names.
 _TEXT_COLUMNS = {"TableName": 50, "ErrorType": 100, "ErrorDescription": 500}
 
 
-def record_findings(database: Database, findings: Sequence[Row], as_of: datetime) -> None:
+def record_findings(database: Database, findings: Sequence[Row], run_id: str, as_of: datetime) -> None:
     """Append one run's few findings in their order, all or none, creating the ledger if it is absent.
 
-    A run is known by its time, to the second. If the ledger has entries of that time, nothing is added.
+    A run that has been recorded before adds nothing.
     """
     if not database.has(LEDGER):
         columns = [
@@ -26,15 +29,21 @@ def record_findings(database: Database, findings: Sequence[Row], as_of: datetime
             f"ErrorDateTime {database.dialect.timestamp}",
         ]
         database.execute(f"CREATE TABLE {LEDGER} ({', '.join(columns)})")
+    if not database.has(RECORDED_RUNS):
+        database.execute(f"CREATE TABLE {RECORDED_RUNS} (RunID VARCHAR(200) PRIMARY KEY)")
 
-    # JDBC translates this form of a timestamp for every database.
-    run_time = f"{{ts '{as_of:%Y-%m-%d %H:%M:%S}'}}"
-    (recorded,) = database.numbers(f"SELECT COUNT(*) FROM {LEDGER} WHERE ErrorDateTime = {run_time}")
+    (recorded,) = database.numbers(f"SELECT COUNT(*) FROM {RECORDED_RUNS} WHERE RunID = {_text(run_id)}")
     if not recorded:
-        database.execute(*(_insert(finding, run_time) for finding in findings))
+        entries = (_insert(finding, as_of) for finding in findings)
+        database.execute(f"INSERT INTO {RECORDED_RUNS} VALUES ({_text(run_id)})", *entries)
+
+
+def _insert(finding: Row, as_of: datetime) -> str:
+    values = ", ".join(_text(finding[name]) for name in ("table_name", "error_type", "error_description"))
+    # JDBC translates this form of a timestamp for every database.
+    moment = f"{{ts '{as_of:%Y-%m-%d %H:%M:%S}'}}"
+    return f"INSERT INTO {LEDGER} ({', '.join(_TEXT_COLUMNS)}, ErrorDateTime) VALUES ({values}, {moment})"
 
 
-def _insert(finding: Row, run_time: str) -> str:
-    texts = (finding[name].replace("'", "''") for name in ("table_name", "error_type", "error_description"))
-    values = ", ".join(f"'{text}'" for text in texts)
-    return f"INSERT INTO {LEDGER} ({', '.join(_TEXT_COLUMNS)}, ErrorDateTime) VALUES ({values}, {run_time})"
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"

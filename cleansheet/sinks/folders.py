@@ -21,6 +21,9 @@ from cleansheet.sinks.target import Target
 
 _MARKER = "_PUBLISHED"
 
+EXTENDED_TABLE = "The rows of the last full load and those added since. The next full load replaces this view."
+"""The comment of the only kind of view that a table may take the place of."""
+
 
 class ReconciliationError(RuntimeError):
     """What was read back differs from what was written."""
@@ -108,20 +111,30 @@ class NumberedFolders:
         """Declare an external table unless the catalog has it with these columns. Tells whether it did.
 
         Raises:
-            FileExistsError: If the name belongs to a view, or to a table whose files the catalog owns.
+            FileExistsError: If the name belongs to someone else's view, or to a table whose files the catalog owns.
         """
         name = self._target.catalog_name(self.name)
-        if self._spark.catalog.tableExists(name):
-            if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{name} exists and is not an external table")
-            if self._spark.table(name).schema.simpleString() == schema.simpleString():
+        if kind := self._declared_as():
+            if kind == "TABLE" and self._spark.table(name).schema.simpleString() == schema.simpleString():
                 return False
-            self._spark.sql(f"DROP TABLE {name}")
+            self._spark.sql(f"DROP {kind} {name}")
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         columns = schema.toNullable().toDDL()
         self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {text_literal(path)}")
         return True
 
+    def _declared_as(self) -> str | None:
+        """Whether the catalog has the name as a ``TABLE`` or ``VIEW``. Raises unless that entry is safe to drop."""
+        name = self._target.catalog_name(self.name)
+        if not self._spark.catalog.tableExists(name):
+            return None
+        entry = self._spark.catalog.getTable(name)
+        if entry.tableType == "VIEW" and entry.description == EXTENDED_TABLE:
+            return "VIEW"
+        if entry.tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} exists and is not an external table")
+        return "TABLE"
+
     def _add_partitions(self, folders: Mapping[str, str]) -> None:
         """Give the catalog the partitions that it lacks. ``folders`` has each one's path by its values, as SQL."""
         clauses = " ".join(f"PARTITION ({values}) LOCATION {text_literal(path)}" for values, path in folders.items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ class Journal(NumberedFolders):
         """Whether ``batch`` has been published."""
         return batch in self.published()
 
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of the batches from ``first`` to ``last``, or of all batches."""
-        return self._read(self._paths(first, last))
+    def read(self, batches: Container[int] | None = None) -> DataFrame:
+        """The rows of some batches, or of all."""
+        return self._read(self._paths(batches))
 
     def draft(self, rows: DataFrame, batch: int) -> Draft:
         """Write a batch and check that as many rows can be read back, without showing it."""
@@ -41,12 +41,21 @@ class Journal(NumberedFolders):
         self.register()
 
     def register(self) -> None:
-        """Give the catalog any batch that it lacks."""
-        newest = self._newest()
-        if self._registered != newest:
-            self._declare(self._schema_of(newest), self._folder.path, [BATCH, *self._partition_by])
-            self._add_partitions(self._partitions())
-        self._registered = newest
+        """Give the catalog the batches that it lacks. That is only the newest, unless a job died in between."""
+        published, declared = self.published(), self._target.declared_batches
+        newest = max(published)
+        if declared.get(self.name) == newest:
+            return
+        if self._declare(self._schema_of(published[newest]), self._folder.path, [BATCH, *self._partition_by]):
+            lacking = published
+        elif self.name in declared:
+            lacking = {number: path for number, path in published.items() if number > declared[self.name]}
+        else:
+            listed = self._spark.sql(f"SHOW PARTITIONS {self._target.catalog_name(self.name)}").collect()
+            present = {partition.partition("/")[0] for (partition,) in listed}
+            lacking = {number: path for number, path in published.items() if f"{BATCH}={number}" not in present}
+        self._add_partitions(self._partitions(lacking))
+        declared[self.name] = newest
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` as the next batch, or as a numbered one, which is skipped if it is already there."""
@@ -56,12 +65,11 @@ class Journal(NumberedFolders):
         else:
             self.publish(self._write(_in_batch(rows, batch), batch))
 
-    def _paths(self, first: int, last: int | None) -> list[str]:
-        published = self.published().items()
-        return [path for number, path in published if first <= number and (last is None or number <= last)]
+    def _paths(self, batches: Container[int] | None) -> list[str]:
+        return [path for number, path in self.published().items() if batches is None or number in batches]
 
-    def _partitions(self) -> dict[str, str]:
-        return {f"{BATCH} = {number}": path for number, path in self.published().items()}
+    def _partitions(self, folders: Mapping[int, str]) -> dict[str, str]:
+        return {f"{BATCH} = {number}": path for number, path in folders.items()}
 
 
 class SplitJournal(Journal):
@@ -80,13 +88,13 @@ class SplitJournal(Journal):
         super().__init__(target, name, [PART], StructType.fromDDL(f"{columns}, {BATCH} bigint, {PART} string"))
         self._parts = parts
 
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+    def read(self, batches: Container[int] | None = None) -> DataFrame:
         """The rows of all parts, with ``BATCH`` and ``PART``."""
-        return union_all(self._read_part(part, first, last).withColumn(PART, F.lit(part)) for part in self._parts)
+        return union_all(self._read_part(part, batches).withColumn(PART, F.lit(part)) for part in self._parts)
 
-    def part(self, name: str) -> DataFrame:
+    def part(self, name: str, batches: Container[int] | None = None) -> DataFrame:
         """The rows of one part. There are none before the first batch."""
-        return self._read_part(name, 0, None).drop(BATCH, PART)
+        return self._read_part(name, batches).drop(BATCH, PART)
 
     def publish(self, draft: Draft) -> None:
         """Add ``draft`` to what readers see."""
@@ -94,23 +102,27 @@ class SplitJournal(Journal):
             self._folder.make_subfolder(f"{draft.folder_name}/{PART}={part}")
         super().publish(draft)
 
-    def create_views(self) -> None:
-        """Show each part under its own name, once there is a batch. The views follow later batches."""
+    def create_views(self, latest_only: Container[str] = ()) -> None:
+        """Show each part under its own name, once there is a batch.
+
+        The views follow later batches, except those of the ``latest_only`` parts, which show just the current one.
+        """
         if not self.exists():
             return
         self.register()
         rows = f"SELECT * EXCEPT ({BATCH}, {PART}) FROM {self._target.catalog_name(self.name)}"
         for part in self._parts:
-            self._target.create_view(part, f"{rows} WHERE {PART} = {text_literal(part)}")
+            narrowed = f" AND {BATCH} = {max(self.published())}" if part in latest_only else ""
+            self._target.create_view(part, f"{rows} WHERE {PART} = {text_literal(part)}{narrowed}")
 
-    def _read_part(self, part: str, first: int, last: int | None) -> DataFrame:
-        paths = [f"{path}/{PART}={part}" for path in self._paths(first, last)]
+    def _read_part(self, part: str, batches: Container[int] | None) -> DataFrame:
+        paths = [f"{path}/{PART}={part}" for path in self._paths(batches)]
         return self._read(paths) if paths else small_frame(self._spark, [], self._schema)
 
-    def _partitions(self) -> dict[str, str]:
+    def _partitions(self, folders: Mapping[int, str]) -> dict[str, str]:
         return {
             f"{batch}, {PART} = {text_literal(part)}": f"{path}/{PART}={part}"
-            for batch, path in super()._partitions().items()
+            for batch, path in super()._partitions(folders).items()
             for part in self._parts
         }
 

@@ -37,14 +37,22 @@ class KeyedTable:
         """Whether ``batch`` has been stored."""
         return self._changes.has_batch(batch)
 
-    def read(self, as_of_batch: int | None = None) -> DataFrame:
-        """The current rows, or those that an earlier batch left."""
-        last = max(self._changes.published()) if as_of_batch is None else as_of_batch
-        first = last - last % self.FULL_EVERY
-        changes = self._changes.read(first, last)
-        latest = changes if first == last else keep_last(changes, self._keys, BATCH)
+    def read(self, as_of_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that an earlier batch left.
+
+        Given ``only`` some distinct keys, the stored changes are narrowed to those before anything is regrouped.
+        """
+        batches = self._batches(as_of_batch)
+        changes = self._changes.read(batches)
+        if only is not None:
+            changes = changes.join(only, self._keys, "left_semi")
+        latest = changes if len(batches) == 1 else keep_last(changes, self._keys, BATCH)
         return latest.where(f"NOT {_REMOVED}").drop(_REMOVED, BATCH)
 
+    def versions(self, as_of_batch: int) -> DataFrame:
+        """The rows that a batch left, among some that they replaced. Unlike :meth:`read`, this takes no shuffle."""
+        return self._changes.read(self._batches(as_of_batch)).where(f"NOT {_REMOVED}").drop(_REMOVED, BATCH)
+
     def upsert(self, rows: DataFrame, batch: int, remove_if: str = "false") -> None:
         """Store one row per changed key. A batch that is already stored changes nothing.
 
@@ -66,13 +74,17 @@ class KeyedTable:
         last = max(self._changes.published())
         latest = ", ".join(
             quoted(column) if column in self._keys else f"max_by({quoted(column)}, {BATCH}) AS {quoted(column)}"
-            for column in self._changes.read(last).drop(_REMOVED, BATCH).columns
+            for column in self._changes.read([last]).drop(_REMOVED, BATCH).columns
         )
         self._target.create_view(
             self._name,
             f"""SELECT {latest}
                 FROM {self._target.catalog_name(self._changes.name)}
-                WHERE {BATCH} >= {last - last % self.FULL_EVERY}
+                WHERE {BATCH} >= {self._batches(last).start}
                 GROUP BY {", ".join(self._keys)}
                 HAVING NOT max_by({_REMOVED}, {BATCH})""",
         )
+
+    def _batches(self, last: int | None) -> range:
+        last = max(self._changes.published()) if last is None else last
+        return range(last - last % self.FULL_EVERY, last + 1)

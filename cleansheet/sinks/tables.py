@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cleansheet.files import Folder
-from cleansheet.functions.sql import text_literal
-from cleansheet.sinks.folders import Draft, NumberedFolders
+from cleansheet.functions.sql import quoted, text_literal
+from cleansheet.sinks.folders import EXTENDED_TABLE, Draft, NumberedFolders
 from cleansheet.sinks.target import Target
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,6 +47,17 @@ class Table(NumberedFolders):
         self.publish(draft)
         return draft.rows
 
+    def extend_with(self, query: str) -> None:
+        """Show SQL clients the rows of ``query`` after the stored ones, if any, until the table is next replaced."""
+        if self._declared_as() == "TABLE":
+            self._spark.sql(f"DROP TABLE {self._target.catalog_name(self.name)}")
+        if self.exists():
+            offered = self._spark.sql(query).columns
+            columns = ", ".join(quoted(column) if column in offered else "NULL" for column in self.read().columns)
+            query = f"SELECT * FROM parquet.{quoted(self._newest())} UNION ALL SELECT {columns} FROM ({query})"
+        self._target.create_view(self.name, query, EXTENDED_TABLE)
+        self._registered = None
+
     def superseded(self) -> list[str]:
         """The folders of earlier contents, which a retention policy may remove."""
         return list(self.published().values())[:-1]
@@ -64,6 +75,10 @@ class PartitionedTable(NumberedFolders):
         self.register()
         return self._target.read(self.name)
 
+    def values(self) -> set[str | None]:
+        """The values, as text, for which there is a partition."""
+        return set(self._folders_by_value())
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. The files of the others are not touched.
 
@@ -84,10 +99,16 @@ class PartitionedTable(NumberedFolders):
                     self._spark.sql(f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION {text_literal(path)}")
         self._registered = newest
 
-    def _partitions(self) -> dict[str, str]:
-        partitions = {}
+    def _folders_by_value(self) -> dict[str | None, str]:
+        folders = {}
         for folder in self.published().values():
             for path in Folder(self._spark, folder).find(f"{self._column}=*"):
                 value = unquote(path.rpartition("=")[2])
-                partitions[f"{self._column} = {'NULL' if value == _NULL_PARTITION else text_literal(value)}"] = path
-        return partitions
+                folders[None if value == _NULL_PARTITION else value] = path
+        return folders
+
+    def _partitions(self) -> dict[str, str]:
+        return {
+            f"{self._column} = {'NULL' if value is None else text_literal(value)}": path
+            for value, path in self._folders_by_value().items()
+        }

@@ -28,6 +28,8 @@ class Target:
         self._database = database or f"cleansheet_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
         # A written folder never changes, so its schema needs to be read at most once.
         self.known_schemas: dict[str, StructType] = {}
+        # The highest batch of each journal that the catalog is known to have.
+        self.declared_batches: dict[str, int] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, target: Destination) -> Target:
@@ -44,9 +46,10 @@ class Target:
         """The name by which SQL refers to one of the target's tables or views."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
-    def create_view(self, name: str, query: str) -> None:
+    def create_view(self, name: str, query: str, comment: str | None = None) -> None:
         """Create or replace a view. It is evaluated when read, so it follows later loads."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
+        described = f"COMMENT {text_literal(comment)}" if comment else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} {described} AS {query}")
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view through the catalog, as a SQL client would."""

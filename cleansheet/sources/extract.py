@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import MATCHES, PLAYERS, REPORTING_TIME, STATS, TABLES, TEAMS, TRANSFERS
+from cleansheet.clock import run_time
+from cleansheet.files import Folder
+from cleansheet.football import MATCHES, PLAYERS, STATS, TABLES, TEAMS, TRANSFERS
 from cleansheet.functions.sql import time_literal
 from cleansheet.operators.columns import conform, normalise
 from cleansheet.operators.dedup import keep_first
@@ -59,14 +63,19 @@ class Extract:
         """The distinct non-null ids of a table."""
         return self.raw(spec).select(spec.id).dropna().distinct()
 
-    def cleaning(self, as_of: datetime = REPORTING_TIME) -> Cleaning:
+    def run_id(self, job: str, as_of: datetime) -> str:
+        """Name a run by its job, its time and the tables read so far. Only a retry repeats all three."""
+        versions = [(name, _version(rows)) for name, rows in sorted(self._delivered.items())]
+        return f"{job}@{as_of.isoformat()}#{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"
+
+    def cleaning(self, as_of: datetime | None = None) -> Cleaning:
         """The rules and reference checks of a load at ``as_of``."""
-        return Cleaning(TABLES, self.raw, time_literal(as_of))
+        return Cleaning(TABLES, self.raw, time_literal(run_time(as_of)))
 
-    def checked_tables(self, as_of: datetime = REPORTING_TIME, cascade: bool = False) -> list[CheckedTable]:
+    def checked_tables(self, as_of: datetime | None = None, cascade: bool = False) -> list[CheckedTable]:
         """All five tables in load order, with the verdict of a load at ``as_of`` on each row."""
-        raw = self.raw_tables()
-        return Cleaning(TABLES, lambda spec: raw[spec.name], time_literal(as_of)).tables(cascade)
+        self.raw_tables()
+        return self.cleaning(as_of).tables(cascade)
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -112,3 +121,15 @@ class Extract:
         identified = self.raw(spec).where(f"{spec.id} IS NOT NULL")
         declared = identified.selectExpr(ROW_NO, *(field.name for field in spec.fields))
         return keep_first(normalise(declared, spec), [spec.id], ROW_NO)
+
+
+def _version(rows: DataFrame) -> object:
+    """What tells a table from its other deliveries without reading it: its files, or else its plan.
+
+    The first file's length and time show a table that was written anew under the same names.
+    """
+    files = sorted(rows.inputFiles())
+    if not files:
+        return rows.semanticHash()
+    folder, _, name = unquote(files[0]).rpartition("/")
+    return files, Folder(rows.sparkSession, folder).stamp(name)

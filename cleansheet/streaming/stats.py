@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cleansheet.football import MATCHES, PLAYERS, STATS
 from cleansheet.functions.measures import flag, is_hat_trick, is_regular, mean_to_hundredths, total, totals
 from cleansheet.functions.sql import named
-from cleansheet.operators.dedup import unseen
 from cleansheet.operators.rules import apply_rules, check_references, is_broken, violates
 from cleansheet.operators.skew import lookup
 from cleansheet.runtime import stage, union_all
 from cleansheet.sinks.journals import PART, SplitJournal
+from cleansheet.sinks.tables import Table
 from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract
 from cleansheet.streaming.runner import catch_up, keep_current, stream_table
@@ -26,22 +26,27 @@ PLAYER_TOTALS = "PlayerTotals"
 MATCH_CHECK = "MatchCheck"
 ARRIVED_MATCHES = "ArrivedMatches"
 RELEASED_STATS = "ReleasedPlayerStats"
-EARLY_STATS = "EarlyPlayerStats"
+WAITING_STATS = "WaitingPlayerStats"
 MATCHLESS_STATS = "MatchlessPlayerStats"
 
 
 def stream_clean_stats(spark: SparkSession, source: str, target: Destination = None) -> DataFrame:
-    """Repair and check stats rows as they arrive, appending good ones to a table and the rest to a quarantine.
+    """Repair and check stats rows as they arrive, appending good ones to PlayerStats and the rest to a quarantine.
 
-    Rows get the same rules as in a full load, against the source's players and matches as they are when
-    the job starts.
+    Rows get the checks of a full load, against the source's players and matches as they are when the job starts.
+    The stream has a declared schema, so a column that a file lacks is null, assists too.
+
+    ``PlayerStats``, and through it the player view, shows the rows of the target's last full load and those
+    streamed since. The next full load replaces both.
 
     Returns:
         Per outcome, the stored rows, how many were repaired, and their goals and red cards.
     """
     target = Target.of(spark, target)
-    columns = f"{STATS.raw_schema}, was_repaired boolean, outcome string"
+    columns = f"{STATS.raw_schema}, was_repaired boolean, outcome string, load_no int"
     tables = SplitJournal(target, CHECKED_STATS, columns, [STREAMED_STATS, QUARANTINED_STATS])
+    loaded = Table(target, STATS.name)
+    load_no = loaded.next_number()
     cleaning = Extract(spark, source).cleaning()
     parent_ids = {spec.name: cleaning.after_rules(spec).ids for spec in (PLAYERS, MATCHES)}
 
@@ -53,6 +58,7 @@ def stream_clean_stats(spark: SparkSession, source: str, target: Destination = N
                  WHEN {no_player} THEN 'invalid_player'
                  WHEN {no_match} THEN 'invalid_match'
                  ELSE 'loaded' END AS outcome""",
+        f"{load_no} AS load_no",
         f"if({no_player} OR {no_match}, '{QUARANTINED_STATS}', '{STREAMED_STATS}') AS {PART}",
     )
 
@@ -61,7 +67,10 @@ def stream_clean_stats(spark: SparkSession, source: str, target: Destination = N
         tables.append(checked.marked.selectExpr(*checked.repaired_columns, *verdicts), batch)
 
     catch_up(_stats_stream(spark, source), target, CHECKED_STATS, store)
-    tables.create_views()
+    if tables.exists():
+        tables.create_views()
+        declared = ", ".join(field.name for field in STATS.fields)
+        loaded.extend_with(f"SELECT {declared} FROM {target.catalog_name(STREAMED_STATS)} WHERE load_no = {load_no}")
     measures = named(stat_rows="count(*)", repaired_rows="count_if(was_repaired)", **totals("goals", "red_cards"))
     return tables.read().groupBy("outcome").agg(*measures)
 
@@ -94,48 +103,48 @@ def stream_late_matches(spark: SparkSession, source: str, target: Destination =
     """Hold stats rows until their match arrives, however late, instead of discarding them as orphans.
 
     A join of the two streams would keep every stats row in its state for ever, all rows of a match in
-    one task. Here only the ids of arrived matches and the rows that came before their match are kept,
-    in tables that are never rewritten. A match id is new only once, and that releases its early rows.
+    one task. Here only the ids of arrived matches and the rows that are still waiting are kept. A batch scans
+    those ids once, and hands on the rows that it cannot release either. No released row is ever read again.
 
     Returns:
         Per match id in the stats, whether its rows are released, waiting or rejected, with their count and goals.
     """
     target = Target.of(spark, target)
-    parts = [ARRIVED_MATCHES, RELEASED_STATS, EARLY_STATS, MATCHLESS_STATS]
+    parts = [ARRIVED_MATCHES, RELEASED_STATS, WAITING_STATS, MATCHLESS_STATS]
     tables = SplitJournal(target, MATCH_CHECK, STATS.raw_schema, parts)
 
     stats = _stats_stream(spark, source).selectExpr("*", "false AS is_match")
     matches = stream_table(spark, source, MATCHES.source, MATCHES.raw_schema).selectExpr("match_id", "true AS is_match")
     arrivals = union_all([stats, matches.where("match_id IS NOT NULL")], allow_missing=True)
-    catch_up(arrivals, target, MATCH_CHECK, lambda rows, batch: tables.append(_route_by_match(rows, tables), batch))
-    tables.create_views()
-
-    def per_match(part: str, status: str) -> DataFrame:
-        measures = named(status=f"'{status}'", stat_rows="count(*)", goals=total("goals"))
-        return tables.part(part).groupBy("match_id").agg(*measures)
-
-    waiting = unseen(per_match(EARLY_STATS, "waiting"), tables.part(ARRIVED_MATCHES), ["match_id"])
-    return union_all([per_match(RELEASED_STATS, "released"), waiting, per_match(MATCHLESS_STATS, "rejected")])
+    catch_up(arrivals, target, MATCH_CHECK, lambda rows, batch: tables.append(_route(rows, tables, batch), batch))
+    tables.create_views(latest_only=[WAITING_STATS])
+
+    outcomes = {
+        "released": tables.part(RELEASED_STATS),
+        "waiting": tables.part(WAITING_STATS, [tables.next_number() - 1]),
+        "rejected": tables.part(MATCHLESS_STATS),
+    }
+    return union_all(
+        rows.groupBy("match_id").agg(*named(status=f"'{status}'", stat_rows="count(*)", goals=total("goals")))
+        for status, rows in outcomes.items()
+    )
 
 
-def _route_by_match(arrivals: DataFrame, tables: SplitJournal) -> DataFrame:
-    """What a batch adds to each part of ``tables``: its new match ids, its stats, and the early rows that it frees."""
-    stats = arrivals.where("NOT is_match").drop("is_match")
-    match_ids = arrivals.where("is_match").select("match_id").distinct()
-    earlier_ids = tables.part(ARRIVED_MATCHES).select("match_id")
-    new_ids = stage(unseen(match_ids, earlier_ids, ["match_id"]))
-    known_ids = new_ids.union(earlier_ids.join(stats.select("match_id").distinct(), "match_id", "left_semi"))
+def _route(arrivals: DataFrame, tables: SplitJournal, batch: int) -> DataFrame:
+    """What a batch adds to each part of ``tables``: its new match ids, and its own and the waiting stats rows."""
+    stats = arrivals.where("NOT is_match").drop("is_match").unionByName(tables.part(WAITING_STATS, [batch - 1]))
+    mentions = stats.selectExpr("match_id", "false AS is_match").union(arrivals.select("match_id", "is_match"))
+    ids = stage(mentions.dropna().groupBy("match_id").agg(*named(arrives="bool_or(is_match)")))
+    earlier = tables.part(ARRIVED_MATCHES, range(batch)).join(ids, "match_id", "left_semi")
+    ids = ids.join(earlier.selectExpr("match_id", "true AS was_known"), "match_id", "left")
+    known = stage(ids.where("arrives OR was_known").selectExpr("match_id", "was_known IS NULL AS is_new"))
 
     part = f"""CASE WHEN match_id IS NULL THEN '{MATCHLESS_STATS}'
-                    WHEN has_arrived THEN '{RELEASED_STATS}'
-                    ELSE '{EARLY_STATS}' END AS {PART}"""
-    checked = lookup(stats, known_ids.selectExpr("match_id", "true AS has_arrived"), "match_id")
-    additions = [
-        checked.selectExpr(*stats.columns, part),
-        new_ids.withColumn(PART, F.lit(ARRIVED_MATCHES)),
-        lookup(tables.part(EARLY_STATS), new_ids, "match_id", "left_semi").withColumn(PART, F.lit(RELEASED_STATS)),
-    ]
-    return union_all(additions, allow_missing=True)
+                    WHEN is_new IS NULL THEN '{WAITING_STATS}'
+                    ELSE '{RELEASED_STATS}' END AS {PART}"""
+    checked = lookup(stats, known, "match_id").selectExpr(*stats.columns, part)
+    new_ids = known.where("is_new").select("match_id", F.lit(ARRIVED_MATCHES).alias(PART))
+    return union_all([checked, new_ids], allow_missing=True)
 
 
 def _stats_stream(spark: SparkSession, source: str) -> DataFrame:

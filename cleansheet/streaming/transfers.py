@@ -55,12 +55,7 @@ def stream_first_arrivals(
         moves = _as_arrivals(changes, teams, countries)
         arrivals.upsert(moves, batch, remove_if="player_id IS NULL")
 
-        concerned = arrivals.read(batch)
-        if batch > 0:
-            displaced = arrivals.read(batch - 1).join(changes, "transfer_id", "left_semi")
-            players = moves.select("player_id").union(displaced.select("player_id")).dropna().distinct()
-            # A player who has no arrival left still gets a row, which takes them out of the table.
-            concerned = union_all([lookup(concerned, players, "player_id", "left_semi"), players], allow_missing=True)
+        concerned = _arrivals_of_affected_players(arrivals, moves, batch) if batch else arrivals.read(batch)
         firsts.upsert(concerned.groupBy("player_id").agg(*named(**dates)), batch, remove_if=has_no_date)
 
     standing = _standing_rows(spark, source, ["player_id", "from_team_id", "to_team_id", "transfer_date"])
@@ -71,6 +66,20 @@ def stream_first_arrivals(
     return firsts.read()
 
 
+def _arrivals_of_affected_players(arrivals: KeyedTable, moves: DataFrame, batch: int) -> DataFrame:
+    """The current arrivals of the players whom a batch's ``moves`` give or cost one.
+
+    The stored table is only scanned. It is narrowed to the transfers that matter before any row is shuffled.
+    """
+    moves = stage(moves.select("transfer_id", "player_id"))
+    displaced = arrivals.read(batch - 1, only=moves.select("transfer_id"))
+    players = stage(moves.select("player_id").union(displaced.select("player_id")).dropna().distinct())
+    ever_theirs = lookup(arrivals.versions(batch), players, "player_id", "left_semi").select("transfer_id").distinct()
+    theirs = lookup(arrivals.read(batch, only=stage(ever_theirs)), players, "player_id", "left_semi")
+    # A player who has no arrival left still gets a row, which takes them out of the table.
+    return union_all([theirs, players], allow_missing=True)
+
+
 def _as_arrivals(transfers: DataFrame, teams: DataFrame, countries: Sequence[Country]) -> DataFrame:
     """Each transfer with its destination's ``country``. Its player is null unless it is an arrival in ``countries``."""
     origins = teams.selectExpr("team_id AS from_team_id", "true AS has_origin")

@@ -7,12 +7,21 @@ from pathlib import Path
 
 import pytest
 
+from cleansheet.clock import RUN_TIME_VARIABLE
 from cleansheet.operators.skew import MIN_HOT_ROWS_SETTING
 from cleansheet.session import build_session
-from tests.support.extracts import hostile_tables, small_league, write_tables
+from tests.support.extracts import REPORTING_TIME, hostile_tables, small_league, write_tables
 from tests.support.frames import settings
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_time():
+    """Run all jobs at the moment that the test data describe."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, REPORTING_TIME.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
 
 
+def assert_table(result: DataFrame, types: str, *rows: tuple) -> None:
+    """A result has these rows and column types. ``bigint*3`` stands for three bigint columns."""
+    runs = (word.partition("*") for word in types.split())
+    assert [kind for _, kind in result.dtypes] == [kind for kind, _, times in runs for _ in range(int(times or 1))]
+    assert_same_rows(result, rows)
+
+
 def assert_matches_sql(result: DataFrame, name: str, source: str | Path) -> None:
     """A job's result has the columns and rows of the DuckDB statement called ``name``."""
     expected = _connect(source).sql(duckdb_queries()[name])
@@ -35,6 +44,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many of the planned shuffles carry ``column``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(f"{column}#" in carried for carried in re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change session settings for a while."""

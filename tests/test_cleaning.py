@@ -22,7 +22,7 @@ from cleansheet.runtime import small_frame
 from cleansheet.sources.extract import Extract, read_table
 from cleansheet.specs import Field, Finding, Reference, TableSpec, cap
 from tests.support.extracts import small_league, write_tables
-from tests.support.frames import assert_same_rows, physical_plan
+from tests.support.frames import assert_same_rows, physical_plan, settings, shuffles_of
 
 
 def test_findings_have_their_fixed_order_and_wording(spark, league):
@@ -191,3 +191,20 @@ def test_means_take_exact_halves_away_from_zero(spark):
 
 def test_negative_playing_time_is_truncated_towards_zero(spark):
     assert spark.range(-100, -99).selectExpr(matches_and_minutes("id")).first()[0] == "-1 match -10 min"
+
+
+def test_stats_are_not_shuffled_for_large_parents_while_few_keys_are_broken(spark, tmp_path):
+    ids = spark.range(40_000).selectExpr("id AS row_no", "xxhash64(id) AS id")
+    tables = {
+        "players": ids.selectExpr("row_no", "id AS player_id", "1L AS team_id", "'' AS contract_until"),
+        "team_matches": ids.selectExpr("row_no", "id AS match_id", "1L AS home_team_id", "2L AS away_team_id"),
+        "player_stats": ids.selectExpr("if(row_no < 7, NULL, id) AS player_id", "id AS match_id", "0 AS red_cards"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        kept = Extract(spark, str(tmp_path)).cleaning().table(STATS).kept()
+
+        assert shuffles_of(kept, "red_cards") == 0
+        assert kept.count() == 39_993

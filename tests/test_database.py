@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
-from cleansheet.football import REPORTING_TIME, TABLES
+from cleansheet.clock import RUN_TIME_VARIABLE
+from cleansheet.football import TABLES
 from cleansheet.plans.database_load import database_etl_run, load_database_tables
 from cleansheet.plans.findings import quality_findings
+from cleansheet.plans.loading import RUN_LOG
 from cleansheet.plans.player_view import PLAYER_VIEW, preview_player_view
 from cleansheet.sinks.database import Database, Dialect, trial_database
 from cleansheet.sinks.ledger import LEDGER
-from tests.support.extracts import small_league, write_tables
+from tests.support.extracts import REPORTING_TIME, small_league, write_tables
 from tests.support.frames import assert_matches_sql, assert_same_rows
 
 _SQL_TYPES = {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
+_NO_FOREIGN_KEYS = [
+    f"ALTER TABLE {spec.name} DROP CONSTRAINT {spec.name}_{column}"
+    for spec in TABLES
+    for column in spec.reference_columns
+]
 
 
 @pytest.fixture
@@ -78,19 +85,20 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_again(spark, database, lea
     assert doubled and (report[3].actual_rows, report[3].status) == (11, "SUCCESS")
 
 
-def test_the_whole_run_fills_the_ledger_and_the_view(spark, database, league):
-    no_foreign_keys = [
-        f"ALTER TABLE {spec.name} DROP CONSTRAINT {spec.name}_{column}"
-        for spec in TABLES
-        for column in spec.reference_columns
-    ]
+def test_the_whole_run_fills_the_ledger_and_the_view(spark, database, league, caplog):
+    database.execute(f"CREATE VIEW {PLAYER_VIEW} AS SELECT TeamID FROM Teams")
     earlier = REPORTING_TIME - timedelta(seconds=1)
-    database_etl_run(spark, league, database, earlier, before=no_foreign_keys)
+    database_etl_run(spark, league, database, earlier, before=_NO_FOREIGN_KEYS)
     database_etl_run(spark, league, database)
 
     retry = database_etl_run(spark, league, database)
 
-    assert_matches_sql(retry, "etl_run", league)
+    counts = zip(TABLES, (5, 5, 4, 13, 5), (0, 0, 0, 2, 1))
+    assert_same_rows(retry, [(spec.name, n, n, orphans, "SUCCESS", "SUCCESS", 18, 5, 8) for spec, n, orphans in counts])
+    assert "PlayerStats.match_id: 1 rows have no parent" in caplog.text
+    logged = spark.read.jdbc(database.url, RUN_LOG)
+    assert logged.count() == 15
+    assert_matches_sql(logged.select(logged.columns[2:11]).distinct(), "etl_run", league)
     findings = [row[1:4] for row in sorted(quality_findings(spark, league).collect())]
     ledger = spark.read.jdbc(database.url, LEDGER).select("ErrorID", "TableName", "ErrorType", "ErrorDescription")
     assert_same_rows(ledger, [(number, *finding) for number, finding in enumerate(findings * 2, 1)])
@@ -99,6 +107,48 @@ def test_the_whole_run_fills_the_ledger_and_the_view(spark, database, league):
     assert view.where("PlayedOver300Min = 1 AND AgeBetween25And30 = 1").select("PlayerID").first()[0] == 10
 
 
+def test_another_extract_at_the_same_time_is_no_retry(spark, database, league, tmp_path):
+    sources = (league, write_tables(tmp_path, small_league()))
+
+    runs = [database_etl_run(spark, source, database, cascade=True) for source in sources]
+
+    assert [run.first().ledger_rows for run in runs] == [9, 18]
+
+
+def test_without_a_run_time_the_views_ages_follow_the_clock(spark, database, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    tables = small_league()
+    for player, age in zip(tables["players"], (24, 25, 30, 31, 0, 0, 0, 0)):
+        player["date_of_birth"] = date(date.today().year - age, 1, 1)
+
+    database_etl_run(spark, write_tables(tmp_path, tables), database, cascade=True)
+
+    in_their_prime = spark.read.jdbc(database.url, PLAYER_VIEW).where("AgeBetween25And30 = 1")
+    assert_same_rows(in_their_prime.select("PlayerID"), [(11,), (12,)])
+    assert database.numbers("SELECT COUNT(*) FROM sys.sysviews WHERE viewdefinition LIKE '%CURRENT_DATE%'") == [1]
+
+
+def test_a_crash_costs_only_the_table_that_was_being_filled(spark, database, league, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    load_database_tables(spark, league, database, before=_NO_FOREIGN_KEYS)
+    monkeypatch.setattr(Database, "insert", crash)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        load_database_tables(spark, league, database)
+
+    assert [database.numbers(f"SELECT COUNT(*) FROM {spec.name}")[0] for spec in TABLES] == [0, 5, 4, 13, 5]
+
+
+def test_several_tasks_write_each_table(spark, league, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(Database, "insert", lambda database, table, rows: tasks.append(rows.rdd.getNumPartitions()))
+
+    load_database_tables(spark, league)
+
+    assert tasks == [4] * 5
+
+
 def test_an_unreadable_contract_date_leaves_the_database_alone(spark, database, tmp_path):
     tables = small_league()
     tables["players"][0]["contract_until"] = "soon"

@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cleansheet.football import REPORTING_TIME, TABLES
-from cleansheet.plans.etl import RUN_LOG, etl_run, load_players, load_teams, publish_player_view
+from cleansheet.clock import RUN_TIME_VARIABLE
+from cleansheet.football import TABLES
+from cleansheet.plans.etl import cascade_cleanup, etl_run, load_players, load_teams, publish_player_view
 from cleansheet.plans.incremental import STATS_BY_SEASON, load_stats_by_season, upsert_players
+from cleansheet.plans.loading import RUN_LOG
 from cleansheet.plans.player_view import PLAYER_VIEW, preview_player_view
 from cleansheet.sinks.journals import PART, Journal, SplitJournal
 from cleansheet.sinks.keyed import KeyedTable
@@ -20,7 +24,7 @@ from cleansheet.sinks.ledger import Ledger
 from cleansheet.sinks.tables import Table
 from cleansheet.sinks.target import Target
 from cleansheet.sources.extract import read_table
-from tests.support.extracts import sheet, small_league, write_tables
+from tests.support.extracts import REPORTING_TIME, sheet, small_league, write_tables
 from tests.support.frames import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 
@@ -128,6 +132,41 @@ def test_a_later_run_logs_the_same_words_again_but_a_retry_does_not(spark, leagu
     assert target.read("Teams").count() == 5
 
 
+def test_another_extract_at_the_same_time_is_no_retry(spark, tmp_path, target):
+    def deliver(*names: str | None) -> None:
+        teams = sheet("team_id team_name country", *((number, name, "Wales") for number, name in enumerate(names)))
+        pq.write_table(pa.Table.from_pylist(teams), tmp_path / "teams.parquet")
+
+    for names in (("Bala", None), ("Barry Town", None)):
+        deliver(*names)
+        load_teams(spark, str(tmp_path), target)
+    load_teams(spark, str(tmp_path), target)
+
+    assert_same_rows(Ledger(target).read().select("error_id", "affected_rows"), [(1, 1), (2, 1)])
+
+
+def test_without_a_run_time_jobs_follow_the_clock(spark, league, target, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    started = datetime.now().replace(microsecond=0)
+
+    publish_player_view(spark, league, target)
+
+    ((logged_at,),) = Ledger(target).read().select("error_datetime").distinct().collect()
+    assert started <= logged_at <= datetime.now()
+    assert "current_date" in spark.sql(f"SHOW CREATE TABLE {target.catalog_name(PLAYER_VIEW)}").first()[0]
+
+
+@pytest.mark.parametrize("job", [publish_player_view, cascade_cleanup, upsert_players])
+def test_no_load_turns_a_date_into_null_silently(spark, tmp_path, caplog, job):
+    tables = {**small_league(), "prior_players": []}
+    tables["players"][0]["contract_until"] = "2026-02-30"
+
+    assert not job(spark, write_tables(tmp_path, tables)).isEmpty()
+
+    errors = [record.getMessage() for record in caplog.records if record.levelname == "ERROR"]
+    assert errors == ["Players has 1 unreadable dates, the first in row 1. They are loaded as null."]
+
+
 def test_an_empty_extract_loads_without_findings(spark, tmp_path, target):
     source = write_tables(tmp_path / "source", {spec.source: [] for spec in TABLES})
 
@@ -160,6 +199,26 @@ def test_a_journal_takes_each_batch_once(spark, target):
     assert_same_rows(target.read("Numbers"), journal.read())
 
 
+def test_an_append_declares_only_the_partitions_that_the_catalog_lacks(spark, target, monkeypatch):
+    add, declared = Journal._add_partitions, []
+
+    def note_and_add(journal, folders):
+        declared.append(len(folders))
+        add(journal, folders)
+
+    monkeypatch.setattr(Journal, "_add_partitions", note_and_add)
+    for _ in range(3):
+        Journal(target, "Numbers").append(spark.range(1))
+    with monkeypatch.context() as dies_before_declaring:
+        dies_before_declaring.setattr(Journal, "register", lambda journal: None)
+        Journal(target, "Numbers").append(spark.range(1))
+    for _ in range(2):
+        Journal(Target(spark, target.path), "Numbers").append(spark.range(1))
+
+    assert declared == [1, 1, 1, 2, 1]
+    assert target.read("Numbers").count() == 6
+
+
 def test_a_split_journal_feeds_all_its_parts_in_one_batch(spark, target):
     journal = SplitJournal(target, "Numbers", "id bigint", ["Even", "Odd", "Neither"])
     assert journal.read().isEmpty()
@@ -216,6 +275,19 @@ def test_reloading_the_latest_season_leaves_the_other_files_alone(spark, tmp_pat
     assert_same_rows(read, [(path.name,) for path in files(2024).keys() - latest.keys()])
 
 
+def test_seasons_that_the_table_lacks_are_added(spark, tmp_path, target):
+    matches = sheet("match_id match_date", *((year, date(year, 7, 1)) for year in (2022, 2023, 2024)))
+    source = write_tables(tmp_path / "source", {"team_matches": matches, "player_stats": sheet("match_id", (2022,))})
+    load_stats_by_season(spark, source, target)
+    write_tables(tmp_path / "source", {"player_stats": sheet("match_id", (2023,), (2024,), (404,), (None,))})
+
+    result = load_stats_by_season(spark, source, target)
+
+    assert_same_rows(result.select("season", "stat_rows"), [(2022, 1), (2023, 1), (2024, 1), (None, 2)])
+    empty = write_tables(tmp_path / "empty", {"team_matches": [], "player_stats": []})
+    assert load_stats_by_season(spark, empty).isEmpty()
+
+
 def test_merging_again_changes_nothing_and_a_failed_merge_keeps_the_table(spark, tmp_path, target):
     prior = [{"player_id": 10, "player_name": "Old"}, {"player_id": 50, "contract_until": datetime(2024, 1, 1)}]
     source = write_tables(tmp_path / "source", {"players": small_league()["players"], "prior_players": prior})

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cleansheet.crosscheck import duckdb_queries
 from cleansheet.jobs import JOBS
+from cleansheet.plans.etl import publish_player_view
 from cleansheet.plans.player_view import PLAYER_VIEW
 from cleansheet.plans.workbook_etl import REFUSED_WORKBOOKS
 from cleansheet.sinks.journals import BATCH, Journal
 from cleansheet.sinks.keyed import KeyedTable
-from cleansheet.sinks.leagues import LOADED_WORKBOOKS, LeagueTables
+from cleansheet.sinks.leagues import LOADED_WORKBOOKS, SNAPSHOTS, LeagueTables
 from cleansheet.sinks.ledger import LEDGER, Ledger
 from cleansheet.sinks.target import Target
 from cleansheet.streaming.refresh import scheduled_refresh
 from cleansheet.streaming.runner import MAX_BATCH_BYTES_SETTING
+from cleansheet.streaming.stats import WAITING_STATS, stream_clean_stats, stream_late_matches
 from tests.support import plain_workbooks as plain
-from tests.support.extracts import hostile_tables, write_tables
-from tests.support.frames import assert_matches_sql, assert_same_rows, query, settings
+from tests.support.extracts import hostile_tables, sheet, write_tables
+from tests.support.frames import assert_matches_sql, assert_same_rows, physical_plan, query, settings
 from tests.support.xlsx_files import varied_books
 
 STREAMED_TABLES = {
@@ -122,21 +126,90 @@ def test_refresh_keeps_the_newest_snapshots_and_logs_each_run_once(spark, tmp_pa
     assert set(tmp_path.glob("target/**/*.parquet")) == stored
 
 
-def test_a_quiet_league_outlives_the_batch_that_brought_it(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(LeagueTables, "KEPT_BATCHES", 1)
+def test_a_quiet_league_is_moved_only_by_a_compaction(spark, tmp_path):
     books, target = varied_books(), Target(spark, str(tmp_path / "target"))
     quiet, old, new = books[5], books[0], books[2]
-
-    for landing in ([quiet, old], [new]):
-        source = write_tables(tmp_path / "source", {"workbooks": [book.as_row() for book in landing]})
-        result = scheduled_refresh(spark, source, target)
-
     expected = [
         (book.workbook_id, *row)
         for book in (quiet, new)
         for row in query(plain.as_extract(book, tmp_path), "SELECT team_id, team_name FROM first_teams")
     ]
-    teams = target.read("Teams")
-    assert_same_rows(teams.select("workbook_id", "team_id", "team_name"), expected)
+
+    for landing in ([quiet, old], [new]):
+        source = write_tables(tmp_path / "source", {"workbooks": [book.as_row() for book in landing]})
+        result = scheduled_refresh(spark, source, target)
+
     assert result.where("table_name = 'Teams'").groupBy().sum("loaded_rows").first()[0] == len(expected)
-    assert_same_rows(target.read(LOADED_WORKBOOKS).select(BATCH), [(1,), (1,)])
+    for min_live_share, batches, superseded in ((0.01, [0, 1], 0), (0.99, [1, 2], 1)):
+        LeagueTables(target).compact(min_live_share)
+        assert_same_rows(target.read("Teams").select("workbook_id", "team_id", "team_name"), expected)
+        assert_same_rows(target.read(LOADED_WORKBOOKS).select(BATCH), zip(batches))
+        assert len(LeagueTables(target).superseded()) == superseded
+
+
+def test_twenty_deliveries_rewrite_no_quiet_league_and_readers_skip_the_replaced_ones(spark, tmp_path):
+    target = Target(spark, str(tmp_path))
+    leagues = LeagueTables(target)
+
+    for number in range(21):
+        snapshot = spark.range(number, number + 1, numPartitions=1).selectExpr(
+            "if(id = 0, 'quiet', 'busy') AS league_code", "id AS workbook_id", "localtimestamp() AS saved_at"
+        )
+        leagues.replace(snapshot, {"Teams": snapshot.selectExpr("league_code", "workbook_id", "1L AS team_id")})
+
+    assert target.read(SNAPSHOTS).where("league_code = 'quiet'").count() == 1
+    assert len(leagues.superseded()) == 19
+    for folder in leagues.superseded():
+        for file in Path(urlparse(folder).path).rglob("*.parquet"):
+            file.write_text("made unreadable for the test")
+    assert_same_rows(target.read("Teams").select("league_code", "workbook_id"), [("quiet", 0), ("busy", 20)])
+    assert leagues.row_counts().groupBy().sum("loaded_rows").first()[0] == 2
+
+
+def test_released_rows_are_never_read_again(spark, tmp_path):
+    def deliver(stats: list[int], matches: list[int]):
+        tables = {"player_stats": sheet("match_id", *zip(stats)), "team_matches": sheet("match_id", *zip(matches))}
+        return stream_late_matches(spark, write_tables(tmp_path / "source", tables), target)
+
+    target = Target(spark, str(tmp_path / "target"))
+    deliver([1, 1, 2, 3], [])
+    held_at_first = list(tmp_path.glob(f"target/*/*/*={WAITING_STATS}/*.parquet"))
+    deliver([], [1])
+    for file in held_at_first:
+        file.write_text("made unreadable for the test")
+
+    result = deliver([1], [1, 2])
+
+    assert held_at_first
+    assert_same_rows(result.drop("goals"), [(1, "released", 3), (2, "released", 1), (3, "waiting", 1)])
+    assert_same_rows(target.read(WAITING_STATS).select("match_id"), [(3,)])
+
+
+def test_a_keyed_table_is_narrowed_before_it_is_regrouped(spark):
+    table = KeyedTable(Target(spark), "Values", ["id"])
+    for batch in range(2):
+        table.upsert(spark.range(1000).selectExpr("id", f"{batch} AS value"), batch)
+
+    few = table.read(only=spark.range(2))
+
+    assert_same_rows(few, [(0, 1), (1, 1)])
+    plan = physical_plan(few)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_streamed_stats_show_in_the_player_view_until_the_next_full_load(spark, league, tmp_path):
+    def stream(goals: int) -> None:
+        write_tables(tmp_path, {"player_stats": sheet("player_id match_id goals", (10, 100, goals), (404, 100, 9))})
+        stream_clean_stats(spark, str(tmp_path), target)
+
+    def seen() -> tuple[int, int]:
+        return target.read("PlayerStats").count(), target.read(PLAYER_VIEW).where("player_id = 10").first().total_goals
+
+    target = Target(spark)
+    write_tables(tmp_path, {name: small_league()[name] for name in ("players", "team_matches")})
+    stream(goals=1)
+    assert_same_rows(target.read("PlayerStats").select("player_id", "goals"), [(10, 1)])
+    publish_player_view(spark, league, target)
+    assert seen() == (13, 4)
+    stream(goals=2)
+    assert seen() == (14, 6)
