@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cleansheet.football import MATCH_MINUTES
+from cleansheet.football import MATCH_MINUTES, STATS
 from cleansheet.functions.sql import named
 from cleansheet.operators.dedup import keep_last
+from cleansheet.operators.ordered import with_rank
 from cleansheet.operators.skew import lookup
-from cleansheet.runtime import concurrently, small_frame, stage
+from cleansheet.runtime import concurrently, stage
 from cleansheet.sources.extract import Extract, Source
 
 COUNTS = ("goals", "assists", "yellow_cards")
 MEASURES = (*COUNTS, "red_cards", "minutes_played")
 
 IMPOSSIBLE = 30
-"""The surprise of a value that cannot be right, and the most that any value gets."""
+"""The surprise of a value of -1, which cannot be right. Each further power of ten adds 1."""
 
 # A player's norm starts from this many appearances at the norm of their position.
 _PRIOR_APPEARANCES = 10
@@ -34,7 +33,7 @@ _ROW = ("stat_id", "player_id", "match_id", "field_position", *MEASURES)
 # Minus the decimal logarithm of the Poisson probability of a count, by Stirling's formula.
 _POISSON_SURPRISE = "(usual - value + value * ln(value / usual) + ln(2 * pi() * value) / 2) / ln(10)"
 _SURPRISE = f"""
-    CASE WHEN value < 0 THEN {IMPOSSIBLE}
+    CASE WHEN value < 0 THEN {IMPOSSIBLE} + log10(-double(value))
          WHEN suspect_column = 'red_cards' THEN 0
          WHEN suspect_column = 'minutes_played' THEN {_DOUBLED_MINUTES} * (value - most) / most
          ELSE if(value > usual, {_POISSON_SURPRISE}, 0) + if(value > most, {_CONTRADICTS_SCORE}, 0) END"""
@@ -54,35 +53,30 @@ def suspicious_stat_rows(spark: SparkSession, source: Source, min_surprise: floa
     """
     suspect_cells = (
         _cells_with_norms(Extract(spark, source))
-        .selectExpr("*", f"least({_SURPRISE}, {IMPOSSIBLE}) AS exact_surprise")
-        .where(f"exact_surprise >= {min_surprise}")
-        .groupBy(*_ROW, "suspect_column", *named(usual_value="round(usual, 3)", surprise="round(exact_surprise, 2)"))
+        .selectExpr("*", f"{_SURPRISE} AS surprise")
+        .where(f"surprise >= {min_surprise}")
+        .groupBy(*_ROW, "suspect_column", *named(usual_value="usual"), "surprise")
         .agg(*named(copies="count(*)"))
     )
     suspect_rows = stage(keep_last(suspect_cells, _ROW, "struct(surprise, suspect_column)"))
-    return lookup(suspect_rows, _ranks(suspect_rows), "surprise")
-
-
-def _ranks(suspects: DataFrame) -> DataFrame:
-    """The rank of each ``surprise``. It is capped and has two decimals, so there are at most a few thousand."""
-    tied = dict(sorted(suspects.groupBy("surprise").count().collect(), reverse=True))
-    ranks = zip(tied, accumulate(tied.values(), initial=1))
-    return small_frame(suspects.sparkSession, ranks, "surprise double, suspicion_rank bigint")
+    return with_rank(suspect_rows.selectExpr("*", "0 AS _all"), ["_all"], ["surprise"], "suspicion_rank").drop("_all")
 
 
 def _cells_with_norms(extract: Extract) -> DataFrame:
     """One row per non-zero ``value`` of a stats row, with what is ``usual`` there and the ``most`` that is credible."""
     stats = extract.stats
-    norms, (median_minutes, most_minutes) = concurrently(
-        stats.sparkSession, [lambda: _player_norms(extract), lambda: _usual_minutes(stats)]
+    kept, norms, (median_minutes, most_minutes) = concurrently(
+        stats.sparkSession,
+        [lambda: extract.cleaning().table(STATS).kept(), lambda: _player_norms(extract), lambda: _usual_minutes(stats)],
     )
-    scores = extract.matches.where("(home_team_id = away_team_id) IS NOT TRUE").selectExpr(
+    scores = extract.matches.selectExpr(
         "match_id", "double(if(home_score >= 0 AND away_score >= 0, greatest(home_score, away_score), NULL)) AS score"
     )
     # Most appearances are uneventful, and need not go through the joins.
     has_counts = " OR ".join(f"{count} != 0" for count in COUNTS)
-    eventful = stats.where(f"{has_counts} OR red_cards < 0 OR minutes_played NOT BETWEEN 0 AND {most_minutes}")
-    rows = lookup(lookup(eventful, scores, "match_id", "inner"), norms, "player_id", "inner", skew_of=eventful)
+    eventful = kept.where(f"{has_counts} OR red_cards < 0 OR minutes_played NOT BETWEEN 0 AND {most_minutes}")
+    scored = lookup(eventful, scores, "match_id", skew_of=stats)
+    rows = lookup(scored, norms, "player_id", null_safe=True, skew_of=stats)
 
     cells = f"""stack(5,
         'goals', goals, {_mean_of_other_rows("goals")}, score,
@@ -102,14 +96,18 @@ def _usual_minutes(stats: DataFrame) -> tuple[float, float]:
 
 
 def _player_norms(extract: Extract) -> DataFrame:
-    """One row per known player with stats: each count's sum and filled rows, and its mean in their position."""
+    """One row per player id in the stats, null too: each count's sum and filled rows, and its mean in the position.
+
+    Where the position is unknown, the mean is that of all positions.
+    """
     own = {f"{count}_sum": f"sum(greatest({count}, 0))" for count in COUNTS}
     own |= {f"{count}_rows": f"count_if({count} >= 0)" for count in COUNTS}
     positions = extract.players.select("player_id", "field_position")
-    players = stage(extract.stats.groupBy("player_id").agg(*named(**own)).join(positions, "player_id"))
+    players = stage(extract.stats.groupBy("player_id").agg(*named(**own)).join(positions, "player_id", "left"))
 
     norms = {f"{count}_norm": f"try_divide(sum({count}_sum), sum({count}_rows))" for count in COUNTS}
-    by_position = players.groupBy("field_position").agg(*named(**norms))
+    by_position = players.rollup("field_position").agg(*named(**norms, is_overall="grouping_id() != 0"))
+    by_position = by_position.where("is_overall OR field_position IS NOT NULL").drop("is_overall")
     return stage(lookup(players, by_position, "field_position", null_safe=True))
 
 

@@ -8,14 +8,16 @@ from cleansheet.functions.sql import named
 from cleansheet.operators.ordered import in_order, position, running_sum
 from cleansheet.operators.skew import lookup, never_broadcast
 from cleansheet.relations import both_sides, moves_by_day
-from cleansheet.runtime import concurrently, stage
+from cleansheet.runtime import concurrently, stage, union_all
 from cleansheet.sources.extract import Extract, Source
 
 # A person plays once a day. An id with this many rows per day on average, and in all, is a placeholder.
 _PLACEHOLDER_ROWS_PER_DAY = 2
 _PLACEHOLDER_ROWS = 20
-# A player's form is how often they played in this many of their team's match days on either side.
-_FORM_DAYS = 8
+# A match counts as entered team by team if at most this share of its home and away pairs are the other way round.
+_MOST_DISORDER = 0.2
+# Where the order of entry says nothing, rows are matched to players by this measure of their part in a match.
+_PROMINENCE = "coalesce(double(minutes_played), 0) + 30 * coalesce(double(goals), 0)"
 
 _ENTRY = ("stat_id", "player_id", "goals", "assists", "yellow_cards", "red_cards", "minutes_played")
 _FIXTURE = ("match_id", "match_date", "home_team_id", "away_team_id")
@@ -23,35 +25,40 @@ _TEAM_DAY = ["team_id", "match_date"]
 _SPELL = ("player_id", "team_id", "since", "until")
 
 
-def resolve_unknown_players(spark: SparkSession, source: Source) -> DataFrame:
+def resolve_unknown_players(spark: SparkSession, source: Source, form_days: int = 8) -> DataFrame:
     """Suggest the intended player for stats rows booked to a placeholder, a null or an unknown id.
 
-    A row belongs to the team among whose players it was entered. If that team has ``n`` such rows on a
-    match day, they stand for the ``n`` members of that day's squad who are missing from the line-up
-    though they usually play. Line-ups are entered in a habitual order, so rows and players are matched
-    in that order. Rows meet players by rank and are never compared in pairs.
+    A row belongs to the team among whose players it was entered or, if the match wasn't entered team by team, to
+    the shorter line-up. If a team has ``n`` such rows on a match day, they stand for the ``n`` members of that day's
+    squad who are missing from the line-up and played most in its ``form_days`` match days on either side. Any other
+    member is suggested if those are too few. Rows and players are matched in their habitual order of entry, or else
+    by minutes and goals. They meet by rank and are never compared in pairs.
 
     Returns:
         One row per distinct such stats row, with its ``copies`` and the ``cause``. ``team_id``,
-        ``suggested_player_id`` and ``confidence``, the share of the surrounding matches in which that
-        player appeared, are null where there is nothing to go by.
+        ``suggested_player_id`` and ``appearance_share`` are null where there is no match or nobody left to suggest.
+        The last is the share of those match days on which the player appeared, not the chance of being right.
     """
     extract = Extract(spark, source)
     fixtures = extract.fixtures.where("match_date IS NOT NULL")
-    entries, match_days = concurrently(
-        spark, [lambda: _placed_entries(extract, fixtures), lambda: stage(_match_days(fixtures))]
+    rows = lookup(extract.stats, fixtures.select(*_FIXTURE), "match_id")
+    careers, match_days = concurrently(
+        spark,
+        [lambda: stage(_careers(extract, rows.where("match_date IS NOT NULL"))), lambda: stage(_match_days(fixtures))],
     )
+    entries = _placed_entries(extract, rows, careers)
 
     unknown = entries.where("cause IS NOT NULL")
-    gaps, spells = concurrently(
+    seating = ["match_id", f"if(is_listed, 0, -({_PROMINENCE}))", *_ENTRY]
+    gaps, spells, wanted = concurrently(
         spark,
         [
-            lambda: stage(in_order(unknown, _TEAM_DAY, ["match_id", *_ENTRY], seat=position())),
-            lambda: stage(_played_spells(entries, match_days)),
+            lambda: stage(in_order(unknown, _TEAM_DAY, seating, seat=position())),
+            lambda: stage(_spells(careers, entries, match_days)),
+            lambda: stage(_days_with_gaps(entries, match_days)),
         ],
     )
-    wanted = gaps.groupBy(*_TEAM_DAY).agg(*named(wanted="count(*)")).join(match_days, _TEAM_DAY)
-    return gaps.join(_likeliest_absentees(spells, stage(wanted)), [*_TEAM_DAY, "seat"], "left").selectExpr(
+    return gaps.join(_likeliest_absentees(spells, wanted, form_days), [*_TEAM_DAY, "seat"], "left").selectExpr(
         "stat_id",
         "match_id",
         "player_id AS booked_player_id",
@@ -60,7 +67,7 @@ def resolve_unknown_players(spark: SparkSession, source: Source) -> DataFrame:
         "cause",
         "team_id",
         "suggested_player_id",
-        "confidence",
+        "appearance_share",
     )
 
 
@@ -95,10 +102,8 @@ def _careers(extract: Extract, dated_rows: DataFrame) -> DataFrame:
     )
 
 
-def _entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
+def _entries(extract: Extract, rows: DataFrame, careers: DataFrame) -> DataFrame:
     """The distinct stats rows with their match, and either their player's spell or the ``cause`` of not knowing it."""
-    rows = lookup(extract.stats, fixtures.select(*_FIXTURE), "match_id")
-    careers = stage(_careers(extract, rows.where("match_date IS NOT NULL")))
     cause = """CASE WHEN player_id IS NULL THEN 'missing_id'
                     WHEN is_placeholder IS NULL THEN 'unknown_id'
                     WHEN is_placeholder THEN 'placeholder' END"""
@@ -111,25 +116,32 @@ def _entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
     )
 
 
-def _placed_entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
+def _placed_entries(extract: Extract, rows: DataFrame, careers: DataFrame) -> DataFrame:
     """The entries, each with a ``team_id``, and identified ones with their ``slot`` from 0 to 1 in that team's listing.
 
-    The home team is listed first. So a row is a home row if more home players follow it than away
-    players precede it. Between the two listings it goes to the shorter one.
+    In a match that ``is_listed`` home team first, a row is a home row if more home players follow it than away
+    players precede it. Between the two listings, and in any other match, rows fill up the shorter line-up.
     """
-    sided = _entries(extract, fixtures).selectExpr(
+    sided = _entries(extract, rows, careers).selectExpr(
         "*", "if(team_id = home_team_id, 1, 0) AS is_home", "if(team_id = away_team_id, 1, 0) AS is_away"
     )
-    so_far = {"homes": running_sum("is_home"), "aways": running_sum("is_away")}
-    counted = stage(in_order(sided, ["match_id"], _ENTRY, skew_of=extract.stats, **so_far))
-    sizes = stage(counted.groupBy("match_id").agg(*named(all_homes="max(homes)", all_aways="max(aways)")))
-    is_home_row = "all_homes - homes > aways OR (all_homes - homes = aways AND all_homes <= all_aways)"
-    return lookup(counted, sizes, "match_id").selectExpr(
+    so_far = {"homes": "is_home", "aways": "is_away", "gaps": "int(cause IS NOT NULL)"}
+    sums = {name: running_sum(value) for name, value in so_far.items()}
+    counted = stage(in_order(sided, ["match_id"], _ENTRY, skew_of=extract.stats, **sums))
+    sizes = counted.groupBy("match_id").agg(
+        *named(**{f"all_{name}": f"max({name})" for name in so_far}),
+        *named(is_listed=f"sum(double(is_home * aways)) <= {_MOST_DISORDER}D * max(homes) * max(aways)"),
+    )
+    is_home_row = """if(is_listed AND all_homes - homes != aways,
+                        all_homes - homes > aways,
+                        if(is_listed, all_homes <= all_aways, 2 * gaps <= all_gaps + all_aways - all_homes + 1))"""
+    return lookup(counted, stage(sizes), "match_id").selectExpr(
         "match_id",
         "match_date",
         *_ENTRY,
         "copies",
         "cause",
+        "is_listed",
         f"if(cause IS NULL, team_id, if({is_home_row}, home_team_id, away_team_id)) AS team_id",
         "since",
         "until",
@@ -137,37 +149,61 @@ def _placed_entries(extract: Extract, fixtures: DataFrame) -> DataFrame:
     )
 
 
-def _played_spells(entries: DataFrame, match_days: DataFrame) -> DataFrame:
-    """Each spell in which a player appeared for its team: the match days ``played`` and their ``usual_slot``."""
-    return (
-        lookup(entries.where("slot IS NOT NULL"), match_days, _TEAM_DAY, "inner")
-        .groupBy(*_SPELL)
-        .agg(*named(played="collect_set(day_no)", usual_slot="round(avg(slot), 6)"))
-    )
+def _spells(careers: DataFrame, entries: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Every spell, with the match days ``played`` in it and the player's ``usual_slot`` and ``usual_prominence``."""
+    appearances = lookup(entries.where("slot IS NOT NULL"), match_days, _TEAM_DAY, "inner")
+    appearances = appearances.select(*_SPELL, "day_no", *named(slot="if(is_listed, slot, NULL)", part=_PROMINENCE))
+    habits = named(played="collect_set(day_no)", usual_slot="round(avg(slot), 6)", usual_prominence="avg(part)")
+    every_spell = careers.selectExpr("player_id", "inline(spells)")
+    return union_all([appearances, every_spell], allow_missing=True).groupBy(*_SPELL).agg(*habits)
 
 
-def _likeliest_absentees(spells: DataFrame, wanted: DataFrame) -> DataFrame:
-    """As many absent squad members as a team's day has ``wanted``, each with a ``seat`` in the habitual order.
+def _days_with_gaps(entries: DataFrame, match_days: DataFrame) -> DataFrame:
+    """The match days on which a team has unidentified rows: how many are ``wanted``, out of a ``line_up``."""
+    sizes = named(wanted="count(cause)", line_up="count(*)", is_listed="bool_and(is_listed)")
+    return entries.groupBy(*_TEAM_DAY).agg(*sizes).where("wanted > 0").join(match_days, _TEAM_DAY)
 
-    A player is a candidate only on the match days around those they played. So the candidates grow with
-    the appearances, and not with the size of a squad times the number of its matches.
-    """
 
-    def around(day_no: str) -> str:
-        return f"sequence({day_no} - {_FORM_DAYS}, {day_no} + {_FORM_DAYS})"
+def _likeliest_absentees(spells: DataFrame, days: DataFrame, form_days: int) -> DataFrame:
+    """As many absent squad members as a team's day has ``wanted``, each with the ``seat`` of the row they stand for.
+
+    Players in form are candidates on the match days around those they played. So the candidates grow with the
+    appearances, and not with the size of a squad times the number of its matches.
+    """
+    around = f"sequence(day_no - {form_days}, day_no + {form_days})"
+    missed = f"array_except(flatten(transform(played, day_no -> {around})), played)"
+    form = f"size(array_intersect(played, {around})) / {2 * form_days} AS form"
+    described = (*_TEAM_DAY, "wanted", "player_id", "size(played) AS experience", form)
+    described += ("coalesce(if(is_listed, usual_slot, -usual_prominence), 1) AS habit",)
 
-    missed = f"array_except(flatten(transform(played, day_no -> {around('day_no')})), played)"
-    form = f"size(array_intersect(played, {around('day_no')})) / {2 * _FORM_DAYS}"
     missed_days = never_broadcast(spells.selectExpr("*", f"explode({missed}) AS day_no"))
-    absent = stage(
-        lookup(missed_days, wanted, ["team_id", "day_no"], "inner")
-        .where(_covers("since", "until"))
-        .selectExpr(*_TEAM_DAY, "wanted", "player_id", "usual_slot", f"{form} AS form")
+    in_form = lookup(missed_days, days, ["team_id", "day_no"], "inner").where(_covers("since", "until"))
+    in_form = stage(in_form.selectExpr(*described))
+    counted = days.join(in_form.groupBy(*_TEAM_DAY).count(), _TEAM_DAY, "left")
+    reserves = _reserves(spells, stage(counted.where("coalesce(count, 0) < wanted"))).selectExpr(*described)
+
+    absent, preference = in_form.union(reserves.where("form = 0")), ["-form", "-experience", "player_id"]
+    chosen = in_order(absent, _TEAM_DAY, preference, skew_of=in_form, choice_no=position()).where("choice_no <= wanted")
+    seated = in_order(chosen, _TEAM_DAY, ["habit", "player_id"], skew_of=in_form, seat=position())
+    return seated.selectExpr(*_TEAM_DAY, "seat", "player_id AS suggested_player_id", "form AS appearance_share")
+
+
+def _reserves(spells: DataFrame, short_days: DataFrame) -> DataFrame:
+    """For days with too few players in form, the leading squad members, among whom the missing ones must be.
+
+    A squad is ranked once, by experience. The ranking is followed only until it holds a whole line-up of members
+    who belong to the team on all such days, since nobody after them could be chosen.
+    """
+    needs = short_days.groupBy("team_id").agg(
+        *named(first_day="min(match_date)", last_day="max(match_date)", depth="max(line_up)")
     )
-    chosen = in_order(absent, _TEAM_DAY, ["-form", "player_id"], choice_no=position()).where("choice_no <= wanted")
-    seated = in_order(chosen, _TEAM_DAY, ["usual_slot", "player_id"], skew_of=absent, seat=position())
-    return seated.selectExpr(*_TEAM_DAY, "seat", "player_id AS suggested_player_id", "form AS confidence")
+    members = lookup(spells, needs, "team_id", "inner")
+    stays = f"int({_covers('since', 'until', 'first_day')} AND {_covers('since', 'until', 'last_day')})"
+    order = ["-size(played)", "player_id", "since"]
+    ranked = in_order(members, ["team_id"], order, skew_of=spells, staying=running_sum(stays))
+    leading = stage(ranked.where("staying <= depth").select(*spells.columns))
+    return leading.join(short_days, "team_id").where(_covers("since", "until"))
 
 
-def _covers(since: str, until: str) -> str:
-    return f"({since} IS NULL OR {since} <= match_date) AND ({until} IS NULL OR match_date < {until})"
+def _covers(since: str, until: str, day: str = "match_date") -> str:
+    return f"({since} IS NULL OR {since} <= {day}) AND ({until} IS NULL OR {day} < {until})"

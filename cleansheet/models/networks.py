@@ -12,9 +12,6 @@ from cleansheet.relations import HAS_SCORES, both_sides, known_fixtures, known_m
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 
-# Each row of the rating matrix adds up to 2, so no rating is further off than half the largest residual.
-_RATING_RESIDUAL = 1e-8
-
 
 def league_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Recover the competitions that no column names, as groups of teams connected through matches.
@@ -56,11 +53,12 @@ def transfer_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def team_strength_ratings(spark: SparkSession, source: Source) -> DataFrame:
+def team_strength_ratings(spark: SparkSession, source: Source, tolerance: float = 0.004) -> DataFrame:
     """Rate teams by results adjusted for the strength of their opponents.
 
     These are Colley ratings: for all teams at once, ``(2 + played) * rating`` equals
-    ``1 + (won - lost) / 2`` plus the rating of the opponent in each match.
+    ``1 + (won - lost) / 2`` plus the rating of the opponent in each match. Each is proved to be within the
+    relative ``tolerance`` of the exact solution.
     """
     extract = Extract(spark, source)
     pairs = stage(
@@ -73,6 +71,6 @@ def team_strength_ratings(spark: SparkSession, source: Source) -> DataFrame:
     ratings = solve_symmetric(
         records.selectExpr("team_id AS node", "2 + played AS diagonal", "1 + (won - lost) / 2 AS target"),
         pairs.where("team_id < opponent_id").selectExpr("team_id AS a", "opponent_id AS b", "-played AS weight"),
-        _RATING_RESIDUAL,
+        tolerance,
     )
     return records.join(ratings.toDF("team_id", "rating"), "team_id")

@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-import math
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 
 from cleansheet.functions.sql import named
-from cleansheet.operators.components import connected_components
 from cleansheet.operators.skew import hot_keys, lookup, salted_join
-from cleansheet.runtime import stage
-
-# Tasks get this module's code with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ENTRIES_PER_TASK = 500_000
+from cleansheet.runtime import Iteration, stage
 
 _STEPS_PER_CHECKPOINT = 6
 _MAX_STEPS = 2_000
 
+# An error this small is accepted even where a solution is so near 0 that no relative accuracy can be proved.
+_NEGLIGIBLE_ERROR = 1e-11
+
 
 class NotConverged(RuntimeError):
     """An iteration didn't reach its accuracy. No approximate result is passed off as the solution."""
@@ -62,11 +53,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     matrix = _Matrix(stage(shares.unionByName(nodes.selectExpr("node AS row", "node AS col", "0D AS weight"))))
 
     scores, base = nodes.selectExpr("node", "1D AS score"), 1 - damping
+    steps = Iteration()
     for _ in range(_MAX_STEPS // _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = matrix.apply(scores, score=f"{base!r}D + sum(weight * score)", former=_own("score"))
         scores, state = _checkpoint(
-            scores, mean="coalesce(avg(score), 1)", drift="avg(score - former)", change="max(abs(score - former))"
+            steps,
+            scores,
+            mean="coalesce(avg(score), 1)",
+            drift="avg(score - former)",
+            change="max(abs(score - former))",
         )
         if (state["change"] or 0) <= base * tolerance / 2:
             return scores.selectExpr("node", f"score / {state['mean']!r}D AS score")
@@ -75,65 +71,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     raise NotConverged(f"PageRank is not within {tolerance} after {_MAX_STEPS} steps")
 
 
-def solve_symmetric(
-    nodes: DataFrame, couplings: DataFrame, tolerance: float, entries_per_task: int = ENTRIES_PER_TASK
-) -> DataFrame:
-    """Solve a sparse, symmetric, positive definite system by conjugate gradients.
+def solve_symmetric(nodes: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
+    """Solve a sparse, symmetric system whose positive diagonal outweighs the rest of each row.
 
-    Connected components are independent systems. Those that fit in a task are solved there, many at a
-    time. The others are solved across the cluster, with one shuffle per step.
+    The method is conjugate gradients in the form of Chronopoulos and Gear: each step is one join and one
+    aggregation, for a graph of any size. No solution is further off than the largest residual divided by the least
+    margin by which a diagonal entry outweighs its row. Iteration stops when that bound proves ``tolerance``.
 
     Args:
         nodes: One row per ``node``, with its ``diagonal`` entry and its right-hand side ``target``.
         couplings: ``a``, ``b`` and ``weight``: one row per pair of mirrored entries off the diagonal.
-        tolerance: The largest residual of any equation.
-        entries_per_task: The size up to which a component is solved in one task.
+        tolerance: The largest relative error of any solution.
 
     Returns:
         Each ``node`` with its ``solution``.
     """
     entries = nodes.selectExpr("node AS row", "node AS col", "double(diagonal) AS weight", "double(target) AS target")
     mirrored = couplings.selectExpr("stack(2, a, b, b, a) AS (row, col)", "double(weight) AS weight", "0D AS target")
-    groups = stage(connected_components(couplings.select("a", "b")).selectExpr("node AS row", "group_id"))
-    entries = stage(
-        lookup(entries.unionByName(mirrored), groups, "row").selectExpr(
-            "row", "col", "weight", "target", "coalesce(group_id, row) AS system"
-        )
-    )
-    sizes = entries.groupBy("system").agg(*named(entries="count(*)"))
-    total, largest = sizes.selectExpr("coalesce(sum(entries), 0)", "coalesce(max(entries), 0)").first()
-    bundles = math.ceil(total / entries_per_task)
-    if largest <= entries_per_task:
-        return _solve_in_tasks(entries, tolerance, bundles)
-
-    large = sizes.where(f"entries > {entries_per_task}").select("system")
-    small = _solve_in_tasks(lookup(entries, large, "system", "left_anti"), tolerance, bundles)
-    return small.unionByName(_solve_across_tasks(stage(lookup(entries, large, "system", "left_semi")), tolerance))
-
-
-def _solve_in_tasks(entries: DataFrame, tolerance: float, bundles: int) -> DataFrame:
-    def solve(bundle: pa.Table) -> pa.Table:
-        nodes, row = np.unique(bundle["row"].to_numpy(), return_inverse=True)
-        col, weight = np.searchsorted(nodes, bundle["col"].to_numpy()), bundle["weight"].to_numpy()
-        diagonal = np.bincount(row, weight * (row == col))
-        residual = np.bincount(row, bundle["target"].to_numpy())
-        solution, direction, former_size = np.zeros(len(nodes)), np.zeros(len(nodes)), 1.0
-        while np.abs(residual).max() > tolerance:
-            size = residual @ (residual / diagonal)
-            direction = residual / diagonal + size / former_size * direction
-            image = np.bincount(row, weight * direction[col])
-            stride = size / (direction @ image)
-            solution, residual, former_size = solution + stride * direction, residual - stride * image, size
-        return pa.table({"node": nodes, "solution": solution})
-
-    bundles = max(bundles, entries.sparkSession.sparkContext.defaultParallelism)
-    bundled = entries.selectExpr("*", f"pmod(xxhash64(system), {bundles}) AS bundle")
-    return bundled.groupBy("bundle").applyInArrow(solve, "node bigint, solution double")
-
-
-def _solve_across_tasks(entries: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients in the form of Chronopoulos and Gear, which needs one reduction per step."""
-    matrix = _Matrix(entries)
+    entries = stage(entries.unionByName(mirrored))
+    margins = entries.groupBy("row").agg(*named(margin="sum(if(row = col, weight, -abs(weight)))"))
+    margin = margins.selectExpr("coalesce(min(margin), 1)").first()[0]
+    if margin <= 0:
+        raise ValueError("Every diagonal entry must outweigh the rest of its row.")
+
+    matrix, steps = _Matrix(entries), Iteration()
     state = entries.where("row = col").selectExpr(
         "row AS node", "weight AS diagonal", "0D AS solution", "target AS residual", "0D AS direction", "0D AS image"
     )
@@ -141,12 +102,14 @@ def _solve_across_tasks(entries: DataFrame, tolerance: float) -> DataFrame:
     for _ in range(_MAX_STEPS):
         carried = {column: _own(column) for column in state.columns if column != "node"}
         state, sums = _checkpoint(
+            steps,
             matrix.apply(state, product="sum(weight * residual / diagonal)", **carried),
             size="sum(residual * residual / diagonal)",
             curvature="sum(product * residual / diagonal)",
-            largest="max(abs(residual))",
+            error=f"coalesce(max(abs(residual)), 0) / {margin!r}D",
+            smallest="coalesce(min(abs(solution)), 0)",
         )
-        if sums["largest"] <= tolerance:
+        if sums["error"] <= max(tolerance * (sums["smallest"] - sums["error"]), _NEGLIGIBLE_ERROR):
             return state.select("node", "solution")
         keep = sums["size"] / former_size if former_size else 0.0
         stride = sums["size"] / (sums["curvature"] - (keep * sums["size"] / stride if stride else 0.0))
@@ -160,7 +123,7 @@ def _solve_across_tasks(entries: DataFrame, tolerance: float) -> DataFrame:
             f"{direction} AS direction",
             f"{image} AS image",
         )
-    raise NotConverged(f"The residual is above {tolerance} after {_MAX_STEPS} steps")
+    raise NotConverged(f"The solution is not within {tolerance} after {_MAX_STEPS} steps")
 
 
 def _own(column: str) -> str:
@@ -168,7 +131,7 @@ def _own(column: str) -> str:
     return f"max(if(row = col, {column}, NULL))"
 
 
-def _checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def _checkpoint(steps: Iteration, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Cut the lineage in shared storage, and aggregate the rows in the same pass."""
     observation = Observation()
-    return stage(rows.observe(observation, *named(**aggregates))), observation.get
+    return steps.stage(rows.observe(observation, *named(**aggregates))), observation.get

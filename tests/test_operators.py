@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -33,7 +35,7 @@ from cleansheet.operators.ordered import (
 )
 from cleansheet.operators.profile import profile_columns
 from cleansheet.operators.skew import hot_keys, lookup
-from cleansheet.runtime import concurrently, scratch_folder, scratch_scope, small_frame, stage
+from cleansheet.runtime import Iteration, concurrently, scratch_folder, scratch_scope, small_frame, stage
 from tests.support import graphs
 from tests.support.frames import assert_same_rows, physical_plan, settings
 
@@ -177,7 +179,7 @@ def test_links_connect_exactly_the_texts_within_one_edit(spark):
     assert graphs.components(range(len(texts)), links) == expected
 
 
-def test_large_and_small_systems_are_solved_alike(spark):
+def test_separate_systems_are_solved_together(spark):
     couplings = [(a, b, -1.0) for a, b in [*pairwise(range(5)), (0, 2), (6, 7)]]
     matrix = graphs.link_counts(range(9), [(a, b) for a, b, _ in couplings])
     matrix = np.diag(2 + (matrix + matrix.T).sum(axis=1)) - matrix - matrix.T
@@ -187,13 +189,21 @@ def test_large_and_small_systems_are_solved_alike(spark):
         small_frame(spark, nodes, "node bigint, diagonal double, target double"),
         small_frame(spark, couplings, "a bigint, b bigint, weight double"),
         tolerance=1e-9,
-        entries_per_task=5,
     )
 
     exact = np.linalg.solve(matrix, [target for _, _, target in nodes])
     assert [row.solution for row in solved.orderBy("node").collect()] == pytest.approx(exact, abs=1e-8)
 
 
+def test_an_iteration_keeps_only_its_latest_step_on_disk(spark):
+    steps = Iteration()
+    first = steps.stage(spark.range(3))
+    second = steps.stage(first.selectExpr("id + 1 AS id"))
+
+    assert_same_rows(second, [(1,), (2,), (3,)])
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles())
+
+
 def test_neighbours_among_heaps_outliers_and_tiny_groups(spark, as_if_large):
     rng = np.random.default_rng(3)
     cloud = np.vstack([rng.exponential(0.2, (1500, 3)), np.zeros((800, 3)), rng.normal(0, 1e6, (10, 3))])
