@@ -143,7 +143,8 @@ def corpus_totals(blocks: DataFrame, tally: Tally, n_keys: int, passes: int = 1)
 
 def with_totals(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     """Add to each block a field that :func:`totals_of` can read."""
-    gathered = answers.groupBy("block").agg(F.expr("sort_array(collect_list(struct(shard, totals))).totals").alias(name))
+    in_key_order = F.expr("sort_array(collect_list(struct(shard, totals))).totals")
+    gathered = answers.groupBy("block").agg(in_key_order.alias(name))
     return never_broadcast(blocks).join(never_broadcast(gathered), "block", "left")
 
 

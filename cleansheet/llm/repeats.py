@@ -133,7 +133,8 @@ def _repeats_by_suffix(blocks: DataFrame, min_bytes: int, max_heads: int) -> Dat
     )
     by_head = stems.withColumn("head", F.xxhash64(F.substring("stem", 1, min_bytes))).groupBy("head")
     shorter = spool(by_head.applyInArrow(scan_stems, f"stem_key string, shorter {_REPEATS}"))
-    finished = lookup(at_edges, shorter, "stem_key").selectExpr("block", "places", "concat(repeats, shorter) AS repeats")
+    finished = lookup(at_edges, shorter, "stem_key")
+    finished = finished.selectExpr("block", "places", "concat(repeats, shorter) AS repeats")
     return finished.union(scanned.where("stem IS NULL").select(*finished.columns)).where("size(repeats) > 0")
 
 

@@ -48,7 +48,9 @@ _CANDIDATE_BLOCK = (
     "block bigint, rows array<struct<doc_id: bigint, place: bigint, start: bigint, length: bigint, before: int>>, "
     "text binary, n_windows bigint"
 )
-_SUFFIXES = "suffix binary, before int, block bigint, places array<struct<doc_id: bigint, start: bigint, place: bigint>>"
+_SUFFIXES = (
+    "suffix binary, before int, block bigint, places array<struct<doc_id: bigint, start: bigint, place: bigint>>"
+)
 
 
 def text_blocks(documents: DataFrame, window: int) -> DataFrame:
@@ -82,7 +84,8 @@ def head_suffixes(blocks: DataFrame, window: int, max_heads: int) -> DataFrame:
         n_windows = candidates.selectExpr("coalesce(sum(n_windows), 0)").first()[0]
         # No pass shuffles more than the corpus weighs, however much of it is repeated.
         passes = max(1, math.ceil(10 * n_windows / max(n_bytes, _BLOCK_BYTES)))
-        states = corpus_totals(candidates, Tally(partial(_windows, window), np.uint16, _merge_states), n_windows, passes)
+        tally = Tally(partial(_windows, window), np.uint16, _merge_states)
+        states = corpus_totals(candidates, tally, n_windows, passes)
         select = partial(_suffixes, window, max_heads)
         return keep(map_blocks(with_totals(candidates, states, "states"), select, _SUFFIXES))
 

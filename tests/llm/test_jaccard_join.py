@@ -75,7 +75,7 @@ def test_groups_equal_brute_force_when_everything_is_split(spark, as_if_large, m
 def test_the_query_handles_odd_long_and_borderline_texts(spark, tmp_path):
     rng = random.Random(13)
     long = prose(rng, 200_000)
-    on_the_limit = [" ".join(map(word, range(first, first + n + 3))) for first, n in ((0, 20), (0, 17), (50, 20), (50, 16))]
+    on_the_limit = [" ".join(map(word, numbers)) for numbers in (range(23), range(20), range(50, 73), range(50, 69))]
     texts = [*ODD_TEXTS, None, "", "a b c", "a b b c", *on_the_limit, long, edited(rng, long, 50), *_families(rng)]
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
 

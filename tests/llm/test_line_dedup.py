@@ -44,7 +44,7 @@ def test_repeated_lines_equal_brute_force(spark, as_if_large, max_edits):
     found = repeated_lines(corpus(spark, texts), max_edits)
 
     assert sum(row[2] for row in expected) > 50
-    assert_same_rows(found.selectExpr("doc_id", "line_no", "distance > 0", "earlier_doc_id", "earlier_line_no"), expected)
+    assert_same_rows(found.drop("doc_key").withColumn("distance", found.distance > 0), expected)
 
 
 def test_texts_lose_just_their_repeated_lines(spark, tmp_path):

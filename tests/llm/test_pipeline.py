@@ -25,8 +25,8 @@ def test_only_clean_text_reaches_the_sequences(spark, tmp_path):
     clean = [prose(rng, 100) for _ in range(20)]
     junk = [prose(rng, 100).replace(" ", " | ") for _ in range(10)]
     item, footer, own = prose(rng, 30), prose(rng, 12), [prose(rng, 100) for _ in range(2)]
-    planted = [f"{own[0]}\n{footer}", f"{own[1]}\n{footer}!", clean[0], f"{clean[1]} and more", f"{prose(rng, 70)} {item}"]
-    texts = [*clean, *junk, *planted, None, ""]
+    planted = [f"{own[0]}\n{footer}", f"{own[1]}\n{footer}!", clean[0], f"{clean[1]} and more"]
+    texts = [*clean, *junk, *planted, f"{prose(rng, 70)} {item}", None, ""]
     corpus(spark, [*texts, clean[2]], [*range(len(texts)), 2]).write.parquet(str(tmp_path / "documents.parquet"))
     _write_side_tables(spark, tmp_path, [(number, int(number < 20)) for number in range(28)], [(0, item)])
 

@@ -27,7 +27,8 @@ def _plain_counts(text: str | None) -> tuple:
 
 def test_counts_and_fixed_rules_equal_plain_counting(spark, tmp_path):
     rng = random.Random(2)
-    noise = ("".join(rng.choices(["a ", "A ", "é#", "b\n", "\n", "\r\n", "| "], k=rng.randrange(80))) for _ in range(300))
+    fragments = ["a ", "A ", "é#", "b\n", "\n", "\r\n", "| "]
+    noise = ("".join(rng.choices(fragments, k=rng.randrange(80))) for _ in range(300))
     on_the_limit = [f"a b c d e {prose(rng, n_words)} a b c d e" for n_words in (39, 40)]
     texts = [*ODD_TEXTS, *noise, *on_the_limit, prose(rng, 9), prose(rng, 10), prose(rng, 600_000, vocabulary=20)]
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -58,7 +59,8 @@ def test_a_planted_list_is_recovered_from_noisy_labels(spark):
 def test_learned_rules_are_accurate_on_labels_they_have_not_seen(spark, samples):
     documents, labels = (read_table(spark, str(samples / "sf0.01"), name) for name in ("documents", "labels"))
     judged = judge_quality(documents, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    learned, fixed = judged.selectExpr("avg(int(kept = (quality = 1)))", "avg(int(base_failed = (quality = 0)))").first()
+    accuracies = judged.selectExpr("avg(int(kept = (quality = 1)))", "avg(int(base_failed = (quality = 0)))")
+    learned, fixed = accuracies.first()
     assert learned >= 0.93 and learned > fixed
 
 

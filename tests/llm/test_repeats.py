@@ -88,5 +88,6 @@ def test_the_report_on_long_periodic_borderline_and_odd_texts(spark, tmp_path):
 
 
 def test_corpora_without_repeats_or_rows(spark):
-    assert [row[1:] for row in by_id(remove_repeats(corpus(spark, [None, "short"])))] == [(0, [], b""), (5, [], b"short")]
+    cleaned = by_id(remove_repeats(corpus(spark, [None, "short"])))
+    assert [row[1:] for row in cleaned] == [(0, [], b""), (5, [], b"short")]
     assert remove_repeats(corpus(spark, [])).collect() == []
