@@ -58,8 +58,9 @@ def learn_decision_list(
 ) -> DecisionList:
     """Learn rules that pick out the examples whose ``target`` is true.
 
-    Rules are added, and the examples they cover set aside, until the next rule is no better than chance.
-    Ties go to the earlier feature and the shorter rule, so the result doesn't depend on partitioning.
+    Rules are added, and the examples they cover set aside, until the next rule is no better than chance. A rule is
+    grown from each feature in turn, and the one that gets the most right per threshold is taken, which keeps rules
+    short. Ties go to the earlier feature and the shorter rule, so the result doesn't depend on partitioning.
 
     Args:
         examples: Labelled rows. Those with a null feature or target are left out, and no rows give no rules.
@@ -76,8 +77,13 @@ def learn_decision_list(
     is_pruning = np.arange(len(wanted)) % 3 == 2
 
     rules, uncovered = [], np.ones(len(wanted), bool)
-    while rule := _grow(values, wanted, uncovered & ~is_pruning, max_conditions):
-        rule = _prune(rule, values, wanted, uncovered & is_pruning)
+    while True:
+        growing = uncovered & ~is_pruning
+        grown = (_grow(cut, values, wanted, growing, max_conditions) for cut in _useful_cuts(values, wanted, growing))
+        pruned = [_prune(rule, values, wanted, uncovered & is_pruning) for rule in grown]
+        if not pruned:
+            break
+        rule = max(pruned, key=lambda each: _net_hits(wanted[uncovered & _covers(each, values)]) / len(each))
         covered = uncovered & _covers(rule, values)
         if _net_hits(wanted[covered]) < support or _net_hits(wanted[covered & is_pruning]) < 0:
             break
@@ -92,23 +98,26 @@ def _draw(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(lot * rows.count() <= most).orderBy(lot).limit(most)
 
 
-def _grow(values: Features, wanted: np.ndarray, covered: np.ndarray, max_conditions: int) -> tuple[Threshold, ...]:
+def _grow(
+    first: Threshold, values: Features, wanted: np.ndarray, growing: np.ndarray, max_conditions: int
+) -> tuple[Threshold, ...]:
     """Add the threshold with the highest information gain until the rule covers only wanted examples."""
-    rule: tuple[Threshold, ...] = ()
-    while len(rule) < max_conditions and 0 < wanted[covered].sum() < covered.sum():
-        options = [cut for name in values for cut in _best_cuts(name, values[name][covered], wanted[covered])]
-        gain, test = max(options, key=lambda option: option[0], default=(0, None))
-        if gain <= 0:
-            break
-        rule += (test,)
-        covered = covered & test.holds(values[test.feature])
+    rule = (first,)
+    while len(rule) < max_conditions and (cuts := _useful_cuts(values, wanted, growing & _covers(rule, values))):
+        rule += (cuts[0],)
     return rule
 
 
+def _useful_cuts(values: Features, wanted: np.ndarray, covered: np.ndarray) -> list[Threshold]:
+    """Each feature's best thresholds for the covered examples, from the highest gain down."""
+    options = [cut for name in values for cut in _best_cuts(name, values[name][covered], wanted[covered])]
+    return [test for gain, test in sorted(options, key=lambda option: -option[0]) if gain > 0]
+
+
 def _best_cuts(feature: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[float, Threshold]]:
     """The best threshold in each direction, half-way between two values that occur, with its gain."""
     levels, level_of = np.unique(values, return_inverse=True)
-    if len(levels) < 2:
+    if len(levels) < 2 or not wanted.any():
         return []
     rows_below, hits_below = np.bincount(level_of).cumsum()[:-1], np.bincount(level_of, wanted).cumsum()[:-1]
     sides = {True: (len(wanted) - rows_below, wanted.sum() - hits_below), False: (rows_below, hits_below)}

@@ -28,13 +28,13 @@ _BYTE_CLASSES = np.array([[byte in members for byte in range(256)] for members i
 
 _COUNTS = (*_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_words", "n_distinct_words", "n_echoes", "n_repeat_words")
 
-# Each ratio's numerator and denominator.
+# Each ratio's numerator and denominator. Richness compares logarithms, since long texts repeat more words by nature.
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "echo_share": ("n_echoes", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "vocabulary_richness": ("log1p(n_distinct_words)", "log1p(n_words)"),
     "mean_word_length": ("word_chars", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
