@@ -8,6 +8,7 @@ after that, a set against a bounded tile of sets at a time. No link that could j
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,6 +35,8 @@ from cleansheet.llm.scratch import spool, workspace
 from cleansheet.operators.components import connected_components
 from cleansheet.operators.skew import lookup, never_broadcast
 
+_Match = tuple[int, np.ndarray, np.ndarray]
+
 _TILE_SHINGLES = 250_000
 
 _SIGNED = (
@@ -56,8 +59,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, scheme: PrefixSc
     """
     with workspace(documents.sparkSession) as keep:
         signed = _sign(documents, width, scheme)
-        sets = signed.where("size(signatures) > 0").drop("doc_id", "doc_key").dropDuplicates(["set_id"])
-        groups = connected_components(_spanning_links(spool(sets), scheme.percent))
+        groups = connected_components(_spanning_links(signed, scheme.percent))
 
         rows = signed.selectExpr("doc_id", "doc_key", "size AS n_shingles", "coalesce(set_id, doc_key) AS node")
         rows = lookup(rows, spool(groups.select("node", "group_id")), "node")
@@ -82,6 +84,31 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, scheme: PrefixSch
     return distinct.join(later.select("doc_key"), "doc_key", "left_anti").select("document.*")
 
 
+def similar_pairs(documents: DataFrame, width: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
+    """List the links behind :func:`near_duplicate_groups`, which is much cheaper if a family of near copies is large.
+
+    Documents with equal sets are represented by the lowest of their ids, and each other one is linked only to that.
+    Between representatives every link is listed.
+
+    Returns:
+        ``doc_id``, ``other_doc_id`` and their ``jaccard`` similarity, once for each pair and in no particular order.
+    """
+    with workspace(documents.sparkSession) as keep:
+        signed = _sign(documents, width, scheme)
+        candidates, members = _candidates(signed, scheme.percent)
+        members = members.withColumn("label", F.col("set_id"))
+        schema = "set_id bigint, other_set_id bigint, jaccard double"
+        links = spool(_verify(candidates, members, scheme.percent, _all_links, schema).distinct())
+
+        owned = signed.where("set_id IS NOT NULL").select("set_id", "doc_id")
+        firsts = spool(owned.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+        copies = lookup(owned.toDF("set_id", "other_doc_id"), firsts, "set_id").where("NOT doc_id <=> other_doc_id")
+        others = firsts.toDF("other_set_id", "other_doc_id")
+        links = lookup(lookup(links, firsts, "set_id"), others, "other_set_id", skew_of=links)
+        pairs = links.drop("other_set_id").unionByName(copies.withColumn("jaccard", F.lit(1.0)))
+        return keep(pairs.select("doc_id", "other_doc_id", "jaccard"))
+
+
 def _sign(documents: DataFrame, width: int, scheme: PrefixScheme) -> DataFrame:
     """Each document's set size and, if it may have a partner, its set's id, signatures and ``shared`` shingles."""
 
@@ -137,20 +164,24 @@ def _may_link(percent: int):
     return _is_enough(F.least("reach", "farthest"), F.col("size"), F.col("smallest"), percent)
 
 
-def _spanning_links(sets: DataFrame, percent: int) -> DataFrame:
+def _spanning_links(signed: DataFrame, percent: int) -> DataFrame:
     """Verified links that connect the same sets as all similar pairs do."""
+    candidates, members = _candidates(signed, percent)
+    late_links = _verify(candidates, members, percent, _new_links, "set_id bigint, label bigint")
+    return members.where("label != set_id").select("set_id", "label").union(late_links)
+
+
+def _candidates(signed: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures under which distinct sets may find a partner, and those sets with their anchors and labels."""
+    sets = spool(signed.where("size(signatures) > 0").drop("doc_id", "doc_key").dropDuplicates(["set_id"]))
     entries = never_broadcast(sets.selectExpr("set_id", "size", "typicality", "inline(signatures)"))
     buckets = entries.groupBy("signature").agg(
         *named(n="count(*)", smallest="min(size)", farthest="max(reach)", best="max((typicality, set_id))")
     )
     candidates = lookup(entries, spool(buckets.where("n > 1")), "signature", "inner").where(_may_link(percent))
     candidates = spool(candidates.select("signature", "set_id", "size", "reach", "best"))
-
-    members = _anchor(sets, candidates.groupBy("set_id").agg(F.max("best")["set_id"].alias("anchor")), percent)
-    seats = _seat(members)
-    probes = _open_questions(spool(candidates.drop("best").join(seats, "set_id")), percent)
-    late_links = _verify(members.select("set_id", "size", "shared").join(seats, "set_id"), probes, percent)
-    return members.where("label != set_id").select("set_id", "label").union(late_links)
+    anchors = candidates.groupBy("set_id").agg(F.max("best")["set_id"].alias("anchor"))
+    return candidates, _anchor(sets, anchors, percent)
 
 
 def _anchor(sets: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
@@ -191,8 +222,16 @@ def _open_questions(entries: DataFrame, percent: int) -> DataFrame:
     return spool(open_pairs.select("set_id", "size", "tile").distinct())
 
 
-def _verify(members: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
-    """Compare each probing set with its tiles. A tile with many probes is copied, so that every task is bounded."""
+def _verify(
+    candidates: DataFrame, members: DataFrame, percent: int, report: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """Compare each set with the tiles that hold its open candidates, and ``report`` what is found in each tile.
+
+    A tile that many sets probe is copied, so that every task is bounded.
+    """
+    seats = _seat(members)
+    probes = _open_questions(spool(candidates.drop("best").join(seats, "set_id")), percent)
+    members = members.select("set_id", "size", "shared").join(seats, "set_id")
     copies = probes.groupBy("tile").agg(F.ceil(F.sum("size") / _TILE_SHINGLES).alias("n_copies"))
     columns = ("tile", "label", "size", "shared")
     seated = members.join(copies, "tile").selectExpr(
@@ -203,24 +242,43 @@ def _verify(members: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
 
     def verify(rows: pa.Table) -> pa.Table:
         is_probe = rows["is_probe"].to_numpy()
-        return _verify_tile(rows.filter(~is_probe), rows.filter(is_probe), percent)
+        tile = rows.filter(~is_probe)
+        return report(tile["label"].to_numpy(), _matches(tile, rows.filter(is_probe), percent))
 
-    return seated.union(probing).groupBy("tile", "copy").applyInArrow(verify, "set_id bigint, label bigint")
+    return seated.union(probing).groupBy("tile", "copy").applyInArrow(verify, schema)
 
 
-def _verify_tile(tile: pa.Table, probes: pa.Table, percent: int) -> pa.Table:
-    """Links between the labels of similar sets, leaving out those that earlier links of this tile imply."""
+def _matches(tile: pa.Table, probes: pa.Table, percent: int) -> Iterator[_Match]:
+    """For each probe: its label, the rows of the tile that are similar to it, and how similar they are."""
     shared = tile["shared"].combine_chunks()
     shingles, which = np.unique(shared.flatten().to_numpy(), return_inverse=True)
     starts, sizes = bounds(shared.value_lengths().to_numpy())[:-1], tile["size"].to_numpy()
-    roots, links = tile["label"].to_numpy().copy(), set()
     for label, size, own in zip(probes["label"].to_pylist(), probes["size"].to_pylist(), probes["shared"]):
         own, held = own.values.to_numpy(), np.zeros(len(shingles), bool)
         held[np.searchsorted(shingles, own[contained(own, shingles)])] = True
         overlaps = np.add.reduceat(held[which], starts, dtype=np.int64)
-        reached = np.unique(roots[_is_enough(overlaps, size, sizes, percent)])
-        if len(reached):
+        rows = np.flatnonzero(_is_enough(overlaps, size, sizes, percent))
+        yield label, rows, overlaps[rows] / (size + sizes[rows] - overlaps[rows])
+
+
+def _new_links(labels: np.ndarray, matches: Iterator[_Match]) -> pa.Table:
+    """Links between the labels of similar sets, leaving out those that earlier links of this tile imply."""
+    roots, links = labels.copy(), set()
+    for label, rows, _ in matches:
+        if len(reached := np.unique(roots[rows])):
             links.update((label, root) for root in reached.tolist() if root != label)
             roots[contained(roots, reached)] = reached[0]
     ends = np.array(sorted(links), np.int64).reshape(-1, 2)
     return pa.table({"set_id": ends[:, 0], "label": ends[:, 1]})
+
+
+def _all_links(set_ids: np.ndarray, matches: Iterator[_Match]) -> pa.Table:
+    """Every similar pair of different sets, the lower id first."""
+    links = [
+        (*sorted((probe, other)), similarity)
+        for probe, rows, similarities in matches
+        for other, similarity in zip(set_ids[rows].tolist(), similarities)
+        if other != probe
+    ]
+    columns = np.array(links, [("set_id", np.int64), ("other_set_id", np.int64), ("jaccard", float)])
+    return pa.table({name: columns[name] for name in columns.dtype.names})

@@ -9,10 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cleansheet.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from cleansheet.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from cleansheet.llm.prefixes import PrefixScheme
 from cleansheet.llm.queries import near_duplicate_components
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, shingles_of, word
+from tests.support.frames import assert_same_rows
 
 
 def _brute_force(texts, width: int, percent: int) -> list[tuple[int, int, int]]:
@@ -72,6 +73,20 @@ def test_groups_equal_brute_force_when_everything_is_split(spark, as_if_large, m
     assert [row[2:5] for row in by_id(groups)] == _brute_force(texts, 5, 80)
 
 
+def test_pairs_link_copies_to_their_first_and_all_similar_first_ones_to_each_other(spark, monkeypatch):
+    monkeypatch.setattr("cleansheet.llm.jaccard_join._TILE_SHINGLES", 2000)
+    texts, firsts, expected = _families(random.Random(21)), {}, []
+    for doc_id, own in enumerate(frozenset(shingles_of(text, 5)) for text in texts):
+        similar = [other for other in firsts if 5 * len(own & other) >= 4 * len(own | other)]
+        partners = [own] if own in firsts else similar
+        expected += [(firsts[other], doc_id, len(own & other) / len(own | other)) for other in partners]
+        firsts.setdefault(own, doc_id)
+
+    pairs = similar_pairs(corpus(spark, [*texts, None, None, ""])).collect()
+
+    assert_same_rows([(*sorted(row[:2]), row.jaccard) for row in pairs], expected)
+
+
 def test_the_query_handles_odd_long_and_borderline_texts(spark, tmp_path):
     rng = random.Random(13)
     long = prose(rng, 200_000)
