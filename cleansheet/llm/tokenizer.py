@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -12,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from cleansheet.llm.arrays import bounds, flat_bytes
+from cleansheet.llm.arrays import bounds, contained, flat_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 2_000
 
 
@@ -29,15 +31,15 @@ class Encoder:
     ``path`` defaults to :data:`DEFAULT_VOCABULARY` in the folder that ``TOKENIZER_DIR`` names.
 
     A byte-level vocabulary never merges a space with the visible character before it. Texts are cut at those
-    places, and each task encodes a word only the first time it meets it, which is several times faster.
+    places, and each worker encodes a word only the first time it meets it, which is several times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         definition = file.read_text(encoding="utf-8")
-        self._definition = spark.sparkContext.broadcast(definition)
+        # A worker keeps a broadcast value from task to task, and with it what earlier tasks have added.
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._forget()
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts back to back, and the bounds of each text among them."""
@@ -48,7 +50,7 @@ class Encoder:
         cuts = _word_bounds(data, edges)
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        encoded = self._recall(words.dictionary).take(words.indices)
+        encoded = self._vocabulary.recall(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, edges)]
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,59 +61,80 @@ class Encoder:
         data, edges = flat_bytes(texts)
         begun = bounds(data >> 6 != 2)
         if self._by_word:
-            places = bounds(self._token_bytes[self.ids(texts)[0]])
+            places = bounds(self._vocabulary.token_bytes[self.ids(texts)[0]])
             return begun[places[:-1] + 1] - 1, begun[places[1:]], begun[edges]
         offsets = [np.array(each.offsets, np.int64).reshape(-1, 2) for each in self._encodings(texts)]
         starts, ends = np.concatenate([own + first for own, first in zip(offsets, begun[edges])]).T
         return starts, ends, begun[edges]
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    @property
+    def _vocabulary(self) -> _Vocabulary:
+        shared = self._shared.value
+        if "loaded" not in shared:
+            shared["loaded"] = _Vocabulary(shared["definition"])
+        return shared["loaded"]
+
+    def _encodings(self, texts: pa.Array) -> Iterator[Encoding]:
+        tokenizer = self._vocabulary.tokenizer
+        return (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
+
+
+class _Vocabulary:
+    """A loaded tokenizer, and the ids of a bounded number of words that it has encoded."""
+
+    def __init__(self, definition: str):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray:
+    def token_bytes(self) -> np.ndarray:
         """The bytes that each id stands for. A byte-level vocabulary spells each byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+        spellings = self.tokenizer.get_vocab()
+        lengths = np.zeros(max(spellings.values()) + 1, np.int32)
+        lengths[list(spellings.values())] = list(map(len, spellings))
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
             lengths[number] = len(token.content.encode())
         return lengths
 
-    def _encodings(self, texts: pa.Array):
-        return (self._tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
-
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words. Those that this task hasn't met are encoded and remembered."""
-        if len(self._known_words) > _REMEMBERED_WORDS:
-            self._forget()
-        wanted_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted]] = wanted
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
-        return self._known_ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+    def recall(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. Those that aren't remembered are encoded."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._keep_first(_REMEMBERED_WORDS // 2)
+        texts = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts))
+        order = np.argsort(hashes)
+        slots, is_known = np.searchsorted(self._hashes, hashes[order]), contained(hashes[order], self._hashes)
+        places = np.empty(len(words), np.int32)
+        known = order[is_known]
+        places[known] = self._places[slots[is_known]]
+        is_known[is_known] = pc.equal(self._words.take(places[known]), words.take(known))
+
+        new = order[~is_known]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(texts[new], flat_bytes(words.take(new))[1])])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, slots[~is_known], hashes[new])
+        self._places = np.insert(self._places, slots[~is_known], places[new])
+        return self._ids.take(places)
+
+    def _keep_first(self, count: int) -> None:
+        """Forget all but the words that came first, which are the likeliest to come again."""
+        kept = self._places < count
+        self._hashes, self._places = self._hashes[kept], self._places[kept]
+        self._words, self._ids = self._words[:count], self._ids[:count]
+
+    def _encode(self, words: np.ndarray, byte_bounds: np.ndarray) -> pa.LargeListArray:
         calls = (
-            self._tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            self.tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)[0].ids
+            for some in batched(words, _WORDS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        return pa.LargeListArray.from_arrays(np.searchsorted(bounds(self._token_bytes[ids]), flat_bytes(words)[1]), ids)
-
-    def _forget(self) -> None:
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds(self.token_bytes[ids]), byte_bounds), ids)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
