@@ -23,7 +23,7 @@ from cleansheet.streaming.refresh import scheduled_refresh
 from cleansheet.streaming.runner import MAX_BATCH_BYTES_SETTING
 from cleansheet.streaming.stats import WAITING_STATS, stream_clean_stats, stream_late_matches
 from tests.support import plain_workbooks as plain
-from tests.support.extracts import hostile_tables, sheet, write_tables
+from tests.support.extracts import hostile_tables, sheet, small_league, write_tables
 from tests.support.frames import assert_matches_sql, assert_same_rows, physical_plan, query, settings
 from tests.support.xlsx_files import varied_books
 
