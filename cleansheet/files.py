@@ -20,10 +20,10 @@ class Folder:
         matches = self._files.globStatus(self._path_of(self._root, pattern))
         return [status.getPath().toString() for status in matches or ()]
 
-    def stamp(self, name: str) -> tuple[int, int]:
-        """The length and the modification time of a file below the folder."""
-        status = self._files.getFileStatus(self._path_of(self._root, name))
-        return status.getLen(), status.getModificationTime()
+    def version(self) -> tuple[str, int, int]:
+        """The full path, length and modification time. The path may also be that of a single file."""
+        status = self._files.getFileStatus(self._root)
+        return self.path, status.getLen(), status.getModificationTime()
 
     def touch(self, name: str) -> None:
         """Create an empty file below the folder."""

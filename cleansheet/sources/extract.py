@@ -25,6 +25,14 @@ Source = str | Mapping[str, DataFrame]
 """Where a job's input is: a folder holding ``<name>.parquet``, or frames from anywhere under those names."""
 
 
+class DerivedTables(dict[str, DataFrame]):
+    """Tables that were computed from some ``origin``, by which a retry is known although they are stored anew."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], origin: object):
+        super().__init__(tables)
+        self.origin = origin
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One table of a source, as it is stored."""
     return source[name] if isinstance(source, Mapping) else spark.read.parquet(f"{source}/{name}.parquet")
@@ -65,7 +73,10 @@ class Extract:
 
     def run_id(self, job: str, as_of: datetime) -> str:
         """Name a run by its job, its time and the tables read so far. Only a retry repeats all three."""
-        versions = [(name, _version(rows)) for name, rows in sorted(self._delivered.items())]
+        if isinstance(self._source, DerivedTables):
+            versions = self._source.origin
+        else:
+            versions = [(name, _version(rows)) for name, rows in sorted(self._delivered.items())]
         return f"{job}@{as_of.isoformat()}#{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"
 
     def cleaning(self, as_of: datetime | None = None) -> Cleaning:
@@ -129,7 +140,4 @@ def _version(rows: DataFrame) -> object:
     The first file's length and time show a table that was written anew under the same names.
     """
     files = sorted(rows.inputFiles())
-    if not files:
-        return rows.semanticHash()
-    folder, _, name = unquote(files[0]).rpartition("/")
-    return files, Folder(rows.sparkSession, folder).stamp(name)
+    return (files, Folder(rows.sparkSession, unquote(files[0])).version()) if files else rows.semanticHash()

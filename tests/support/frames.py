@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleansheet.crosscheck import duckdb_queries, with_definitions
 
+# The Spark types that each DuckDB type may stand for. DuckDB widens the integers that it computes.
+_SPARK_TYPES = {
+    **{name: {name} for name in ("boolean", "date", "decimal", "double")},
+    "integer": {"int"},
+    "bigint": {"int", "bigint"},
+    "hugeint": {"bigint"},
+    "timestamp": {"timestamp_ntz"},
+    "varchar": {"string"},
+}
+
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both sides hold the same rows equally often, in any order. Doubles agree to eleven digits."""
@@ -29,9 +39,11 @@ def assert_table(result: DataFrame, types: str, *rows: tuple) -> None:
 
 
 def assert_matches_sql(result: DataFrame, name: str, source: str | Path) -> None:
-    """A job's result has the columns and rows of the DuckDB statement called ``name``."""
+    """A job's result has the columns, types and rows of the DuckDB statement called ``name``."""
     expected = _connect(source).sql(duckdb_queries()[name])
     assert result.columns == list(expected.columns)
+    for (column, kind), wanted in zip(result.dtypes, expected.types):
+        assert kind.partition("(")[0] in _SPARK_TYPES[wanted.id], f"{column} is {kind}, not {wanted}"
     assert_same_rows(result, expected.fetchall())
 
 

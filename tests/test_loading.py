@@ -18,6 +18,7 @@ from cleansheet.plans.etl import cascade_cleanup, etl_run, load_players, load_te
 from cleansheet.plans.incremental import STATS_BY_SEASON, load_stats_by_season, upsert_players
 from cleansheet.plans.loading import RUN_LOG
 from cleansheet.plans.player_view import PLAYER_VIEW, preview_player_view
+from cleansheet.runtime import stage
 from cleansheet.sinks.journals import PART, Journal, SplitJournal
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.ledger import Ledger
@@ -106,11 +107,15 @@ def test_the_view_follows_a_later_reload(spark, league, target):
 
 
 @pytest.mark.parametrize("job", [publish_player_view, preview_player_view])
-def test_spark_can_split_the_views_join_of_a_huge_squad(spark, as_if_large, league, job):
+@pytest.mark.parametrize(("crowded", "n_players"), [("players", 5000), ("player_transfers", 5)])
+def test_spark_can_split_the_views_joins_to_a_huge_team(spark, as_if_large, league, job, crowded, n_players):
+    columns = {
+        "players": ("id AS player_id", "1L AS team_id", "'' AS contract_until"),
+        "player_transfers": ("id AS transfer_id", "10 + id % 4 AS player_id", "2L AS from_team_id", "1L AS to_team_id"),
+    }
     tables = frames(spark, league)
-    tables["players"] = spark.range(0, 5000, numPartitions=4).selectExpr(
-        "id AS row_no", "id AS player_id", "1L AS team_id", "'' AS contract_until"
-    )
+    rows = spark.range(0, 5000, numPartitions=4).withColumn("transfer_date", F.expr("date_from_unix_date(int(id))"))
+    tables[crowded] = stage(rows.selectExpr("id AS row_no", "transfer_date", *columns[crowded]))
     tiny_tasks = {
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -119,7 +124,7 @@ def test_spark_can_split_the_views_join_of_a_huge_squad(spark, as_if_large, leag
     with settings(spark, tiny_tasks):
         view = job(spark, tables)
 
-        assert len(view.collect()) == 5000
+        assert len(view.collect()) == n_players
     assert "skew=true" in physical_plan(view)
 
 
