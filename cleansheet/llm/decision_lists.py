@@ -70,7 +70,7 @@ def learn_decision_list(
         max_conditions: The most thresholds in one rule.
     """
     columns = [*features, target]
-    sample = _draw(examples.dropna(subset=columns), max_examples).select(*columns).toArrow()
+    sample = draw_sample(examples.dropna(subset=columns), max_examples).select(*columns).toArrow()
     values = {name: sample[name].to_numpy().astype(float) for name in features}
     wanted = sample[target].to_numpy().astype(bool)
     support = max(_MIN_SUPPORT, _MIN_SUPPORT_SHARE * len(wanted))
@@ -92,7 +92,7 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
-def _draw(rows: DataFrame, most: int) -> DataFrame:
+def draw_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows in a random but repeatable order. Rows are thinned out before any of them move."""
     lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     return rows.where(lot * rows.count() <= most).orderBy(lot).limit(most)

@@ -9,7 +9,7 @@ is cut into equal bins, a sketch is the least hash in each, and two sets that ag
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from cleansheet.functions.sql import named
 from cleansheet.llm.arrays import bounds, contained, owners, ranges, shingle_set, word_hashes
-from cleansheet.llm.documents import DOC_KEY, TEXT_BYTES, map_texts, without
+from cleansheet.llm.documents import DOC_KEY, TEXT_BYTES, WHOLE_ROW, map_texts
 from cleansheet.llm.scratch import spool
 from cleansheet.runtime import union_all
 
@@ -74,13 +74,7 @@ def find_benchmark_items(
     Returns:
         ``doc_id``, ``doc_key``, ``item_id``, ``n_item_shingles``, ``n_shared`` and their ratio, the ``containment``.
     """
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT)", TEXT_BYTES)
-    size = items.selectExpr(f"coalesce(sum(length(text) + {_ITEM_OVERHEAD}), 1)").first()[0]
-    n_blocks, passes = math.ceil(size / search.block_bytes), []
-    for number in range(n_blocks):
-        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(_index(block, search.width))
-        passes.append(map_texts(documents, partial(_search, search, index), _MATCHES, ("doc_id", DOC_KEY)))
+    passes = (map_texts(documents, each, _MATCHES, ("doc_id", DOC_KEY)) for each in _searches(benchmark, search))
     pairs = union_all(passes).selectExpr("doc_id", "doc_key", "inline(matches)")
     return pairs.selectExpr("*", "n_shared / n_item_shingles AS containment")
 
@@ -106,8 +100,20 @@ def flag_contaminated(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    return without(documents, spool(find_benchmark_items(documents, benchmark, search).select("doc_key")))
+    """The documents that contain no benchmark item, with all their columns. Nothing is shuffled."""
+    for number, each in enumerate(_searches(benchmark, search)):
+        searched = map_texts(spool(documents) if number else documents, each, _MATCHES, [WHOLE_ROW])
+        documents = searched.where("size(matches) = 0").select("document.*")
+    return documents
+
+
+def _searches(benchmark: DataFrame, search: ContainmentSearch) -> list[Callable[[pa.Array], dict]]:
+    """For each block of the benchmark, a function that finds its items in a batch of texts."""
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT)", TEXT_BYTES)
+    size = items.selectExpr(f"coalesce(sum(length(text) + {_ITEM_OVERHEAD}), 1)").first()[0]
+    n_blocks, context = math.ceil(size / search.block_bytes), benchmark.sparkSession.sparkContext
+    blocks = (items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}") for number in range(n_blocks))
+    return [partial(_search, search, context.broadcast(_index(block.toArrow(), search.width))) for block in blocks]
 
 
 def _index(items: pa.Table, width: int) -> tuple[list, list[np.ndarray], dict[int, tuple]]:

@@ -1,4 +1,4 @@
-"""Hand documents to Python in batches of bounded size, and apply decisions about them to the full rows."""
+"""Hand documents to Python in batches of bounded size, and keep hold of their full rows meanwhile."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from cleansheet.llm.arrays import flat_bytes
 DOC_KEY = "xxhash64(doc_id, text) AS doc_key"
 """Tells documents apart even where ids are null or repeated. Rows that agree in id and text share it."""
 
+WHOLE_ROW = "struct(*) AS document"
+"""All columns as one, so that none of them can clash with an operator's own."""
+
 TEXT_BYTES = "CAST(make_valid_utf8(coalesce(text, '')) AS BINARY) AS text"
 
 _BATCH_BYTES = 2**21
@@ -62,10 +65,13 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int)
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """Each ``document`` as one struct beside its ``doc_key``, so that none of its columns can clash in a join."""
-    return documents.selectExpr("struct(*) AS document", DOC_KEY)
+    """Each ``document`` as one struct beside its ``doc_key``."""
+    return documents.selectExpr(WHOLE_ROW, DOC_KEY)
+
 
+def per_document(verdicts: DataFrame) -> DataFrame:
+    """Prepare narrow rows for a join with texts. They grow with the corpus, so they are shuffled at every size.
 
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_key`` is not in ``unwanted``, with all their columns."""
-    return keyed(documents).join(unwanted.select("doc_key"), "doc_key", "left_anti").select("document.*")
+    Hashing them spares the texts a sort.
+    """
+    return verdicts.hint("shuffle_hash")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleansheet.functions.sql import named
-from cleansheet.llm.documents import DOC_KEY, keyed
+from cleansheet.llm.documents import DOC_KEY, keyed, per_document
 from cleansheet.llm.scratch import spool, workspace
 from cleansheet.operators.skew import lookup, never_broadcast
 
@@ -77,7 +77,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     remaining = r"array_join(filter(split(document.text, '\n'), (line, i) -> coalesce(get(stays, i), true)), '\n')"
     document = F.col("document").withField("text", F.expr(f"IF(stays IS NULL, document.text, {remaining})"))
     counts = named(n_removed="coalesce(n_removed, 0L)", n_near="coalesce(n_near, 0L)")
-    return keyed(documents).join(masks, "doc_key", "left").select(document.alias("document"), *counts)
+    return keyed(documents).join(per_document(masks), "doc_key", "left").select(document.alias("document"), *counts)
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -132,7 +132,8 @@ def _suspects(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
         shared = spool(shared.where("is_shared").select("outline"))
         hashes = lookup(outlines, shared, "outline", "left_semi").select("line_hash").distinct()
         wanted = spool(firsts.join(hashes, "line_hash", "left_semi").selectExpr("earlier AS place", "earlier.doc_key"))
-        lines = never_broadcast(_lines(texts.join(wanted, "doc_key", "left_semi"))).join(wanted, "place", "left_semi")
+        lines = _lines(texts.join(per_document(wanted), "doc_key", "left_semi"))
+        lines = lines.join(per_document(wanted), "place", "left_semi")
         suspects = spool(lookup(_outlines(spool(lines), max_edits), shared, "outline", "left_semi"))
         return keep(suspects.orderBy("place").withColumn("rank", F.monotonically_increasing_id()))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleansheet.llm.arrays import chain, changes, contained, sliding, word_hashes
-from cleansheet.llm.decision_lists import DecisionList, learn_decision_list
-from cleansheet.llm.documents import DOC_KEY, map_texts, without
-from cleansheet.llm.scratch import spool, workspace
+from cleansheet.llm.decision_lists import DecisionList, draw_sample, learn_decision_list
+from cleansheet.llm.documents import WHOLE_ROW, map_texts
+from cleansheet.llm.scratch import spool
+from cleansheet.runtime import scratch_scope
 
 _REPEAT_WINDOW = 5
 
@@ -46,26 +48,30 @@ FEATURES = (*_RATIOS, "n_words")
 """The statistics that learned rules may test."""
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
+def text_statistics(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Measure every text, without a shuffle. All figures are 0 for a null or empty one.
 
     Returns:
-        For each row, repeated ones too, ``doc_id``, ``doc_key``, the :data:`FEATURES` and the counts behind them.
+        For each row, repeated ones too, the ``carry`` expressions, the :data:`FEATURES` and the counts behind them.
         ``n_dup_lines`` are the lines with a word that equal an earlier line, ``n_echoes`` the words that equal the
         word before, and ``n_repeat_words`` the words in any run of five that occurs more than once in the text.
     """
-    counted = map_texts(documents, _count_all, ", ".join(f"{name} bigint" for name in _COUNTS), ("doc_id", DOC_KEY))
+    counted = map_texts(documents, _count_all, ", ".join(f"{name} bigint" for name in _COUNTS), carry)
     return counted.selectExpr("*", *(f"{a} / greatest({b}, 1) AS {name}" for name, (a, b) in _RATIOS.items()))
 
 
-def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DecisionList:
+def learn_quality_rules(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DecisionList:
     """Learn the rules that mark poor documents, from at most ``max_examples`` labelled ones.
 
     ``labels`` has a ``doc_id`` and a ``quality`` of 0 (poor) or 1. Null labels teach nothing, and a document
     with several labels is poor if most of them say so. Without labels there are no rules.
     """
     verdicts = labels.groupBy("doc_id").agg((F.avg("quality") < 0.5).alias("is_poor"))
-    return learn_decision_list(statistics.join(verdicts, "doc_id"), FEATURES, "is_poor", max_examples)
+    with scratch_scope():
+        chosen = draw_sample(spool(verdicts.dropna()), max_examples)
+        examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        statistics = spool(text_statistics(examples, carry=("doc_id", "is_poor")))
+        return learn_decision_list(statistics, FEATURES, "is_poor", max_examples)
 
 
 def apply_quality_rules(
@@ -79,16 +85,14 @@ def apply_quality_rules(
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DataFrame:
-    """Measure the documents once, learn rules from the labelled ones, and apply them to all."""
-    statistics = spool(text_statistics(documents))
-    return apply_quality_rules(statistics, learn_quality_rules(statistics, labels, max_examples))
+    """Learn rules from the labelled documents, and give every row its statistics and its verdict."""
+    return apply_quality_rules(text_statistics(documents), learn_quality_rules(documents, labels, max_examples))
 
 
 def drop_poor_documents(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns. Null and empty texts go."""
-    with workspace(documents.sparkSession) as keep:
-        rejected = keep(judge_quality(documents, labels, max_examples).where("NOT kept").select("doc_key"))
-    return without(documents, rejected)
+    rules = learn_quality_rules(documents, labels, max_examples)
+    return apply_quality_rules(text_statistics(documents, [WHOLE_ROW]), rules).where("kept").select("document.*")
 
 
 def _count_all(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -73,3 +73,14 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_judged_by_their_texts(spark
     assert_same_rows(drop_contaminated(documents, benchmark), documents.where("doc_id = 2"))
     assert_same_rows(drop_contaminated(documents, benchmark.limit(0)), documents)
     assert flag_contaminated(corpus(spark, []), benchmark).collect() == []
+
+
+def test_the_filter_hands_on_columns_of_any_type_and_name(spark):
+    documents = corpus(spark, ["some words", None]).selectExpr(
+        "*",
+        "TIMESTAMP'2024-11-03 01:30:00' AS `seen.at`",
+        "map('scores', array(1.5BD, NULL)) AS `meta data`",
+        "named_struct('day', DATE'0001-01-01', 'raw', X'FF') AS origin",
+        "NULL AS nothing",
+    )
+    assert drop_contaminated(documents, small_frame(spark, [], _BENCHMARK)).collect() == documents.collect()
