@@ -9,6 +9,8 @@ is cut into equal bins, a sketch is the least hash in each, and two sets that ag
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,13 +31,19 @@ _MATCHES = "matches array<struct<item_id: bigint, n_item_shingles: bigint, n_sha
 # What an item costs in memory besides its text, in bytes of text.
 _ITEM_OVERHEAD = 32
 
+_ASCII_MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
+# In UTF-8: typographic spaces, dashes and quotes (U+2000 to U+203F), then the no-break space and ¡ « » ¿.
+_OTHER_MARKS = re.compile(rb"\xe2\x80[\x80-\xbf]|\xc2[\xa0\xa1\xab\xbb\xbf]")
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
     """What counts as contamination, and how hard to look for it.
 
     Attributes:
-        width: The words in a shingle. Case is ignored for A to Z.
+        width: The words in a shingle. Case is ignored for A to Z, and punctuation separates words like white space,
+            so that quotation marks or markup around a short item don't hide it.
         percent: The share of an item's shingles that a document must hold.
         miss_rate: The accepted chance of overlooking a pair at that threshold. No pair below it is ever reported.
         block_bytes: The size of the blocks of benchmark text whose index is broadcast. A larger benchmark takes
@@ -68,8 +76,8 @@ def find_benchmark_items(
 ) -> DataFrame:
     """List the items of ``benchmark`` (``item_id``, ``text``) that each document contains, without shuffling texts.
 
-    Null and empty texts match nothing. A text with fewer words than a shingle is one shingle, so an item that short
-    matches only a document of just those words. Repeated rows on either side give repeated pairs.
+    Null texts and those without words match nothing. A text with fewer words than a shingle is one shingle, so an
+    item that short matches only a document of just those words. Repeated rows on either side give repeated pairs.
 
     Returns:
         ``doc_id``, ``doc_key``, ``item_id``, ``n_item_shingles``, ``n_shared`` and their ratio, the ``containment``.
@@ -116,9 +124,14 @@ def _searches(benchmark: DataFrame, search: ContainmentSearch) -> list[Callable[
     return [partial(_search, search, context.broadcast(_index(block.toArrow(), search.width))) for block in blocks]
 
 
+def _shingles(text: bytes, width: int) -> np.ndarray:
+    plain = _OTHER_MARKS.sub(b" ", text).translate(_ASCII_MARKS_TO_SPACES).lower()
+    return shingle_set(word_hashes(plain), width)
+
+
 def _index(items: pa.Table, width: int) -> tuple[list, list[np.ndarray], dict[int, tuple]]:
     """The items' ids and shingle sets, and for each size class its sorted hashes with their leads and items."""
-    sets = [shingle_set(word_hashes(text.lower()), width) for text in items["text"].to_pylist()]
+    sets = [_shingles(text, width) for text in items["text"].to_pylist()]
     hashes, leads, item_of, classes = _flatten(sets)
     partitions = {}
     for size_class in np.unique(classes[classes > 0]).tolist():
@@ -143,7 +156,7 @@ def _flatten(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
 
 def _search(search: ContainmentSearch, index: Broadcast, texts: pa.Array) -> dict[str, list]:
     item_ids, item_sets, partitions = index.value
-    sets = [shingle_set(word_hashes(text.lower()), search.width) for text in texts.to_pylist()]
+    sets = [_shingles(text, search.width) for text in texts.to_pylist()]
     hashes, leads, row_of, classes = _flatten(sets)
     matches: list[list] = [[] for _ in sets]
     for item_class, (item_hashes, item_leads, item_of) in partitions.items():

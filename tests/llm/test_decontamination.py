@@ -84,3 +84,15 @@ def test_the_filter_hands_on_columns_of_any_type_and_name(spark):
         "NULL AS nothing",
     )
     assert drop_contaminated(documents, small_frame(spark, [], _BENCHMARK)).collect() == documents.collect()
+
+
+def test_quotation_marks_and_markup_hide_no_item(spark):
+    item = "Which river, if any, flows through both cities?"
+    quoted = [f'He asked "{item}" twice', f"**{item}**", f"„{item}“", f"« {item} »", f"<p>{item}</p>"]
+    quoted += [item.replace(",", ""), item.replace(", ", "—")]
+    documents = corpus(spark, [*quoted, "Which river, if any, is the longest?", "?!", "..."])
+    benchmark = small_frame(spark, [(1, item), (2, "?!")], _BENCHMARK)
+
+    flagged = by_id(flag_contaminated(documents, benchmark))
+
+    assert [row.containment for row in flagged] == [1] * len(quoted) + [0] * 3
