@@ -66,9 +66,18 @@ _NAMED = (
     ("Unlicense", "public-domain", "unlicense"),
 )
 
+_ANY_NAME = f"(?:{'|'.join(wording for _, _, wording in _NAMED)})"
+
+# A conjunction that leads from a granted licence to the name of another one, which is then granted too.
+_ALSO = (
+    rf"(?:and or|and|or)(?: under)?(?: the)?(?= {_ANY_NAME}\b(?! compatible))"
+    rf"(?<={_GRANT}{_ANY_NAME}[a-z0-9. ]{{1,200}})"
+)
+
 SENTENCES = {
     "DENIAL": rf"(?:not|never|no longer) (?:be |been )?{_GRANT}[a-z]+",
-    **{f"GRANTS_{name.upper()}": _GRANT + wording for name, _, wording in _NAMED},
+    "ALSO": _ALSO,
+    **{f"GRANTS_{name.upper()}": f"(?:{_GRANT}|(?<=<ALSO> )){wording}" for name, _, wording in _NAMED},
     "OR_LATER": "or (?:at your option )?(?:any )?later",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "the above copyright notice and this permission notice (?:[a-z]+ ){0,5}shall be included",

@@ -82,3 +82,19 @@ def test_the_notices_of_the_sample_corpus_are_all_found(spark, samples):
     source = str(samples / "sf0.01")
     for row in document_licenses(spark, source).join(read_table(spark, source), "doc_id").collect():
         assert set(row.licenses) == {name for name, notice in notices.items() if notice in row.text}
+
+
+def test_every_licence_of_a_list_is_granted(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0"], "copyleft"),
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT OR MPL-2.0)": (["Apache-2.0", "MIT", "MPL-2.0"], "weak-copyleft"),
+        "SPDX-License-Identifier: GPL-2.0-or-later OR ISC": (["GPL-2.0-or-later", "ISC"], "copyleft"),
+        "Dual licensed under the MIT and GPL licenses.": (["MIT", "GPL"], "copyleft"),
+        "Released under the MIT License and/or under CC BY-NC 4.0.": (["MIT", "CC-BY-NC-4.0"], "restricted"),
+        "Released under the MIT License and GPL compatible.": (["MIT"], "permissive"),
+        "This is not licensed under the MIT or GPL licenses.": ([], None),
+        "It was published under a pen name and MIT bought it.": ([], None),
+        "Compare the ISC and MIT licenses.": ([], None),
+    }
+    rows = by_id(scan_licenses(corpus(spark, cases)))
+    assert [(row.licenses, row.category) for row in rows] == list(cases.values())
