@@ -99,6 +99,32 @@ _PHONE_WORDS = "call cell fax mobile phone tel telephone telefon téléphone tel
 _HOST_WORDS = "address client host ip ipv server"
 _MAILBOX = r"[A-Za-z0-9._%+-]+"
 
+# The lengths of international bank account numbers (ISO 13616), and the countries that use each.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 CORE_RECOGNIZERS = (
     Recognizer("email", rf"{_MAILBOX}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "@", 0.9, "email mail", skip=_MAILBOX),
     Recognizer("ip", r"[0-9]+(?:\.[0-9]+){3}", r"[0-9]\.[0-9]", 0.7, _HOST_WORDS, _is_ipv4, skip="[0-9]+"),
@@ -111,7 +137,7 @@ RECOGNIZERS = (
     *CORE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN})\b",
         r"[A-Z]{2}[0-9]{2}",
         0.65,
         "account bank iban transfer konto compte cuenta",

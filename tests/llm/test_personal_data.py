@@ -96,3 +96,13 @@ def test_every_row_gets_a_result_whatever_its_id(spark):
     rows = by_id(find_personal_data(corpus(spark, ["a@b.c"] * 3, ids=[7, 7, None])))
     assert [(row.doc_id, len(row.spans)) for row in rows] == [(7, 1), (7, 1), (None, 1)]
     assert find_personal_data(corpus(spark, [])).collect() == []
+
+
+def test_a_bank_account_ends_at_the_length_of_its_country(spark):
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "NO9386011117947", "ES9121000418450200051332"]
+    tails = [" BIC GEBABEBB", " 2500 EUR", " 1", f" {accounts[0].lower()}", ""]
+    cases = {account + tail: [account] for account in accounts for tail in tails}
+    cases |= {" ".join(accounts): accounts, f"{accounts[2]}0": []}
+    # Some of these runs of digits pass the Luhn check too, and are then also reported as cards.
+    found = [[value for kind, value in spans if kind != "card"] for spans in _found(spark, list(cases))]
+    assert found == list(cases.values())
