@@ -17,11 +17,8 @@ _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**24, "parquet.p
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back, so that they survive the loss of executors.
-
-    Spark is asked to free the shuffle files of the write at once, since nothing will read them again.
-    """
-    return _write(scratch_folder(rows.sparkSession, "corpus"), rows)
+    """Write ``rows`` to shared scratch space and read them back, so that they survive the loss of executors."""
+    return write_rows(rows, f"{scratch_folder(rows.sparkSession, 'corpus')}/rows")
 
 
 @contextmanager
@@ -29,11 +26,15 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     """Free all that a block spools when it ends. The block gets a function that spools its one lasting result."""
     lasting = scratch_folder(spark, "corpus")
     with scratch_scope():
-        yield partial(_write, lasting)
+        yield partial(write_rows, path=f"{lasting}/rows")
 
 
-def _write(folder: str, rows: DataFrame) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/rows"
+def write_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that doesn't exist yet, and read them back.
+
+    Spark is asked to free the shuffle files of the write at once, since nothing will read them again.
+    """
+    spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

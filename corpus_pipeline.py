@@ -3,20 +3,30 @@
 Each stage takes the session, the documents that the stage before it kept, and the source folder, which also holds
 the ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were given. Null and
 empty texts go in the first stage, and repeated rows in the third.
+
+As a job: ``spark-submit corpus_pipeline.py --source FOLDER --target FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleansheet.files import Folder
 from cleansheet.llm.decontamination import drop_contaminated
 from cleansheet.llm.jaccard_join import drop_near_duplicates
 from cleansheet.llm.line_dedup import drop_repeated_lines
-from cleansheet.llm.packing import cut_pieces, pack_pieces
+from cleansheet.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from cleansheet.llm.quality_rules import drop_poor_documents
 from cleansheet.llm.queries import read_table
-from cleansheet.llm.scratch import workspace
+from cleansheet.llm.scratch import workspace, write_rows
+from cleansheet.runtime import scratch_scope
+from cleansheet.session import build_session
+
+_COMPLETE = "_COMPLETE"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +73,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with workspace(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, source: str, target: str) -> dict[str, str]:
+    """Store each stage's result, and last the assembled ``sequences``, below ``target``. Returns their folders.
+
+    A stage that ``target`` already holds in full is not run again, so a job that was interrupted resumes where it
+    stopped. Each attempt writes a new folder and nothing is overwritten. Give every source a target of its own.
+    """
+    docs, folders = read_table(spark, source), {}
+    for name, stage in [*STAGES, ("sequences", lambda _, pieces, __: assemble_sequences(pieces))]:
+        attempts = Folder(spark, f"{target}/{name}")
+        if not attempts.find(f"*/{_COMPLETE}"):
+            attempt = f"attempt-{len(attempts.find('*'))}"
+            with scratch_scope():
+                write_rows(stage(spark, docs, source), f"{attempts.path}/{attempt}")
+            attempts.touch(f"{attempt}/{_COMPLETE}")
+        folders[name] = attempts.find(f"*/{_COMPLETE}")[0].removesuffix(f"/{_COMPLETE}")
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`publish` from the command line, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--source", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--target", required=True, help="a new folder, or that of an interrupted run to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus_pipeline")
+    for name, folder in publish(spark, options.source, options.target).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

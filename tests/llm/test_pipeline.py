@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,3 +45,26 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
     assert all(result.dtypes == documents.dtypes for result in filtered)
     assert [result.count() for result in (*filtered, packed)] == [0, 9, 8, 10, 10]
     assert filtered[1].where("doc_id = 9").select("text", "n_chars").first() == ("and another", 11)
+
+
+def test_an_interrupted_job_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    rng = random.Random(21)
+    texts = [prose(rng, 100) for _ in range(6)]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    _write_side_tables(spark, tmp_path, [], [(0, texts[0])])
+    arguments = ["--source", str(tmp_path), "--target", str(tmp_path / "target")]
+    decontamination, packing = corpus_pipeline.STAGES[-2:]
+
+    def crash(_, docs, __):
+        return docs.selectExpr("IF(doc_id = 5, raise_error('interrupted'), doc_id) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [decontamination, ("packing", crash)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", crash), packing])
+    capsys.readouterr()
+    corpus_pipeline.main(arguments)
+
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["decontamination", "5"], ["packing", "5"], ["sequences", "1"]]
+    assert sorted(spark.read.parquet(report[-1][2]).first().doc_ids) == [1, 2, 3, 4, 5]
