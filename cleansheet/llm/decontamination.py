@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -115,6 +115,34 @@ def drop_contaminated(
     return documents
 
 
+def with_passages(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """Add the passages of each item as items of the same id, so that a search also finds those quoted in part.
+
+    A question may be quoted without its answer, and line deduplication takes lines out of a quoted item. A passage
+    is a run of an item's lines that has ``min_words`` words and holds no shorter such run. The default is the
+    overlap that Brown and others (2020) count as contamination. Every row is kept, null and repeated ones too.
+
+    Returns:
+        ``item_id`` and ``text``, in which null has become empty.
+    """
+    if min_words < 1:
+        raise ValueError(f"min_words must be at least 1, not {min_words}")
+
+    def split(texts: pa.Array) -> dict[str, list]:
+        return {"texts": [list(dict.fromkeys([text, *_passages(text, min_words)])) for text in texts.to_pylist()]}
+
+    items = map_texts(benchmark, split, "texts array<string>", ["item_id"])
+    return items.selectExpr("item_id", "explode(texts) AS text")
+
+
+def _passages(text: bytes, min_words: int) -> Iterator[bytes]:
+    lines = text.split(b"\n")
+    words_before = bounds([len(_plain(line).split()) for line in lines])
+    stops = np.searchsorted(words_before, words_before + min_words)
+    # Of the runs that stop at the same line, the one that starts last is the shortest.
+    return (b"\n".join(lines[start : stops[start]]) for start in np.flatnonzero(np.diff(stops)))
+
+
 def _searches(benchmark: DataFrame, search: ContainmentSearch) -> list[Callable[[pa.Array], dict]]:
     """For each block of the benchmark, a function that finds its items in a batch of texts."""
     items = benchmark.selectExpr("CAST(item_id AS BIGINT)", TEXT_BYTES)
@@ -124,9 +152,12 @@ def _searches(benchmark: DataFrame, search: ContainmentSearch) -> list[Callable[
     return [partial(_search, search, context.broadcast(_index(block.toArrow(), search.width))) for block in blocks]
 
 
+def _plain(text: bytes) -> bytes:
+    return _OTHER_MARKS.sub(b" ", text).translate(_ASCII_MARKS_TO_SPACES).lower()
+
+
 def _shingles(text: bytes, width: int) -> np.ndarray:
-    plain = _OTHER_MARKS.sub(b" ", text).translate(_ASCII_MARKS_TO_SPACES).lower()
-    return shingle_set(word_hashes(plain), width)
+    return shingle_set(word_hashes(_plain(text)), width)
 
 
 def _index(items: pa.Table, width: int) -> tuple[list, list[np.ndarray], dict[int, tuple]]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleansheet.files import Folder
-from cleansheet.llm.decontamination import drop_contaminated
+from cleansheet.llm.decontamination import drop_contaminated, with_passages
 from cleansheet.llm.jaccard_join import drop_near_duplicates
 from cleansheet.llm.line_dedup import drop_repeated_lines
 from cleansheet.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -48,8 +48,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of the five-word shingles of any ``benchmark`` item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold 80% of the five-word shingles of any ``benchmark`` item, or of a passage of one.
+
+    Passages count because line deduplication may have left only some lines of a quoted item.
+    """
+    return drop_contaminated(docs, with_passages(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from cleansheet.llm.decontamination import (
     drop_contaminated,
     find_benchmark_items,
     flag_contaminated,
+    with_passages,
 )
 from cleansheet.llm.queries import contaminated_documents, read_table
 from cleansheet.runtime import small_frame
@@ -96,3 +97,24 @@ def test_quotation_marks_and_markup_hide_no_item(spark):
     flagged = by_id(flag_contaminated(documents, benchmark))
 
     assert [row.containment for row in flagged] == [1] * len(quoted) + [0] * 3
+
+
+def test_passages_are_the_shortest_runs_of_lines_with_enough_words(spark):
+    item = "a b\n\nc\nd é f g\n?!\nh"
+    whole = [(1, item), (2, "x y z"), (2, "x y z"), (3, "too\nshort"), (4, "")]
+    benchmark = small_frame(spark, [*whole, (None, None)], _BENCHMARK).selectExpr("*", "1 AS texts")
+
+    assert_same_rows(with_passages(benchmark, 3), [*whole, (None, ""), (1, "a b\n\nc"), (1, "d é f g")])
+    assert with_passages(benchmark.limit(0)).collect() == []
+
+
+def test_any_long_run_of_lines_is_found_and_no_short_one(spark):
+    rng = random.Random(6)
+    lines = [prose(rng, n_words) for n_words in (6, 8, 30, 3, 4, 3, 14, 2)]
+    quotes = ["\n".join(lines[start:stop]) for stop in range(len(lines) + 1) for start in range(stop)]
+    documents = corpus(spark, [f"{prose(rng, 200)} {quote} {prose(rng, 200)}" for quote in quotes])
+    benchmark = with_passages(small_frame(spark, [(7, "\n".join(lines))], _BENCHMARK))
+
+    flagged = by_id(flag_contaminated(documents, benchmark))
+
+    assert [row.item_ids for row in flagged] == [[7] if len(quote.split()) >= 13 else [] for quote in quotes]

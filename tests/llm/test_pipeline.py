@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cleansheet.llm.tokenizer import DEFAULT_VOCABULARY
 from cleansheet.runtime import small_frame
-from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
 
 def _write_side_tables(spark, folder: Path, labels: list[tuple], items: list[tuple]) -> None:
@@ -38,6 +38,19 @@ def test_only_clean_text_reaches_the_sequences(spark, tmp_path):
     assert decoded == [*enumerate(clean), (30, planted[0]), (31, own[1])]
 
 
+def test_an_item_that_lost_a_repeated_line_is_still_found(spark, tmp_path):
+    rng = random.Random(22)
+    item = "\n".join(prose(rng, 15) for _ in range(3))
+    texts = [*(f"{prose(rng, 40)} {item} {prose(rng, 40)}" for _ in range(2)), prose(rng, 100)]
+    _write_side_tables(spark, tmp_path, [], [(0, item)])
+
+    shortened = corpus_pipeline.remove_repeated_lines(spark, corpus(spark, texts), str(tmp_path))
+    kept = corpus_pipeline.decontaminate(spark, shortened, str(tmp_path))
+
+    assert [item in row.text for row in by_id(shortened)] == [True, False, False]
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
     _write_side_tables(spark, tmp_path, [(None, None)], [(None, None)])
     documents = corpus(spark, [*ODD_TEXTS, "one\nand another"]).selectExpr("*", "CAST(NULL AS BIGINT) AS n_chars")
