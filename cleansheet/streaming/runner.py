@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from cleansheet.runtime import scratch_scope, small_frame
 from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.target import Target
+from cleansheet.specs import TableSpec
 
 MAX_BATCH_BYTES_SETTING = "spark.cleansheet.maxBytesPerBatch"
 """The session setting that bounds the input of one batch, so that a backlog is worked off in saved steps."""
@@ -17,19 +19,29 @@ MAX_BATCH_BYTES_SETTING = "spark.cleansheet.maxBytesPerBatch"
 _BATCH_BYTES_PER_CORE = 1 << 30
 
 
-def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: str | StructType) -> DataStreamReader:
     """A reader of arriving files with a declared schema and batches of bounded size."""
     default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(default))
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
 
 
-def stream_table(spark: SparkSession, source: str, name: str, schema: str) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, name: str, schema: str | StructType) -> DataFrame:
     """The rows of ``<source>/<name>.parquet`` as its files arrive."""
     # Spark streams a single file only if a pattern matches it. The same pattern matches a folder.
     return file_stream(spark, schema).parquet(f"{source}/{{{name}.parquet}}")
 
 
+def stream_declared(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
+    """The rows of a declared table as its files arrive. A column that a file lacks has its default there."""
+    schema = StructType.fromDDL(spec.raw_schema)
+    for field in spec.fields:
+        if field.default != "NULL":
+            # Only the file reader can tell an absent column from one that holds nulls.
+            schema[field.name].metadata = {"EXISTS_DEFAULT": field.default}
+    return stream_table(spark, source, spec.source, schema)
+
+
 def catch_up(stream: DataFrame, target: Target, job: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived to ``handle``, batch by batch, and stop.
 

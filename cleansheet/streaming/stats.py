@@ -15,7 +15,7 @@ from cleansheet.sinks.journals import PART, SplitJournal
 from cleansheet.sinks.tables import Table
 from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract
-from cleansheet.streaming.runner import catch_up, keep_current, stream_table
+from cleansheet.streaming.runner import catch_up, keep_current, stream_declared
 
 CHECKED_STATS = "CheckedPlayerStats"
 STREAMED_STATS = "StreamedPlayerStats"
@@ -34,7 +34,7 @@ def stream_clean_stats(spark: SparkSession, source: str, target: Destination = N
     """Repair and check stats rows as they arrive, appending good ones to PlayerStats and the rest to a quarantine.
 
     Rows get the checks of a full load, against the source's players and matches as they are when the job starts.
-    The stream has a declared schema, so a column that a file lacks is null, assists too.
+    As there, a file without the assists column has 0 assists on every row.
 
     ``PlayerStats``, and through it the player view, shows the rows of the target's last full load and those
     streamed since. The next full load replaces both.
@@ -66,7 +66,7 @@ def stream_clean_stats(spark: SparkSession, source: str, target: Destination = N
         checked = check_references(apply_rules(rows, STATS, run_time="NULL"), parent_ids)
         tables.append(checked.marked.selectExpr(*checked.repaired_columns, *verdicts), batch)
 
-    catch_up(_stats_stream(spark, source), target, CHECKED_STATS, store)
+    catch_up(stream_declared(spark, source, STATS), target, CHECKED_STATS, store)
     if tables.exists():
         tables.create_views()
         declared = ", ".join(field.name for field in STATS.fields)
@@ -81,7 +81,7 @@ def stream_player_totals(spark: SparkSession, source: str, target: Destination =
     Every row with a player counts, however late. The state holds a few sums per player.
     """
     by_player = (
-        _stats_stream(spark, source)
+        stream_declared(spark, source, STATS)
         .where("player_id IS NOT NULL")
         .groupBy("player_id")
         .agg(
@@ -113,8 +113,8 @@ def stream_late_matches(spark: SparkSession, source: str, target: Destination =
     parts = [ARRIVED_MATCHES, RELEASED_STATS, WAITING_STATS, MATCHLESS_STATS]
     tables = SplitJournal(target, MATCH_CHECK, STATS.raw_schema, parts)
 
-    stats = _stats_stream(spark, source).selectExpr("*", "false AS is_match")
-    matches = stream_table(spark, source, MATCHES.source, MATCHES.raw_schema).selectExpr("match_id", "true AS is_match")
+    stats = stream_declared(spark, source, STATS).selectExpr("*", "false AS is_match")
+    matches = stream_declared(spark, source, MATCHES).selectExpr("match_id", "true AS is_match")
     arrivals = union_all([stats, matches.where("match_id IS NOT NULL")], allow_missing=True)
     catch_up(arrivals, target, MATCH_CHECK, lambda rows, batch: tables.append(_route(rows, tables, batch), batch))
     tables.create_views(latest_only=[WAITING_STATS])
@@ -145,7 +145,3 @@ def _route(arrivals: DataFrame, tables: SplitJournal, batch: int) -> DataFrame:
     checked = lookup(stats, known, "match_id").selectExpr(*stats.columns, part)
     new_ids = known.where("is_new").select("match_id", F.lit(ARRIVED_MATCHES).alias(PART))
     return union_all([checked, new_ids], allow_missing=True)
-
-
-def _stats_stream(spark: SparkSession, source: str) -> DataFrame:
-    return stream_table(spark, source, STATS.source, STATS.raw_schema)

@@ -16,7 +16,7 @@ from cleansheet.sinks.keyed import KeyedTable
 from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract
 from cleansheet.specs import ROW_NO
-from cleansheet.streaming.runner import catch_up, keep_current, stream_table
+from cleansheet.streaming.runner import catch_up, keep_current, stream_declared
 
 CURRENT_TRANSFERS = "CurrentTransfers"
 ARRIVALS = "Arrivals"
@@ -94,5 +94,5 @@ def _as_arrivals(transfers: DataFrame, teams: DataFrame, countries: Sequence[Cou
 
 def _standing_rows(spark: SparkSession, source: str, values: Sequence[str]) -> DataFrame:
     """The stream of each transfer id's first row so far. There is no watermark, because no row is too late."""
-    rows = stream_table(spark, source, TRANSFERS.source, TRANSFERS.raw_schema)
+    rows = stream_declared(spark, source, TRANSFERS)
     return keep_first(rows.select(TRANSFERS.id, ROW_NO, *values), [TRANSFERS.id], ROW_NO)

@@ -21,7 +21,7 @@ from cleansheet.sinks.ledger import LEDGER, Ledger
 from cleansheet.sinks.target import Target
 from cleansheet.streaming.refresh import scheduled_refresh
 from cleansheet.streaming.runner import MAX_BATCH_BYTES_SETTING
-from cleansheet.streaming.stats import WAITING_STATS, stream_clean_stats, stream_late_matches
+from cleansheet.streaming.stats import CHECKED_STATS, WAITING_STATS, stream_clean_stats, stream_late_matches
 from tests.support import plain_workbooks as plain
 from tests.support.extracts import hostile_tables, sheet, small_league, write_tables
 from tests.support.frames import assert_matches_sql, assert_same_rows, physical_plan, query, settings
@@ -213,3 +213,15 @@ def test_streamed_stats_show_in_the_player_view_until_the_next_full_load(spark,
     assert seen() == (13, 4)
     stream(goals=2)
     assert seen() == (14, 6)
+
+
+def test_a_file_without_assists_streams_zeros_while_null_assists_stay_null(spark, tmp_path):
+    tables, target = small_league(), Target(spark)
+    source = write_tables(tmp_path, {name: rows for name, rows in tables.items() if name != "player_stats"})
+    for columns in ("1L AS stat_id", "2L AS stat_id, int(NULL) AS assists", "3L AS stat_id, 2 AS assists"):
+        spark.sql(f"SELECT {columns}").write.parquet(f"{source}/player_stats.parquet", mode="append")
+
+    stream_clean_stats(spark, source, target)
+
+    stored = target.read(CHECKED_STATS).select("stat_id", "assists", "goals")
+    assert_same_rows(stored, [(1, 0, None), (2, None, None), (3, 2, None)])
