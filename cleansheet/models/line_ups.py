@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cleansheet.functions.sql import named
-from cleansheet.operators.ordered import in_order, position, running_sum
-from cleansheet.operators.skew import lookup, never_broadcast
-from cleansheet.relations import both_sides, moves_by_day
+from cleansheet.operators.ordered import in_order, position, running_sum, with_group_totals
+from cleansheet.operators.skew import Spread, lookup, tasks_for
+from cleansheet.relations import moves_by_day
 from cleansheet.runtime import concurrently, stage, union_all
 from cleansheet.sources.extract import Extract, Source
 
@@ -19,11 +22,18 @@ _MOST_DISORDER = 0.2
 # Where the order of entry says nothing, rows are matched to players by this measure of their part in a match.
 _PROMINENCE = "coalesce(double(minutes_played), 0) + 30 * coalesce(double(goals), 0)"
 
+# The kinds of booked ids.
+_TEAMLESS, _MEMBER, _PLACEHOLDER, _UNKNOWN = range(4)
+
 _ENTRY = ("stat_id", "player_id", "goals", "assists", "yellow_cards", "red_cards", "minutes_played")
 _FIXTURE = ("match_id", "match_date", "home_team_id", "away_team_id")
+_SHEET = ["has_match", "sheet"]
+_MATCH_ID = "if(has_match, sheet, NULL)"
 _TEAM_DAY = ["team_id", "match_date"]
 _SPELL = ("player_id", "team_id", "since", "until")
 
+_store = partial(stage, compression="zstd")
+
 
 def resolve_unknown_players(spark: SparkSession, source: Source, form_days: int = 8) -> DataFrame:
     """Suggest the intended player for stats rows booked to a placeholder, a null or an unknown id.
@@ -40,25 +50,19 @@ def resolve_unknown_players(spark: SparkSession, source: Source, form_days: int
         The last is the share of those match days on which the player appeared, not the chance of being right.
     """
     extract = Extract(spark, source)
-    fixtures = extract.fixtures.where("match_date IS NOT NULL")
-    rows = lookup(extract.stats, fixtures.select(*_FIXTURE), "match_id")
-    careers, match_days = concurrently(
-        spark,
-        [lambda: stage(_careers(extract, rows.where("match_date IS NOT NULL"))), lambda: stage(_match_days(fixtures))],
+    tasks = tasks_for(spark, extract.stats.count())
+    dated = extract.fixtures.where("match_date IS NOT NULL").select(*_FIXTURE)
+    careers, fixtures = concurrently(spark, [partial(_store, _careers(extract)), partial(_store, dated)])
+    entries = _store(_placed_entries(extract.stats, fixtures, careers, tasks))
+    spells, wanted = concurrently(
+        spark, [partial(_store, _spells(careers, entries, tasks)), partial(_store, _days_with_gaps(entries))]
     )
-    entries = _placed_entries(extract, rows, careers)
 
     unknown = entries.where("cause IS NOT NULL")
-    seating = ["match_id", f"if(is_listed, 0, -({_PROMINENCE}))", *_ENTRY]
-    gaps, spells, wanted = concurrently(
-        spark,
-        [
-            lambda: stage(in_order(unknown, _TEAM_DAY, seating, seat=position())),
-            lambda: stage(_spells(careers, entries, match_days)),
-            lambda: stage(_days_with_gaps(entries, match_days)),
-        ],
-    )
-    return gaps.join(_likeliest_absentees(spells, wanted, form_days), [*_TEAM_DAY, "seat"], "left").selectExpr(
+    seating = ["match_id", "if(is_listed, 0, -part)", "gap_no"]
+    gaps = in_order(unknown.where("team_id IS NOT NULL"), _TEAM_DAY, seating, tasks=tasks, seat=position())
+    seated = _pair_up(gaps, _likeliest_absentees(spells, wanted, form_days, tasks))
+    return union_all([seated, unknown.where("team_id IS NULL")], allow_missing=True).selectExpr(
         "stat_id",
         "match_id",
         "player_id AS booked_player_id",
@@ -71,19 +75,39 @@ def resolve_unknown_players(spark: SparkSession, source: Source, form_days: int
     )
 
 
-def _match_days(fixtures: DataFrame) -> DataFrame:
-    """Each day on which a team has a match, with its ``day_no`` among the team's match days."""
-    day_no = "row_number() OVER (PARTITION BY team_id ORDER BY match_date)"
-    return both_sides(fixtures).select(*_TEAM_DAY).distinct().selectExpr("*", f"{day_no} AS day_no")
+def _pair_up(gaps: DataFrame, absentees: DataFrame) -> DataFrame:
+    """Merge each gap with the absentee on its seat, if any. Both are dealt by team and day, which a join would undo."""
+    seat = [*_TEAM_DAY, "seat"]
+    both = union_all([gaps, absentees], allow_missing=True)
+    return both.groupBy(*seat).agg(*named(**{name: f"max({name})" for name in both.columns if name not in seat}))
+
+
+def _with_day_numbers(fixtures: DataFrame, tasks: int) -> DataFrame:
+    """The fixtures by sheet, with the number of their day among either team's: ``home_day`` and ``away_day``."""
+    sides = fixtures.selectExpr(
+        "match_id", "match_date", "stack(2, true, home_team_id, false, away_team_id) AS (at_home, team_id)"
+    )
+    by_team = Spread.of(sides, ["team_id"], tasks)
+    calendars = sides.groupBy("team_id").agg(*named(calendar="sort_array(collect_set(match_date))"))
+    numbered = by_team.lookup(sides, calendars).selectExpr(
+        *sides.columns, "int(array_position(calendar, match_date)) AS day"
+    )
+    columns = {
+        f"{side}_{column}": f"max({column}) FILTER (WHERE {is_side})"
+        for side, is_side in (("home", "at_home"), ("away", "NOT at_home"))
+        for column in ("team_id", "day")
+    }
+    by_sheet = _on_sheets(numbered, "match_id").repartition(tasks, *_SHEET)
+    return by_sheet.groupBy(*_SHEET, "match_date").agg(*named(**columns))
 
 
-def _careers(extract: Extract, dated_rows: DataFrame) -> DataFrame:
-    """One row per known player: whether the id ``is_placeholder``, and if not, the player's ``spells`` at teams.
+def _careers(extract: Extract) -> DataFrame:
+    """One row per known player, with the player's ``spells`` at teams.
 
     A spell lasts from ``since`` to before ``until``, and open ends are null. A day starts at most one.
     """
     career = "PARTITION BY player_id ORDER BY day"
-    spells = (
+    return (
         extract.players.select("player_id", "team_id")
         .join(moves_by_day(extract), "player_id", "left")
         .selectExpr("*", f"lead(day) OVER ({career}) AS next_day", f"row_number() OVER ({career}) = 1 AS is_first")
@@ -95,80 +119,138 @@ def _careers(extract: Extract, dated_rows: DataFrame) -> DataFrame:
         .groupBy("player_id")
         .agg(*named(spells="collect_list(struct(team_id, since, until)) FILTER (WHERE team_id IS NOT NULL)"))
     )
+
+
+def _identities(rows: DataFrame, careers: DataFrame, by_player: Spread) -> DataFrame:
+    """For each id booked on a sheet, its ``kind`` and, for a member of a squad, the ``team_id`` on that day.
+
+    Only the ids and the date travel to the player and back. Both readers of the rows dealt by player use the same
+    columns, so that they share one shuffle.
+    """
+    dated = rows.selectExpr(f"{_MATCH_ID} AS match_id", "player_id", "match_date", "copies")
     many_rows = f"greatest({_PLACEHOLDER_ROWS}, {_PLACEHOLDER_ROWS_PER_DAY} * approx_count_distinct(match_date, 0.1))"
-    usage = dated_rows.groupBy("player_id").agg(*named(is_overbooked=f"count(*) >= {many_rows}"))
-    return spells.join(usage, "player_id", "left").selectExpr(
-        "player_id", "is_overbooked IS TRUE AS is_placeholder", "if(is_overbooked, NULL, spells) AS spells"
+    dated_rows = "sum(copies) FILTER (WHERE match_id IS NOT NULL AND match_date IS NOT NULL)"
+    usage = named(is_overbooked=f"{dated_rows} >= {many_rows}")
+    overbooked = by_player.deal(dated).groupBy("player_id").agg(*usage)
+    # Joined on the plain id, this reader would get a null filter of its own, and with it a shuffle of its own.
+    overbooked = overbooked.withColumn("player_id", F.expr("if(is_overbooked, player_id, NULL)")).dropna()
+    players = Spread(["player_id"], by_player.tasks).lookup(careers, overbooked)
+    spell = f"get(filter(spells, spell -> {_covers('spell.since', 'spell.until')}), 0)"
+    kind = f"""CASE WHEN spells IS NULL THEN {_UNKNOWN}
+                    WHEN is_overbooked THEN {_PLACEHOLDER}
+                    WHEN team_id IS NULL THEN {_TEAMLESS}
+                    ELSE {_MEMBER} END"""
+    return _on_sheets(
+        by_player.lookup(dated, players)
+        .selectExpr("*", f"if(is_overbooked, NULL, {spell}.team_id) AS team_id")
+        .selectExpr("match_id", "player_id", "team_id", f"{kind} AS kind", "copies")
     )
 
 
-def _entries(extract: Extract, rows: DataFrame, careers: DataFrame) -> DataFrame:
-    """The distinct stats rows with their match, and either their player's spell or the ``cause`` of not knowing it."""
-    cause = """CASE WHEN player_id IS NULL THEN 'missing_id'
-                    WHEN is_placeholder IS NULL THEN 'unknown_id'
-                    WHEN is_placeholder THEN 'placeholder' END"""
-    spell = f"get(filter(spells, spell -> {_covers('spell.since', 'spell.until')}), 0)"
-    return (
-        lookup(rows, careers, "player_id", skew_of=extract.stats)
-        .selectExpr(*_FIXTURE, *_ENTRY, f"{cause} AS cause", f"{spell} AS spell")
-        .groupBy(*_FIXTURE, *_ENTRY, "cause", "spell.team_id", "spell.since", "spell.until")
-        .agg(*named(copies="count(*)"))
+def _entries(stats: DataFrame, fixtures: DataFrame, careers: DataFrame, by_sheet: Spread) -> DataFrame:
+    """The distinct stats rows, each with either its player's ``team_id`` or the ``cause`` of not knowing the player.
+
+    An identity is sorted before the rows that it belongs to and handed on to them as a running sum. Unlike a join on
+    both ids, this leaves the rows of a match together.
+    """
+    rows = by_sheet.lookup(stats, _on_sheets(fixtures.select("match_id", "match_date"), "match_id"))
+    rows = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    identities = _identities(rows, careers, Spread.of(stats, ["player_id"], by_sheet.tasks))
+    identities = by_sheet.deal(identities).groupBy(*_SHEET, "player_id", "team_id", "kind")
+    # Named anew for the union, the rows are read alike here and for the identities, and so are shuffled only once.
+    rows = rows.toDF(*rows.columns).drop("match_date")
+    described = in_order(
+        union_all([rows, identities.agg(*named(copies="sum(copies)"))], allow_missing=True),
+        [*_SHEET, "player_id"],
+        ["kind IS NULL", "kind", *_ENTRY],
+        skew_of=stats,
+        id_kind=running_sum("coalesce(kind, 0)"),
+        team=running_sum("coalesce(team_id, 0)"),
+    )
+    cause = f"""CASE WHEN player_id IS NULL THEN 'missing_id'
+                    WHEN id_kind = {_UNKNOWN} THEN 'unknown_id'
+                    WHEN id_kind = {_PLACEHOLDER} THEN 'placeholder' END"""
+    return described.where("kind IS NULL").selectExpr(
+        *_SHEET, *_ENTRY, "copies", f"{cause} AS cause", f"if(id_kind = {_MEMBER}, team, NULL) AS team_id"
     )
 
 
-def _placed_entries(extract: Extract, rows: DataFrame, careers: DataFrame) -> DataFrame:
+def _on_sheets(rows: DataFrame, sheet: str = "coalesce(match_id, player_id, 0)") -> DataFrame:
+    """Replace ``match_id`` by a ``sheet``. That is the match, and rows without one are kept apart by their player."""
+    return rows.selectExpr("match_id IS NOT NULL AS has_match", f"{sheet} AS sheet", "*").drop("match_id")
+
+
+def _placed_entries(stats: DataFrame, fixtures: DataFrame, careers: DataFrame, tasks: int) -> DataFrame:
     """The entries, each with a ``team_id``, and identified ones with their ``slot`` from 0 to 1 in that team's listing.
 
     In a match that ``is_listed`` home team first, a row is a home row if more home players follow it than away
     players precede it. Between the two listings, and in any other match, rows fill up the shorter line-up.
+    Rows of the match's two teams have that team's ``day_no``.
     """
-    sided = _entries(extract, rows, careers).selectExpr(
+    stats = _on_sheets(stats.select("match_id", *_ENTRY))
+    by_sheet = Spread.of(stats, _SHEET, tasks)
+    entries = _entries(stats, fixtures, careers, by_sheet)
+    sided = by_sheet.lookup(entries, _with_day_numbers(fixtures, tasks)).selectExpr(
         "*", "if(team_id = home_team_id, 1, 0) AS is_home", "if(team_id = away_team_id, 1, 0) AS is_away"
     )
     so_far = {"homes": "is_home", "aways": "is_away", "gaps": "int(cause IS NOT NULL)"}
     sums = {name: running_sum(value) for name, value in so_far.items()}
-    counted = stage(in_order(sided, ["match_id"], _ENTRY, skew_of=extract.stats, **sums))
-    sizes = counted.groupBy("match_id").agg(
-        *named(**{f"all_{name}": f"max({name})" for name in so_far}),
-        *named(is_listed=f"sum(double(is_home * aways)) <= {_MOST_DISORDER}D * max(homes) * max(aways)"),
-    )
+    counted = in_order(sided, _SHEET, _ENTRY, skew_of=stats, **sums)
+    sizes = {f"all_{name}": f"max({name})" for name in so_far}
+    sized = with_group_totals(counted, _SHEET, by_sheet.hot, **sizes, disorder="sum(double(is_home * aways))")
+
     is_home_row = """if(is_listed AND all_homes - homes != aways,
                         all_homes - homes > aways,
                         if(is_listed, all_homes <= all_aways, 2 * gaps <= all_gaps + all_aways - all_homes + 1))"""
-    return lookup(counted, stage(sizes), "match_id").selectExpr(
-        "match_id",
+    of_gaps = {"match_id": _MATCH_ID, "gap_no": "gaps"}
+    of_gaps |= {column: column for column in ("stat_id", "minutes_played", "copies")}
+    return sized.selectExpr("*", f"disorder <= {_MOST_DISORDER}D * all_homes * all_aways AS is_listed").selectExpr(
         "match_date",
-        *_ENTRY,
-        "copies",
+        "player_id",
+        *(f"if(cause IS NULL, NULL, {value}) AS {name}" for name, value in of_gaps.items()),
+        f"{_PROMINENCE} AS part",
         "cause",
         "is_listed",
         f"if(cause IS NULL, team_id, if({is_home_row}, home_team_id, away_team_id)) AS team_id",
-        "since",
-        "until",
+        f"""CASE WHEN cause IS NOT NULL THEN if({is_home_row}, home_day, away_day)
+                 WHEN is_home = 1 THEN home_day
+                 WHEN is_away = 1 THEN away_day END AS day_no""",
         "CASE WHEN is_home = 1 THEN homes / (all_homes + 1) WHEN is_away = 1 THEN aways / (all_aways + 1) END AS slot",
     )
 
 
-def _spells(careers: DataFrame, entries: DataFrame, match_days: DataFrame) -> DataFrame:
-    """Every spell, with the match days ``played`` in it and the player's ``usual_slot`` and ``usual_prominence``."""
-    appearances = lookup(entries.where("slot IS NOT NULL"), match_days, _TEAM_DAY, "inner")
-    appearances = appearances.select(*_SPELL, "day_no", *named(slot="if(is_listed, slot, NULL)", part=_PROMINENCE))
-    habits = named(played="collect_set(day_no)", usual_slot="round(avg(slot), 6)", usual_prominence="avg(part)")
-    every_spell = careers.selectExpr("player_id", "inline(spells)")
-    return union_all([appearances, every_spell], allow_missing=True).groupBy(*_SPELL).agg(*habits)
+def _spells(careers: DataFrame, entries: DataFrame, tasks: int) -> DataFrame:
+    """Every spell, with the match days ``played`` in it and the player's ``usual_slot`` and ``usual_prominence``.
+
+    Placeholders have no spells. Any other player has few rows per day, so none is a hot key.
+    """
+    by_player = Spread(["player_id"], tasks)
+    placeholders = entries.where("cause = 'placeholder'").select("player_id").distinct()
+    every_spell = by_player.lookup(careers, placeholders, "left_anti").selectExpr("player_id", "inline(spells)")
+    appearances = by_player.deal(
+        entries.where("slot IS NOT NULL").selectExpr(
+            "player_id", "match_date", "day_no", "if(is_listed, slot, NULL) AS slot", "part"
+        )
+    ).withColumnRenamed("player_id", "listed_id")
+    in_spell = F.expr(f"player_id = listed_id AND {_covers('since', 'until')}")
+    habits = named(
+        played="sort_array(collect_set(day_no))", usual_slot="round(avg(slot), 6)", usual_prominence="avg(part)"
+    )
+    return every_spell.join(appearances.hint("shuffle_hash"), in_spell, "left").groupBy(*_SPELL).agg(*habits)
 
 
-def _days_with_gaps(entries: DataFrame, match_days: DataFrame) -> DataFrame:
+def _days_with_gaps(entries: DataFrame) -> DataFrame:
     """The match days on which a team has unidentified rows: how many are ``wanted``, out of a ``line_up``."""
-    sizes = named(wanted="count(cause)", line_up="count(*)", is_listed="bool_and(is_listed)")
-    return entries.groupBy(*_TEAM_DAY).agg(*sizes).where("wanted > 0").join(match_days, _TEAM_DAY)
+    sizes = named(wanted="count(cause)", line_up="count(*)", is_listed="bool_and(is_listed)", day_no="max(day_no)")
+    return entries.where("match_date IS NOT NULL").groupBy(*_TEAM_DAY).agg(*sizes).where("wanted > 0")
 
 
-def _likeliest_absentees(spells: DataFrame, days: DataFrame, form_days: int) -> DataFrame:
+def _likeliest_absentees(spells: DataFrame, days: DataFrame, form_days: int, tasks: int) -> DataFrame:
     """As many absent squad members as a team's day has ``wanted``, each with the ``seat`` of the row they stand for.
 
     Players in form are candidates on the match days around those they played. So the candidates grow with the
-    appearances, and not with the size of a squad times the number of its matches.
+    appearances, and not with the size of a squad times the number of its matches. They are listed only after a spell
+    has met its team's days, of which there are no more than the calendar has.
     """
     around = f"sequence(day_no - {form_days}, day_no + {form_days})"
     missed = f"array_except(flatten(transform(played, day_no -> {around})), played)"
@@ -176,14 +258,29 @@ def _likeliest_absentees(spells: DataFrame, days: DataFrame, form_days: int) ->
     described = (*_TEAM_DAY, "wanted", "player_id", "size(played) AS experience", form)
     described += ("coalesce(if(is_listed, usual_slot, -usual_prominence), 1) AS habit",)
 
-    missed_days = never_broadcast(spells.selectExpr("*", f"explode({missed}) AS day_no"))
-    in_form = lookup(missed_days, days, ["team_id", "day_no"], "inner").where(_covers("since", "until"))
-    in_form = stage(in_form.selectExpr(*described))
+    calendar = "map_from_entries(sort_array(collect_list(struct(day_no, struct(match_date, wanted, is_listed)))))"
+    active = spells.where("size(played) > 0")
+    by_team, preference = Spread.of(active, ["team_id"], tasks), ["-form", "-experience", "player_id"]
+    in_form = (
+        by_team.lookup(active, days.groupBy("team_id").agg(*named(calendar=calendar)), "inner")
+        .selectExpr("*", f"{missed} AS missed")
+        .selectExpr("*", "explode_outer(missed) AS day_no")
+        .selectExpr("*", "try_element_at(calendar, day_no) AS day")
+        .where(f"day IS NOT NULL AND {_covers('since', 'until', 'day.match_date')}")
+        .select("*", "day.*")
+        .selectExpr(*described)
+    )
+    if not by_team.hot:
+        # All candidates of a day are in one task already, so those who cannot be chosen needn't leave it.
+        place = f"row_number() OVER (PARTITION BY {', '.join(_TEAM_DAY)} ORDER BY {', '.join(preference)})"
+        in_form = in_form.selectExpr("*", f"{place} AS place").where("place <= wanted").drop("place")
+    in_form = _store(in_form)
     counted = days.join(in_form.groupBy(*_TEAM_DAY).count(), _TEAM_DAY, "left")
     reserves = _reserves(spells, stage(counted.where("coalesce(count, 0) < wanted"))).selectExpr(*described)
 
-    absent, preference = in_form.union(reserves.where("form = 0")), ["-form", "-experience", "player_id"]
-    chosen = in_order(absent, _TEAM_DAY, preference, skew_of=in_form, choice_no=position()).where("choice_no <= wanted")
+    absent = in_form.union(reserves.where("form = 0"))
+    chosen = in_order(absent, _TEAM_DAY, preference, skew_of=in_form, tasks=tasks, choice_no=position())
+    chosen = chosen.where("choice_no <= wanted")
     seated = in_order(chosen, _TEAM_DAY, ["habit", "player_id"], skew_of=in_form, seat=position())
     return seated.selectExpr(*_TEAM_DAY, "seat", "player_id AS suggested_player_id", "form AS appearance_share")
 
