@@ -10,7 +10,7 @@ from cleansheet.football import MATCHES, PLAYERS, TEAMS, TRANSFERS
 from cleansheet.functions.measures import is_regular, totals
 from cleansheet.functions.sql import named, text_literal
 from cleansheet.functions.text import country_key
-from cleansheet.operators.skew import lookup
+from cleansheet.operators.skew import Spread, lookup, tasks_for
 from cleansheet.runtime import union_all
 from cleansheet.sources.extract import Extract
 from cleansheet.specs import TableSpec
@@ -35,10 +35,19 @@ def regulars(extract: Extract) -> DataFrame:
     return extract.players.join(career_totals(extract).where(is_regular("minutes_played")), "player_id")
 
 
-def dated_stats(extract: Extract) -> DataFrame:
-    """The stats rows that name a player and a dated match between two teams, with its ``match_date``."""
+def stats_tasks(extract: Extract) -> int:
+    """The number of tasks that gives each a bounded share of the stats rows."""
+    return tasks_for(extract.stats.sparkSession, extract.stats.count())
+
+
+def dated_stats(extract: Extract, tasks: int | None = None) -> DataFrame:
+    """The stats rows that name a player and a dated match between two teams, with its ``match_date``.
+
+    They are dealt by match over so many ``tasks``, by default :func:`stats_tasks`.
+    """
     dates = extract.fixtures.select("match_id", "match_date").dropna()
-    return lookup(extract.stats.where("player_id IS NOT NULL"), dates, "match_id", "inner")
+    rows = extract.stats.where("player_id IS NOT NULL AND match_id IS NOT NULL")
+    return Spread.of(rows, ["match_id"], tasks or stats_tasks(extract)).lookup(rows, dates, "inner")
 
 
 def team_countries(extract: Extract) -> DataFrame:

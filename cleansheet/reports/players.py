@@ -13,7 +13,7 @@ from cleansheet.functions.sql import date_literal, named, time_literal
 from cleansheet.operators.ordered import in_order, moving_sum, position, previous, running_sum, with_rank
 from cleansheet.operators.profile import DISTINCT_SKETCH_BITS
 from cleansheet.operators.skew import lookup
-from cleansheet.relations import MATCH_ORDER, career_totals, dated_stats, players_with_country, regulars
+from cleansheet.relations import MATCH_ORDER, career_totals, dated_stats, players_with_country, regulars, stats_tasks
 from cleansheet.runtime import stage
 from cleansheet.sources.extract import Extract, Source
 
@@ -50,8 +50,9 @@ def player_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
         One row per player and dated match.
     """
     extract = Extract(spark, source)
+    tasks = stats_tasks(extract)
     appearances = (
-        dated_stats(extract)
+        dated_stats(extract, tasks)
         .groupBy("player_id", "match_id", "match_date")
         .agg(*named(**totals("goals", "minutes_played")))
     )
@@ -60,6 +61,7 @@ def player_rolling_form(spark: SparkSession, source: Source) -> DataFrame:
         ["player_id"],
         MATCH_ORDER,
         skew_of=extract.stats,
+        tasks=tasks,
         goals_last_5=moving_sum("goals", FORM_MATCHES),
         minutes_last_5=moving_sum("minutes_played", FORM_MATCHES),
         career_goals=running_sum("goals"),
