@@ -26,17 +26,13 @@ def player_season_totals(spark: SparkSession, source: Source) -> DataFrame:
     A season runs from July to June and is named by the year in which it starts. Repeated stats rows add
     to the sums but not to the appearances, and red cards are capped as in a load.
     """
+    measures = totals("goals", "assists", "yellow_cards", "red_cards", "minutes_played")
     return (
         dated_stats(Extract(spark, source))
+        .groupBy("player_id", *MATCH_ORDER)
+        .agg(*named(**measures | {"red_cards": total(CAPPED_RED_CARDS)}))
         .groupBy("player_id", *named(season=season_of("match_date")))
-        .agg(
-            *named(
-                appearances="count(DISTINCT match_id)",
-                **totals("goals", "assists", "yellow_cards"),
-                red_cards=total(CAPPED_RED_CARDS),
-                minutes_played=total("minutes_played"),
-            )
-        )
+        .agg(*named(appearances="count(*)", **measures))
         .selectExpr("*", f"{per_match('goals', 'minutes_played')} AS goals_per_90")
     )
 
