@@ -11,12 +11,15 @@ from cleansheet.football import TRANSFERS
 from cleansheet.functions.measures import totals
 from cleansheet.functions.sql import date_literal, named
 from cleansheet.operators.ordered import following, in_order, position
+from cleansheet.operators.skew import Spread
 from cleansheet.relations import (
+    MATCH_ORDER,
     TRANSFER_ORDER,
     dated_stats,
     known_moves,
     moves_by_day,
     players_with_country,
+    stats_tasks,
     team_countries,
 )
 from cleansheet.sources.extract import Extract, Source
@@ -86,23 +89,25 @@ def player_totals_by_club(spark: SparkSession, source: Source) -> DataFrame:
     """
     extract = Extract(spark, source)
     measures = totals("goals", "assists", "minutes_played")
+    by_player = Spread(["player_id"], stats_tasks(extract))
     match_days = (
-        dated_stats(extract)
+        dated_stats(extract, by_player.tasks)
+        .groupBy("player_id", *MATCH_ORDER)
+        .agg(*named(**measures))
         .groupBy("player_id", *named(day="match_date"))
-        .agg(*named(appearances="count(DISTINCT match_id)", **measures))
+        .agg(*named(appearances="count(*)", **measures))
     )
     timeline = "PARTITION BY player_id ORDER BY day"
     club = f"""coalesce(
         last(joined) IGNORE NULLS OVER ({timeline}),
         first(left) IGNORE NULLS OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))"""
-    return (
-        match_days.unionByName(moves_by_day(extract), allowMissingColumns=True)
+    by_club = (
+        by_player.deal(match_days.unionByName(moves_by_day(extract), allowMissingColumns=True))
         .selectExpr("*", f"{club} AS club")
         .where("appearances IS NOT NULL")
         .groupBy("player_id", "club")
         .agg(*named(appearances="sum(appearances)", **measures, first_match="min(day)", last_match="max(day)"))
-        .join(extract.players.select("player_id", "team_id"), "player_id")
-        .selectExpr(
-            "player_id", "coalesce(club, team_id) AS team_id", "appearances", *measures, "first_match", "last_match"
-        )
+    )
+    return by_player.lookup(by_club, extract.players.select("player_id", "team_id"), "inner").selectExpr(
+        "player_id", "coalesce(club, team_id) AS team_id", "appearances", *measures, "first_match", "last_match"
     )
