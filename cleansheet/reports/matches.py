@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cleansheet.functions.measures import CAPPED_RED_CARDS, total, totals
 from cleansheet.functions.sql import named
 from cleansheet.functions.text import name_key
-from cleansheet.relations import HAS_SCORES, OUTCOME, both_sides, known_fixtures
+from cleansheet.operators.skew import Spread
+from cleansheet.relations import HAS_SCORES, OUTCOME, both_sides, known_fixtures, stats_tasks
 from cleansheet.sinks.tables import Table
 from cleansheet.sinks.target import Destination, Target
 from cleansheet.sources.extract import Extract, Source
@@ -22,8 +23,12 @@ def publish_match_view(spark: SparkSession, source: Source, target: Destination
     The view reads a stored summary, so that its readers don't pay for aggregating the stats.
     """
     extract = Extract(spark, source)
+    stats = extract.stats.where("match_id IS NOT NULL")
+    tasks = stats_tasks(extract)
     line_ups = (
-        extract.stats.groupBy("match_id", "player_id")
+        Spread.of(stats, ["match_id"], tasks)
+        .deal(stats)
+        .groupBy("match_id", "player_id")
         .agg(*named(goals=total("goals")))
         .groupBy("match_id", "goals")
         .agg(*named(players="count(player_id)", booked="sum(goals)", lowest_id="min(player_id)"))
@@ -36,12 +41,10 @@ def publish_match_view(spark: SparkSession, source: Source, target: Destination
             )
         )
     )
-    summaries = (
-        known_fixtures(extract, extract.teams.selectExpr("team_id", "team_name AS team"))
-        .selectExpr("match_id", "match_date", "home_team", "away_team", f"{OUTCOME} AS outcome")
-        .join(line_ups, "match_id", "left")
-        .fillna(0, ["player_count", "booked_goals"])
+    matches = known_fixtures(extract, extract.teams.selectExpr("team_id", "team_name AS team")).selectExpr(
+        "match_id", "match_date", "home_team", "away_team", f"{OUTCOME} AS outcome"
     )
+    summaries = Spread(["match_id"], tasks).lookup(matches, line_ups).fillna(0, ["player_count", "booked_goals"])
     target = Target.of(spark, target)
     Table(target, MATCH_SUMMARIES).replace(summaries)
     target.create_view(MATCH_VIEW, f"SELECT * FROM {target.catalog_name(MATCH_SUMMARIES)}")
