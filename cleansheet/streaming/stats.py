@@ -9,7 +9,7 @@ from cleansheet.football import MATCHES, PLAYERS, STATS
 from cleansheet.functions.measures import flag, is_hat_trick, is_regular, mean_to_hundredths, total, totals
 from cleansheet.functions.sql import named
 from cleansheet.operators.rules import apply_rules, check_references, is_broken, violates
-from cleansheet.operators.skew import lookup
+from cleansheet.operators.skew import Spread, tasks_for
 from cleansheet.runtime import stage, union_all
 from cleansheet.sinks.journals import PART, SplitJournal
 from cleansheet.sinks.tables import Table
@@ -134,7 +134,8 @@ def _route(arrivals: DataFrame, tables: SplitJournal, batch: int) -> DataFrame:
     """What a batch adds to each part of ``tables``: its new match ids, and its own and the waiting stats rows."""
     stats = arrivals.where("NOT is_match").drop("is_match").unionByName(tables.part(WAITING_STATS, [batch - 1]))
     mentions = stats.selectExpr("match_id", "false AS is_match").union(arrivals.select("match_id", "is_match"))
-    ids = stage(mentions.dropna().groupBy("match_id").agg(*named(arrives="bool_or(is_match)")))
+    ids = stage(mentions.groupBy("match_id").agg(*named(arrives="bool_or(is_match)", mentions="count(*)")))
+    tasks = tasks_for(ids.sparkSession, ids.selectExpr(total("mentions")).first()[0])
     earlier = tables.part(ARRIVED_MATCHES, range(batch)).join(ids, "match_id", "left_semi")
     ids = ids.join(earlier.selectExpr("match_id", "true AS was_known"), "match_id", "left")
     known = stage(ids.where("arrives OR was_known").selectExpr("match_id", "was_known IS NULL AS is_new"))
@@ -142,6 +143,6 @@ def _route(arrivals: DataFrame, tables: SplitJournal, batch: int) -> DataFrame:
     part = f"""CASE WHEN match_id IS NULL THEN '{MATCHLESS_STATS}'
                     WHEN is_new IS NULL THEN '{WAITING_STATS}'
                     ELSE '{RELEASED_STATS}' END AS {PART}"""
-    checked = lookup(stats, known, "match_id").selectExpr(*stats.columns, part)
+    checked = Spread.of(stats, ["match_id"], tasks).lookup(stats, known).selectExpr(*stats.columns, part)
     new_ids = known.where("is_new").select("match_id", F.lit(ARRIVED_MATCHES).alias(PART))
     return union_all([checked, new_ids], allow_missing=True)
