@@ -47,7 +47,7 @@ def transfer_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         pagerank(extract.ids(TEAMS).toDF("node"), routes)
-        .join(traffic, "node", "left")
+        .join(traffic.hint("shuffle_hash"), "node", "left")
         .selectExpr("node AS team_id", "arrivals", "departures", "score")
         .fillna(0, ["arrivals", "departures"])
     )

@@ -28,8 +28,8 @@ class _Matrix:
 
     def apply(self, vector: DataFrame, **sums: str) -> DataFrame:
         """Join each entry to the ``node`` of its column, and aggregate ``sums`` for the node of its row."""
-        by_column = vector.withColumnRenamed("node", "col").hint("shuffle_hash")
-        terms = salted_join(self._entries, by_column, ["col"], self._hot_columns, "inner")
+        by_column = vector.withColumnRenamed("node", "col")
+        terms = salted_join(self._entries, by_column, ["col"], self._hot_columns, "inner", may_broadcast=False)
         return terms.groupBy(*named(node="row")).agg(*named(**sums))
 
 
