@@ -10,7 +10,7 @@ from cleansheet.football import MATCHES, PLAYERS, TEAMS, TRANSFERS
 from cleansheet.functions.measures import is_regular, totals
 from cleansheet.functions.sql import named, text_literal
 from cleansheet.functions.text import country_key
-from cleansheet.operators.skew import Spread, lookup, tasks_for
+from cleansheet.operators.skew import Spread, fits_broadcast, lookup, tasks_for
 from cleansheet.runtime import union_all
 from cleansheet.sources.extract import Extract
 from cleansheet.specs import TableSpec
@@ -43,11 +43,15 @@ def stats_tasks(extract: Extract) -> int:
 def dated_stats(extract: Extract, tasks: int | None = None) -> DataFrame:
     """The stats rows that name a player and a dated match between two teams, with its ``match_date``.
 
-    They are dealt by match over so many ``tasks``, by default :func:`stats_tasks`.
+    They are dealt by match over so many ``tasks``, by default :func:`stats_tasks`. Rows that one wave of tasks can
+    hold stay where they are if the dates can be broadcast.
     """
     dates = extract.fixtures.select("match_id", "match_date").dropna()
     rows = extract.stats.where("player_id IS NOT NULL AND match_id IS NOT NULL")
-    return Spread.of(rows, ["match_id"], tasks or stats_tasks(extract)).lookup(rows, dates, "inner")
+    tasks = tasks or stats_tasks(extract)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism and fits_broadcast(dates):
+        return lookup(rows, dates, "match_id", "inner")
+    return Spread.of(rows, ["match_id"], tasks).lookup(rows, dates, "inner")
 
 
 def team_countries(extract: Extract) -> DataFrame:
