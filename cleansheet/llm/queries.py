@@ -58,13 +58,19 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, source: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and report what each document loses and a digest of what it keeps."""
-    return remove_repeats(read_table(spark, source), min_bytes=400).selectExpr(
+    """Remove all repeats of 400 bytes or more, and report what each document loses and a digest of what it keeps.
+
+    ``n_shared_bytes`` and ``n_shared_spans`` measure its passages of over 50 words that another document has too,
+    including those that are too short to be removed.
+    """
+    return remove_repeats(read_table(spark, source), min_bytes=400, shared_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(spans) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared, 0L, (total, span) -> total + span.end - span.start) AS n_shared_bytes",
+        "CAST(size(shared) AS BIGINT) AS n_shared_spans",
     )
 
 

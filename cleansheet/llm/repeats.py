@@ -26,11 +26,13 @@ from cleansheet.functions.sql import named
 from cleansheet.llm.arrays import bounds, nested, owners, ranges
 from cleansheet.llm.blocks import Block, map_blocks, unpack
 from cleansheet.llm.scratch import spool, workspace
+from cleansheet.llm.shared_passages import shared_spans, with_holders
 from cleansheet.llm.suffix_selection import MIXED, SHORTEST_WINDOW, head_suffixes, text_blocks
 from cleansheet.operators.skew import hot_keys, lookup, never_broadcast, with_hot_key_columns
 
 _REPEATS = "array<struct<repeat_id: bigint, length: bigint, n_occurrences: bigint>>"
-_CLEANED = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_CLEANED = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
 
 
 class Interval(NamedTuple):
@@ -62,7 +64,9 @@ def maximal_repeats(documents: DataFrame, min_bytes: int = 400, max_heads: int =
     return occurrences.drop("places", "place")
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_heads: int = 16) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, max_heads: int = 16, shared_words: int | None = None
+) -> DataFrame:
     """Cut every occurrence of the :func:`maximal_repeats` out of the texts, the first one too.
 
     Repeats are judged on the input, not on what is left, and ``max_heads`` doesn't change the result.
@@ -70,14 +74,21 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_heads: int =
     Returns:
         For each row, its ``doc_id``, ``n_bytes``, the removed ``spans`` (maximal runs from ``start`` up to ``end``)
         and the ``kept`` bytes. A cut may fall inside a character, so these need not be valid UTF-8.
+
+        With ``shared_words``, also the ``shared`` spans of the input, removed or not: the words in any run of that
+        many that another row has too. Words are split at ASCII white space and compared by hashes, in their own case.
     """
+    if shared_words is not None and shared_words < 1:
+        raise ValueError(f"shared_words must be at least 1, not {shared_words}")
     blocks = _blocks(documents, min_bytes)
     with workspace(documents.sparkSession) as keep:
         found = _repeats_by_suffix(blocks, min_bytes, max_heads)
         longest = F.expr("struct(places.place AS places, array_max(repeats.length) AS length)")
         cuts = keep(found.groupBy("block").agg(F.collect_list(longest).alias("cuts")))
-    texts = blocks.select("block", "rows", "lengths", "text")
-    return map_blocks(texts.join(never_broadcast(cuts), "block", "left"), _cut, _CLEANED)
+    texts, schema = blocks.select("block", "rows", "lengths", "text", "max_words"), _CLEANED
+    if shared_words:
+        texts, schema = with_holders(texts, shared_words), f"{schema}, shared {_SPANS}"
+    return map_blocks(texts.join(never_broadcast(cuts), "block", "left"), partial(_cut, shared_words), schema)
 
 
 def maximal_intervals(
@@ -189,7 +200,7 @@ def _common_lengths(suffixes: Sequence[bytes]) -> list[int]:
     return common
 
 
-def _cut(block: Block) -> dict[str, object]:
+def _cut(shared_words: int | None, block: Block) -> dict[str, object]:
     data = unpack(block["text"], np.uint8)
     removed = np.zeros(len(data), bool)
     for cut in block["cuts"] or ():
@@ -201,4 +212,7 @@ def _cut(block: Block) -> dict[str, object]:
         turns = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
         spans.append(list(zip(turns[::2], turns[1::2])))
         kept.append(data[start:end][~gone].tobytes())
-    return {"doc_id": block["rows"].field("doc_id"), "n_bytes": block["lengths"], "spans": spans, "kept": kept}
+    cleaned = {"doc_id": block["rows"].field("doc_id"), "n_bytes": block["lengths"], "spans": spans, "kept": kept}
+    if shared_words:
+        cleaned["shared"] = shared_spans(shared_words, block)
+    return cleaned

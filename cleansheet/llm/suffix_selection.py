@@ -43,7 +43,7 @@ _BLOCK_BYTES = 2**21
 # Hashing this many bytes at a time keeps the arrays in the processor's cache.
 _STRIDE = 2**15
 
-_TEXT_BLOCK = "lengths array<bigint>, text binary, minimizers binary, minimizer_gaps binary"
+_TEXT_BLOCK = "lengths array<bigint>, text binary, minimizers binary, minimizer_gaps binary, max_words bigint"
 _CANDIDATE_BLOCK = (
     "block bigint, rows array<struct<doc_id: bigint, place: bigint, start: bigint, length: bigint, before: int>>, "
     "text binary, n_windows bigint"
@@ -54,13 +54,18 @@ _SUFFIXES = (
 
 
 def text_blocks(documents: DataFrame, window: int) -> DataFrame:
-    """Store the texts' bytes in blocks, with the minimizers of their windows."""
+    """Store the texts' bytes in blocks, with the minimizers of their windows and an upper bound on their words."""
 
     def encode(texts: pa.Array) -> Block:
         data, edges = flat_bytes(texts)
         places, hashes = _minimizers(data, window)
-        gaps = pack(np.diff(places, prepend=0))
-        return {"lengths": np.diff(edges), "text": pack(data), "minimizers": hashes.tobytes(), "minimizer_gaps": gaps}
+        return {
+            "lengths": np.diff(edges),
+            "text": pack(data),
+            "minimizers": hashes.tobytes(),
+            "minimizer_gaps": pack(np.diff(places, prepend=0)),
+            "max_words": np.count_nonzero(data <= ord(" ")) + np.count_nonzero(np.diff(edges)),
+        }
 
     return to_blocks(documents, encode, _TEXT_BLOCK, ["doc_id"], _BLOCK_BYTES)
 
@@ -77,7 +82,7 @@ def head_suffixes(blocks: DataFrame, window: int, max_heads: int) -> DataFrame:
     """
     n_bytes = blocks.selectExpr("explode(lengths) AS n").selectExpr("coalesce(sum(n), 0)").first()[0]
     with workspace(blocks.sparkSession) as keep:
-        tally = Tally(_minimizer_entries, np.uint8, _once_or_more)
+        tally = Tally(_minimizer_entries, np.uint8, once_or_more)
         counted = with_totals(blocks, corpus_totals(blocks, tally, 2 * n_bytes // _choices(window)), "counts")
         candidates = spool(map_blocks(counted, partial(_candidate_passages, window), _CANDIDATE_BLOCK))
 
@@ -120,7 +125,8 @@ def _minimizer_entries(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.ones(len(hashes), bool)
 
 
-def _once_or_more(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def once_or_more(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Merge a tally's counts, where 2 stands for any number above 1."""
     return np.minimum(np.add.reduceat(counts, starts, dtype=np.int64), 2)
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pytest
+
 from cleansheet.llm.queries import repeated_passage_report
 from cleansheet.llm.repeats import maximal_repeats, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose
@@ -41,6 +44,19 @@ def _plain_repeats(texts, width: int) -> list[tuple]:
     ]
 
 
+def _plain_shared(texts, width: int) -> list[list[tuple[int, int]]]:
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for text in texts]
+    runs = [list(zip(*([word[0] for word in own[offset:]] for offset in range(width)))) for own in words]
+    holders = Counter(run for own in runs for run in set(own))
+    results = []
+    for own_words, own_runs in zip(words, runs):
+        shared = {at for start, run in enumerate(own_runs) if holders[run] > 1 for at in range(start, start + width)}
+        starts = [own_words[at].start() for at in sorted(shared) if at - 1 not in shared]
+        ends = [own_words[at].end() for at in sorted(shared) if at + 1 not in shared]
+        results.append(list(zip(starts, ends)))
+    return results
+
+
 def _tangles(rng: random.Random, count: int) -> list[str]:
     """Texts of few letters, which repeat themselves and each other in every way. Half share one passage."""
     texts = ["".join(rng.choices(["a", "b", "é", "abab"], k=rng.randrange(30))) for _ in range(count)]
@@ -80,13 +96,54 @@ def test_the_report_on_long_periodic_borderline_and_odd_texts(spark, tmp_path):
 
     report = repeated_passage_report(spark, str(tmp_path))
 
-    assert [kind for _, kind in report.dtypes] == ["bigint"] * 4 + ["string"]
+    assert [kind for _, kind in report.dtypes] == ["bigint"] * 4 + ["string"] + ["bigint"] * 2
     assert [tuple(row) for row in by_id(report)] == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (size, spans, kept) in zip(ids, _plain_removal(texts, 400))
+        + (sum(end - start for start, end in shared), len(shared))
+        for doc_id, (size, spans, kept), shared in zip(ids, _plain_removal(texts, 400), _plain_shared(texts, 51))
     ]
 
 
+def test_the_report_shows_shared_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    rng = random.Random(17)
+    passage, fifty, refrain = prose(rng, 51), prose(rng, 50), prose(rng, 60)
+    texts = [f"one {passage} two", passage.replace(" ", "\n"), f"1 {fifty} 2", f"3 {fifty} 4", f"{refrain} 5 {refrain}"]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = by_id(repeated_passage_report(spark, str(tmp_path)))
+
+    assert [row.n_removed for row in report] == [0] * 5
+    assert [(row.n_shared_bytes, row.n_shared_spans) for row in report] == [(len(passage), 1)] * 2 + [(0, 0)] * 3
+
+
+def test_shared_passages_are_located_across_blocks_and_leave_the_removal_alone(spark, as_if_large):
+    rng = random.Random(18)
+    parts = ["a ", "b ", "a\n", "é\t\r", "b\x0b", "a\x0c", "\x1c", "\xa0"]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(50))) for _ in range(150))]
+    texts += ["c " * 5000, "d " * 30, "d " * 8, *["e e e e"] * 4]
+
+    cleaned = by_id(remove_repeats(corpus(spark, texts), min_bytes=30, shared_words=8))
+
+    assert [row.shared for row in cleaned] == _plain_shared(texts, 8)
+    assert [row[1:4] for row in cleaned] == _plain_removal(texts, 30)
+
+
+def test_words_of_any_length_that_differ_in_one_byte_are_not_shared(spark):
+    plain = ["a" * length for length in range(1, 26)]
+    changed = [f"{word[:at]}\0{word[at + 1 :]}" for word in plain for at in range(len(word))]
+
+    cleaned = by_id(remove_repeats(corpus(spark, [*plain, *plain, *changed]), shared_words=1))
+
+    assert [row.shared for row in cleaned] == [[(0, len(word))] for word in plain] * 2 + [[]] * len(changed)
+
+
+def test_shared_passages_of_corpora_without_words_or_rows(spark):
+    assert [row.shared for row in by_id(remove_repeats(corpus(spark, [None, " "]), shared_words=1))] == [[], []]
+    assert remove_repeats(corpus(spark, []), shared_words=51).collect() == []
+    with pytest.raises(ValueError, match="shared_words"):
+        remove_repeats(corpus(spark, []), shared_words=0)
+
+
 def test_corpora_without_repeats_or_rows(spark):
     cleaned = by_id(remove_repeats(corpus(spark, [None, "short"])))
     assert [row[1:] for row in cleaned] == [(0, [], b""), (5, [], b"short")]
